@@ -13,7 +13,8 @@ from lakegate.functions.text import WHITE_SPACE, matches
 # Text that nests arrays and objects deeper than this inside one record counts as unreadable.
 MAX_NESTING = 100
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+# Spark's parser forgives control characters and single quotes, so the patterns refuse those themselves.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'
 _GAP = r"[ \t\r\n]*+"
 
 

@@ -18,7 +18,8 @@ def stamp(rows: DataFrame, name: str, as_of: datetime | None = None) -> DataFram
 def add_lineage(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Add ``source_file`` and ``ingestion_timestamp`` to rows read from files, unless they have them."""
     if "source_file" not in rows.columns:
-        rows = rows.withColumn("source_file", F.substring_index(F.input_file_name(), "/", -1))
+        encoded = F.substring_index(F.input_file_name(), "/", -1)
+        rows = rows.withColumn("source_file", F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
     return rows if "ingestion_timestamp" in rows.columns else stamp(rows, "ingestion_timestamp", as_of)
 
 

@@ -9,7 +9,8 @@ from lakegate.operators.skew import arrival_salt, lookup_join
 
 YEAR_FIRST, MONTH_FIRST, DAY_FIRST = "year_first", "month_first", "day_first"
 
-# A file's clear dates have to lean this far against the usual reading to decide its ambiguous ones.
+# A file's clear dates have to lean this far against the usual reading to decide its ambiguous ones. Each
+# distinct date votes once, so that a repeated placeholder decides nothing.
 MIN_VOTES = 2
 
 _MONTHS = (
@@ -96,7 +97,9 @@ def parse_free_form_dates(rows: DataFrame, column: str = "order_date") -> DataFr
     month_first, day_first, dotted = F.col(MONTH_FIRST), F.col(DAY_FIRST), F.col("_separator") == "."
     for_day_first = day_first.isNotNull().cast("int") - month_first.isNotNull().cast("int")
     habits = (
-        read.groupBy("source_file", "_separator")
+        read.select("source_file", "_separator", month_first, day_first)
+        .distinct()
+        .groupBy("source_file", "_separator")
         .agg((F.sum(F.when(dotted, -for_day_first).otherwise(for_day_first)) >= MIN_VOTES).alias("_contrary"))
         .where("_contrary")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.columns import ARRIVAL, quoted
+from lakegate.functions.numbers import as_number
 from lakegate.operators.cleaning import default_columns, impute_mean, stamp, time_of
 from lakegate.operators.conform import normalize_headers
 from lakegate.operators.dedup import distinct_rows
@@ -41,6 +42,8 @@ def refresh_gold(
 def refresh_gold_from_csv(spark: SparkSession, csv_path: str, output: str, **options) -> None:
     """``refresh_gold`` from a headered CSV file whose id column is ``order_id`` or ``id``."""
     rows = normalize_headers(scan_csv_text(spark, csv_path))
+    if "revenue" in rows.columns:
+        rows = rows.withColumn("revenue", as_number(F.col("revenue")))
     refresh_gold(rows, output, "order_id" if "order_id" in rows.columns else "id", **options)
 
 

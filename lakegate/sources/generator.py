@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRODUCTS = ("Desk Lamp", "Garden Hose", "Kitchen Scale", "Travel Mug", "Wool Scarf")
+ROWS_PER_FILE = 1_000_000
 
 _FIRST_ORDER_NO = 1000
 _MIN_CENTS, _MAX_CENTS = 5_000, 50_000
-_ROWS_PER_TASK = 5_000_000
 
 
 def generate_orders(
@@ -16,10 +16,10 @@ def generate_orders(
     """Draw ``rows`` orders with replacement from a pool, by default a fifth as large.
 
     The pool is never built: a draw hashes its number to an order, and an order hashes its number to a product
-    and a revenue. So nothing is shuffled, and a seed gives the same rows on any cluster.
+    and a revenue. So nothing is shuffled, and a seed gives the same rows and files on any cluster.
     """
     pool_size = pool_size or max(-(-rows // 5), 1)
-    tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    tasks = max(-(-rows // ROWS_PER_FILE), 1)
 
     def draw(purpose: str, number: Column, choices: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), number), F.lit(choices))
@@ -34,8 +34,6 @@ def generate_orders(
     )
 
 
-def write_drops(orders: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Add generated orders to a landing folder as JSON-lines files."""
-    orders.write.mode("append").option("maxRecordsPerFile", rows_per_file).option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).json(folder)
+def write_drops(orders: DataFrame, folder: str) -> None:
+    """Add generated orders to a landing folder as JSON-lines files, without a marker file."""
+    orders.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").json(folder)
