@@ -18,9 +18,9 @@ from lakegate.plans.replay import replay_quarantine
 from lakegate.plans.validation import ValidationJob
 from lakegate.quality.checks import FAIL
 from lakegate.session import build_session
+from lakegate.sources.csv_file import read_csv
 from lakegate.sources.generator import generate_orders, write_drops
 from lakegate.sources.landing import list_folder
-from lakegate.sources.scans import scan_csv_text
 from lakegate.storage.tables import LAYERS, Warehouse, overwrite_table, read_table
 from lakegate.streaming import monitors, orders
 from lakegate.streaming.landing import watch_folder
@@ -92,7 +92,7 @@ def _exit_code(report: dict) -> int:
 
 def _read_orders(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith(".csv"):
-        return apply_aliases(normalize_headers(scan_csv_text(spark, path)))
+        return apply_aliases(normalize_headers(read_csv(spark, path)))
     return read_table(spark, path)
 
 

@@ -5,15 +5,15 @@ width, and ragged records have to be told apart. The dialect: commas separate ce
 and empty lines are skipped. A double quote at the start of a cell protects commas and line breaks up to its
 closing quote or the end of the text, and a doubled quote inside stands for one. Other quotes are plain text.
 
-Every repetition in the patterns is possessive, so matching takes linear time and constant stack.
+Every repeated group in the patterns is possessive, so matching takes linear time and constant stack.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
-_CELL = rf',(?:"({_INSIDE_QUOTES})"?)?([^,]*+)'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
+_CELL = rf',(?:"({_INSIDE_QUOTES})"?)?([^,]*)'
 
 
 def records(text: Column) -> Column:

@@ -14,13 +14,13 @@ from lakegate.functions.text import WHITE_SPACE, matches
 MAX_NESTING = 100
 
 # Spark's parser forgives control characters and single quotes, so the patterns refuse those themselves.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrtu])*+"'
 _GAP = r"[ \t\r\n]*+"
 
 
 def _contents(nesting: int) -> str:
     """The pattern of what stands between two brackets, with further brackets up to ``nesting`` deep."""
-    flat = rf"""[^"'\[\]{{}}]++|{_STRING}"""
+    flat = rf"""[^"'\[\]{{}}]+|{_STRING}"""
     pattern = f"(?:{flat})*+"
     for _ in range(nesting):
         pattern = rf"(?:{flat}|[\[{{]{pattern}[\]}}])*+"

@@ -16,7 +16,7 @@ def finite(value: Column) -> Column:
 
 def as_number(text: Column) -> Column:
     """Read finite decimal text as a double. A plain cast would also take ``NaN``, ``1d`` and ``0x1p3``."""
-    return F.when(matches(text, _DECIMAL), finite(text.try_cast("double")))
+    return finite(F.when(matches(text, _DECIMAL), text.try_cast("double")))
 
 
 def as_integer(text: Column) -> Column:

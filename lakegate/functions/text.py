@@ -1,7 +1,8 @@
 """Text helpers. "White space" is Unicode white space; "spaces" are U+0020 only."""
 
-import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def is_null_or_spaces(value: Column) -> Column:
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether any of the words occurs, even inside another word."""
-    return text.rlike("|".join(re.escape(word) for word in words))
+    return reduce(or_, (text.contains(word) for word in words))
 
 
 def normal_name(name: Column) -> Column:

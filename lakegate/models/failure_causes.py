@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lakegate.columns import ATTEMPT
 from lakegate.functions.dates import moment
 from lakegate.monitoring.logs import failures, last_lines, lines_of
-from lakegate.operators.skew import lookup_join, salt
+from lakegate.operators.skew import lookup_join, salt, salted_join
 from lakegate.storage.workspace import materialize
 
+CAUSE = "recorded_cause"
+
 # A word in one of the last lines counts each time, in full. A word anywhere in the log counts once, lightly.
 TELLING_LINES = 12
 BODY_WEIGHT = 0.2
@@ -34,43 +36,52 @@ def _log_features(lines: DataFrame) -> DataFrame:
         return source.select(*ATTEMPT, F.explode(found).alias("word")).select(*ATTEMPT, feature)
 
     body = words(lines, "body").distinct().withColumn("weight", F.lit(BODY_WEIGHT))
-    tail = words(last_lines(lines, TELLING_LINES), "tail").groupBy(*ATTEMPT, "feature").agg(F.count("*").alias("weight"))
-    return body.unionByName(tail)
+    tail = words(last_lines(lines, TELLING_LINES), "tail")
+    return body.unionByName(tail.groupBy(*ATTEMPT, "feature").agg(F.count("*").alias("weight")))
 
 
-def classify_failures(events: DataFrame, lines: DataFrame, trained_before: datetime) -> DataFrame:
-    """Every ERROR record's ``recorded_cause`` and ``predicted_cause``, learned from those before a time.
+def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each log's best-scoring cause. With add-one smoothing, only features that a cause has seen need joining."""
+    cause, weight, log_salt = F.col(CAUSE), F.col("weight"), salt(*ATTEMPT)
+    taught = features.join(labels, list(ATTEMPT)).groupBy(cause, "feature")
+    seen = materialize(taught.agg(F.sum(weight * F.col("events")).alias("seen")))
+    vocabulary = seen.select("feature").distinct()
+    causes = seen.groupBy(cause).agg((F.sum("seen") + vocabulary.count()).alias("mass")).join(priors, CAUSE)
 
-    A log that shares no word with any training log, or a missing one, gets the commonest training cause.
-    """
-    cause, weight = F.col("recorded_cause"), F.col("weight")
-    failed = materialize(
-        failures(events).withColumn("recorded_cause", recorded_cause(F.col("exception_text"))).drop("exception_text")
-    )
-    features = materialize(_log_features(lines_of(lines, failed)))
-    training = failed.where(cause.isNotNull() & (F.col("recorded_at") < moment(trained_before)))
-    priors = training.groupBy(cause).agg(F.count("*").alias("events"))
-
-    seen = materialize(features.join(training, list(ATTEMPT)).groupBy(cause, "feature").agg(F.sum(weight).alias("seen")))
-    vocabulary = seen.select(F.count_distinct("feature")).first()[0]
-    causes = seen.groupBy(cause).agg((F.sum("seen") + vocabulary).alias("mass")).join(priors, "recorded_cause")
-
-    # With add-one smoothing, only the features that a cause has seen need to be joined.
     evidence = (
-        lookup_join(features, seen, ["feature"], salt(*ATTEMPT), "inner", stored=True)
+        lookup_join(features, seen, ["feature"], log_salt, "inner", stored=True)
         .groupBy(*ATTEMPT, cause)
         .agg(F.sum(weight * F.log1p("seen")).alias("evidence"))
     )
-    known_words = lookup_join(features, seen.select("feature"), ["feature"], salt(*ATTEMPT), "left_semi", stored=True)
-    lengths = known_words.groupBy(*ATTEMPT).agg(F.sum(weight).alias("length"))
+    lengths = (
+        lookup_join(features, vocabulary, ["feature"], log_salt, "left_semi", stored=True)
+        .groupBy(*ATTEMPT)
+        .agg(F.sum(weight).alias("length"))
+    )
+    # Rounding keeps the order of floating-point sums from deciding a tie.
     score = F.round(F.log("events") + F.col("evidence") - F.col("length") * F.log("mass"), 6)
-    best = (
-        lookup_join(evidence, causes, ["recorded_cause"], salt(*ATTEMPT), "inner")
+    return (
+        lookup_join(evidence, causes, [CAUSE], log_salt, "inner")
         .join(lengths, list(ATTEMPT))
         .groupBy(*ATTEMPT)
         .agg(F.max_by(cause, F.struct(score, cause)).alias("likeliest"))
     )
+
+
+def classify_failures(events: DataFrame, lines: DataFrame, trained_before: datetime) -> DataFrame:
+    """Every ERROR record's ``recorded_cause`` and ``predicted_cause``, learned from those before a time.
+
+    A log that shares no word with any training log, or a missing one, gets the commonest training cause.
+    """
+    cause = F.col(CAUSE)
+    labelled = failures(events).withColumn(CAUSE, recorded_cause(F.col("exception_text")))
+    failed = materialize(labelled.drop("exception_text"))
+    training = failed.where(cause.isNotNull() & (F.col("recorded_at") < moment(trained_before)))
+    labels = training.groupBy(*ATTEMPT, cause).agg(F.count("*").alias("events"))
+    priors = training.groupBy(cause).agg(F.count("*").alias("events"))
+
+    likeliest = _likeliest_causes(materialize(_log_features(lines_of(lines, failed))), labels, priors)
     commonest = priors.select(F.max_by(cause, F.struct("events", cause))).scalar()
-    return failed.join(best, list(ATTEMPT), "left").select(
+    return salted_join(failed, likeliest, ATTEMPT, salt("event_id"), "left").select(
         "event_id", cause, F.coalesce("likeliest", commonest).alias("predicted_cause")
     )

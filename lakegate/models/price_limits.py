@@ -5,6 +5,7 @@ that remain. Rows are first reduced to a histogram of prices. A product with few
 its passes inside one expression; any other makes them as distributed aggregations. Both ways are exact.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ def _reach(rows: Column, squares: Column) -> Column:
     return DEVIATIONS * F.sqrt(squares / F.greatest(rows - 1, F.lit(1))) + SLACK
 
 
-def _moments(prices: Column, finish=None) -> Column:
+def _moments(prices: Column, finish: Callable[[Column], Column] | None = None) -> Column:
     """``rows``, ``mean`` and ``squares`` of a histogram, by Welford's stable update."""
 
     def add(so_far: Column, bar: Column) -> Column:
@@ -106,7 +107,8 @@ def price_limits(rows: DataFrame, max_prices_in_a_row: int = MAX_PRICES_IN_A_ROW
 
     crowded = materialize(crowded)
     few, many = (
-        lookup_join(histogram, crowded, ["product"], salt("price"), how, stored=True) for how in ("left_anti", "left_semi")
+        lookup_join(histogram, crowded, ["product"], salt("price"), how, stored=True)
+        for how in ("left_anti", "left_semi")
     )
     limits = _trim_in_place(few)
     return limits.union(_trim_by_aggregation(materialize(many)).select(*limits.columns))

@@ -1,6 +1,7 @@
 """Predict a unit price as the product's list price times a factor for the discount code and the quantity.
 
-Both parts are medians, fitted in turn, so the prices that are a hundred times too high do not move them.
+Both parts are medians, fitted in turn, so the prices that are a hundred times too high do not move them. The
+rows are scanned once, into a histogram, and all fitting is done on that.
 """
 
 from dataclasses import dataclass
@@ -9,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions.numbers import finite
-from lakegate.functions.text import normal_name
-from lakegate.operators.skew import arrival_salt, lookup_join
+from lakegate.operators.skew import arrival_salt, lookup_join, salt
 from lakegate.storage.workspace import materialize
 
 # The quantities at which a volume discount may start.
@@ -19,59 +19,58 @@ QUANTITY_BREAKS = (5, 10, 20, 50, 100)
 # Terms seen less often than this keep the list price.
 MIN_ROWS_PER_FACTOR = 5
 
+# Prices are fitted as whole steps of 0.01% on a logarithmic scale. That turns factors into offsets, and bounds the
+# distinct values that an exact median has to hold: 23,000 per power of ten, however many rows a product has.
+_STEPS_PER_LOG = 10_000
+_MAX_STEP = 700 * _STEPS_PER_LOG
+
 _PRODUCT, _TERMS = ["_product"], ["_code", "_band"]
-_ACCURACY = 200
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    quantity = F.coalesce("quantity", F.lit(1))
-    return rows.withColumns(
-        {
-            "_product": normal_name(F.col("product")),
-            "_code": normal_name(F.col("discount_code")),
-            "_band": sum((quantity >= start).cast("int") for start in QUANTITY_BREAKS),
-            "_slice": arrival_salt(),
-        }
-    )
-
+    def folded(name: str) -> Column:
+        return F.coalesce(F.lower(F.trim(name)), F.lit(""))
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, _ACCURACY)
+    quantity = F.coalesce("quantity", F.lit(1))
+    band = sum((quantity >= start).cast("int") for start in QUANTITY_BREAKS)
+    return rows.withColumns({"_product": folded("product"), "_code": folded("discount_code"), "_band": band})
 
 
-def _attach(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup_join(rows, table, keys, F.col("_slice"), stored=True)
+def _median(steps: Column) -> Column:
+    return F.round(F.percentile(steps, 0.5, F.col("count"))).cast("bigint")
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """List prices per product, factors per terms, and the price of an unknown product, null if nothing was learned."""
+    """A level per product, an offset per terms, and the level of an unknown product, None if nothing was learned."""
 
-    list_prices: DataFrame
-    factors: DataFrame
-    typical_price: float | None
+    levels: DataFrame
+    offsets: DataFrame
+    typical_level: int | None
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "PriceModel":
         """Learn from the rows whose price is finite and above 0."""
-        price = F.col("unit_price")
-        known = _with_features(rows.where(finite(price) > 0)).select(*_PRODUCT, *_TERMS, "_slice", price).persist()
-        try:
-            rough = materialize(known.groupBy(*_PRODUCT).agg(_median(price).alias("_list_price")))
-            factor = F.when(F.count("*") >= MIN_ROWS_PER_FACTOR, _median(price / F.col("_list_price"))).otherwise(1.0)
-            factors = materialize(_attach(known, rough, _PRODUCT).groupBy(*_TERMS).agg(factor.alias("_factor")))
-            list_price = _median(F.try_divide(price, "_factor")).alias("_list_price")
-            list_prices = materialize(_attach(known, factors, _TERMS).groupBy(*_PRODUCT).agg(list_price))
-            return cls(list_prices, factors, known.select(_median(price)).first()[0])
-        finally:
-            known.unpersist()
+        price, step = F.col("unit_price"), F.col("step")
+        as_step = F.rint(F.log(price) * _STEPS_PER_LOG).cast("bigint").alias("step")
+        known = materialize(_with_features(rows.where(finite(price) > 0)).groupBy(*_PRODUCT, *_TERMS, as_step).count())
+
+        rough = known.groupBy(*_PRODUCT).agg(_median(step).alias("_level"))
+        offset = F.when(F.sum("count") >= MIN_ROWS_PER_FACTOR, _median(step - F.col("_level"))).otherwise(0)
+        against_rough = lookup_join(known, rough, _PRODUCT, salt(*_TERMS, step))
+        offsets = materialize(against_rough.groupBy(*_TERMS).agg(offset.alias("_offset")))
+
+        against_offsets = lookup_join(known, offsets, _TERMS, salt(*_PRODUCT), stored=True)
+        levels = against_offsets.groupBy(*_PRODUCT).agg(_median(step - F.col("_offset")).alias("_level"))
+        return cls(materialize(levels), offsets, known.select(_median(step)).first()[0])
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Add ``was_filled``, ``predicted_price`` and ``filled_price``, which replaces null prices only."""
-        typical = F.lit(self.typical_price).cast("double")
-        estimate = finite(F.coalesce("_list_price", typical) * F.coalesce("_factor", F.lit(1.0)))
-        predicted = F.when(estimate > 0, estimate).otherwise(typical)
-        return _attach(_attach(_with_features(rows), self.list_prices, _PRODUCT), self.factors, _TERMS).select(
+        with_level = lookup_join(_with_features(rows), self.levels, _PRODUCT, arrival_salt(), stored=True)
+        with_both = lookup_join(with_level, self.offsets, _TERMS, arrival_salt(), stored=True)
+        steps = F.coalesce("_level", F.lit(self.typical_level)) + F.coalesce("_offset", F.lit(0))
+        predicted = F.exp(F.signum(steps) * F.least(F.abs(steps), F.lit(_MAX_STEP)) / _STEPS_PER_LOG)
+        return with_both.select(
             *rows.columns,
             F.isnull("unit_price").alias("was_filled"),
             predicted.alias("predicted_price"),

@@ -28,7 +28,8 @@ def read_commit_files(spark: SparkSession, tables: Mapping[str, str], log_folder
         if files.exists(spark, f"{path}/{log_folder}"):
             listing = fetch.whole_files(list_folder(spark, f"{path}/{log_folder}").withColumn("route", route()))
             fetched = fetch.fetch_parts(listing, fetch.PART_BYTES, spark.sparkContext.defaultParallelism)
-            found = found.union(fetched.select(F.lit(path), F.lit(layer), "file_name", F.col("file_bytes").cast("string")))
+            text = F.col("file_bytes").cast("string")
+            found = found.union(fetched.select(F.lit(path), F.lit(layer), "file_name", text))
     return found
 
 
@@ -38,7 +39,8 @@ def _version_salt() -> Column:
 
 def _opened(raw: Column) -> Column:
     """A raw JSON value as its ``keys`` and raw ``values``, if it is an object."""
-    return F.when(raw.startswith("{"), F.struct(json_text.keys(raw).alias("keys"), json_text.raw_values(raw).alias("values")))
+    members = F.struct(json_text.keys(raw).alias("keys"), json_text.raw_values(raw).alias("values"))
+    return F.when(raw.startswith("{"), members)
 
 
 def _member(opened: str, name: Column | str) -> Column:
@@ -46,7 +48,7 @@ def _member(opened: str, name: Column | str) -> Column:
 
 
 def _commits(commit_files: DataFrame) -> DataFrame:
-    """One row per commit, with ``damaged`` set if one of its lines is no JSON object."""
+    """One row per commit, with ``damaged`` set if it is inaccessible or one of its lines is no JSON object."""
     version = F.regexp_extract("file_name", r"\A([0-9]{20})\.json\z", 1).try_cast("bigint")
     lines = F.filter(F.split("file_text", "\n"), lambda line: ~is_blank(line))
     described = F.filter("lines", lambda line: F.array_contains(json_text.keys(line), "commitInfo"))
@@ -71,7 +73,7 @@ def _commits(commit_files: DataFrame) -> DataFrame:
             json_text.string_value(_member("info", "userName")).alias("user_name"),
             F.when(blind.isin("true", "false"), blind == "true").alias("is_blind_append"),
             json_text.string_value(_member("info", "engineInfo")).alias("engine_info"),
-            (~F.forall("lines", json_text.is_object)).alias("damaged"),
+            (F.isnull("file_text") | ~F.forall("lines", json_text.is_object)).alias("damaged"),
         )
     )
 
@@ -91,7 +93,8 @@ def history_with_pending(commit_files: DataFrame, rows_waiting: bool) -> DataFra
     tables = commit_files.where(layer.isin(*PENDING_OPERATIONS)).select("table_path", layer).distinct()
     commits = salted_join(table_history(commit_files), tables, ["table_path"], _version_salt(), "inner")
     shown = ["committed_at", "operation", "user_name", "is_blind_append"]
-    numbered = number_rows(commits.select(*tables.columns, "version", *shown), "place", [F.desc("version")], tables.columns)
+    entries = commits.select(*tables.columns, "version", *shown)
+    numbered = number_rows(entries, "place", [F.desc("version")], within=tables.columns)
     history = numbered.select(
         *tables.columns, (F.col("place") + int(rows_waiting)).alias("entry_no"), F.col("version").cast("string"), *shown
     )

@@ -1,12 +1,12 @@
 """Reduce task logs to what a person on call needs: highlights, tails, failure alerts and recurring patterns."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakegate.columns import ATTEMPT
 from lakegate.functions.text import contains_any, strip
 from lakegate.monitoring.runs import ERROR
-from lakegate.operators.skew import ROWS_PER_SLICE, lookup_join, salt
+from lakegate.operators.skew import ROWS_PER_SLICE, lookup_join, salt, salted_join
 
 # Words that make a log line worth highlighting, in any case.
 KEYWORDS = ("ERROR", "CRITICAL", "EXCEPTION", "SPARK", "FAILED", "JAVA", "PYTHON")
@@ -19,12 +19,19 @@ MAX_TRIES = 3
 
 def has_keyword() -> Column:
     """Whether ``log_text`` contains one of the ``KEYWORDS``, even inside a word."""
-    return contains_any(F.upper("log_text"), KEYWORDS)
+    # A filter shares no subexpressions; the lambda makes sure that a line is upper-cased only once.
+    return F.exists(F.array(F.upper("log_text")), lambda text: contains_any(text, KEYWORDS))
+
+
+def _backwards() -> WindowSpec:
+    """Each log from its end. Attempts share long prefixes, so a leading hash decides most comparisons at once."""
+    return Window.partitionBy("_log", *ATTEMPT).orderBy(F.desc("line_no"))
 
 
 def failures(events: DataFrame) -> DataFrame:
     """The ERROR records, each once."""
-    return events.where(F.col("status") == ERROR).select("event_id", *ATTEMPT, "exception_text", "recorded_at").distinct()
+    errors = events.where(F.col("status") == ERROR)
+    return errors.select("event_id", *ATTEMPT, "exception_text", "recorded_at").distinct()
 
 
 def lines_of(lines: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -39,14 +46,13 @@ def last_lines(lines: DataFrame, count: int) -> DataFrame:
     For a ``count`` up to 1000, Spark applies the limit in every task before the shuffle (``WindowGroupLimit``),
     so an enormous log never gathers in one task.
     """
-    backwards = Window.partitionBy(*ATTEMPT).orderBy(F.desc("line_no"))
-    numbered = lines.select(*ATTEMPT, "line_no", "log_text").distinct().withColumn("from_end", F.row_number().over(backwards))
-    return numbered.where(F.col("from_end") <= count)
+    distinct = lines.select(*ATTEMPT, "line_no", "log_text").distinct().withColumn("_log", F.xxhash64(*ATTEMPT))
+    return distinct.withColumn("from_end", F.row_number().over(_backwards())).where(F.col("from_end") <= count)
 
 
 def log_digest(lines: DataFrame) -> DataFrame:
     """Per log, the ``highlight`` section (its last keyword lines, stripped) and the ``tail`` section (unchanged)."""
-    backwards = Window.partitionBy(*ATTEMPT).orderBy(F.desc("line_no")).rowsBetween(Window.unboundedPreceding, 0)
+    backwards = _backwards().rowsBetween(Window.unboundedPreceding, 0)
     notable, text = F.col("notable"), F.col("log_text")
 
     def section(name: str, belongs: Column, shown: Column) -> Column:
@@ -79,7 +85,7 @@ def failure_report(events: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(joined("highlight").alias("highlights"), joined("tail").alias("log_tail"))
     )
     is_last_try = (F.col("try_number") >= MAX_TRIES).alias("is_last_try")
-    return failed.join(digests, list(ATTEMPT), "left").select(
+    return salted_join(failed, digests, ATTEMPT, salt("event_id"), "left").select(
         "event_id", *ATTEMPT, is_last_try, "exception_text", "highlights", "log_tail"
     )
 

@@ -16,11 +16,13 @@ def stamp(rows: DataFrame, name: str, as_of: datetime | None = None) -> DataFram
 
 
 def add_lineage(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Add ``source_file`` and ``ingestion_timestamp`` to rows read from files, unless they have them."""
-    if "source_file" not in rows.columns:
-        encoded = F.substring_index(F.input_file_name(), "/", -1)
-        rows = rows.withColumn("source_file", F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
-    return rows if "ingestion_timestamp" in rows.columns else stamp(rows, "ingestion_timestamp", as_of)
+    """Add whichever of ``source_file``, ``row_seq`` and ``ingestion_timestamp`` rows read from Parquet lack."""
+    lineage = {
+        "source_file": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
+        "row_seq": F.col("_metadata.row_index") + 1,
+        "ingestion_timestamp": moment(as_of),
+    }
+    return rows.withColumns({name: value for name, value in lineage.items() if name not in rows.columns})
 
 
 def time_of(rows: DataFrame, name: str, read: Callable[[Column], Column] = readable_time) -> Column:

@@ -38,8 +38,9 @@ def keep_any(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = ARRIVAL) -> DataFrame:
     """Per key, the row with the latest ``time``, ties going to the first by ``ties``. Untimed rows are dropped."""
-    aged = rows.where(F.col(time).isNotNull()).withColumn("_age", newest_first(F.col(time)))
-    return keep_first(aged, keys, ["_age", *ties]).drop("_age")
+    # Untimed rows rank last and go afterwards; filtering first would work out a derived time twice.
+    ranks = {"_untimed": F.isnull(time), "_age": newest_first(F.col(time))}
+    return keep_first(rows.withColumns(ranks), keys, [*ranks, *ties]).where(~F.col("_untimed")).drop(*ranks)
 
 
 def latest_orders(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from lakegate.operators.skew import arrival_salt, with_group_figures
 
 def repeated_keys(rows: DataFrame, key: str = "order_id", example: Sequence[str] = ()) -> DataFrame:
     """Every key with several rows, null included: its ``occurrences`` and its first arrival's ``example`` columns."""
-    counted = rows.groupBy(key).agg(F.count("*").alias("occurrences"), F.min(F.struct(*ARRIVAL, *example)).alias("first"))
+    first = F.min(F.struct(*ARRIVAL, *example))
+    counted = rows.groupBy(key).agg(F.count("*").alias("occurrences"), first.alias("first"))
     return counted.where(F.col("occurrences") > 1).select(key, "occurrences", "first.*")
 
 
@@ -74,7 +75,9 @@ def conflicting_duplicates(rows: DataFrame, key: str = "order_id", columns: Sequ
 def compare_rules(rows: DataFrame, payload: Sequence[str] = WIDE) -> DataFrame:
     """How many rows each of the four rules would keep. One scan serves all: each rule coarsens the one before."""
     per_row = rows.groupBy(*payload).agg(F.count("*").alias("rows"))
-    per_pair = per_row.groupBy("order_id", "order_date").agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"))
+    per_pair = per_row.groupBy("order_id", "order_date").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("versions")
+    )
     per_id = per_pair.groupBy("order_id").agg(
         F.sum("rows").alias("rows"),
         F.sum("versions").alias("versions"),

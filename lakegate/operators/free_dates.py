@@ -45,24 +45,25 @@ def _group(name: str) -> Column:
 
 
 def _number(name: str, kind: str = "int") -> Column:
+    """A group as a number: 0 if it is absent, null if it is a word."""
     return F.concat(F.lit("0"), _group(name)).try_cast(kind)
 
 
 def _day(year: str, month: str, day: str) -> Column:
     """The real date that the three fields give in these roles, else null."""
-    digits, short = F.length(_group(year)), _number(year)
-    full_year = F.when(digits == 2, short + F.when(short < _CENTURY_PIVOT, 2000).otherwise(1900))
+    digits, written = F.length(_group(year)), _number(year)
+    century = F.when(written < _CENTURY_PIVOT, 2000).otherwise(1900)
+    full_year = F.when(digits == 2, century + written).when((digits == 4) & (written > 0), written)
     named_month = F.array_position(F.lit([name[:3] for name in _MONTHS]), _group(month).substr(1, 3))
-    text = F.format_string(
-        "%04d-%d-%d", full_year.when((digits == 4) & (short > 0), short), F.coalesce(_number(month), named_month), _number(day)
-    )
+    text = F.format_string("%04d-%d-%d", full_year, F.coalesce(_number(month), named_month), _number(day))
     return F.when(F.col("_groups").isNotNull(), text.try_cast("date"))
 
 
 def _since_midnight() -> Column:
     """The time of day, moved to UTC if a zone is given; null if the clock is impossible."""
     hour, minute, half = _number("hour"), _number("minute"), _group("half")
-    hour = F.when((half == "") & (hour < 24), hour).when(hour.between(1, 12), hour % 12 + (half == "pm").cast("int") * 12)
+    afternoon = F.when(half == "pm", 12).otherwise(0)
+    hour = F.when((half == "") & (hour < 24), hour).when(hour.between(1, 12), hour % 12 + afternoon)
     offset = (_number("zone_hours") * 60 + _number("zone_minutes")) * F.when(_group("sign") == "-", -1).otherwise(1)
     return F.when(minute < 60, F.make_dt_interval(F.lit(0), hour, minute - offset, _number("second", "decimal(18,6)")))
 

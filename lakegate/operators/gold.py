@@ -78,7 +78,10 @@ def _listed_days(orders: DataFrame) -> DataFrame:
 def daily_orders(orders: DataFrame) -> DataFrame:
     """Live Gold with each day's non-null ids, from ``order_times``."""
     return _listed_days(orders.withColumn("revenue", F.lit(0.0))).select(
-        "order_day", "order_ids", F.col("orders").alias("total_orders"), time_text(F.col("last")).alias("last_processed")
+        "order_day",
+        "order_ids",
+        F.col("orders").alias("total_orders"),
+        time_text(F.col("last")).alias("last_processed"),
     )
 
 
@@ -99,7 +102,9 @@ def daily_table(silver: DataFrame, *, list_ids: bool = True) -> DataFrame:
     else:
         revenue = finite(F.col("revenue").try_cast("double")) if "revenue" in silver.columns else F.lit(0.0)
     orders = silver.select(
-        F.col("order_id").cast("string"), time_of(silver, "order_date", iso_time).alias("order_time"), revenue.alias("revenue")
+        F.col("order_id").cast("string"),
+        time_of(silver, "order_date", iso_time).alias("order_time"),
+        revenue.alias("revenue"),
     )
     if list_ids:
         days = _listed_days(orders).drop("last")

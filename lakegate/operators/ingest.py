@@ -39,7 +39,7 @@ ISSUE_REASONS = {
 }
 
 
-def _judged_blocks(files: DataFrame) -> DataFrame:
+def _judged_blocks(files: DataFrame, *, spread: bool = True) -> DataFrame:
     """Named blocks with their file's ``issue_code``, null if it has no issue."""
     state, is_csv = F.col("state"), F.col("route") == CSV
     code = (
@@ -50,7 +50,8 @@ def _judged_blocks(files: DataFrame) -> DataFrame:
         .when(F.col("headerless") & (F.size("header") == 1), "PARSE_ERROR")
         .when((F.col("data_records") > 0) & ~has_columns(REQUIRED), "SCHEMA_ERROR")
     )
-    return name_columns(read_blocks(files), F.lit(list(NARROW)), ALIASES).withColumn("issue_code", code)
+    named = name_columns(read_blocks(files, spread=spread), F.lit(list(NARROW)), ALIASES)
+    return named.withColumn("issue_code", code)
 
 
 def issue_reason() -> Column:
@@ -60,13 +61,14 @@ def issue_reason() -> Column:
 
 def file_issues(files: DataFrame) -> DataFrame:
     """One row per file that cannot be used: ``source_file``, ``issue_code`` and ``reason``."""
-    faulty = _judged_blocks(files).where(F.col("is_first") & F.col("issue_code").isNotNull())
+    faulty = _judged_blocks(files, spread=False).where(F.col("is_first") & F.col("issue_code").isNotNull())
     return faulty.select(F.col("file_name").alias("source_file"), "issue_code", issue_reason().alias("reason"))
 
 
 def has_usable_rows(files: DataFrame) -> bool:
     """Whether ``bronze`` would have any row. The search stops at the first such file."""
-    return not _judged_blocks(files).where(F.col("issue_code").isNull() & (F.col("data_records") > 0)).isEmpty()
+    usable = F.col("issue_code").isNull() & (F.col("data_records") > 0)
+    return not _judged_blocks(files, spread=False).where(usable).isEmpty()
 
 
 def bronze(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -116,7 +118,8 @@ def schema_drift(files: DataFrame) -> DataFrame:
     place, name = F.col("place"), F.col("column_name")
 
     def field(column: Column, index: Column) -> Column:
-        return F.struct(column.alias("column_name"), index.alias("place"), text_at(index + 1).isNotNull().alias("filled"))
+        filled = text_at(index + 1).isNotNull()
+        return F.struct(column.alias("column_name"), index.alias("place"), filled.alias("filled"))
 
     records = data_records(_judged_blocks(files), F.col("issue_code").isNull())
     reach = F.size(F.when(F.col("headerless"), F.col("cells")).otherwise(F.col("columns")))

@@ -14,6 +14,7 @@ from lakegate.operators.ordering import preview
 from lakegate.operators.roles import dated_rows
 from lakegate.operators.validation import REASON, split, with_reason
 from lakegate.sources.landing import CSV, route
+from lakegate.storage.workspace import materialize
 
 # How many rows of each layer a preview shows.
 PREVIEW_ROWS = {"bronze": 1000, "silver": 1000, "quarantine": 50}
@@ -33,9 +34,16 @@ def layer_funnel(rows: DataFrame) -> DataFrame:
     return stages.select("stage", "row_count", percent(F.col("row_count"), F.col("total")).alias("pct_of_bronze"))
 
 
-def layer_preview(rows: DataFrame) -> DataFrame:
-    """The first rows of Bronze, live Silver and Quarantine, in arrival order."""
-    layers = {"bronze": rows, "silver": keep_first(rows, REQUIRED), "quarantine": split(rows)[1]}
+def layer_preview(rows: DataFrame, head_rows: int = 3000) -> DataFrame:
+    """The first rows of Bronze, live Silver and Quarantine, in arrival order.
+
+    Whether a row is a first arrival depends on earlier rows only. So the whole table is deduplicated only if its
+    first ``head_rows`` have too few distinct pairs to fill Silver's preview.
+    """
+    head = materialize(rows.orderBy(*ARRIVAL).limit(max(head_rows, PREVIEW_ROWS["bronze"])))
+    head_suffices = head.select(*REQUIRED).distinct().count() >= PREVIEW_ROWS["silver"]
+    silver = keep_first(head if head_suffices else rows, REQUIRED)
+    layers = {"bronze": head, "silver": silver, "quarantine": split(rows)[1]}
     return union_evolving(
         [
             preview(layer, PREVIEW_ROWS[name], ARRIVAL).select(F.lit(name).alias("layer"), "preview_no", *rows.columns)
@@ -58,7 +66,9 @@ def landing_summary(files: DataFrame) -> DataFrame:
 def file_reconciliation(rows: DataFrame) -> DataFrame:
     """Per file, how many of its rows were quarantined, dropped as duplicates and kept in Silver."""
     judged = with_reason(rows)
-    loaded = judged.groupBy("source_file").agg(F.count("*").alias("bronze_rows"), F.count(REASON).alias("quarantined_rows"))
+    loaded = judged.groupBy("source_file").agg(
+        F.count("*").alias("bronze_rows"), F.count(REASON).alias("quarantined_rows")
+    )
     valid = judged.where(F.col(REASON).isNull()).select("order_id", *ARRIVAL, line_revenue().alias("revenue"))
     kept = (
         keep_first(valid, ["order_id"])

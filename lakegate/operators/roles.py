@@ -83,10 +83,9 @@ def dated_rows(files: DataFrame) -> DataFrame:
     )
     undecided = F.col("texts").isNotNull()
     date_at = _date_position(F.col("best"))
-    detected = with_group_figures(rows.where(undecided), ["source_file"], [F.min("evidence").alias("best")], arrival_salt())
-    return rows.where(~undecided).select("order_id", "order_date").unionByName(
-        detected.select(
-            F.when(~date_at.eqNullSafe(F.col("id_at")), F.col("order_id")).alias("order_id"),
-            F.get("texts", date_at - 1).alias("order_date"),
-        )
+    best = F.min("evidence").alias("best")
+    detected = with_group_figures(rows.where(undecided), ["source_file"], [best], arrival_salt()).select(
+        F.when(~date_at.eqNullSafe(F.col("id_at")), F.col("order_id")).alias("order_id"),
+        F.get("texts", date_at - 1).alias("order_date"),
     )
+    return rows.where(~undecided).select("order_id", "order_date").unionByName(detected)

@@ -47,10 +47,10 @@ def with_group_figures(
     return salted.join(slots, [*keys, _SALT]).drop(_SALT)
 
 
-def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to be sent to every executor."""
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= (BROADCAST_BYTES if limit is None else limit)
+    return size <= BROADCAST_BYTES
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_salt: Column, how: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lakegate.operators import ingest
 from lakegate.operators.gold import daily_counts, daily_orders, order_times
 from lakegate.operators.incremental import unhandled_files
 from lakegate.operators.roles import dated_rows
-from lakegate.quality.issues import issue_log
+from lakegate.quality.issues import issue_log, with_messages
 from lakegate.quality.live import live_checks
 from lakegate.quality.report import write_report
 from lakegate.session import run_together
@@ -30,7 +30,7 @@ def ingest_folder(spark: SparkSession, landing: str, output: str, as_of: datetim
         spark,
         store_layers,
         lambda: tables.overwrite("file_issues", ingest.file_issues(files)),
-        lambda: tables.overwrite("issue_log", issue_log(files, as_of)),
+        lambda: tables.overwrite("issue_log", with_messages(issue_log(files, as_of))),
     )
     return tables
 

@@ -55,7 +55,8 @@ class SilverStore:
         complete, incomplete = split(rows, required_rules(rules.required))
 
         def write_silver() -> None:
-            new = unseen_rows(keep_first(complete, rules.keys, rules.order), self.silver.read_others(load_no), rules.keys)
+            candidates = keep_first(complete, rules.keys, rules.order)
+            new = unseen_rows(candidates, self.silver.read_others(load_no), rules.keys)
             self.silver.write(stamp(fill_constants(new, rules.fills), "processing_timestamp", as_of), load_no)
 
         run_together(self.spark, write_silver, lambda: self.quarantine.write(incomplete, load_no))

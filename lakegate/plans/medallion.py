@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegate.columns import ARRIVAL
 from lakegate.functions.dates import utc_now
 from lakegate.operators.cleaning import add_lineage, stamp
 from lakegate.operators.dedup import keep_first
@@ -32,8 +31,7 @@ class Audit(NamedTuple):
 
 def silver_rows(validated: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each order's first valid row."""
-    order = [name for name in ARRIVAL if name in validated.columns]
-    return stamp(keep_first(validated, ["order_id"], order), "processing_timestamp", as_of)
+    return stamp(keep_first(validated, ["order_id"]), "processing_timestamp", as_of)
 
 
 def store_split(rows: DataFrame, warehouse: Warehouse) -> None:
@@ -46,7 +44,9 @@ def store_split(rows: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def store_layers(rows: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, *, list_ids: bool = True) -> None:
+def store_layers(
+    rows: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, *, list_ids: bool = True
+) -> None:
     """Overwrite the five layers. The input is read once; the later layers are built from stored Bronze."""
     as_of = as_of or utc_now()
     warehouse.overwrite("bronze", add_lineage(rows, as_of))

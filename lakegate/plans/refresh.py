@@ -11,7 +11,7 @@ from lakegate.operators.cleaning import default_columns, impute_mean, stamp, tim
 from lakegate.operators.conform import normalize_headers
 from lakegate.operators.dedup import distinct_rows
 from lakegate.operators.gold import daily_revenue
-from lakegate.sources.scans import scan_csv_inferred, scan_csv_text
+from lakegate.sources.csv_file import read_csv
 from lakegate.storage import files
 from lakegate.storage.tables import overwrite_table, read_table
 
@@ -41,7 +41,7 @@ def refresh_gold(
 
 def refresh_gold_from_csv(spark: SparkSession, csv_path: str, output: str, **options) -> None:
     """``refresh_gold`` from a headered CSV file whose id column is ``order_id`` or ``id``."""
-    rows = normalize_headers(scan_csv_text(spark, csv_path))
+    rows = normalize_headers(read_csv(spark, csv_path))
     if "revenue" in rows.columns:
         rows = rows.withColumn("revenue", as_number(F.col("revenue")))
     refresh_gold(rows, output, "order_id" if "order_id" in rows.columns else "id", **options)
@@ -60,7 +60,7 @@ def clean_dataset(
 
 def clean_csv(spark: SparkSession, csv_path: str, output: str, **options) -> None:
     """``clean_dataset`` from a headered CSV file, whose types are inferred."""
-    clean_dataset(scan_csv_inferred(spark, csv_path), output, **options)
+    clean_dataset(read_csv(spark, csv_path, infer_types=True).drop(*ARRIVAL), output, **options)
 
 
 def describe_output(spark: SparkSession, path: str) -> DataFrame:

@@ -30,8 +30,8 @@ def judge_again(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     """
     retried = F.col(REASON) == INVALID_DATE
     repaired = quarantine.withColumn("repaired_date", F.when(retried, us_day(F.col("order_date")).cast("string")))
-    second_look = with_reason(repaired.withColumn("stored", F.struct("*")).withColumn("order_date", F.col("repaired_date")))
-    passing = second_look.where(F.col("repaired_date").isNotNull() & F.col(REASON).isNull()).select("order_id", *ARRIVAL)
+    second_look = with_reason(repaired.withColumns({"stored": F.struct("*"), "order_date": F.col("repaired_date")}))
+    passing = second_look.where(F.isnull(REASON)).select("order_id", *ARRIVAL)
     released = unseen_rows(keep_first(passing, ["order_id"]), silver, ["order_id"])
     outcome = F.coalesce(REASON, "release", F.lit(DUPLICATE))
     return second_look.join(released.select(*ARRIVAL, F.lit(RELEASED).alias("release")), list(ARRIVAL), "left").select(
@@ -60,10 +60,9 @@ def replay_quarantine(warehouse: Warehouse, as_of: datetime | None = None) -> Da
     if resumed:
         released = unseen_rows(released, silver, ["order_id"])
     staying = repaired.where(outcome.isNull() | ~outcome.isin(RELEASED, DUPLICATE))
+    staying = staying.withColumn(REASON, F.coalesce(outcome, REASON)).drop(*_ADDED)
     run_together(
-        spark,
-        lambda: warehouse.append("silver", released),
-        lambda: warehouse.overwrite("quarantine", staying.withColumn(REASON, F.coalesce(outcome, REASON)).drop(*_ADDED)),
+        spark, lambda: warehouse.append("silver", released), lambda: warehouse.overwrite("quarantine", staying)
     )
     files.write_text(spark, f"{replays.folder(number)}/{_APPLIED}", "")
     return judged.where(outcome.isNotNull())

@@ -66,10 +66,13 @@ def observations(checks: Sequence[Check]) -> Column:
     """An array with one observation per check, taken from a row of tallies."""
     return F.array(
         *(
-            F.expr(f"named_struct('check_no', {number}, 'observed', `{check.tally}`)")
-            .withField("check_name", F.lit(check.name))
-            .withField("policy", F.lit(check.policy.value))
-            .withField("subject", F.lit(check.subject))
+            F.struct(
+                F.lit(number).alias("check_no"),
+                F.lit(check.name).alias("check_name"),
+                F.col(check.tally).alias("observed"),
+                F.lit(check.policy.value).alias("policy"),
+                F.lit(check.subject).alias("subject"),
+            )
             for number, check in enumerate(checks, 1)
         )
     )

@@ -10,7 +10,13 @@ from lakegate.functions.dates import readable_time
 from lakegate.operators.ingest import bronze_and_issues, issue_reason
 from lakegate.quality.live import is_future, is_negative
 
+# The reasons that a record can be flagged for.
 DUPLICATE = "Duplicate Error"
+MISSING = "Validation Failed"
+NEGATIVE = "Quality Alert"
+FUTURE = "Temporal Error"
+
+# The columns that are searched for negative numbers.
 NUMERIC_COLUMNS = ("quantity", "unit_price", "revenue", "price")
 
 
@@ -29,9 +35,9 @@ def issue_log(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
     suspicions = F.array(
         _issue(~is_record, issue_reason(), "file"),
         _issue(F.col("order_id").isNotNull(), DUPLICATE, "order_id"),
-        *(_issue(is_record & (F.isnull(name) | F.col(name).isin("", "nan")), "Validation Failed", name) for name in REQUIRED),
-        *(_issue(is_negative(rows, name), "Quality Alert", name) for name in NUMERIC_COLUMNS),
-        _issue(is_future(readable_time(F.col("order_date")), as_of), "Temporal Error", "order_date"),
+        *(_issue(is_record & (F.isnull(name) | F.col(name).isin("", "nan")), MISSING, name) for name in REQUIRED),
+        *(_issue(is_negative(rows, name), NEGATIVE, name) for name in NUMERIC_COLUMNS),
+        _issue(is_future(readable_time(F.col("order_date")), as_of), FUTURE, "order_date"),
     )
     return (
         rows.select(*ARRIVAL, "order_id", "product", "order_date", F.inline(suspicions))
@@ -52,6 +58,19 @@ def issue_log(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
+def with_messages(issues: DataFrame) -> DataFrame:
+    """Add a ``message`` that spells each issue out for the people who fix the drops."""
+    reason, column, copies = F.col("reason"), F.col("checked_column"), F.col("occurrences")
+    detail = (
+        F.when(column == "file", "no row of this file was ingested")
+        .when(reason == DUPLICATE, F.format_string("%d records have this id, %d too many", copies, copies - 1))
+        .when(reason == MISSING, F.concat(column, F.lit(" is missing")))
+        .when(reason == NEGATIVE, F.concat(column, F.lit(" is negative")))
+        .otherwise(F.concat(column, F.lit(" lies in the future")))
+    )
+    return issues.withColumn("message", F.concat_ws(": ", reason, detail))
+
+
 def issue_summary(issues: DataFrame) -> DataFrame:
     """Count an issue log's rows, split into duplicates and everything else."""
     is_duplicate = F.col("reason") == DUPLICATE

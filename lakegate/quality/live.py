@@ -16,8 +16,11 @@ from lakegate.operators.ingest import bronze_and_issues, issue_reason
 from lakegate.quality.checks import Check, Policy, grade, observations, tally
 
 LAYERS = ("input", "bronze", "silver")
+
+# The columns that are searched for negative numbers.
 NUMERIC_COLUMNS = ("unit_price", "quantity", "revenue")
 
+# The checks under the names that the report shows.
 FILE_CHECKS = (
     Check("File Formats", "unsupported_files", Policy.WARN_IF_ANY, "Files of an unsupported format"),
     Check("Data Integrity", "corrupted_files", Policy.FAIL_IF_ANY, "Corrupted files"),
@@ -95,12 +98,11 @@ def _layer_tallies(files: DataFrame, as_of: datetime | None) -> DataFrame:
 def live_checks(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One graded row per layer and check. An empty layer has no columns either, and gets no further checks."""
     layer, is_empty = F.col("layer"), F.col("row_count") == 0
-    layers = files.sparkSession.range(1, len(LAYERS) + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("layer_no"), F.element_at(F.lit(list(LAYERS)), F.col("id").cast("int")).alias("layer")
-    )
+    layers = files.sparkSession.tvf.posexplode(F.lit(list(LAYERS))).toDF("layer_no", "layer")
     of_rows = [ROW_COUNT, COLUMNS_PRESENT, *ROW_CHECKS, DEDUPLICATION]
     applicable = F.when(is_empty, 2).when(layer == "bronze", len(of_rows) - 1).otherwise(len(of_rows))
-    observed = F.when(layer == "input", observations(FILE_CHECKS)).otherwise(F.slice(observations(of_rows), 1, applicable))
+    of_layer = F.slice(observations(of_rows), 1, applicable)
+    observed = F.when(layer == "input", observations(FILE_CHECKS)).otherwise(of_layer)
     return grade(
         layers.join(_layer_tallies(files, as_of), "layer", "left")
         .fillna(0)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions.dates import month_start, month_text
@@ -12,19 +12,32 @@ from lakegate.functions.numbers import finite, sum_or_zero
 # 2^16 registers give a standard error of 0.4% in 64 kB.
 _REGISTER_BITS = 16
 
+_MERGE_FAN_IN = 500
+
+
+def _merge_group() -> Column:
+    """Groups the scan's tasks, so that their sketches are merged as a tree and not all by one task."""
+    return F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
+
 
 def approx_duplicates(rows: DataFrame, key: str = "order_id") -> DataFrame:
     """Exact rows and estimated distinct keys per load month, and for ``all`` by merging the months' sketches."""
     # Sketches ignore null and empty text, but not their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64(key), _REGISTER_BITS)
+    merged = sum_or_zero("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
     months = (
-        rows.groupBy(month_start(F.col("ingestion_timestamp")).alias("month"))
+        rows.groupBy(month_start(F.col("ingestion_timestamp")).alias("month"), _merge_group())
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
-        .select(month_text(F.col("month")).alias("period"), "row_count", "sketch")
+        .groupBy(month_text(F.col("month")).alias("period"))
+        .agg(*merged)
     )
-    overall = months.select(F.lit("all"), sum_or_zero("row_count"), F.hll_union_agg("sketch"))
+    # An empty table has no month, but still a row for the whole.
+    nothing = rows.sparkSession.range(1).select(F.lit("all"), F.lit(0), F.lit(None).cast("binary"))
     return (
-        months.union(overall)
+        months.withColumn("period", F.explode(F.array("period", F.lit("all"))))
+        .union(nothing)
+        .groupBy("period")
+        .agg(*merged)
         .select("period", "row_count", F.least(F.hll_sketch_estimate("sketch"), "row_count").alias("distinct_ids"))
         .withColumn("surplus_rows", F.col("row_count") - F.col("distinct_ids"))
     )
@@ -35,13 +48,17 @@ def frequent_keys(rows: DataFrame, key: str = "order_id", share: float = 0.0005)
 
     A frequent-items sketch overcounts by at most 3.5 n over its size, which is here under a quarter of the share.
     """
-    tracked, listed = math.ceil(14 / share), math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col(key), F.lit(listed), F.lit(tracked))
+    tracked, listed = F.lit(math.ceil(14 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(key), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.where(F.col(key).isNotNull())
-        .select(F.count("*").alias("total"), top.alias("top"))
-        .select("total", F.inline("top"))
-        .where(F.col("count") >= F.col("total") * share * 0.99)
+        .groupBy(_merge_group())
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("total").alias("total"), merged.alias("sketch"))
+        .select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)))
+        .where(F.col("count") / F.col("total") >= share)
         .select(F.col("item").alias(key), F.col("count").alias("estimated_rows"))
     )
 
@@ -55,11 +72,12 @@ def value_quantiles(
     """Percentiles of the finite values per load month and column, each off by at most 1 / ``accuracy`` in rank."""
     month = month_start(F.col("ingestion_timestamp")).alias("month_start")
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     return (
         rows.select(month, *(finite(F.col(name).cast("double")).alias(name) for name in columns))
         .unpivot("month_start", list(columns), "column_name", "value")
         .groupBy("month_start", "column_name")
-        .agg(F.count("value").alias("value_count"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("found"))
+        .agg(F.count("value").alias("value_count"), by_percentile.alias("found"))
         .select("month_start", "column_name", F.explode("found").alias("percentile", "estimate"), "value_count")
         .select("month_start", "column_name", "percentile", "value_count", "estimate")
     )

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -15,7 +16,7 @@ from lakegate.functions.dates import iso_time, moment
 from lakegate.functions.text import is_null_or_spaces
 from lakegate.operators.cleaning import time_of
 from lakegate.operators.validation import REASON, is_not_positive
-from lakegate.quality.checks import CRITICAL, FAIL, PASS, WARN, Check, Policy, grade, missing_status, tally
+from lakegate.quality.checks import CRITICAL, FAIL, PASS, WARN, Policy, grade, missing_status, tally
 from lakegate.session import run_together
 from lakegate.storage import files
 from lakegate.storage.tables import read_table
@@ -31,7 +32,7 @@ REQUIRED_COLUMNS = {
 
 MAX_ERROR_CHARS = 200
 
-_FINDINGS = pa.schema(
+_FINDINGS_SCHEMA = pa.schema(
     {
         "layer_no": pa.int32(),
         "layer": pa.string(),
@@ -47,6 +48,22 @@ _FINDINGS = pa.schema(
 )
 
 
+class _Finding(NamedTuple):
+    """What a check observed. A ``note`` takes the place of the usual message."""
+
+    check_name: str
+    observed: int
+    policy: Policy = Policy.FAIL_IF_ANY
+    subject: str = ""
+    note: str | None = None
+
+
+class _Inspection(NamedTuple):
+    findings: list[_Finding]
+    row_count: int = 0
+    columns: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class RowCheck:
     """A check that counts the rows for which ``offends`` is true of ``column``; layers without it are skipped."""
@@ -59,15 +76,14 @@ class RowCheck:
     only_in: str | None = None
 
 
-VALUE_CHECKS = (
-    *(
-        RowCheck(f"null_check_{name}", name, is_null_or_spaces, Policy.FAIL_IF_MANY, f"Rows without {name}")
-        for name in ("order_id", "order_date", "customer_id")
-    ),
-    *(
-        RowCheck(f"range_{name}", name, is_not_positive, Policy.WARN_IF_ANY, f"Rows with {name} at or below 0")
-        for name in ("unit_price", "quantity")
-    ),
+NULL_CHECKS = tuple(
+    RowCheck(f"null_check_{name}", name, is_null_or_spaces, Policy.FAIL_IF_MANY, f"Rows without {name}")
+    for name in ("order_id", "order_date", "customer_id")
+)
+
+RANGE_CHECKS = tuple(
+    RowCheck(f"range_{name}", name, is_not_positive, Policy.WARN_IF_ANY, f"Rows with {name} at or below 0")
+    for name in ("unit_price", "quantity")
 )
 
 REASON_CHECKS = (
@@ -101,34 +117,35 @@ def _date_checks(rows: DataFrame, today: Column) -> list[RowCheck]:
     ]
 
 
-def _finding(check: Check, observed: int, note: str | None = None) -> dict:
-    return {"check_name": check.name, "observed": observed, "policy": check.policy.value, "subject": check.subject, "note": note}
-
-
-def _inspect(rows: DataFrame, layer: str, row_checks: Sequence[RowCheck], structure_only: bool) -> list[dict]:
-    """The findings on one readable layer, from a single aggregation that returns one row."""
+def _inspect(rows: DataFrame, layer: str, row_checks: Sequence[RowCheck], structure_only: bool) -> _Inspection:
+    """Inspect one readable layer by a single aggregation that returns one row."""
     applicable = [check for check in row_checks if check.column in rows.columns and check.only_in in (None, layer)]
     has_ids = "order_id" in rows.columns and not structure_only
-    counters = {check.name: check.offends(F.col(check.column)) for check in applicable}
-    counts = tally(rows, counters, key="order_id" if has_ids else None).first()
+    counts = tally(rows, _counters(applicable), key="order_id" if has_ids else None).first()
 
-    checks = [] if structure_only else [Check("row_count", "row_count", Policy.FAIL_IF_NONE, "Rows")]
+    findings = [] if structure_only else [_Finding("row_count", counts.row_count, Policy.FAIL_IF_NONE, "Rows")]
+    findings += [_Finding(check.name, counts[check.name], check.policy, check.subject) for check in applicable]
     if has_ids:
         policy = Policy.FAIL_IF_ANY if layer in ("silver", "gold") else Policy.WARN_IF_ANY
-        checks.append(Check("duplicate_order_ids", "surplus_rows", policy, "Surplus rows of repeated order ids"))
-    checks += [Check(check.name, check.name, check.policy, check.subject) for check in applicable]
+        findings.append(_Finding("duplicate_order_ids", counts.surplus_rows, policy, "Surplus rows of repeated ids"))
+    missing = [name for name in REQUIRED_COLUMNS.get(layer, ()) if name not in rows.columns]
+    findings.append(_Finding("schema_check", len(missing), note=f"Missing columns: {', '.join(missing) or 'none'}"))
     if layer == "silver" and counts.row_count and not structure_only:
-        checks.append(Check("silver_row_sanity", "row_count", Policy.INFORM, "Rows left after deduplication"))
+        findings.append(_Finding("silver_row_sanity", counts.row_count, Policy.INFORM, "Rows after deduplication"))
+    return _Inspection(findings, counts.row_count, rows.columns)
 
-    missing = [name for name in REQUIRED_COLUMNS.get(layer, ()) if name not in rows.columns]
-    schema_check = Check("schema_check", "", Policy.FAIL_IF_ANY, "")
-    findings = [_finding(check, counts[check.tally]) for check in checks]
-    findings.append(_finding(schema_check, len(missing), f"Missing columns: {', '.join(missing) or 'none'}"))
-    return [{**finding, "row_count": counts.row_count, "columns": rows.columns} for finding in findings]
+
+def _counters(checks: Sequence[RowCheck]) -> dict[str, Column]:
+    return {check.name: check.offends(F.col(check.column)) for check in checks}
 
 
-def _unusable(name: str, note: str) -> list[dict]:
-    return [{**_finding(Check(name, "", Policy.FAIL_IF_ANY, ""), 1, note[:MAX_ERROR_CHARS]), "row_count": 0, "columns": []}]
+def _unusable(check_name: str, note: str) -> _Inspection:
+    return _Inspection([_Finding(check_name, 1, note=" ".join(note.split())[:MAX_ERROR_CHARS])])
+
+
+def _unreadable(error: Exception) -> _Inspection:
+    cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+    return _unusable("table_read", f"Unreadable table: {cause}")
 
 
 def audit_layers(
@@ -144,38 +161,34 @@ def audit_layers(
 
     ``paths`` gives each layer's folder. ``structure_only`` checks just the columns and the rejection reasons.
     """
+    today = moment(as_of).cast("date")
 
-    def audit(layer: str, path: str) -> list[dict]:
+    def audit(layer: str, path: str) -> _Inspection:
         if not files.exists(spark, path):
             return _unusable("path_exists", f"No folder at {path}")
         try:
             rows = read_table(spark, path, table_format)
         except (PySparkException, Py4JJavaError) as error:
-            return _unusable("table_read", f"Cannot open the table: {_cause(error)}")
-        on_values = [] if structure_only else [*VALUE_CHECKS, *_date_checks(rows, moment(as_of).cast("date"))]
+            return _unreadable(error)
+        on_values = [] if structure_only else [*NULL_CHECKS, *RANGE_CHECKS, *_date_checks(rows, today)]
         try:
             return _inspect(rows, layer, [*on_values, *REASON_CHECKS, *extra_checks], structure_only)
         except (PySparkException, Py4JJavaError) as error:
             # A faulty check or a failing cluster is not a finding about the table.
             if "FAILED_READ_FILE" not in str(error):
                 raise
-            return _unusable("table_read", f"Cannot read the table: {_cause(error)}")
+            return _unreadable(error)
 
-    audits = run_together(spark, *(partial(audit, layer, path) for layer, path in paths.items()))
+    inspections = run_together(spark, *(partial(audit, layer, path) for layer, path in paths.items()))
     findings = [
-        {**finding, "layer_no": layer_no, "layer": layer, "check_no": check_no}
-        for layer_no, (layer, found) in enumerate(zip(paths, audits, strict=True), 1)
-        for check_no, finding in enumerate(found, 1)
+        {"layer_no": layer_no, "layer": layer, "check_no": check_no, **inspection._asdict(), **finding._asdict()}
+        for layer_no, (layer, inspection) in enumerate(zip(paths, inspections, strict=True))
+        for check_no, finding in enumerate(inspection.findings, 1)
     ]
-    graded = grade(spark.createDataFrame(pa.Table.from_pylist(findings, _FINDINGS)))
+    graded = grade(spark.createDataFrame(pa.Table.from_pylist(findings, _FINDINGS_SCHEMA)))
     return graded.withColumn("message", F.coalesce("note", "message")).drop("note")
 
 
-def _cause(error: Exception) -> str:
-    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return " ".join(str(text).split())
-
-
 def daily_trend(rows: DataFrame) -> DataFrame:
     """Grade each day's load by the rules for Bronze, to see when quality broke."""
     names = {
@@ -189,8 +202,8 @@ def daily_trend(rows: DataFrame) -> DataFrame:
         "future_dates": "future_dates",
     }
     loads = rows.withColumn("load_day", F.col("ingestion_timestamp").cast("date"))
-    checks = [*VALUE_CHECKS, *_date_checks(rows, F.col("load_day"))]
-    days = tally(loads, {check.name: check.offends(F.col(check.column)) for check in checks}, by=["load_day"])
+    checks = [*NULL_CHECKS, *RANGE_CHECKS, *_date_checks(rows, F.col("load_day"))]
+    days = tally(loads, _counters(checks), by=["load_day"])
     most_missing = F.greatest("missing_ids", "missing_dates", "missing_customers")
     broken = (F.col("null_status") == CRITICAL) | (F.col("invalid_dates") > 0)
     return (

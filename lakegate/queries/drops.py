@@ -1,6 +1,7 @@
 """Queries that read, describe and ingest the landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegate.columns import ARRIVAL, NARROW
 from lakegate.operators import ingest, reconciliation, roles
@@ -8,6 +9,7 @@ from lakegate.plans.live import gold_from_files
 from lakegate.queries.period import AS_OF
 from lakegate.sources import catalog, generator, landing, scans
 from lakegate.sources.datasets import load
+from lakegate.sources.records import SIX_COLUMNS
 from lakegate.storage.workspace import work_folder
 
 
@@ -64,7 +66,7 @@ def scan_csv_sniffed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_skip_ragged(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV drops without their over-long records, and headerless files named by the six-column layout."""
-    columns = ["order_id", "customer_id", "product", "product_name", "unit_price", "quantity", "order_date", "extra_col_1"]
+    columns = [*SIX_COLUMNS[:3], "product_name", *SIX_COLUMNS[3:], "extra_col_1"]
     return scans.scan_csv_sniffed(load(spark, data_dir, "landing_files"), columns, skip_long=True)
 
 
@@ -93,6 +95,13 @@ def live_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bronze(load(spark, data_dir, "landing_files"), AS_OF).select(*ARRIVAL, *ingest.BRONZE_COLUMNS)
 
 
+def bronze_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of the columns that drops have brought beyond Bronze's own, one per row."""
+    bronze = ingest.bronze(load(spark, data_dir, "landing_files"), AS_OF)
+    fields = bronze.select(*ARRIVAL, F.explode_outer("extra_columns").alias("column_name", "value"))
+    return fields.where(F.col("value").isNotNull())
+
+
 def live_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each order id and date among the drops."""
     bronze = live_bronze(spark, data_dir)

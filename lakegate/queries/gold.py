@@ -18,8 +18,8 @@ def _order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.order_times(load(spark, data_dir, "wide_orders"))
 
 
-def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live Gold without its id lists."""
+def gold_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live Gold without its id lists, for any volume of orders."""
     return gold.daily_counts(_order_times(spark, data_dir))
 
 
@@ -101,7 +101,7 @@ FROM (SELECT DISTINCT * FROM people) HAVING count(*) > 0
 def gold_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold by month and serve the report range from it."""
     folder = work_folder(spark, "gold-by-month")
-    daily_gold.store_gold(daily_counts(spark, data_dir), folder)
+    daily_gold.store_gold(gold_daily_counts(spark, data_dir), folder)
     return daily_gold.read_gold(spark, folder, *REPORT_RANGE)
 
 
@@ -132,7 +132,7 @@ FROM counted WHERE order_day IS NOT NULL GROUP BY order_day
 
 def range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of Gold's days, and what the report range covers."""
-    return trends.range_summary(daily_counts(spark, data_dir), *REPORT_RANGE)
+    return trends.range_summary(gold_daily_counts(spark, data_dir), *REPORT_RANGE)
 
 
 RANGE_SUMMARY_SQL = f"""
@@ -146,7 +146,7 @@ FROM {sql.LIVE_GOLD}
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per calendar month."""
-    return trends.monthly_orders(daily_counts(spark, data_dir))
+    return trends.monthly_orders(gold_daily_counts(spark, data_dir))
 
 
 MONTHLY_ORDERS_SQL = f"""
@@ -158,7 +158,7 @@ FROM {sql.LIVE_GOLD} GROUP BY 1
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month order growth for the last three months."""
-    return trends.monthly_growth(daily_counts(spark, data_dir))
+    return trends.monthly_growth(gold_daily_counts(spark, data_dir))
 
 
 MONTHLY_GROWTH_SQL = f"""

@@ -6,7 +6,7 @@ from lakegate.columns import ARRIVAL
 from lakegate.models import failure_causes, forecast, price_limits, unusual_files
 from lakegate.models.prices import PriceModel
 from lakegate.operators import free_dates
-from lakegate.queries.gold import daily_counts
+from lakegate.queries.gold import gold_daily_counts
 from lakegate.queries.period import FORECAST_FROM, TRAINED_BEFORE, split_loads
 from lakegate.sources.datasets import load
 
@@ -31,7 +31,7 @@ def impute_price_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of forecast daily orders beside the real counts."""
-    return forecast.forecast_daily_orders(daily_counts(spark, data_dir), FORECAST_FROM)
+    return forecast.forecast_daily_orders(gold_daily_counts(spark, data_dir), FORECAST_FROM)
 
 
 def classify_failure_cause(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,10 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split rows as they stream in, and count the two final tables by file and outcome."""
     output = work_folder(spark, "split-stream")
     orders.stream_split(load_stream(spark, data_dir, "wide_orders"), output).awaitTermination()
-    validated = orders.layer(spark, output, "validated").read().select("source_file", F.lit("validated").alias("outcome"))
+    validated = orders.layer(spark, output, "validated").read().select("source_file", F.lit("validated"))
     quarantined = orders.layer(spark, output, "quarantine").read().select("source_file", REASON)
-    return validated.union(quarantined).groupBy("source_file", "outcome").agg(F.count("*").alias("row_count"))
+    outcomes = validated.union(quarantined).toDF("source_file", "outcome")
+    return outcomes.groupBy("source_file", "outcome").agg(F.count("*").alias("row_count"))
 
 
 OUTCOMES_PER_FILE_SQL = f"""

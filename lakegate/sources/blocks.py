@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lakegate.functions import csv_text, json_text
 from lakegate.sources import fetch
 from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, route
+from lakegate.storage.files import estimated_bytes
 from lakegate.storage.workspace import materialize
 
 READABLE, UNREADABLE, INACCESSIBLE = "readable", "unreadable", "inaccessible"
@@ -30,7 +31,8 @@ READABLE, UNREADABLE, INACCESSIBLE = "readable", "unreadable", "inaccessible"
 BLOCK_RECORDS = 10_000
 
 _BOM = "\N{BYTE ORDER MARK}"
-_TABLE_FILES_PER_CORE = 16
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_EVEN_ANYWAY_BYTES = 1 << 30
 _FILE = ("file_name", "arrived_at", "route")
 
 
@@ -38,29 +40,27 @@ def read_blocks(
     files: DataFrame,
     only: str | None = None,
     *,
+    spread: bool = True,
     block_records: int = BLOCK_RECORDS,
     part_bytes: int = fetch.PART_BYTES,
 ) -> DataFrame:
-    """The blocks of all files, or ``only`` of those of one route."""
-    files = files.withColumn("route", route())
+    """The blocks of all files, or ``only`` of those of one route. Turn ``spread`` off if no record will be read."""
+    routed = files.withColumn("route", route())
     if only:
-        files = files.where(F.col("route") == only)
+        routed = routed.where(F.col("route") == only)
     if is_listing(files):
-        return _folder_blocks(files, block_records, part_bytes)
-    return _stored_blocks(files, block_records)
+        return _folder_blocks(routed, block_records, part_bytes)
 
-
-def _stored_blocks(files: DataFrame, block_records: int) -> DataFrame:
-    """Blocks of files stored as table cells.
-
-    A cell holds at most 2 GB, so in a table with that much work for every core no file can hold up the rest,
-    and nothing is shuffled. The blocks of a smaller table are spread over the cores.
-    """
-    blocks = _into_blocks(_as_whole_files(_frame(fetch.whole_files(files))), block_records)
+    # A table cell holds at most 2 GB. Where every core has about that much to read, no stored file can hold up
+    # the rest, and nothing is shuffled. Smaller tables have their blocks spread, and tiny ones their files too.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) >= _TABLE_FILES_PER_CORE * cores:
-        return blocks
-    return blocks.repartition(cores, "file_name", "records_before")
+    bytes_per_core = estimated_bytes(files) // cores
+    if bytes_per_core < _SMALLEST_SPLIT_BYTES:
+        routed = routed.repartition(cores, "file_name")
+    blocks = _into_blocks(_as_whole_files(_frame(fetch.whole_files(routed))), block_records)
+    if spread and bytes_per_core < _EVEN_ANYWAY_BYTES:
+        return blocks.repartition(cores, "file_name", "records_before")
+    return blocks
 
 
 def _folder_blocks(listing: DataFrame, block_records: int, part_bytes: int) -> DataFrame:
@@ -83,6 +83,7 @@ def _frame(parts: DataFrame) -> DataFrame:
     content, text, found = F.col("file_bytes").cast("string"), F.col("text"), F.col("records")
     unmarked = F.when((F.col("start") == 0) & content.startswith(_BOM), F.substr(content, F.lit(2)))
     sound_json = F.col("shape").isNotNull() & F.forall("keys", lambda keys: keys.isNotNull())
+    header = F.when(is_csv, csv_text.cells(F.get(found, 0))).otherwise(F.array_distinct(F.flatten("keys")))
     return (
         parts.withColumn("text", F.when(is_csv | is_json, F.try_validate_utf8(unmarked.otherwise(content))))
         .withColumns(
@@ -104,7 +105,7 @@ def _frame(parts: DataFrame) -> DataFrame:
             "records",
             F.col("file_bytes").isNotNull().alias("accessible"),
             F.when(is_csv, found.isNotNull()).otherwise(sound_json).alias("well_formed"),
-            F.when(is_csv, csv_text.cells(F.get(found, 0))).otherwise(F.array_distinct(F.flatten("keys"))).alias("header"),
+            header.alias("header"),
         )
     )
 
@@ -149,7 +150,8 @@ def _as_cut_files(parts: DataFrame) -> DataFrame:
         F.sum(count).over(whole).alias("record_count"),
         (F.sum(count).over(whole.orderBy("start")) - count).alias("records_before"),
     )
-    return parts.select(*_FILE, "start", "records").join(figures.join(headers, "file_name", "left"), ["file_name", "start"])
+    facts = figures.join(headers, "file_name", "left")
+    return parts.select(*_FILE, "start", "records").join(facts, ["file_name", "start"])
 
 
 def _record_count() -> Column:

@@ -39,27 +39,32 @@ def header_catalog(files: DataFrame) -> DataFrame:
 
 def infer_csv_types(files: DataFrame) -> DataFrame:
     """Per CSV drop and header cell, the narrowest type that fits every value of the column."""
+    text, seen = F.col("text"), F.col("seen")
     bits = {kind: 1 << index for index, kind in enumerate(READERS)}
-    text = F.col("text")
-    fits = sum(read(text).isNotNull().cast("int") * bits[kind] for kind, read in READERS.items())
+    own_type = F.coalesce(*(F.when(read(text).isNotNull(), bits[kind]) for kind, read in READERS.items()))
     columns = (
         csv_records(files)
         .select("file_name", "record_no", "cells", F.posexplode_outer("header").alias("place", "column_name"))
         .withColumn("text", F.when(F.col("record_no") > 1, F.get("cells", F.col("place"))))
         .groupBy("file_name", (F.col("place") + 1).alias("column_no"), "column_name")
-        .agg(F.bit_and(F.when(text.isNotNull(), fits)).alias("fits"), F.count(text).alias("value_count"))
+        .agg(F.bit_or(own_type).alias("seen"), F.count(text).alias("value_count"))
     )
-    fitting = [F.when(F.col("fits").bitwiseAND(bit) > 0, kind) for kind, bit in bits.items()]
-    inferred = F.coalesce(*fitting, F.lit("string")).alias("inferred_type")
-    return columns.select("file_name", "column_no", "column_name", inferred, "value_count")
+    inferred = F.coalesce(
+        *(F.when(seen == bit, kind) for kind, bit in bits.items()),
+        F.when(seen == bits["integer"] + bits["double"], "double"),
+        F.when(seen == bits["date"] + bits["timestamp"], "timestamp"),
+        F.lit("string"),
+    )
+    return columns.select("file_name", "column_no", "column_name", inferred.alias("inferred_type"), "value_count")
 
 
 def resent_files(files: DataFrame) -> DataFrame:
     """Non-empty files with the same bytes as an earlier one. Only SHA-256 digests are shuffled, not content."""
+    original = F.min(F.struct("arrived_at", "file_name"))["file_name"]
     copies = with_group_figures(
         content_digests(files),
         ["digest", "size_bytes"],
-        [F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("original_file"), F.count("*").alias("set_size")],
+        [original.alias("original_file"), F.count("*").alias("set_size")],
         salt("file_name"),
         having=(F.col("set_size") > 1) & (F.col("size_bytes") > 0),
     )

@@ -6,7 +6,7 @@ like any DataFrame: content is fetched only for the files that remain.
 """
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,20 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     uri = storage.qualified(spark, folder).rstrip("/")
     system, path = open_location(uri)
-    entries = [entry for entry in system.get_file_info(FileSelector(path)) if entry.type == FileType.File]
+    return _listing(spark, uri, [entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file])
+
+
+def list_file(spark: SparkSession, file: str) -> DataFrame:
+    """A listing of one real file."""
+    uri = storage.qualified(spark, file)
+    system, path = open_location(uri)
+    entry = system.get_file_info(path)
+    if not entry.is_file:
+        raise FileNotFoundError(f"No file at {file}")
+    return _listing(spark, uri.rpartition("/")[0], [entry])
+
+
+def _listing(spark: SparkSession, uri: str, entries: list[FileInfo]) -> DataFrame:
     listing = {
         "file_name": [entry.base_name for entry in entries],
         "arrived_at": [entry.mtime_ns // 1000 for entry in entries],

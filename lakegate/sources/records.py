@@ -80,9 +80,9 @@ def positions_of(names: Sequence[str]) -> Column:
 def data_records(named: DataFrame, usable: Column | None = None, *, keep_files: bool = False) -> DataFrame:
     """One row per data record of the ``usable`` blocks: the block's columns, ``row_seq``, ``cells`` and ``keys``.
 
-    ``cells`` are a CSV record's cells, or the raw values under a JSON record's ``keys``; read them with
-    ``text_at``. With ``keep_files`` every file also gives one row without cells whose ``row_seq`` is 0, so that
-    files and records can be judged in the same scan.
+    ``keys`` is null where the cells stand in the order of the file's header, as they always do in CSV; ``text_at``
+    reads them either way. With ``keep_files`` every file also gives one row without cells whose ``row_seq`` is 0,
+    so that files and records can be judged in the same scan.
     """
     texts = F.col("records") if usable is None else F.when(usable, F.col("records")).otherwise(F.array())
     place, record = F.col("_place"), F.col("_record")
@@ -91,7 +91,8 @@ def data_records(named: DataFrame, usable: Column | None = None, *, keep_files:
     if keep_files:
         wanted |= (place == 0) & F.col("is_first")
 
-    is_csv = F.col("route") == CSV
+    is_csv, keys = F.col("route") == CSV, F.col("keys")
+    json_cells = F.transform(json_text.raw_values(record), json_text.value_text)
     with_file_slot = F.concat(F.array(F.lit(None).cast("string")), texts)
     return (
         named.select("*", F.posexplode(with_file_slot).alias("_place", "_record"))
@@ -99,18 +100,19 @@ def data_records(named: DataFrame, usable: Column | None = None, *, keep_files:
         .withColumns(
             {
                 "row_seq": F.when(place > 0, row_seq).otherwise(0),
-                "cells": F.when(is_csv, csv_text.cells(record)).otherwise(json_text.raw_values(record)),
+                "cells": F.when(is_csv, csv_text.cells(record)).otherwise(json_cells),
                 "keys": F.when(~is_csv, json_text.keys(record)),
             }
         )
+        .withColumn("keys", F.when(keys != F.col("header"), keys))
         .drop("records", "_place", "_record")
     )
 
 
 def text_at(position: Column) -> Column:
     """A data record's text in the file's column at ``position``; null if the record has none there."""
-    raw = json_text.value_of(F.col("keys"), F.col("cells"), F.get("header", position - 1))
-    return F.when(F.col("route") == CSV, F.get("cells", position - 1)).otherwise(json_text.value_text(raw))
+    keys, cells, index = F.col("keys"), F.col("cells"), position - 1
+    return F.when(keys.isNull(), F.get(cells, index)).otherwise(json_text.value_of(keys, cells, F.get("header", index)))
 
 
 def read_columns(

@@ -11,7 +11,7 @@ from lakegate.monitoring.runs import latest_records
 from lakegate.quality.checks import grade, observations, tally
 from lakegate.quality.live import ROW_CHECKS, ROW_COUNT, row_offences
 from lakegate.storage.batches import BATCH, BatchTable
-from lakegate.streaming.runner import start
+from lakegate.streaming.runner import KEY_TOTAL, start, with_running_totals
 
 _CHECKS = (ROW_COUNT, *ROW_CHECKS)
 
@@ -27,21 +27,16 @@ def _status_table(spark: SparkSession, output: str) -> BatchTable:
 def stream_checks(
     rows: DataFrame, output: str, every: str | None = None, as_of: datetime | None = None
 ) -> StreamingQuery:
-    """After every batch, store the live checks over all rows so far, as the previous counts plus the batch's.
-
-    Whether a row repeats an id depends on earlier batches. So each batch brings, beside its rows, the running
-    totals that the state store keeps for just the ids in it.
-    """
-    running_totals = rows.groupBy("order_id").agg(F.count("*").alias("id_total"))
+    """After every batch, store the live checks over all rows so far, as the previous counts plus the batch's."""
 
     def repeated(copies: Column) -> Column:
         return F.when(copies > 1, copies).otherwise(0)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        table, total = _check_table(batch.sparkSession, output), F.col("id_total")
+        table, total = _check_table(batch.sparkSession, output), F.col(KEY_TOTAL)
         of_rows = {"row_count": F.lit(1), **row_offences(batch, as_of)}
         counters = {name: F.when(total.isNull(), counter) for name, counter in of_rows.items()}
-        per_id = tally(batch, {**counters, "id_total": total}, by=["order_id"], key=None)
+        per_id = tally(batch, {**counters, KEY_TOTAL: total}, by=["order_id"], key=None)
         more_repeated = repeated(total) - repeated(total - F.col("row_count"))
         sums = tally(per_id, {**{name: F.col(name) for name in counters}, "repeated_rows": more_repeated}, key=None)
         if batch_no > 0:
@@ -49,8 +44,7 @@ def stream_checks(
             sums = sums.withColumns({check.tally: F.col(check.tally) + before[check.name] for check in _CHECKS})
         table.write(grade(sums.select("row_count", F.inline(observations(_CHECKS)))), batch_no)
 
-    both = rows.unionByName(running_totals, allowMissingColumns=True)
-    return start(both, handle, f"{output}/checkpoints/checks", every, "update")
+    return start(with_running_totals(rows, ["order_id"]), handle, f"{output}/checkpoints/checks", every, "update")
 
 
 def current_checks(spark: SparkSession, output: str) -> DataFrame:

@@ -4,16 +4,16 @@ None of these streams has a watermark: orders arrive months late, and a watermar
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakegate.columns import REQUIRED
+from lakegate.columns import ARRIVAL, REQUIRED
 from lakegate.operators.cleaning import stamp
-from lakegate.operators.skew import arrival_salt
 from lakegate.operators.validation import split
 from lakegate.plans.daily_gold import IncrementalGold
 from lakegate.session import run_together
 from lakegate.storage.batches import BatchTable
-from lakegate.streaming.runner import start
+from lakegate.streaming.runner import KEY_TOTAL, start, with_running_totals
 
 
 def layer(spark: SparkSession, output: str, name: str) -> BatchTable:
@@ -37,17 +37,22 @@ def stream_split(rows: DataFrame, output: str, every: str | None = None) -> Stre
 
 
 def stream_silver(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the first delivered row of each pair of id and date to Silver; the state store remembers the pairs.
+    """Append each pair of id and date to Silver once: its first arrival in the first batch that delivers it.
 
-    Streaming deduplication does not combine rows before its shuffle. So copies are first dropped within salted
-    slices, and a pair with very many copies reaches its own task only once per slice.
+    ``dropDuplicates`` would send all copies of a pair to one task, and keep another of them on a retry.
     """
-    thinned = rows.withColumn("_slice", arrival_salt()).dropDuplicates([*REQUIRED, "_slice"]).drop("_slice")
+    others = [name for name in rows.columns if name not in (*REQUIRED, *ARRIVAL)]
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        layer(batch.sparkSession, output, "silver").write(stamp(batch, "processing_timestamp"), batch_no)
+        is_row = F.isnull(KEY_TOTAL)
+        pairs = batch.groupBy(*REQUIRED).agg(
+            F.min(F.when(is_row, F.struct(*ARRIVAL, *others))).alias("first"),
+            (F.max(KEY_TOTAL) == F.count_if(is_row)).alias("is_new"),
+        )
+        new = pairs.where("is_new").select(*REQUIRED, "first.*").select(*rows.columns)
+        layer(batch.sparkSession, output, "silver").write(stamp(new, "processing_timestamp"), batch_no)
 
-    return start(thinned.dropDuplicates(list(REQUIRED)), handle, f"{output}/checkpoints/silver", every)
+    return start(with_running_totals(rows, REQUIRED), handle, f"{output}/checkpoints/silver", every, "update")
 
 
 def stream_gold(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

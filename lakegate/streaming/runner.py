@@ -1,10 +1,23 @@
-"""Start a stream either to catch up and stop, or to keep running."""
+"""What the streams share: how they are started, and how they remember keys from earlier batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+KEY_TOTAL = "key_total"
+
+
+def with_running_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, and in each batch one more per key in it, whose ``KEY_TOTAL`` counts the key's rows so far.
+
+    A key's total less its rows in the batch is what came before. The counts live in the state store, which a
+    batch touches only for its own keys, and they are combined before the shuffle, so no key can overload a task.
+    Start such a stream in ``update`` mode.
+    """
+    return rows.unionByName(rows.groupBy(*keys).agg(F.count("*").alias(KEY_TOTAL)), allowMissingColumns=True)
+
 
 def start(
     stream: DataFrame,

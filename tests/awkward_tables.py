@@ -28,14 +28,20 @@ AMOUNTS = [None, 0.0, -0.0, -4.5, NAN, INF, -INF, *[12.5, 19.99, 1250.0] * 5]
 DROPS = {
     "plain.csv": HEADER + "1,2025-01-01,Mug,5\n2,2025-01-02,Cup,1.2e+02\n,2025-01-02,Cup,-3\n4,,Cup, 12.50 \n",
     "copy of plain.txt": HEADER + "1,2025-01-01,Mug,5\n2,2025-01-02,Cup,1.2e+02\n,2025-01-02,Cup,-3\n4,,Cup, 12.50 \n",
-    "_MARKED.CSV": '\ufeff"Order_ID", ORDER_DATE\u00a0,Name\r\n\r\n5,01/31/2025,"a ""b"",\r\nc"\r\n6,2098-01-01,x"y\r\n',
+    "_MARKED.CSV": (
+        '\ufeff"Order_ID", ORDER_DATE\u00a0,Name\r\n\r\n5,01/31/2025,"a ""b"",\r\nc"\r\n6,2098-01-01,x"y\r\n'
+    ),
     "ragged.csv": HEADER + "7,2025-01-03\n8,2025-01-03,Mug,1,surplus\n9,2025-01-03,Mug,$4,\n" + HEADER,
-    "numbers.csv": "id,date,price,quantity,revenue\n1,x,-.5,9223372036854775808,1e999\n2,x,-1d,+07,NaN\n3,x,-0,1.0,5.\n",
+    "numbers.csv": (
+        "id,date,price,quantity,revenue\n1,x,-.5,9223372036854775808,1e999\n2,x,-1d,+07,NaN\n3,x,-0,1.0,5.\n"
+    ),
     "types.csv": "a,b,c,d,e,,g\n1,1,2025-01-01,2025-01-01,TRUE,x\n -2 ,2.5,2024-02-29,2025-01-01T10:00:00,false,1\n",
     "half_repeats.csv": HEADER + "10,2025-01-04,Mug,0\n10,2025-01-04,Mug,-0.0\n11,2025-01-04,,\n11,2025-01-04,,junk\n",
     "many_repeats.csv": HEADER + "12,2025-01-04,Mug,1\n" * 3,
     "many_nulls.csv": HEADER + '13,2025-01-04\n"",2025-01-05\n,2025-01-06\n',
-    "rivals.csv": "id,event_timestamp,date,order_id,name,product_name,Order_ID,a.b\n1,2025-02-01,2025-02-02,14,n,p,15,z\n",
+    "rivals.csv": (
+        "id,event_timestamp,date,order_id,name,product_name,Order_ID,a.b\n1,2025-02-01,2025-02-02,14,n,p,15,z\n"
+    ),
     "header_only.csv": HEADER,
     "header_only_without_date.csv": "order_id,product",
     "no_date.csv": "order_id,product\n16,Mug\n",
@@ -52,7 +58,9 @@ DROPS = {
     "only_breaks.csv": "\ufeff\n\r\n",
     "latin.csv": (HEADER + "32,2025-02-17,Crème,1\n").encode("latin-1"),
     "array.json": '\ufeff [{"id": 1.50, "date": "2025-03-01", "name": {"a": [1, "}"] }, "revenue": 1E2},\n{"id": ""}] ',
-    "object.JSON": '{\n"order_id": "a\\"\\u00e9\\n", "order_id": "\\ud83d\\ude00\\\\",\n"order\\u005fdate": "nan", "price": -1}',
+    "object.JSON": (
+        '{\n"order_id": "a\\"\\u00e9\\n", "order_id": "\\ud83d\\ude00\\\\",\n"order\\u005fdate": "nan", "price": -1}'
+    ),
     "lines.json": '{"ID": 33, "Date": "2025-03-02"}\r\n\u00a0\n {"id": 34, "ID": null, "Date": true, "": []} \n',
     "string_null.json": '[{"id": "null", "date": "n\\u0075ll", "name": "\\u0031"}]',
     "nested_date.json": '[{"ref": 35, "parcel": {"sent": "2025-03-03"}, "on": "2025-03-04"}]',
@@ -75,7 +83,8 @@ DROPS = {
 
 COMMITS = [
     '{"add":{}}\n\n {"commitInfo":{"timestamp":1741516200999,"operation":"WRITE","isBlindAppend":false}}\r\n',
-    '{"commitInfo":{"timestamp":-1,"operationParameters":{"b":"2","é":"\\"","a":1,"B":"","b":"3"},"userName":"\\u00e9"}}',
+    '{"commitInfo":{"timestamp":-1,"operationParameters":{"b":"2","é":"\\"","a":1,"B":"","b":"3"},'
+    '"userName":"\\u00e9"}}',
     '{"commitInfo":{"timestamp":"5","operation":7,"operationParameters":[],"isBlindAppend":"true","engineInfo":null}}',
     '{"commitInfo":{"timestamp":9223372036854775807,"operationParameters":{}}}\n{"commitInfo":{"operation":"LATER"}}',
     '{"commitInfo":null}\n{"commitInfo":{"operation":"LATER"}}',
@@ -111,7 +120,9 @@ def _narrow_orders(chance: random.Random) -> list[tuple]:
 
 
 def _attempt(chance: random.Random) -> tuple:
-    return chance.choice(["daily", "Daily", ""]), f"run {chance.randrange(6)}", chance.choice(["load", "close"]), chance.randint(1, 4)
+    return chance.choice(["daily", "Daily", ""]), f"run {chance.randrange(6)}", chance.choice(
+        ["load", "close"]
+    ), chance.randint(1, 4)
 
 
 def _run_events(chance: random.Random) -> list[tuple]:
@@ -120,7 +131,9 @@ def _run_events(chance: random.Random) -> list[tuple]:
         dag_id, run_id, task_id, try_number = _attempt(chance)
         status = chance.choice(["RUNNING", "RUNNING", "ERROR", "SUCCESS", "error"])
         text = chance.choice(["", "no colon", "at x:1\nKeyError: a: b\n\n", ": nameless", "ValueError: x\n "])
-        at = datetime(2025, 3, 9, 1, 59, 30) + timedelta(seconds=chance.choice([0, 0, 0, 0.25, 0.35, 59.96, 60, 7201.9]))
+        at = datetime(2025, 3, 9, 1, 59, 30) + timedelta(
+            seconds=chance.choice([0, 0, 0, 0.25, 0.35, 59.96, 60, 7201.9])
+        )
         rows.append((event_id, status, dag_id, task_id, run_id, "note", text, try_number, at))
     return rows + rows[::7]
 
@@ -156,7 +169,11 @@ def write_tables(folder: Path, with_rows: bool = True) -> str:
         "wide_orders": _wide_orders(chance),
         "narrow_orders": _narrow_orders(chance),
         "people": [
-            (chance.choice([None, *range(12)]), chance.choice([None, "", " ", "Kim", "KIM"]), chance.choice([None, -1, 30, 999]))
+            (
+                chance.choice([None, *range(12)]),
+                chance.choice([None, "", " ", "Kim", "KIM"]),
+                chance.choice([None, -1, 30, 999]),
+            )
             for _ in range(90)
         ],
         "run_events": _run_events(chance),

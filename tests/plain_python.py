@@ -168,7 +168,11 @@ class Drop:
         names, rows = self.table(aliases=True)[0], self.orders()
         if not self.kind:
             return "unsupported", "unsupported_format", None, None, None
-        faults = {"unreadable": self.grid is None, "missing_columns": names and set(FOUR[:2]) - set(names), "empty_file": not rows}
+        faults = {
+            "unreadable": self.grid is None,
+            "missing_columns": names and set(FOUR[:2]) - set(names),
+            "empty_file": not rows,
+        }
         for reason, applies in faults.items():
             if applies:
                 return "rejected", reason, None, None, None
@@ -183,7 +187,9 @@ class Drop:
 
         id_name = first("order_id", "id", "order id", "orderid", *names)
         named = first("order_date", "date", "event_timestamp", "timestamp")
-        dated = [name for name in names if any(re.search(r"\d{4}-\d\d-\d\d", row[name] or "", re.ASCII) for row in rows)]
+        dated = [
+            name for name in names if any(re.search(r"\d{4}-\d\d-\d\d", row[name] or "", re.ASCII) for row in rows)
+        ]
         date_name = first(named, *dated)
         revenue = first("revenue", "amount", "price", "total", "revenue_value")
         return None if id_name == date_name else id_name, date_name, revenue, named is None and date_name is not None
@@ -207,7 +213,9 @@ def read_drop(name, arrived_at, content):
 
 @cache
 def drops(data_dir):
-    return sorted((read_drop(*row.values()) for row in table_rows(data_dir, "landing_files")), key=lambda drop: drop.name)
+    return sorted(
+        (read_drop(*row.values()) for row in table_rows(data_dir, "landing_files")), key=lambda drop: drop.name
+    )
 
 
 @cache
@@ -301,7 +309,9 @@ def commits(data_dir):
         return source[key] if type(source.get(key)) is kind else None
 
     for row in table_rows(data_dir, "commit_files"):
-        if not re.fullmatch(r"[0-9]{20}\.json", row["file_name"]) or (version := integer(row["file_name"][:20])) is None:
+        if not re.fullmatch(r"[0-9]{20}\.json", row["file_name"]) or (
+            version := integer(row["file_name"][:20])
+        ) is None:
             continue
         lines = [decoded(line) for line in row["file_text"].split("\n") if line.strip(WHITE)]
         if not all(isinstance(line, dict) for line in lines):
@@ -309,11 +319,15 @@ def commits(data_dir):
             continue
         info = typed(next((line for line in lines if "commitInfo" in line), {}), "commitInfo", dict) or {}
         try:
-            at = (datetime(1970, 1, 1) + timedelta(milliseconds=typed(info, "timestamp", int))).isoformat(" ", "seconds")
+            at = (datetime(1970, 1, 1) + timedelta(milliseconds=typed(info, "timestamp", int))).isoformat(
+                " ", "seconds"
+            )
         except (TypeError, OverflowError):
             at = None
         if (entries := typed(info, "operationParameters", dict)) is not None:
             entries = "; ".join(f"{key}={entries[key]}" for key in sorted(entries) if isinstance(entries[key], str))
         operation, user, engine = (typed(info, key, str) for key in ("operation", "userName", "engineInfo"))
-        found.append((row["table_path"], version, at, operation, entries, user, typed(info, "isBlindAppend", bool), engine))
+        found.append(
+            (row["table_path"], version, at, operation, entries, user, typed(info, "isBlindAppend", bool), engine)
+        )
     return [commit for commit in found if commit[0] not in damaged]

@@ -30,7 +30,9 @@ def outcomes(checks):
 @pytest.mark.parametrize(("missing", "status"), [(0, "PASS"), (1000, "WARNING"), (1001, "WARNING"), (1002, "CRITICAL")])
 def test_missing_values_are_critical_above_five_percent_as_rounded(spark, tmp_path, missing, status):
     rows = spark.range(20_000).select(F.when(F.col("id") >= missing, F.col("id")).alias("customer_id"))
-    assert outcomes(audit_layers(spark, store(tmp_path, other=rows)))["other", "null_check_customer_id"] == (status, missing)
+    assert outcomes(audit_layers(spark, store(tmp_path, other=rows)))["other", "null_check_customer_id"] == (
+        status, missing
+    )
 
 
 def test_the_two_profiles_judge_the_same_rows_differently(spark, tmp_path):
@@ -90,7 +92,11 @@ def test_only_gating_layers_fail_the_report(spark, tmp_path, gating, overall):
     report = json.loads((tmp_path / "report.json").read_text())
     assert report == result.report
     assert (report["generated_at"], report["overall_status"]) == ("2026-01-01T00:00:00Z", overall)
-    assert [(layer["layer"], layer["status"]) for layer in report["layers"]] == [("quarantine", "FAIL"), ("gold", "PASS")]
-    assert report["layers"][1]["checks"][0] == {"name": "row_count", "status": "PASS", "observed": 1, "message": "Rows: 1"}
+    assert [(layer["layer"], layer["status"]) for layer in report["layers"]] == [
+        ("quarantine", "FAIL"), ("gold", "PASS")
+    ]
+    assert report["layers"][1]["checks"][0] == {
+        "name": "row_count", "status": "PASS", "observed": 1, "message": "Rows: 1"
+    }
     statuses = scorecard(result.checks, gating).select("layer", "status")
     assert_rows(statuses, [("quarantine", "FAIL"), ("gold", "PASS"), ("overall", overall)])

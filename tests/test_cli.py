@@ -41,11 +41,19 @@ def test_jobs_on_a_folder_of_mixed_files(spark, run, tmp_path):
 
 def test_a_layered_run_from_drifting_csv_files(spark, run, tmp_path):
     header = "Order_ID,customer_id,product_name,unit_price,quantity,order_date"
-    land(tmp_path, {"a.csv": f"{header}\n07,1,Mug,2.5,2,2025-01-01\n8,,Mug,-1,0,x\n", "b c.csv": f"{header},code\n7,1,Cup,1,1,2025-01-01,X\n"})
+    land(
+        tmp_path,
+        {
+            "a.csv": f"{header}\n07,1,Mug,2.5,2,2025-01-01\n8,,Mug,-1,0,x\n",
+            "b c.csv": f"{header},code\n7,1,Cup,1,1,2025-01-01,X\n",
+        },
+    )
     output = tmp_path / "out"
     assert run("medallion", tmp_path / "a.csv", tmp_path / "b c.csv", output, "--gate", "silver", "gold") == 0
     assert_rows(spark.read.parquet(str(output / "gold")), [(date(2025, 1, 1), "07, 7", 2, 6.0)])
-    assert_rows(spark.read.parquet(str(output / "silver")).select("source_file", "code"), [("a.csv", None), ("b c.csv", "X")])
+    assert_rows(
+        spark.read.parquet(str(output / "silver")).select("source_file", "code"), [("a.csv", None), ("b c.csv", "X")]
+    )
     assert run("replay", output) == run("history", output) == 0
     assert run("audit", output) == 1
     assert json.loads((output / "quality_report.json").read_text())["overall_status"] == "FAIL"
@@ -55,14 +63,24 @@ def test_cleaning_a_csv_register(spark, run, tmp_path):
     land(tmp_path, {"people.csv": 'id,name,age\n1,"Kim ""K""",2\n1,"Kim ""K""",2\n2,Lee,3\n3,Sam,\n'})
     run("clean", tmp_path / "people.csv", tmp_path / "out", "--single-file")
     assert len(list((tmp_path / "out").glob("*.parquet"))) == 1
-    assert_rows(spark.read.parquet(str(tmp_path / "out")).drop("processed_time"), [(1, 'Kim "K"', 2), (2, "Lee", 3), (3, "Sam", 2)])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out")).drop("processed_time"),
+        [(1, 'Kim "K"', 2), (2, "Lee", 3), (3, "Sam", 2)],
+    )
     assert run("verify", tmp_path / "out") == 0
     with pytest.raises(FileNotFoundError):
         run("verify", tmp_path / "absent")
 
 
 def test_refreshing_gold_from_a_csv_file(spark, run, tmp_path):
-    land(tmp_path, {"raw.csv": HEADER.replace("order_id", "id") + "1,2025-01-01,Mug,2.5\n1,2025-01-01,Mug,2.50\n,01/01/2025,Cup,1\n"})
+    land(
+        tmp_path,
+        {
+            "raw.csv": HEADER.replace(
+                "order_id", "id"
+            ) + "1,2025-01-01,Mug,2.5\n1,2025-01-01,Mug,2.50\n,01/01/2025,Cup,1\n"
+        },
+    )
     run("gold-refresh", tmp_path / "raw.csv", tmp_path / "gold", "--strict")
     assert_rows(spark.read.parquet(str(tmp_path / "gold")), [(date(2025, 1, 1), 1, 3.5)])
 

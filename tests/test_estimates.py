@@ -29,7 +29,9 @@ def test_distinct_ids_are_within_three_percent(spark, data_dir):
         for period in ("all", f"{row['ingestion_timestamp']:%Y-%m}"):
             ids[period].append(row["order_id"])
     result = quality.approx_duplicate_check(spark, data_dir).collect()
-    assert sorted((row.period, row.row_count) for row in result) == sorted((period, len(seen)) for period, seen in ids.items())
+    assert sorted((row.period, row.row_count) for row in result) == sorted(
+        (period, len(seen)) for period, seen in ids.items()
+    )
     for row in result:
         true = len(set(ids[row.period]))
         assert abs(row.distinct_ids - true) <= max(0.03 * true, 2)
@@ -89,9 +91,15 @@ def test_price_limits(spark, data_dir):
 
 def test_price_limits_of_products_with_too_many_prices_for_one_row(spark):
     chance = random.Random(4)
-    rows = [(name, round(chance.gauss(20, 1), 2)) for name, count in (("many", 400), ("more", 900), ("few", 30)) for _ in range(count)]
+    rows = [
+        (name, round(chance.gauss(20, 1), 2))
+        for name, count in (("many", 400), ("more", 900), ("few", 30))
+        for _ in range(count)
+    ]
     rows += [(name, price) for name in ("many", "few") for price in (2000.0, 90.0, 30.0)]
-    assert_rows(price_limits(frame(spark, rows, "product string, unit_price double"), max_prices_in_a_row=50), trimmed(rows))
+    assert_rows(
+        price_limits(frame(spark, rows, "product string, unit_price double"), max_prices_in_a_row=50), trimmed(rows)
+    )
 
 
 def test_learned_prices_beat_the_product_median(spark, data_dir):
@@ -102,8 +110,12 @@ def test_learned_prices_beat_the_product_median(spark, data_dir):
     for row in rows:
         filled, price = result[row["source_file"], row["row_seq"]], row["unit_price"]
         features = row["product"], row["discount_code"], row["quantity"]
-        assert is_known(filled.predicted_price) and by_features.setdefault(features, filled.predicted_price) == filled.predicted_price
-        assert repr((filled.was_filled, filled.filled_price)) == repr((True, filled.predicted_price) if price is None else (False, price))
+        assert is_known(filled.predicted_price) and by_features.setdefault(
+            features, filled.predicted_price
+        ) == filled.predicted_price
+        assert repr((filled.was_filled, filled.filled_price)) == repr(
+            (True, filled.predicted_price) if price is None else (False, price)
+        )
         if is_known(price) and row["ingestion_timestamp"] < TRAINED_BEFORE:
             training[row["product"]].append(price)
         elif is_known(price):
@@ -122,7 +134,10 @@ def test_the_forecast_keeps_up_with_the_weekday_mean(spark, test_data, scale):
     result = sorted(models.forecast_daily_orders(spark, data_dir).collect())
     days = [FORECAST_FROM + timedelta(offset) for offset in range(28)]
     assert [(row.order_day, row.actual_orders) for row in result] == [(day, counts[day]) for day in days]
-    means = [statistics.fmean(counts[days[offset % 7] - timedelta(weeks=week)] for week in range(1, 9)) for offset in range(28)]
+    means = [
+        statistics.fmean(counts[days[offset % 7] - timedelta(weeks=week)] for week in range(1, 9))
+        for offset in range(28)
+    ]
     baseline = statistics.fmean(abs(mean - counts[day]) for mean, day in zip(means, days, strict=True))
     assert statistics.fmean(abs(row.forecast_orders - row.actual_orders) for row in result) <= 1 + 1.25 * baseline
 
@@ -131,7 +146,9 @@ def test_the_forecast_ignores_a_promotion_and_never_sees_the_future(spark):
     start = date(2025, 6, 2)
     counts = {start + timedelta(offset): 1000 for offset in range(-100, 0) if offset % 7 < 5}
     counts |= {start - timedelta(3): 50_000, start: 99_999}
-    forecast = forecast_daily_orders(frame(spark, counts.items(), "order_day date, total_orders bigint"), start).collect()
+    forecast = forecast_daily_orders(
+        frame(spark, counts.items(), "order_day date, total_orders bigint"), start
+    ).collect()
     assert all(row.forecast_orders == pytest.approx(1000 * (row.order_day.weekday() < 5), rel=0.05) for row in forecast)
 
 
@@ -150,8 +167,14 @@ def test_every_failure_gets_a_training_cause(spark, data_dir):
 
 def test_failure_causes_are_recognised_in_later_logs(spark, test_data):
     data_dir = str(test_data / "sf0.1")
-    later = {event["event_id"] for event in table_rows(data_dir, "run_events") if event["recorded_at"] >= TRAINED_BEFORE}
-    result = [row for row in models.classify_failure_cause(spark, data_dir).collect() if row.event_id in later and row.recorded_cause]
+    later = {
+        event["event_id"] for event in table_rows(data_dir, "run_events") if event["recorded_at"] >= TRAINED_BEFORE
+    }
+    result = [
+        row
+        for row in models.classify_failure_cause(spark, data_dir).collect()
+        if row.event_id in later and row.recorded_cause
+    ]
     assert statistics.fmean(row.predicted_cause == row.recorded_cause for row in result) >= 0.75
 
 
@@ -165,19 +188,26 @@ def test_planted_files_are_unusual_for_the_right_reason(spark):
     rows = [row for number in range(60) for row in drop(f"normal {number}")]
     rows += drop("log_revenue", scale=100) + drop("log_rows", size=3000) + drop("log_lag_days", day="2020-01-01")
     rows += drop("bad_date_ratio", day="soon") + drop("held back by the gate", day=None)
-    unusual = score_files(frame(spark, rows, "narrow_orders")).where("is_unusual").select("source_file", "oddest_feature")
+    unusual = score_files(frame(spark, rows, "narrow_orders")).where("is_unusual").select(
+        "source_file", "oddest_feature"
+    )
     assert_rows(unusual, [(name, name) for name in ("log_revenue", "log_rows", "log_lag_days", "bad_date_ratio")])
 
 
 def test_every_file_gets_a_finite_score(spark, data_dir):
     result = models.score_unusual_files(spark, data_dir).collect()
-    assert sorted(row.source_file for row in result) == sorted({row["source_file"] for row in table_rows(data_dir, "narrow_orders")})
+    assert sorted(row.source_file for row in result) == sorted(
+        {row["source_file"] for row in table_rows(data_dir, "narrow_orders")}
+    )
     assert all(0 <= row.score < math.inf for row in result)
     assert sum(row.is_unusual for row in result) <= 0.15 * len(result)
 
 
 def test_free_form_dates_agree_with_the_strict_reading(spark, data_dir):
-    read = {(row.source_file, row.row_seq): row.order_time for row in models.parse_free_form_dates(spark, data_dir).collect()}
+    read = {
+        (row.source_file, row.row_seq): row.order_time
+        for row in models.parse_free_form_dates(spark, data_dir).collect()
+    }
     for row in table_rows(data_dir, "wide_orders"):
         if time := plain.time_of(row["order_date"]):
             assert read[row["source_file"], row["row_seq"]] == time
@@ -209,5 +239,7 @@ def test_generated_orders_come_from_one_pool(spark, data_dir):
     assert set(draws) <= pool and len({row[1:] for row in rows}) == len(draws)
     assert all(50 <= row.revenue <= 500 and round(row.revenue, 2) == row.revenue for row in rows)
     if size >= 1000:
-        assert len(draws) >= 0.95 * len(pool) and len(set(draws.values())) > 1 and len({row.product for row in rows}) == 5
+        assert len(draws) >= 0.95 * len(pool) and len(set(draws.values())) > 1 and len(
+            {row.product for row in rows}
+        ) == 5
     assert_rows(rows, generate_orders(spark, size))

@@ -65,7 +65,9 @@ def test_strip_takes_linear_time_on_long_gaps(spark):
 
 
 def test_durations(spark):
-    found = apply(spark, lambda value: duration_text(value.cast("decimal(18,6)")), ["12", "12.25", "60", "142.9", "7200"])
+    found = apply(
+        spark, lambda value: duration_text(value.cast("decimal(18,6)")), ["12", "12.25", "60", "142.9", "7200"]
+    )
     assert found == ["12.0s", "12.2s", "1m 0s", "2m 22s", "120m 0s"]
 
 
@@ -99,7 +101,9 @@ def random_json(chance):
         [json.dumps(records, indent=indent), json.dumps(records[0], indent=indent), "\n".join(map(json.dumps, records))]
     )
     at = chance.randrange(len(whole) + 1)
-    return chance.choice([whole, whole[:at] + chance.choice(["", *"\"\\{}[],: \n\t'01e-/#x"]) + whole[at + chance.randrange(2) :]])
+    return chance.choice(
+        [whole, whole[:at] + chance.choice(["", *"\"\\{}[],: \n\t'01e-/#x"]) + whole[at + chance.randrange(2) :]]
+    )
 
 
 def test_json_matches_the_standard_parser_on_random_text(spark):
@@ -107,7 +111,9 @@ def test_json_matches_the_standard_parser_on_random_text(spark):
     texts = {f"{number}.json": random_json(chance) for number in range(5000)}
     records = F.transform("records", lambda record: F.arrays_zip(json_text.keys(record), json_text.raw_values(record)))
     for name, shape, found in read_blocks(files_of(spark, texts)).select("file_name", "shape", records).collect():
-        assert (shape, shape and [dict(map(tuple, pairs)) for pairs in found]) == plain.json_records(texts[name]), texts[name]
+        assert (
+            shape, shape and [dict(map(tuple, pairs)) for pairs in found]
+        ) == plain.json_records(texts[name]), texts[name]
 
 
 def test_json_nesting_is_read_up_to_its_limit(spark):

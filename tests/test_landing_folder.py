@@ -34,7 +34,10 @@ def test_listing_has_empty_and_underscore_files_but_no_subfolders(spark, tmp_pat
     folder = land(tmp_path / "in [1] 100%", {"_a b.CSV": "x", "empty.json": "", "c:d#e?.txt": "yz"})
     land(Path(folder) / "processed", {"old.csv": "x"})
     listed = manifest(list_folder(spark, folder)).drop("arrived_at")
-    assert_rows(listed, [("_a b.CSV", ".csv", 1, "csv"), ("empty.json", ".json", 0, "json"), ("c:d#e?.txt", ".txt", 2, "unsupported")])
+    assert_rows(
+        listed,
+        [("_a b.CSV", ".csv", 1, "csv"), ("empty.json", ".json", 0, "json"), ("c:d#e?.txt", ".txt", 2, "unsupported")],
+    )
 
 
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
@@ -82,14 +85,19 @@ def test_a_file_that_vanishes_is_inaccessible_and_stops_nothing(spark, tmp_path,
 
 
 def test_resent_files_in_a_folder(spark, tmp_path):
-    files = list_folder(spark, land(tmp_path, {"a.json": "[1,2,3]", "b.txt": "[1,2,3]", "c.json": "[1,2,4]", "d": "", "e": ""}))
+    files = list_folder(
+        spark, land(tmp_path, {"a.json": "[1,2,3]", "b.txt": "[1,2,3]", "c.json": "[1,2,4]", "d": "", "e": ""})
+    )
     assert_rows(resent_files(files), [("b.txt", "a.json", 7, 2)])
     digests = {row.file_name: row.digest for row in content_digests(files, part_bytes=3).collect()}
     assert digests["a.json"] == digests["b.txt"] != digests["c.json"]
 
 
 def test_further_columns_are_merged_by_name(spark):
-    contents = {"a.csv": "id,date,Channel,a.b,source_file\n1,x,web,z,own\n", "b.json": '{"channel ": "app", "id": 2, "date": "y"}'}
+    contents = {
+        "a.csv": "id,date,Channel,a.b,source_file\n1,x,web,z,own\n",
+        "b.json": '{"channel ": "app", "id": 2, "date": "y"}',
+    }
     wide = ingest.widen(ingest.bronze(files_of(spark, contents)), max_columns=1)
     expected = [("1", "web", {"a.b": "z", "source_file": "own"}), ("2", "app", {})]
     assert sorted(map(tuple, wide.select("order_id", "channel", "extra_columns").collect())) == expected

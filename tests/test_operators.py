@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from lakegate.operators.free_dates import parse_free_form_dates
 from lakegate.operators.overlaps import connected_components
 from lakegate.sources.blocks import read_blocks
 from lakegate.sources.records import name_columns, names_header_word
-from tests.support import assert_rows, files_of, frame
+from tests.support import arrow_table, assert_rows, files_of, frame
 
 
 def test_headers_are_normalized_and_aliased(spark):
@@ -29,7 +30,9 @@ def test_roles_fall_back_on_the_first_column_and_on_values(spark):
 
 
 def test_union_turns_clashing_types_into_text(spark):
-    numeric, text = frame(spark, [(1, 2.5)], "id bigint, price double"), frame(spark, [("x", "J1")], "note string, id string")
+    numeric, text = frame(spark, [(1, 2.5)], "id bigint, price double"), frame(
+        spark, [("x", "J1")], "note string, id string"
+    )
     assert_rows(conform.union_evolving([numeric, text]), [("1", 2.5, None), ("J1", None, "x")])
 
 
@@ -52,6 +55,13 @@ def test_fills_and_defaults_respect_which_columns_exist(spark):
     assert_rows(cleaning.default_columns(rows, datetime(2026, 1, 1, 23)), [(None, None, date(2026, 1, 1))])
 
 
+def test_lineage_of_parquet_rows(spark, tmp_path):
+    pq.write_table(arrow_table([("x",), ("y",)], "order_id string"), tmp_path / "a b+c.parquet")
+    as_of = datetime(2026, 1, 1)
+    rows = cleaning.add_lineage(spark.read.parquet(str(tmp_path)), as_of)
+    assert_rows(cleaning.add_lineage(rows), [("x", "a b+c.parquet", 1, as_of), ("y", "a b+c.parquet", 2, as_of)])
+
+
 def test_the_first_failed_rule_gives_the_reason_and_absent_columns_pass(spark):
     schema = "order_id string, customer_id bigint, unit_price double, quantity bigint, order_date string"
     rows = frame(spark, [(" ", None, -50.0, 0, "someday")], schema)
@@ -64,7 +74,12 @@ def test_the_first_failed_rule_gives_the_reason_and_absent_columns_pass(spark):
 def test_one_id_on_two_dates_under_each_rule(spark):
     rows = frame(
         spark,
-        [("a", "2025-01-01", "f", 1), ("a", "01/02/2025", "f", 3), ("a", "2025-01-02", "f", 2), ("a", "2025-01-01", "f", 4)],
+        [
+            ("a", "2025-01-01", "f", 1),
+            ("a", "01/02/2025", "f", 3),
+            ("a", "2025-01-02", "f", 2),
+            ("a", "2025-01-01", "f", 4),
+        ],
         "order_id string, order_date string, source_file string, row_seq bigint",
     )
     assert dedup.distinct_rows(rows, ["order_id", "order_date"]).count() == 3
@@ -75,8 +90,12 @@ def test_one_id_on_two_dates_under_each_rule(spark):
 
 def test_growth_skips_months_without_orders(spark):
     counts = {1: 10, 2: 20, 4: 16, 5: 16, 6: 17}
-    days = frame(spark, [(date(2025, month, 9), count) for month, count in counts.items()], "order_day date, total_orders bigint")
-    assert [tuple(row) for row in trends.monthly_growth(days, 5).select("month_label", "growth_text", "trend").collect()] == [
+    days = frame(
+        spark, [(date(2025, month, 9), count) for month, count in counts.items()], "order_day date, total_orders bigint"
+    )
+    assert [
+        tuple(row) for row in trends.monthly_growth(days, 5).select("month_label", "growth_text", "trend").collect()
+    ] == [
         ("Jan 2025", "", "unknown"),
         ("Feb 2025", "+100.0%", "up"),
         ("Apr 2025", "-20.0%", "down"),
@@ -104,10 +123,16 @@ def read_dates(spark, dated_files):
 
 def test_free_form_dates(spark):
     day, afternoon = datetime(2025, 3, 14), datetime(2025, 3, 14, 15, 9)
-    days = ["2025-03-14", " 2025/3/14\n", "20250314", "3/14/25", "14.03.2025", "14-Mar-2025", "Friday, March 14th, 2025"]
-    afternoons = ["2025-03-14T15:09:00", "03/14/2025 3:09 PM", "2025-03-14T17:09:00+02:00", "Fri, 14 Mar 2025 15:09:00 GMT"]
+    days = [
+        "2025-03-14", " 2025/3/14\n", "20250314", "3/14/25", "14.03.2025", "14-Mar-2025", "Friday, March 14th, 2025"
+    ]
+    afternoons = [
+        "2025-03-14T15:09:00", "03/14/2025 3:09 PM", "2025-03-14T17:09:00+02:00", "Fri, 14 Mar 2025 15:09:00 GMT"
+    ]
     others = {"3/14/2025 12:00 am": day, "2025-03-14 15:09:00.5000001Z": afternoon.replace(microsecond=500_000)}
-    junk = [None, "", "pending", "45731.5", "2025", "2025-02-30", "13/13/2025", "3/14/2025 25:00", "1.2.3", "0000-01-01"]
+    junk = [
+        None, "", "pending", "45731.5", "2025", "2025-02-30", "13/13/2025", "3/14/2025 25:00", "1.2.3", "0000-01-01"
+    ]
     expected = {**dict.fromkeys(days, day), **dict.fromkeys(afternoons, afternoon), **others}
     assert_rows(read_dates(spark, {"f": [*expected, *junk]}).select("order_date", "order_time"), expected.items())
 
@@ -128,7 +153,13 @@ def test_a_files_clear_dates_decide_its_ambiguous_ones(spark):
 @pytest.mark.parametrize("window_links", [0, 10_000], ids=["salted", "windowed"])
 def test_components_of_a_shuffled_chain_a_hub_and_a_ring(spark, window_links):
     chain = random.Random(3).sample(range(200), 200)
-    pairs = [*zip(chain, chain[1:], strict=False), *((399, spoke) for spoke in range(300, 399)), (500, 501), (501, 502), (502, 500)]
+    pairs = [
+        *zip(chain, chain[1:], strict=False),
+        *((399, spoke) for spoke in range(300, 399)),
+        (500, 501),
+        (501, 502),
+        (502, 500),
+    ]
     links = frame(spark, [(max(pair), min(pair)) for pair in pairs], "node int, parent int")
     expected = [(node, least) for least, end in ((0, 200), (300, 400), (500, 503)) for node in range(least + 1, end)]
     assert_rows(connected_components(links, window_links), expected)

@@ -25,6 +25,7 @@ SQL = {
     duplicates.conflicting_duplicates: duplicates.CONFLICTING_DUPLICATES_SQL,
     duplicates.dedup_rule_comparison: duplicates.DEDUP_RULE_COMPARISON_SQL,
     duplicates.overlapping_file_groups: duplicates.OVERLAPPING_FILE_GROUPS_SQL,
+    gold.gold_daily_counts: gold.DAILY_COUNTS_SQL,
     gold.gold_daily_orders: gold.GOLD_DAILY_ORDERS_SQL,
     gold.gold_order_id_pages: gold.GOLD_ORDER_ID_PAGES_SQL,
     gold.medallion_full: gold.STORED_GOLD_SQL,

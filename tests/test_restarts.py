@@ -47,7 +47,9 @@ def stopped_at_table(name):
 
 
 def orders(spark, *ids_and_dates, source="a.csv"):
-    rows = [(name, 1, "Mug", 2.5, 1, day, None, AS_OF, source, row_seq) for row_seq, (name, day) in enumerate(ids_and_dates)]
+    rows = [
+        (name, 1, "Mug", 2.5, 1, day, None, AS_OF, source, row_seq) for row_seq, (name, day) in enumerate(ids_and_dates)
+    ]
     return frame(spark, rows, "wide_orders")
 
 
@@ -79,7 +81,9 @@ def test_validation_resumes_with_files_that_landed_meanwhile(spark, tmp_path, ta
 
 def test_catching_up_records_each_attempt_and_repeats_no_finished_day(spark, tmp_path):
     arrivals = {"z.csv": datetime(2025, 1, 1, 5), "a.csv": datetime(2025, 1, 1, 6)}
-    landed = frame(spark, [(name, at, f"{HEADER}1,d\n{name},d\n".encode()) for name, at in arrivals.items()], "landing_files")
+    landed = frame(
+        spark, [(name, at, f"{HEADER}1,d\n{name},d\n".encode()) for name, at in arrivals.items()], "landing_files"
+    )
     job = ValidationJob(spark, str(tmp_path))
     job.catch_up(landed, date(2025, 1, 1))
     first_day = written(tmp_path)
@@ -90,7 +94,9 @@ def test_catching_up_records_each_attempt_and_repeats_no_finished_day(spark, tmp
     assert first_day.items() <= written(tmp_path).items()
     assert_rows(job.daily_runs(), [(date(2025, 1, 1), 1, 0, 0, 0, 2, 0), (date(2025, 1, 2), 1, 0, 0, 0, 1, 1)])
     events = job.status_log.read().orderBy("event_id").collect()
-    assert [(event.status, event.try_number) for event in events[2:]] == [("RUNNING", 1), ("ERROR", 1), ("RUNNING", 2), ("SUCCESS", 2)]
+    assert [(event.status, event.try_number) for event in events[2:]] == [
+        ("RUNNING", 1), ("ERROR", 1), ("RUNNING", 2), ("SUCCESS", 2)
+    ]
     assert "Stopped" in events[3].exception_text
     assert_rows(run_summary(job.status_log.read()).select("outcome", "attempts"), [("SUCCESS", 1), ("SUCCESS", 2)])
 
@@ -101,7 +107,10 @@ def test_bronze_is_not_appended_twice(spark, tmp_path):
         job.run(files_of(spark, contents))
     job.run(files_of(spark, contents), AS_OF)
     job.run(files_of(spark, {**contents, "b.csv": HEADER + "1,d,Mug,x\n"}), AS_OF)
-    assert_rows(job.bronze().select("source_file", "revenue", "ingestion_timestamp"), [("a.csv", 2.0, AS_OF), ("b.csv", None, AS_OF)])
+    assert_rows(
+        job.bronze().select("source_file", "revenue", "ingestion_timestamp"),
+        [("a.csv", 2.0, AS_OF), ("b.csv", None, AS_OF)],
+    )
 
 
 @pytest.mark.parametrize("table", ["quarantine", "silver"])
@@ -128,7 +137,9 @@ def test_a_half_written_merge_leaves_the_old_table(spark, tmp_path):
 
     table.merge(load)
     merged = table.read().drop("merge_action").collect()
-    assert_rows(table.read().select("order_id", "merge_action"), [("1", "unchanged"), ("2", "updated"), ("3", "inserted")])
+    assert_rows(
+        table.read().select("order_id", "merge_action"), [("1", "unchanged"), ("2", "updated"), ("3", "inserted")]
+    )
     table.merge(load)
     assert_rows(table.read().drop("merge_action"), merged)
     assert_rows(table.compact(str(tmp_path / "compact")).read().drop("merge_action"), merged)
@@ -136,13 +147,18 @@ def test_a_half_written_merge_leaves_the_old_table(spark, tmp_path):
 
 def test_gold_rewrites_only_affected_months_and_empties_abandoned_ones(spark, tmp_path):
     table = daily_gold.IncrementalGold(spark, str(tmp_path))
-    table.apply(orders(spark, ("1", "2025-01-05"), (None, "2025-02-05"), ("3", "2025-03-05 10:00:00"), ("4", "2025-03-05")), 1)
+    table.apply(
+        orders(spark, ("1", "2025-01-05"), (None, "2025-02-05"), ("3", "2025-03-05 10:00:00"), ("4", "2025-03-05")), 1
+    )
     january = written(tmp_path / "gold" / "order_month=2025-01-01")
     load = orders(spark, ("1", "2024-12-31"), (None, "2025-04-01"), ("3", "2025-04-01"))
     with stopped_at(daily_gold, "overwrite_partitions"):
         table.apply(load, 2)
 
-    expected = [(day, count, f"{day} 00:00:00") for day, count in ((date(2025, 1, 5), 1), (date(2025, 3, 5), 1), (date(2025, 4, 1), 2))]
+    expected = [
+        (day, count, f"{day} 00:00:00")
+        for day, count in ((date(2025, 1, 5), 1), (date(2025, 3, 5), 1), (date(2025, 4, 1), 2))
+    ]
     for load_no in (2, 2, 3):
         table.apply(load, load_no)
         assert_rows(table.read(), expected)
@@ -164,7 +180,9 @@ def test_a_stopped_layered_run_leaves_the_same_tables_when_rerun(spark, tmp_path
 
 @pytest.mark.parametrize(("owner", "step"), [(Warehouse, "append"), (Warehouse, "overwrite"), (files, "write_text")])
 def test_a_stopped_replay_is_finished_and_a_second_releases_nothing(spark, tmp_path, owner, step):
-    rows = orders(spark, ("1", "2025-01-01"), ("1", "01/02/2025"), ("2", "01/03/2025"), ("3", "soon"), (None, "01/04/2025"))
+    rows = orders(
+        spark, ("1", "2025-01-01"), ("1", "01/02/2025"), ("2", "01/03/2025"), ("3", "soon"), (None, "01/04/2025")
+    )
     warehouse = Warehouse(spark, str(tmp_path))
     store_layers(rows, warehouse, list_ids=False)
     with stopped_at(owner, step):
@@ -186,6 +204,10 @@ def test_a_refresh_leaves_no_stale_days_and_strict_mode_leaves_gold_alone(spark,
 
 
 def test_only_rows_of_accepted_files_are_passed_on(spark, tmp_path):
-    rows = [("1", "d", None, None, AS_OF, name, row_seq) for name, copies in (("half", 2), ("more", 3)) for row_seq in range(copies)]
+    rows = [
+        ("1", "d", None, None, AS_OF, name, row_seq)
+        for name, copies in (("half", 2), ("more", 3))
+        for row_seq in range(copies)
+    ]
     pass_accepted_files(frame(spark, rows, "narrow_orders"), str(tmp_path))
     assert_rows(spark.read.parquet(str(tmp_path)), rows[:2])

@@ -33,7 +33,9 @@ def deliver(spark, tables, tmp_path):
     """Stream a shuffled table in three batches. The stream stops before it can commit the second, and restarts."""
 
     def run(name, start):
-        table, source, output = pq.read_table(f"{tables}/{name}.parquet"), tmp_path / f"{name}.parquet", tmp_path / "out"
+        table, source, output = pq.read_table(
+            f"{tables}/{name}.parquet"
+        ), tmp_path / f"{name}.parquet", tmp_path / "out"
         order = random.Random(5).sample(range(len(table)), len(table))
         source.mkdir()
         for parts in ([0, 1], [2]):
@@ -52,14 +54,18 @@ def deliver(spark, tables, tmp_path):
 def test_validation(spark, tables, deliver):
     job = ValidationJob(spark, deliver("landing_files", partial(stream_files, job=ValidationJob)))
     rows = plain.accepted_orders(tables)
-    assert_rows(job.ledger().select("file_name", "reason"), [(drop.name, drop.verdict()[1]) for drop in plain.drops(tables)])
+    assert_rows(
+        job.ledger().select("file_name", "reason"), [(drop.name, drop.verdict()[1]) for drop in plain.drops(tables)]
+    )
     assert_rows(job.silver().select("order_id"), {(row[2],) for row in rows if None not in row[2:4]})
     assert_rows(job.quarantine().select("source_file", "row_seq"), [row[:2] for row in rows if None in row[2:4]])
 
 
 def test_bronze(spark, tables, deliver):
     bronze = BronzeJob(spark, deliver("landing_files", partial(stream_files, job=BronzeJob))).bronze()
-    assert_rows(bronze.select("source_file", "row_seq"), [(row["source_file"], row["row_seq"]) for row in plain.bronze(tables)])
+    assert_rows(
+        bronze.select("source_file", "row_seq"), [(row["source_file"], row["row_seq"]) for row in plain.bronze(tables)]
+    )
 
 
 def test_split(spark, tables, deliver):
@@ -87,7 +93,9 @@ def test_silver_query(spark, data_dir):
 
 
 def test_gold(spark, tables, deliver):
-    assert_matches_sql(IncrementalGold(spark, deliver("wide_orders", orders.stream_gold)).read(), tables, gold.DAILY_COUNTS_SQL)
+    assert_matches_sql(
+        IncrementalGold(spark, deliver("wide_orders", orders.stream_gold)).read(), tables, gold.DAILY_COUNTS_SQL
+    )
 
 
 def test_checks(spark, tables, deliver):
