@@ -43,6 +43,7 @@ ARGUMENTS = {
     "inputs": {"nargs": "+", "help": "Parquet tables or headered .csv files, stacked by column name"},
     "csv": {"help": "headered CSV file"},
     "output": {"help": "folder of the job's tables"},
+    "table": {"help": "folder of the table to overwrite"},
     "report": {"help": "JSON file to write"},
     "stream": {"choices": STREAMS},
     "--as-of": {"type": datetime.fromisoformat, "help": "UTC time to take for now"},
@@ -92,7 +93,7 @@ def _exit_code(report: dict) -> int:
 
 def _read_orders(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith(".csv"):
-        return apply_aliases(normalize_headers(read_csv(spark, path)))
+        return apply_aliases(normalize_headers(read_csv(spark, path, with_lineage=True)))
     return read_table(spark, path)
 
 
@@ -128,10 +129,10 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     tables.read("issue_log").groupBy("reason").count().orderBy("reason").show(truncate=False)
 
 
-@command("gold-from-raw", "landing", "output", "--no-id-lists")
+@command("gold-from-raw", "landing", "table", "--no-id-lists")
 def gold_from_raw(spark: SparkSession, args: Arguments) -> None:
     """Store daily order counts straight from a landing folder."""
-    overwrite_table(live.gold_from_folder(spark, args.landing, list_ids=not args.no_id_lists), args.output)
+    overwrite_table(live.gold_from_folder(spark, args.landing, list_ids=not args.no_id_lists), args.table)
 
 
 @command("live-audit", "landing", "report", "--as-of")
@@ -188,17 +189,17 @@ def gold_range(spark: SparkSession, args: Arguments) -> None:
     IncrementalGold(spark, args.output).read(args.start, args.end).orderBy("order_day").show(args.show)
 
 
-@command("gold-refresh", "csv", "output", "--strict", "--table-format", "--as-of")
+@command("gold-refresh", "csv", "table", "--strict", "--table-format", "--as-of")
 def gold_refresh(spark: SparkSession, args: Arguments) -> None:
     """Overwrite the daily revenue table from a CSV file."""
     options = {"as_of": args.as_of, "strict": args.strict, "table_format": args.table_format}
-    refresh.refresh_gold_from_csv(spark, args.csv, args.output, **options)
+    refresh.refresh_gold_from_csv(spark, args.csv, args.table, **options)
 
 
-@command("clean", "csv", "output", "--fill", "--single-file", "--as-of")
+@command("clean", "csv", "table", "--fill", "--single-file", "--as-of")
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Store a CSV register without repeated rows, and with one column's nulls filled by its mean."""
-    refresh.clean_csv(spark, args.csv, args.output, fill=args.fill, as_of=args.as_of, single_file=args.single_file)
+    refresh.clean_csv(spark, args.csv, args.table, fill=args.fill, as_of=args.as_of, single_file=args.single_file)
 
 
 @command("verify", "input", "--show")

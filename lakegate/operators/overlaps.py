@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegate.columns import NARROW, REQUIRED
 from lakegate.operators.skew import arrival_salt, salt, with_group_figures
-from lakegate.storage.workspace import materialize
+from lakegate.storage.workspace import as_work_table, materialize
 
 # With no more links than this, no node can overload a task, and a window is cheaper than a salted join.
 WINDOW_LINKS = 500_000
@@ -46,15 +46,15 @@ def connected_components(links: DataFrame, window_links: int = WINDOW_LINKS) ->
     ``links`` has a ``node`` and a lesser ``parent``. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014): links never multiply, and chains halve at every step.
     """
+    links = materialize(links)
     while True:
-        links = materialize(links)
         count, settled = _progress(links)
         if settled:
             return links
         if count > window_links:
-            links = _pull_together(links, salted=True)
+            links = as_work_table(_pull_together(links, salted=True))
         else:
-            links = _pull_together(_pull_together(links, salted=False), salted=False)
+            links = materialize(_pull_together(_pull_together(links, salted=False), salted=False))
 
 
 def overlapping_file_groups(

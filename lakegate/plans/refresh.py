@@ -60,7 +60,7 @@ def clean_dataset(
 
 def clean_csv(spark: SparkSession, csv_path: str, output: str, **options) -> None:
     """``clean_dataset`` from a headered CSV file, whose types are inferred."""
-    clean_dataset(read_csv(spark, csv_path, infer_types=True).drop(*ARRIVAL), output, **options)
+    clean_dataset(read_csv(spark, csv_path, infer_types=True), output, **options)
 
 
 def describe_output(spark: SparkSession, path: str) -> DataFrame:

@@ -42,11 +42,11 @@ def judge_again(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
 def replay_quarantine(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
     """Release repaired rows into Silver, leave the rest under their new reasons, and return the retried rows.
 
-    Quarantine is both input and output, so the judged rows are first stored below ``replays``. A replay that was
-    stopped after that point is finished from this copy.
+    Quarantine is both input and output, so the judged rows are first stored, and a replay that was stopped after
+    that is finished from this copy. It lies hidden in Silver's folder, so that it ends with the next full run.
     """
     spark = warehouse.spark
-    replays = BatchTable(spark, warehouse.path("replays"))
+    replays = BatchTable(spark, warehouse.path("silver/_replays"))
     number = replays.next_batch() - 1
     resumed = number > 0 and not files.exists(spark, f"{replays.folder(number)}/{_APPLIED}")
     silver = warehouse.read("silver")

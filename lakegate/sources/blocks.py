@@ -66,12 +66,11 @@ def read_blocks(
 def _folder_blocks(listing: DataFrame, block_records: int, part_bytes: int) -> DataFrame:
     """Blocks of the files of a real folder: small files are fetched whole, large ones in parts."""
     size = F.when(F.col("route") != UNSUPPORTED, F.col("size_bytes")).otherwise(0)
-    total, largest = listing.select(F.sum(size), F.max(size)).first()
-    tasks = fetch.task_count(listing, total)
+    tasks, largest = fetch.workload(listing, size)
 
     small = fetch.whole_files(listing.where(size <= part_bytes))
     parts = _as_whole_files(_frame(fetch.fetch_parts(small, part_bytes, tasks)))
-    if (largest or 0) > part_bytes:
+    if largest > part_bytes:
         large = fetch.cut_into_parts(listing.where(size > part_bytes), part_bytes, tasks)
         parts = parts.unionByName(_as_cut_files(_frame(fetch.fetch_parts(large, part_bytes, tasks))))
     return _into_blocks(parts, block_records)

@@ -14,8 +14,8 @@ from lakegate.sources.records import data_records, name_columns
 from lakegate.sources.scans import READERS, lineage
 
 
-def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
-    """``source_file``, ``row_seq`` and the file's columns, as text or as the types that fit all their values.
+def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, with_lineage: bool = False) -> DataFrame:
+    """The file's columns, as text or as the types that fit all their values, after its lineage if asked for.
 
     A column without a name is called ``column_N``. An unreadable or empty file raises ``ValueError``.
     """
@@ -30,4 +30,4 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False) -> Da
         READERS[types.get(number, "string")](F.get("cells", number - 1)).alias(name or f"column_{number}")
         for number, name in enumerate(first.header, 1)
     ]
-    return data_records(name_columns(blocks)).select(*lineage(), *columns)
+    return data_records(name_columns(blocks)).select(*(lineage() if with_lineage else ()), *columns)

@@ -12,7 +12,7 @@ from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.csv_text import RECORD
@@ -20,7 +20,10 @@ from lakegate.sources.landing import CSV, UNSUPPORTED, is_listing, open_location
 from lakegate.storage.workspace import materialize
 
 PART_BYTES = 16 << 20
-TASK_BYTES = 128 << 20
+
+# A task fetches about this much, counting each file for more than its size, as opening it takes time too.
+_TASK_BYTES = 128 << 20
+_OPEN_COST_BYTES = 128 << 10
 
 # A Spark value ends at 2 GB. A longer stretch without a record boundary makes its file inaccessible.
 _MAX_PART_BYTES = 1 << 30
@@ -166,9 +169,10 @@ def fetch_parts(parts: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
     return spread.mapInArrow(fetch, f"{parts.schema.toDDL()}, file_bytes binary")
 
 
-def task_count(listing: DataFrame, total_bytes: int | None) -> int:
-    """How many tasks should share the fetching of so many bytes."""
-    return max(listing.sparkSession.sparkContext.defaultParallelism, (total_bytes or 0) // TASK_BYTES)
+def workload(listing: DataFrame, size: Column) -> tuple[int, int]:
+    """How many tasks should share the fetching of files of these sizes, and the largest size."""
+    cost, largest = listing.select(F.sum(size + _OPEN_COST_BYTES), F.max(size)).first()
+    return max(listing.sparkSession.sparkContext.defaultParallelism, (cost or 0) // _TASK_BYTES), largest or 0
 
 
 def content_digests(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -185,7 +189,7 @@ def content_digests(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), size, F.lit(part_bytes))))
     # Fetched as CSV, the bytes of any file come unchanged.
     ranges = ranges.withColumns({"end": F.least(start + part_bytes, size), "route": F.lit(CSV)})
-    fetched = fetch_parts(ranges, part_bytes, task_count(files, files.select(F.sum(size)).first()[0]))
+    fetched = fetch_parts(ranges, part_bytes, workload(files, size)[0])
     in_order = F.sort_array(F.collect_list(F.struct(start, digest)))["digest"]
     whole = F.when(F.count("file_bytes") == F.count("*"), F.sha2(F.array_join(in_order, ""), 256))
     return materialize(fetched.groupBy("file_name", "arrived_at", "size_bytes").agg(whole.alias("digest")))

@@ -5,7 +5,8 @@ content in ``file_bytes`` or, when it lists a real folder, ``path`` and ``size_b
 like any DataFrame: content is fetched only for the files that remain.
 """
 
-import pyarrow as pa
+from functools import cache
+
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,17 @@ from lakegate.storage import files as storage
 
 CSV, JSON, UNSUPPORTED = "csv", "json", "unsupported"
 
-_LISTING = pa.schema(
-    [("file_name", pa.string()), ("arrived_at", pa.timestamp("us")), ("size_bytes", pa.int64()), ("path", pa.string())]
-)
+
+@cache
+def _file_system(scheme: str, authority: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
 
 
 def open_location(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system of a qualified Hadoop path, and the path within it."""
     scheme, _, rest = uri.partition(":")
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
-    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    system, root = _file_system(scheme, authority)
     return system, f"{root.rstrip('/')}/{path}"
 
 
@@ -49,14 +51,15 @@ def list_file(spark: SparkSession, file: str) -> DataFrame:
 
 
 def _listing(spark: SparkSession, uri: str, entries: list[FileInfo]) -> DataFrame:
-    listing = {
-        "file_name": [entry.base_name for entry in entries],
-        "arrived_at": [entry.mtime_ns // 1000 for entry in entries],
-        "size_bytes": [entry.size for entry in entries],
-        "path": [f"{uri}/{entry.base_name}" for entry in entries],
-    }
-    schema = "file_name string, arrived_at timestamp_ntz, size_bytes bigint, path string"
-    return spark.createDataFrame(pa.table(listing, schema=_LISTING), schema)
+    """Built from plain rows, whose size Spark takes as unknown.
+
+    From an Arrow table, it would take everything read from the files to be as small as their listing, and
+    broadcast it.
+    """
+    rows = [
+        (entry.base_name, entry.mtime.replace(tzinfo=None), entry.size, f"{uri}/{entry.base_name}") for entry in entries
+    ]
+    return spark.createDataFrame(rows, "file_name string, arrived_at timestamp_ntz, size_bytes bigint, path string")
 
 
 def is_listing(files: DataFrame) -> bool:

@@ -62,8 +62,12 @@ def name_columns(
         rivals = F.when(F.array_contains(names, target), names).otherwise(targets)
         return F.when(F.array_position(rivals, target) == index + 1, target)
 
+    all_differ = F.size(F.array_distinct(targets)) == F.size(targets)
     return named.withColumns(
-        {"columns": F.transform(targets, winner), "data_records": F.col("record_count") - F.col("header_records")}
+        {
+            "columns": F.when(all_differ, targets).otherwise(F.transform(targets, winner)),
+            "data_records": F.col("record_count") - F.col("header_records"),
+        }
     ).drop("_names", "_targets")
 
 

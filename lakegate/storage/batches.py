@@ -37,6 +37,13 @@ class BatchTable:
         writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder(batch_no))
 
+    def write_once(self, df: DataFrame, batch_no: int) -> None:
+        """Write a stream's batch. A replay of a complete one is only computed, to bring the stream's state along."""
+        if files.exists(self.spark, f"{self.folder(batch_no)}/_SUCCESS"):
+            df.write.format("noop").mode("append").save()
+        else:
+            self.write(df, batch_no)
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones, with their ``batch_no``."""
         batches = self.batches() if batches is None else batches

@@ -5,8 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegate.storage import files
+
 LAYERS = ("bronze", "quarantine", "validated", "silver", "gold")
 
+# A glob for the names that are neither hidden nor start with "part-".
+_NOT_WRITTEN_BY_SPARK = "{[!._p],p[!a],pa[!r],par[!t],part[!-]}*"
+
 
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """The current contents of a stored table."""
@@ -26,7 +31,13 @@ def overwrite_table(
     partition_by: Sequence[str] = (),
     single_file: bool = False,
 ) -> None:
-    """Replace a table entirely. ``single_file`` sends every row through one task and is for small tables."""
+    """Replace a table entirely. ``single_file`` sends every row through one task and is for small tables.
+
+    Spark clears the whole folder, so one that holds anything but a table raises ``FileExistsError`` instead.
+    """
+    for found in files.find(df.sparkSession, path, _NOT_WRITTEN_BY_SPARK):
+        if "=" not in found.rpartition("/")[2]:
+            raise FileExistsError(f"Not overwriting {path}, as {found} is no part of a table")
     writer = (df.repartition(1) if single_file else df).write.format(table_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -29,3 +29,13 @@ def materialize(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint()
+
+
+def as_work_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join: write the rows to the shared folder and read them back.
+
+    A checkpoint keeps the planner's size estimate, which every join multiplies, until planning itself stalls.
+    """
+    folder = work_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -42,7 +42,7 @@ def stream_checks(
         if batch_no > 0:
             before = dict(table.read([batch_no - 1]).select("check_name", "observed").collect())
             sums = sums.withColumns({check.tally: F.col(check.tally) + before[check.name] for check in _CHECKS})
-        table.write(grade(sums.select("row_count", F.inline(observations(_CHECKS)))), batch_no)
+        table.write_once(grade(sums.select("row_count", F.inline(observations(_CHECKS)))), batch_no)
 
     return start(with_running_totals(rows, ["order_id"]), handle, f"{output}/checkpoints/checks", every, "update")
 
@@ -56,7 +56,7 @@ def stream_run_status(events: DataFrame, output: str, every: str | None = None)
     """After every batch, store the current record of the runs that it touched. An older record replaces nothing."""
 
     def handle(touched: DataFrame, batch_no: int) -> None:
-        _status_table(touched.sparkSession, output).write(touched, batch_no)
+        _status_table(touched.sparkSession, output).write_once(touched, batch_no)
 
     current = latest_records(events.drop("exception_text"), RUN)
     return start(current, handle, f"{output}/checkpoints/run_status", every, "update")

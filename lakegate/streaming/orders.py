@@ -29,8 +29,8 @@ def stream_split(rows: DataFrame, output: str, every: str | None = None) -> Stre
         validated, quarantine = split(batch)
         run_together(
             spark,
-            lambda: layer(spark, output, "validated").write(validated, batch_no),
-            lambda: layer(spark, output, "quarantine").write(quarantine, batch_no),
+            lambda: layer(spark, output, "validated").write_once(validated, batch_no),
+            lambda: layer(spark, output, "quarantine").write_once(quarantine, batch_no),
         )
 
     return start(rows, handle, f"{output}/checkpoints/split", every)
@@ -50,7 +50,7 @@ def stream_silver(rows: DataFrame, output: str, every: str | None = None) -> Str
             (F.max(KEY_TOTAL) == F.count_if(is_row)).alias("is_new"),
         )
         new = pairs.where("is_new").select(*REQUIRED, "first.*").select(*rows.columns)
-        layer(batch.sparkSession, output, "silver").write(stamp(new, "processing_timestamp"), batch_no)
+        layer(batch.sparkSession, output, "silver").write_once(stamp(new, "processing_timestamp"), batch_no)
 
     return start(with_running_totals(rows, REQUIRED), handle, f"{output}/checkpoints/silver", every, "update")
 

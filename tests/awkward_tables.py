@@ -1,5 +1,6 @@
 """Input tables that consist of odd rows. All content, corrupted text included, is made up for the tests."""
 
+import json
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -93,6 +94,26 @@ COMMITS = [
 ]
 
 
+def random_json(chance: random.Random) -> str:
+    """A document in one of the three shapes, corrupted for the test in half of the cases."""
+
+    def value(depth):
+        scalars = [None, True, -1.5e-9, 0, "", 'q"\\', "{[,:'", "é\n"]
+        return chance.choice([*scalars, [value(depth - 1)], record(depth - 1)] if depth else scalars)
+
+    def record(depth):
+        return {chance.choice(["a", "b", '"', ""]): value(depth) for _ in range(chance.randrange(3))}
+
+    records, indent = [record(2) for _ in range(chance.randrange(1, 3))], chance.choice([None, 1])
+    whole = chance.choice(
+        [json.dumps(records, indent=indent), json.dumps(records[0], indent=indent), "\n".join(map(json.dumps, records))]
+    )
+    at = chance.randrange(len(whole) + 1)
+    return chance.choice(
+        [whole, whole[:at] + chance.choice(["", *"\"\\{}[],: \n\t'01e-/#x"]) + whole[at + chance.randrange(2) :]]
+    )
+
+
 def _lineage(chance: random.Random, row_seq: int) -> tuple:
     loaded = chance.choice([datetime(2025, 12, 1), datetime(2025, 11, 16, 5), datetime(2025, 3, 9, 2, 30)])
     name = chance.choice(["a.csv", "B.csv", "\uff5e.csv", "\U0001f600.csv", f"{row_seq % 40}.csv"])

@@ -1,6 +1,5 @@
 """The column expressions on boundary values, and the text parsers on random input."""
 
-import json
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -11,7 +10,7 @@ from lakegate.functions import csv_text, dates, json_text, numbers, text
 from lakegate.monitoring.runs import duration_text
 from lakegate.sources.blocks import read_blocks
 from tests import plain_python as plain
-from tests.awkward_tables import OTHER_DATES, VALID_DATES
+from tests.awkward_tables import OTHER_DATES, VALID_DATES, random_json
 from tests.support import files_of, frame
 
 
@@ -86,26 +85,6 @@ def test_csv_survives_very_wide_records_and_very_long_cells(spark):
     assert apply(spark, parse_csv, [wide, long]) == [[["a"] * 50_000], [['x"\n' * 100_000]]]
 
 
-def random_json(chance):
-    """A document in one of the three shapes, corrupted for the test in half of the cases."""
-
-    def value(depth):
-        scalars = [None, True, -1.5e-9, 0, "", 'q"\\', "{[,:'", "é\n"]
-        return chance.choice([*scalars, [value(depth - 1)], record(depth - 1)] if depth else scalars)
-
-    def record(depth):
-        return {chance.choice(["a", "b", '"', ""]): value(depth) for _ in range(chance.randrange(3))}
-
-    records, indent = [record(2) for _ in range(chance.randrange(1, 3))], chance.choice([None, 1])
-    whole = chance.choice(
-        [json.dumps(records, indent=indent), json.dumps(records[0], indent=indent), "\n".join(map(json.dumps, records))]
-    )
-    at = chance.randrange(len(whole) + 1)
-    return chance.choice(
-        [whole, whole[:at] + chance.choice(["", *"\"\\{}[],: \n\t'01e-/#x"]) + whole[at + chance.randrange(2) :]]
-    )
-
-
 def test_json_matches_the_standard_parser_on_random_text(spark):
     chance = random.Random(2)
     texts = {f"{number}.json": random_json(chance) for number in range(5000)}

@@ -13,9 +13,8 @@ from lakegate.sources.blocks import read_blocks
 from lakegate.sources.catalog import resent_files
 from lakegate.sources.fetch import content_digests
 from lakegate.sources.landing import list_folder, manifest
-from tests.awkward_tables import COMMITS, DROPS, HEADER
+from tests.awkward_tables import COMMITS, DROPS, HEADER, random_json
 from tests.support import assert_rows, files_of, land
-from tests.test_functions import random_json
 
 
 def whole_files(blocks):

@@ -195,6 +195,22 @@ def test_a_stopped_replay_is_finished_and_a_second_releases_nothing(spark, tmp_p
     assert_rows(kept, [("3", "invalid_order_date"), (None, "missing_order_id")])
 
 
+def test_a_stopped_replay_does_not_outlive_the_next_full_run(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    store_layers(orders(spark, ("old", "soon")), warehouse, list_ids=False)
+    with stopped_at(Warehouse, "overwrite"):
+        replay_quarantine(warehouse)
+    store_layers(orders(spark, ("new", "soon")), warehouse, list_ids=False)
+    assert_rows(replay_quarantine(warehouse).select("order_id"), [("new",)])
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "people.csv", "partners.csv"])
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path, name):
+    with pytest.raises(FileExistsError, match=name):
+        refresh.refresh_gold(orders(spark), land(tmp_path, {name: "keep"}))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_a_refresh_leaves_no_stale_days_and_strict_mode_leaves_gold_alone(spark, tmp_path):
     refresh.refresh_gold(orders(spark, ("1", "2025-01-01")), str(tmp_path))
     refresh.refresh_gold(orders(spark, (None, "2025-01-02"), ("2", None)), str(tmp_path), strict=True)

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from lakegate.operators import dedup, skew
 from lakegate.operators.duplicates import rows_with_duplicate_keys
 from lakegate.operators.ordering import RANGE, in_ranges
+from lakegate.operators.overlaps import connected_components
+from lakegate.operators.roles import dated_rows
 from lakegate.plans.daily_gold import read_gold, store_gold
 from lakegate.plans.validation import ValidationJob
 from lakegate.queries import drops, duplicates, gold, models, monitoring, quality, validation
 from lakegate.sources import blocks
+from lakegate.sources.landing import list_folder
 from lakegate.storage import workspace
+from lakegate.storage.files import estimated_bytes
 from tests.awkward_tables import HEADER, write_tables
-from tests.support import assert_rows, files_of, frame
+from tests.support import assert_rows, files_of, frame, land
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +127,16 @@ def test_scans_read_only_the_columns_they_need(spark, tables, query, columns):
     assert f"ReadSchema: struct<{columns}>" in plan(query(spark, tables))
 
 
+def test_the_content_of_a_folder_is_not_taken_to_be_as_small_as_its_listing(spark, tmp_path):
+    files = list_folder(spark, land(tmp_path, {"a.csv": HEADER * 9}))
+    assert "Broadcast" not in plan(blocks.read_blocks(files, part_bytes=50)) + plan(dated_rows(files))
+
+
+def test_size_estimates_do_not_multiply_from_step_to_step(spark):
+    chain = spark.range(1, 9).select(F.col("id").alias("node"), (F.col("id") - 1).alias("parent"))
+    assert estimated_bytes(connected_components(chain, window_links=0)) < 1 << 20
+
+
 def test_a_date_range_never_opens_the_folders_of_other_months(spark, tmp_path):
     days = [(date(2025, month, 9), month, "") for month in (1, 2, 3)]
     store_gold(frame(spark, days, "order_day date, total_orders bigint, last_processed string"), str(tmp_path))

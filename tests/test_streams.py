@@ -117,12 +117,14 @@ def test_a_watched_folder_notices_empty_and_underscore_files(spark, tmp_path):
         while not Path(f"{output}/ledger/batch_no={number}/_SUCCESS").exists():
             assert not query.awaitTermination(0.2) and time.monotonic() < deadline
 
-    query = watch_folder(spark, landing, ValidationJob, str(output), "1 second")
-    try:
-        await_batch(1)
-        land(tmp_path / "in", {"empty.csv": ""})
-        await_batch(2)
-    finally:
-        query.stop()
+    for number, name in enumerate(["empty.csv", "after a restart.txt"], 1):
+        query = watch_folder(spark, landing, ValidationJob, str(output), "1 second")
+        try:
+            await_batch(number)
+            land(tmp_path / "in", {name: ""})
+            await_batch(number + 1)
+        finally:
+            query.stop()
     ledger = ValidationJob(spark, str(output)).ledger()
-    assert_rows(ledger.select("file_name", "reason"), [("_a.csv", None), ("empty.csv", "empty_file")])
+    expected = {"_a.csv": None, "empty.csv": "empty_file", "after a restart.txt": "unsupported_format"}
+    assert_rows(ledger.select("file_name", "reason"), expected.items())
