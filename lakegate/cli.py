@@ -19,6 +19,7 @@ from lakegate.plans.validation import ValidationJob
 from lakegate.quality.checks import FAIL
 from lakegate.session import build_session
 from lakegate.sources.csv_file import read_csv
+from lakegate.sources.datasets import read_stream
 from lakegate.sources.generator import generate_orders, write_drops
 from lakegate.sources.landing import list_folder
 from lakegate.storage.tables import LAYERS, Warehouse, overwrite_table, read_table
@@ -53,6 +54,7 @@ ARGUMENTS = {
     "--end": {"type": date.fromisoformat},
     "--job": {"choices": FILE_JOBS, "default": "validate"},
     "--every": {"help": "time between batches, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--gate": {"nargs": "*", "choices": LAYERS, "help": "layers that may fail the run (default: all)"},
     "--table-format": {"default": "parquet", "help": "storage format of the layers"},
     "--no-id-lists": {"action": "store_true", "help": "leave out Gold's id lists, which end at 2 GB a day"},
@@ -221,10 +223,10 @@ def generate(spark: SparkSession, args: Arguments) -> None:
     write_drops(generate_orders(spark, args.rows, args.pool, seed=args.seed), args.landing)
 
 
-@command("stream", "stream", "input", "output", "--every")
+@command("stream", "stream", "input", "output", "--every", "--files-per-batch")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a stream over a growing folder of Parquet files; without --every, catch up and stop."""
-    rows = spark.readStream.schema(read_table(spark, args.input).schema).parquet(args.input)
+    rows = read_stream(spark, args.input, read_table(spark, args.input).schema, args.files_per_batch)
     STREAMS[args.stream](rows, args.output, args.every).awaitTermination()
 
 

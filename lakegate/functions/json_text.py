@@ -8,7 +8,7 @@ Spark's JSON functions check each object's syntax and undo escapes.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakegate.functions.text import WHITE_SPACE, matches
+from lakegate.functions.text import matches
 
 # Text that nests arrays and objects deeper than this inside one record counts as unreadable.
 MAX_NESTING = 100
@@ -35,7 +35,7 @@ _NEXT_VALUE = rf'\G[^"]*+{_STRING}{_GAP}:{_GAP}({_STRING}|[\[{{]{_CONTENTS}[\]}}
 # The three file shapes, over the text with every object emptied to "{}".
 _ONE = rf"{_GAP}\{{\}}{_GAP}"
 _ARRAY = rf"{_GAP}\[(?:{_ONE}(?:,{_ONE})*+|{_GAP})\]{_GAP}"
-_LINE = rf"(?>[ \t\r]*+\{{\}}[ \t\r]*+|[{WHITE_SPACE}&&[^\n]]*+)"
+_LINE = r"(?>[ \t\r]*+\{\}[ \t\r]*+|[\p{IsWhite_Space}&&[^\n]]*+)"
 _LINES = rf"{_LINE}(?:\n{_LINE})*+"
 
 

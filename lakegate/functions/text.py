@@ -7,15 +7,13 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
-
-# The lookbehind tries each inner run of white space once, which keeps long runs linear.
-_OUTER_WHITE_SPACE = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
+# The characters with Unicode's White_Space property. Python counts four separator controls as well.
+WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 
 
 def strip(text: Column) -> Column:
     """Remove outer white space; Spark's ``trim`` removes spaces only."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -25,7 +23,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Null, empty or only white space."""
-    return text.isNull() | matches(text, f"{WHITE_SPACE}*+")
+    return text.isNull() | (strip(text) == "")
 
 
 def is_null_or_spaces(value: Column) -> Column:

@@ -24,8 +24,7 @@ def has_keyword() -> Column:
 
 
 def _backwards() -> WindowSpec:
-    """Each log from its end. Attempts share long prefixes, so a leading hash decides most comparisons at once."""
-    return Window.partitionBy("_log", *ATTEMPT).orderBy(F.desc("line_no"))
+    return Window.partitionBy(*ATTEMPT).orderBy(F.desc("line_no"))
 
 
 def failures(events: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def last_lines(lines: DataFrame, count: int) -> DataFrame:
     For a ``count`` up to 1000, Spark applies the limit in every task before the shuffle (``WindowGroupLimit``),
     so an enormous log never gathers in one task.
     """
-    distinct = lines.select(*ATTEMPT, "line_no", "log_text").distinct().withColumn("_log", F.xxhash64(*ATTEMPT))
+    distinct = lines.select(*ATTEMPT, "line_no", "log_text").distinct()
     return distinct.withColumn("from_end", F.row_number().over(_backwards())).where(F.col("from_end") <= count)
 
 

@@ -41,7 +41,7 @@ def newer_rows(load: DataFrame, stored: DataFrame | None, keys: Sequence[str], t
 def unhandled_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame | None:
     """The files whose ``file_name`` a ledger does not list, or None if it lists them all.
 
-    The names are compared first, so that the content of handled files is never shuffled.
+    The names are compared first, so that picking out a few new files shuffles no content.
     """
     if ledger is None:
         return files

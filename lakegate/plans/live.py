@@ -10,7 +10,7 @@ from lakegate.operators.gold import daily_counts, daily_orders, order_times
 from lakegate.operators.incremental import unhandled_files
 from lakegate.operators.roles import dated_rows
 from lakegate.quality.issues import issue_log, with_messages
-from lakegate.quality.live import live_checks
+from lakegate.quality.live import live_checks, with_duplicate_samples
 from lakegate.quality.report import write_report
 from lakegate.session import run_together
 from lakegate.sources.landing import list_folder, manifest
@@ -48,7 +48,8 @@ def gold_from_folder(spark: SparkSession, landing: str, *, list_ids: bool = True
 
 def audit_folder(spark: SparkSession, landing: str, report_path: str, as_of: datetime | None = None) -> dict:
     """Run the live checks on a landing folder, and write the report with a status per layer and overall."""
-    return write_report(live_checks(list_folder(spark, landing), as_of), report_path, as_of=as_of)
+    files = list_folder(spark, landing)
+    return write_report(with_duplicate_samples(live_checks(files, as_of), files), report_path, as_of=as_of)
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,10 @@ from lakegate.columns import ARRIVAL, REQUIRED
 from lakegate.functions.dates import moment, readable_time
 from lakegate.functions.numbers import as_number
 from lakegate.functions.text import is_blank
-from lakegate.operators.ingest import bronze_and_issues, issue_reason
+from lakegate.operators.duplicates import sample_duplicate_keys
+from lakegate.operators.ingest import bronze, bronze_and_issues, issue_reason, live_silver
 from lakegate.quality.checks import Check, Policy, grade, observations, tally
+from lakegate.storage.workspace import materialize
 
 LAYERS = ("input", "bronze", "silver")
 
@@ -27,8 +29,9 @@ FILE_CHECKS = (
 )
 ROW_COUNT = Check("Row Count", "row_count", Policy.FAIL_IF_NONE, "Rows")
 COLUMNS_PRESENT = Check("Required Columns Present", "missing_columns", Policy.FAIL_IF_ANY, "Missing columns")
+DUPLICATES = Check("No Duplicate Order IDs", "repeated_rows", Policy.WARN_IF_ANY, "Rows that share their order id")
 ROW_CHECKS = (
-    Check("No Duplicate Order IDs", "repeated_rows", Policy.WARN_IF_ANY, "Rows that share their order id"),
+    DUPLICATES,
     Check("No Null Critical Fields", "blank_cells", Policy.FAIL_IF_ANY, "Null or blank ids and dates"),
     Check("No Negative Numeric Values", "negative_cells", Policy.WARN_IF_ANY, "Negative numbers"),
     Check("Valid Date Format", "bad_dates", Policy.WARN_IF_ANY, "Rows without a readable date"),
@@ -109,3 +112,16 @@ def live_checks(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
         .withColumn("missing_columns", F.when(is_empty, len(REQUIRED)).otherwise(0).cast("bigint"))
         .select("layer_no", layer, "row_count", F.inline(observed))
     )
+
+
+def with_duplicate_samples(checks: DataFrame, files: DataFrame) -> DataFrame:
+    """Name the first repeated ids in the messages of the duplicate checks. This reads the drops once more."""
+    ids = materialize(bronze(files).select(*ARRIVAL, *REQUIRED))
+    message = F.col("message")
+    for layer, rows in (("bronze", ids), ("silver", live_silver(ids))):
+        if sample := sorted(sample_duplicate_keys(rows).collect()):
+            named = ", ".join("(null)" if row.order_id is None else row.order_id for row in sample)
+            more = f" and {sample[0].more_ids:,} more" if sample[0].more_ids else ""
+            concerned = (F.col("layer") == layer) & (F.col("check_name") == DUPLICATES.name)
+            message = F.concat_ws("; ids ", message, F.when(concerned, named + more))
+    return checks.withColumn("message", message)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions import csv_text, json_text
+from lakegate.operators.skew import lookup_join, salt
 from lakegate.sources import fetch
 from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, route
 from lakegate.storage.files import estimated_bytes
@@ -117,40 +118,41 @@ def _as_whole_files(parts: DataFrame) -> DataFrame:
 def _as_cut_files(parts: DataFrame) -> DataFrame:
     """Give each part the figures of its whole file. Only one small row per part is grouped, never the text."""
     parts = materialize(parts)
-    own = parts.select(
-        *_FILE,
-        "start",
-        "shape",
-        "accessible",
-        "well_formed",
-        "header",
-        _record_count().alias("own_records"),
-        json_text.spans_lines(F.col("records")).alias("spans_lines"),
-    )
-    shape, count = F.col("shape"), F.col("own_records")
-
-    variants = own.where(count > 0).groupBy("file_name", "route", "header").agg(F.min("start").alias("start"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "header")))["header"]
-    header = F.when(F.col("route") == CSV, in_order[0]).otherwise(F.array_distinct(F.flatten(in_order)))
-    headers = variants.groupBy("file_name", "route").agg(header.alias("header")).drop("route")
-
-    whole = Window.partitionBy("file_name")
+    shape, count, whole = F.col("shape"), F.col("own_records"), Window.partitionBy("file_name")
     file_shape = (
         F.when(F.count("*").over(whole) == 1, shape)
         .when(F.every((shape == "array") & (count > 0)).over(whole), "array")
         .when(F.every((shape != "array") & ~F.col("spans_lines")).over(whole), "lines")
     )
-    figures = own.select(
-        "file_name",
-        "start",
-        file_shape.alias("shape"),
-        F.every("accessible").over(whole).alias("accessible"),
-        F.every("well_formed").over(whole).alias("well_formed"),
-        F.sum(count).over(whole).alias("record_count"),
-        (F.sum(count).over(whole.orderBy("start")) - count).alias("records_before"),
+    measured = parts.withColumns(
+        {"own_records": _record_count(), "spans_lines": json_text.spans_lines(F.col("records"))}
+    )
+    figures = materialize(
+        measured.select(
+            "file_name",
+            "route",
+            "start",
+            "header",
+            count,
+            file_shape.alias("shape"),
+            F.every("accessible").over(whole).alias("accessible"),
+            F.every("well_formed").over(whole).alias("well_formed"),
+            F.sum(count).over(whole).alias("record_count"),
+            (F.sum(count).over(whole.orderBy("start")) - count).alias("records_before"),
+        )
     )
-    facts = figures.join(headers, "file_name", "left")
-    return parts.select(*_FILE, "start", "records").join(facts, ["file_name", "start"])
+    facts = figures.drop("route", "header", "own_records").join(_file_headers(figures), "file_name", "left")
+    return lookup_join(parts.select(*_FILE, "start", "records"), facts, ["file_name", "start"], salt("start"), "inner")
+
+
+def _file_headers(figures: DataFrame) -> DataFrame:
+    """A cut CSV's header is that of its first part with a record; a JSON file's has the keys of all its parts."""
+    is_csv = F.col("route") == CSV
+    telling = figures.where((F.col("own_records") > 0) & (~is_csv | (F.col("records_before") == 0)))
+    variants = telling.groupBy("file_name", "route", "header").agg(F.min("start").alias("start"))
+    names = F.flatten(F.sort_array(F.collect_list(F.struct("start", "header")))["header"])
+    header = F.when(is_csv, names).otherwise(F.array_distinct(names))
+    return variants.groupBy("file_name", "route").agg(header.alias("header")).drop("route")
 
 
 def _record_count() -> Column:

@@ -1,6 +1,7 @@
 """The raw input tables of an order warehouse, stored side by side as ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _LINEAGE = "ingestion_timestamp timestamp_ntz, source_file string, row_seq bigint"
 
@@ -26,10 +27,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one input table as a stream of its Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a growing folder of Parquet files. By default Spark would skip a file that is a week old on arrival."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read one input table as a stream."""
     # A file stream refuses the path of a single file, but takes a glob that matches a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return read_stream(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name], files_per_batch)

@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lakegate.plans.live import audit_folder
 from lakegate.plans.medallion import audit
 from lakegate.quality.checks import Policy, scorecard
+from lakegate.quality.issues import issue_log, with_messages
 from lakegate.quality.live import live_checks
 from lakegate.quality.stored import RowCheck, audit_layers
+from lakegate.sources.landing import list_folder
 from tests.awkward_tables import HEADER
 from tests.support import assert_rows, files_of, frame, land
 
@@ -59,6 +62,22 @@ def test_clean_drops_pass_every_live_check(spark):
     assert {row.status for row in scorecard(checks).collect()} == {"PASS"}
 
 
+def test_messages_name_the_repeated_ids(spark, tmp_path):
+    landing = land(tmp_path / "in", {"a.csv": HEADER + "".join(f"{name},x\n" * 2 for name in "gfedcba") + "a,y,,-1\n"})
+    report = audit_folder(spark, landing, str(tmp_path / "report.json"))
+    messages = [layer["checks"][2]["message"].split("; ids ")[1] for layer in report["layers"][1:]]
+    assert messages == ["g, f, e, d, c and 2 more", "a"]
+    issues = with_messages(issue_log(list_folder(spark, landing))).select("message").distinct()
+    assert_rows(
+        issues,
+        [
+            ("Duplicate Error: 2 records have this id, 1 too many",),
+            ("Duplicate Error: 3 records have this id, 2 too many",),
+            ("Quality Alert: revenue is negative",),
+        ],
+    )
+
+
 def test_missing_and_unreadable_layers_get_one_check_and_stop_nothing(spark, tmp_path):
     rows = spark.range(10).select(F.col("id").alias("order_id"), F.lit("").alias("rejection_reason"))
     paths = {"silver": str(tmp_path / "absent"), **store(tmp_path, bronze=rows, quarantine=rows)}

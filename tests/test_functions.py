@@ -58,6 +58,13 @@ def test_white_space_and_spaces_differ(spark):
     assert apply(spark, text.is_null_or_spaces, values) == [True, True, True, False, False, False]
 
 
+def test_strip_removes_exactly_unicode_white_space(spark):
+    everything = "".join(map(chr, range(0xD800)))
+    assert apply(spark, lambda value: F.regexp_replace(value, r"\P{IsWhite_Space}", ""), [everything]) == [
+        text.WHITE_SPACE
+    ]
+
+
 def test_strip_takes_linear_time_on_long_gaps(spark):
     inner = "a" + " " * 500_000 + "b"
     assert apply(spark, text.strip, [plain.WHITE + inner + plain.WHITE]) == [inner]

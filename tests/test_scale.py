@@ -127,7 +127,9 @@ def test_scans_read_only_the_columns_they_need(spark, tables, query, columns):
     assert f"ReadSchema: struct<{columns}>" in plan(query(spark, tables))
 
 
-def test_the_content_of_a_folder_is_not_taken_to_be_as_small_as_its_listing(spark, tmp_path):
+def test_the_content_of_a_folder_is_not_taken_to_be_as_small_as_its_listing(spark, tmp_path, monkeypatch):
+    # With measured broadcasts off, any that remains was chosen by the planner on its estimate.
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     files = list_folder(spark, land(tmp_path, {"a.csv": HEADER * 9}))
     assert "Broadcast" not in plan(blocks.read_blocks(files, part_bytes=50)) + plan(dated_rows(files))
 

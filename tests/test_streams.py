@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, ordered and interrupted."""
 
+import os
 import random
 import time
 from functools import partial
@@ -30,7 +31,10 @@ def tables(tmp_path_factory):
 
 @pytest.fixture
 def deliver(spark, tables, tmp_path):
-    """Stream a shuffled table in three batches. The stream stops before it can commit the second, and restarts."""
+    """Stream a shuffled table in three batches, two of them from very old files.
+
+    The stream stops before it can commit the second batch, and restarts.
+    """
 
     def run(name, start):
         table, source, output = pq.read_table(
@@ -43,6 +47,7 @@ def deliver(spark, tables, tmp_path):
                 commit.unlink()
             for part in parts:
                 pq.write_table(table.take(order[part::3]), source / f"{part}.parquet")
+            os.utime(source / f"{parts[0]}.parquet", (1, 1))
             query = start(load_stream(spark, str(tmp_path), name, files_per_batch=1), output=str(output))
             query.awaitTermination()
         assert [progress.batchId for progress in query.recentProgress] == [1, 2]
