@@ -1,6 +1,8 @@
 """Run Lakegate's jobs from the command line."""
 
 import argparse
+import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -47,6 +49,7 @@ ARGUMENTS = {
     "table": {"help": "folder of the table to overwrite"},
     "report": {"help": "JSON file to write"},
     "stream": {"choices": STREAMS},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
     "--as-of": {"type": datetime.fromisoformat, "help": "UTC time to take for now"},
     "--limit": {"type": float, "default": MAX_RATIO, "help": "greatest share of repeats or nulls in a file"},
     "--through": {"type": date.fromisoformat, "help": "last run day"},
@@ -231,13 +234,23 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, in the active Spark session if there is one, and return its exit code."""
+    """Run one command, in the active Spark session if there is one, and return its exit code.
+
+    That is 1 for a failed audit, and 2 for a path that is missing or must not be overwritten.
+    """
     parser = argparse.ArgumentParser(prog="lakegate", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, arguments) in COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for argument in arguments:
+        for argument in (*arguments, "--conf"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(f"lakegate {args.command}")
-    return COMMANDS[args.command][0](spark, args) or 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lakegate").setLevel(logging.INFO)
+    settings = dict(setting.partition("=")[::2] for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(f"lakegate {args.command}", settings)
+    try:
+        return COMMANDS[args.command][0](spark, args) or 0
+    except (FileNotFoundError, FileExistsError) as error:
+        print(f"lakegate {args.command}: {error}", file=sys.stderr)
+        return 2

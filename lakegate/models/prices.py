@@ -19,9 +19,9 @@ QUANTITY_BREAKS = (5, 10, 20, 50, 100)
 # Terms seen less often than this keep the list price.
 MIN_ROWS_PER_FACTOR = 5
 
-# Prices are fitted as whole steps of 0.01% on a logarithmic scale. That turns factors into offsets, and bounds the
-# distinct values that an exact median has to hold: 23,000 per power of ten, however many rows a product has.
-_STEPS_PER_LOG = 10_000
+# Prices are fitted as whole steps of 0.001% on a logarithmic scale. That turns factors into offsets, and bounds the
+# distinct values that an exact median has to hold: 230,000 per power of ten, however many rows a product has.
+_STEPS_PER_LOG = 100_000
 _MAX_STEP = 700 * _STEPS_PER_LOG
 
 _PRODUCT, _TERMS = ["_product"], ["_code", "_band"]
@@ -65,11 +65,12 @@ class PriceModel:
         return cls(materialize(levels), offsets, known.select(_median(step)).first()[0])
 
     def fill(self, rows: DataFrame) -> DataFrame:
-        """Add ``was_filled``, ``predicted_price`` and ``filled_price``, which replaces null prices only."""
+        """Add ``was_filled``, ``predicted_price`` (in cents from 1 up) and ``filled_price``, which fills nulls only."""
         with_level = lookup_join(_with_features(rows), self.levels, _PRODUCT, arrival_salt(), stored=True)
         with_both = lookup_join(with_level, self.offsets, _TERMS, arrival_salt(), stored=True)
         steps = F.coalesce("_level", F.lit(self.typical_level)) + F.coalesce("_offset", F.lit(0))
-        predicted = F.exp(F.signum(steps) * F.least(F.abs(steps), F.lit(_MAX_STEP)) / _STEPS_PER_LOG)
+        estimate = F.exp(F.signum(steps) * F.least(F.abs(steps), F.lit(_MAX_STEP)) / _STEPS_PER_LOG)
+        predicted = F.when(estimate >= 1, F.rint(estimate * 100) / 100).otherwise(estimate)
         return with_both.select(
             *rows.columns,
             F.isnull("unit_price").alias("was_filled"),

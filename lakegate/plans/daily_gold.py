@@ -1,5 +1,6 @@
 """Live Gold stored in one folder per month, served by date range and kept up to date load by load."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +18,8 @@ MONTH = "order_month"
 
 _GOLD_SCHEMA = f"order_day date, total_orders bigint, last_processed string, {MONTH} date"
 
+_log = logging.getLogger(__name__)
+
 
 def _by_month(days: DataFrame) -> DataFrame:
     return days.withColumn(MONTH, month_start(F.col("order_day"))).repartition(MONTH)
@@ -56,7 +59,9 @@ class IncrementalGold:
     def apply(self, rows: DataFrame, load_no: int) -> None:
         """Apply a numbered load of order rows, rewriting only the months that its orders enter or leave."""
         moves = self._moves
-        if load_no not in moves.batches():
+        if load_no in moves.batches():
+            _log.warning("Load %d is in %s already; only its months are counted again", load_no, self.root)
+        else:
             moves.write(newer_rows(order_times(rows), moves.read_others(load_no), ["order_id"], "order_time"), load_no)
         affected = _months(_signed(moves.read([load_no])), "order_time")
 
@@ -66,6 +71,7 @@ class IncrementalGold:
         last = time_text(F.max("order_time")).alias("last_processed")
         days = materialize(times.groupBy(order_day()).agg(F.sum("orders").alias("total_orders"), last))
         overwrite_partitions(_by_month(days), self.path, MONTH, emptied=affected - _months(days, "order_day"))
+        _log.info("Load %d rewrote %d months of %s", load_no, len(affected), self.path)
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         return read_gold(self.spark, self.path, start, end)

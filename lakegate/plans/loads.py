@@ -1,5 +1,6 @@
 """Append a load to Silver and Quarantine so that it can be stopped and run again at any point."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -17,6 +18,8 @@ from lakegate.storage.batches import BatchTable
 from lakegate.storage.tables import overwrite_table
 from lakegate.storage.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -46,7 +49,9 @@ class SilverStore:
 
     def append(self, rows: DataFrame, load_no: int, as_of: datetime | None = None) -> None:
         """Append a numbered load, unless both tables have it already."""
-        if load_no not in self.silver.batches() or load_no not in self.quarantine.batches():
+        if load_no in self.silver.batches() and load_no in self.quarantine.batches():
+            _log.warning("Load %d is in %s already; its rows are not read again", load_no, self.root)
+        else:
             self.write(rows, load_no, as_of)
 
     def write(self, rows: DataFrame, load_no: int, as_of: datetime | None = None) -> None:

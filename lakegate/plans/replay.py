@@ -1,5 +1,6 @@
 """Give rows quarantined for their date a second chance under the wider date formats."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ RELEASED, DUPLICATE = "released", "duplicate"
 _APPLIED = "_APPLIED"
 _ADDED = ("repaired_date", "outcome")
 
+_log = logging.getLogger(__name__)
+
 
 def judge_again(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     """Add ``repaired_date`` and ``outcome`` to the rows quarantined for their date; both are null in the others.
@@ -50,7 +53,9 @@ def replay_quarantine(warehouse: Warehouse, as_of: datetime | None = None) -> Da
     number = replays.next_batch() - 1
     resumed = number > 0 and not files.exists(spark, f"{replays.folder(number)}/{_APPLIED}")
     silver = warehouse.read("silver")
-    if not resumed:
+    if resumed:
+        _log.warning("Finishing the stopped replay %d of %s", number, warehouse.root)
+    else:
         number += 1
         replays.write(judge_again(warehouse.read("quarantine"), silver), number)
 

@@ -4,6 +4,7 @@ Landed files are never moved. The ledger says which have been handled, and is wr
 before that is done again under the same batch number, which replaces whatever it had written.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -25,6 +26,8 @@ DAILY_SCHEDULE = "daily_validation"
 
 _VERDICT = ("disposition", "reason", "row_count", "dup_ratio", "null_ratio", "quarantined_rows")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ValidationJob:
@@ -51,6 +54,7 @@ class ValidationJob:
         batch_no = self._ledger.next_batch()
         pending = unhandled_files(files, self._ledger.read_others(batch_no))
         if pending is None:
+            _log.debug("No new files for %s", self.output)
             return
         day = run_day(F.col("arrived_at")).alias("run_day")
         orders = read_orders(pending).persist()
@@ -61,6 +65,7 @@ class ValidationJob:
         finally:
             orders.unpersist()
         self._ledger.write(verdicts.select(F.col("source_file").alias("file_name"), *_VERDICT, day), batch_no)
+        _log.info("Finished validation batch %d in %s", batch_no, self.output)
 
     def run_folder(self, landing: str, as_of: datetime | None = None) -> None:
         """Handle the new files of a real landing folder."""

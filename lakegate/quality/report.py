@@ -1,6 +1,7 @@
 """The nested JSON quality report of either profile."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import groupby
@@ -11,6 +12,8 @@ from lakegate.functions.dates import utc_now
 from lakegate.quality.checks import CRITICAL, FAIL, PASS, WARN, WARNING
 from lakegate.storage import files
 
+_log = logging.getLogger(__name__)
+
 
 def build_report(
     checks: DataFrame,
@@ -52,4 +55,8 @@ def write_report(checks: DataFrame, path: str, **options) -> dict:
     """Write ``build_report`` as one JSON file, and return it."""
     report = build_report(checks, **options)
     files.write_text(checks.sparkSession, path, json.dumps(report, indent=2, ensure_ascii=False) + "\n")
+    for layer in report["layers"]:
+        for check in layer["checks"]:
+            if check["status"] != PASS:
+                _log.warning("%s %s, %s: %s", check["status"], layer["layer"], check["name"], check["message"])
     return report

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.executorEnv.PYTHONPATH": str(Path(lakegate.__file__).parent.parent),

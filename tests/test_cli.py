@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lakegate.cli import main
 from tests.awkward_tables import DROPS, HEADER
@@ -68,8 +69,9 @@ def test_cleaning_a_csv_register(spark, run, tmp_path):
         [(1, 'Kim "K"', 2), (2, "Lee", 3), (3, "Sam", 2)],
     )
     assert run("verify", tmp_path / "out") == 0
-    with pytest.raises(FileNotFoundError):
-        run("verify", tmp_path / "absent")
+    assert run("verify", tmp_path / "absent") == 2
+    with pytest.raises(AnalysisException):
+        run("verify", land(tmp_path / "no table", {}))
 
 
 def test_refreshing_gold_from_a_csv_file(spark, run, tmp_path):

@@ -11,6 +11,7 @@ import pytest
 
 from lakegate.models.forecast import forecast_daily_orders
 from lakegate.models.price_limits import price_limits
+from lakegate.models.prices import PriceModel
 from lakegate.models.unusual_files import score_files
 from lakegate.queries import drops, gold, models, quality, validation
 from lakegate.queries.period import FORECAST_FROM, NEW_LOAD_FROM, TRAINED_BEFORE
@@ -127,6 +128,26 @@ def test_learned_prices_beat_the_product_median(spark, data_dir):
         assert statistics.median(abs(predicted - price) for _, price, predicted in later) <= baseline
 
 
+def test_regular_prices_are_learned_to_the_cent(spark):
+    schema = "product string, discount_code string, quantity int, unit_price double, source_file string, row_seq int"
+    terms = [(None, 1, 1.0)] * 12 + [("HALF", 1, 0.5)] * 5 + [(None, 60, 0.8)] * 5 + [(None, 1, 100.0)]
+    known = [
+        (name, code, count, price * factor, "f", 0)
+        for name, price in (("Mug", 12.5), ("Desk", 480.0))
+        for code, count, factor in terms
+    ]
+    asked = frame(
+        spark,
+        [("MUG ", "half", 1, None, "f", 1), ("Desk", "NEW", 60, None, "f", 2), ("Desk", None, 70, None, "f", 3)],
+        schema,
+    )
+    assert_rows(
+        PriceModel.fit(frame(spark, known, schema)).fill(asked).select("row_seq", "filled_price"),
+        [(1, 6.25), (2, 480.0), (3, 384.0)],
+    )
+    assert_rows(PriceModel.fit(asked).fill(asked).select("predicted_price"), [(None,)] * 3)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_keeps_up_with_the_weekday_mean(spark, test_data, scale):
     data_dir = str(test_data / scale)
