@@ -48,6 +48,11 @@ def _date_position(best_evidence: Column) -> Column:
     return F.when(best_evidence == _BY_LAYOUT, _LAYOUT_DATE).otherwise(best_evidence)
 
 
+def _unless_taken(date_at: Column, as_id: Column) -> Column:
+    """The id is null where the date has taken its column."""
+    return F.when(~date_at.eqNullSafe(F.col("id_at")), as_id)
+
+
 def column_roles(files: DataFrame) -> DataFrame:
     """Per readable drop with a data record, the names of its id, date and revenue columns."""
     judged = (
@@ -59,7 +64,7 @@ def column_roles(files: DataFrame) -> DataFrame:
     date_at = F.coalesce(named_date, _date_position(best))
     return judged.select(
         "file_name",
-        F.when(~date_at.eqNullSafe(F.col("id_at")), F.get("columns", F.col("id_at") - 1)).alias("id_column"),
+        _unless_taken(date_at, F.get("columns", F.col("id_at") - 1)).alias("id_column"),
         F.get("columns", date_at - 1).alias("date_column"),
         F.get("columns", F.col("revenue_at") - 1).alias("revenue_column"),
         (named_date.isNull() & best.isNotNull() & (best != _BY_LAYOUT)).alias("date_detected"),
@@ -74,7 +79,7 @@ def dated_rows(files: DataFrame) -> DataFrame:
     rows = materialize(
         _records_with_evidence(files).select(
             *lineage(),
-            text_at(F.col("id_at")).alias("order_id"),
+            _unless_taken(F.col("date_at"), text_at(F.col("id_at"))).alias("order_id"),
             text_at(F.col("date_at")).alias("order_date"),
             "id_at",
             "texts",
@@ -85,7 +90,7 @@ def dated_rows(files: DataFrame) -> DataFrame:
     date_at = _date_position(F.col("best"))
     best = F.min("evidence").alias("best")
     detected = with_group_figures(rows.where(undecided), ["source_file"], [best], arrival_salt()).select(
-        F.when(~date_at.eqNullSafe(F.col("id_at")), F.col("order_id")).alias("order_id"),
+        _unless_taken(date_at, F.col("order_id")).alias("order_id"),
         F.get("texts", date_at - 1).alias("order_date"),
     )
     return rows.where(~undecided).select("order_id", "order_date").unionByName(detected)

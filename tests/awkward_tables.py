@@ -25,6 +25,10 @@ OTHER_DATES = [
 ]
 PRODUCTS = [None, "", "Mug", "mug", "Mug ", "Pan Lid", 'Frame, 24"', "two\nlines", "Crème", "Cre\u0300me"]
 AMOUNTS = [None, 0.0, -0.0, -4.5, NAN, INF, -INF, *[12.5, 19.99, 1250.0] * 5]
+COLUMN_NAMES = [
+    *("order_id", "ID", " id", "Order ID", "order_date", "Date", "event_timestamp", "timestamp", "product", "name"),
+    *("revenue", "amount", "price", "quantity", "unit_price", "customer_id", "", "ref", "İd", "extra_col_1"),
+]
 
 DROPS = {
     "plain.csv": HEADER + "1,2025-01-01,Mug,5\n2,2025-01-02,Cup,1.2e+02\n,2025-01-02,Cup,-3\n4,,Cup, 12.50 \n",
@@ -48,6 +52,7 @@ DROPS = {
     "no_date.csv": "order_id,product\n16,Mug\n",
     "detected.csv": "ref,note,note,booked,amount\n17,-,2025-01-01,soon,1\n18,-,-,2025-02-03,2\n",
     "date_is_first.csv": "booked,amount\n2025-02-04,1\n",
+    "named_date_is_first.csv": "timestamp,amount\n2025-02-04,1\n",
     "four.csv": "19,2025-02-05\n20,2025-02-06,Mug\n",
     "six.csv": "21,500,Mug,2.5,-1,2025-02-07,more\n22,501,Cup,2.5,1,2025-02-08,more,most\n",
     "grows_to_six.csv": "23,2025-02-09\n24,2025-02-10,Mug,1,1,2025-02-11\n",
@@ -114,6 +119,34 @@ def random_json(chance: random.Random) -> str:
     )
 
 
+def _random_drops(chance: random.Random, count: int) -> dict[str, str]:
+    """Drops whose headers, widths and values are drawn at random, to reach combinations nobody thought of."""
+    values = [value for value in [*IDS, *VALID_DATES * 2, *OTHER_DATES, *PRODUCTS] if value is not None]
+    values += ["-1", "2.50", "1e3", " 4 ", "true", "\0", "a\rb", *map(str, range(40))]
+    raw_values = [*map(json.dumps, values), *["null", "-1.50", "7", "true", '{"a": "2025-01-01"}', "[ ]"] * 8]
+
+    def csv_cell(text: str) -> str:
+        quoted = chance.random() < (0.95 if set(text) & set(',"\n') else 0.2)
+        return '"' + text.replace('"', '""') + '"' if quoted else text
+
+    def csv_drop(names: list[str], size: int) -> str:
+        widths = [chance.choice([len(names), len(names), chance.randint(1, 9)]) for _ in range(size)]
+        records = [names] * (chance.random() < 0.7) + [chance.choices(values, k=width) for width in widths]
+        return chance.choice(["\n", "\r\n"]).join(",".join(map(csv_cell, cells)) for cells in records + records[-1:])
+
+    def json_drop(names: list[str], size: int) -> str:
+        key_lists = [chance.choice([names, chance.sample(names, chance.randrange(len(names)))]) for _ in range(size)]
+        records = ["{" + ",".join(f'"{key}" :{chance.choice(raw_values)}' for key in keys) + "}" for keys in key_lists]
+        return chance.choice([f"[{', '.join(records)}]", "\n".join(records)])
+
+    drops = {}
+    for number in range(count):
+        names = chance.choices(COLUMN_NAMES, k=chance.randint(1, 8)) + chance.choice([[], ["id", "date"]])
+        kind, write = chance.choice([("csv", csv_drop), ("json", json_drop)])
+        drops[f"random {number}.{kind}"] = write(chance.sample(names, len(names)), chance.randrange(5))
+    return drops
+
+
 def _lineage(chance: random.Random, row_seq: int) -> tuple:
     loaded = chance.choice([datetime(2025, 12, 1), datetime(2025, 11, 16, 5), datetime(2025, 3, 9, 2, 30)])
     name = chance.choice(["a.csv", "B.csv", "\uff5e.csv", "\U0001f600.csv", f"{row_seq % 40}.csv"])
@@ -186,7 +219,7 @@ def _commit_files() -> list[tuple]:
 def write_tables(folder: Path, with_rows: bool = True) -> str:
     chance = random.Random(11)
     tables = {
-        "landing_files": landed(DROPS, datetime(2025, 3, 8, 3)),
+        "landing_files": landed(DROPS | _random_drops(chance, 400), datetime(2025, 3, 8, 3)),
         "wide_orders": _wide_orders(chance),
         "narrow_orders": _narrow_orders(chance),
         "people": [
