@@ -60,7 +60,7 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--gate": {"nargs": "*", "choices": LAYERS, "help": "layers that may fail the run (default: all)"},
     "--table-format": {"default": "parquet", "help": "storage format of the layers"},
-    "--no-id-lists": {"action": "store_true", "help": "leave out Gold's id lists, which end at 2 GB a day"},
+    "--no-id-lists": {"action": "store_true", "help": "leave out Gold's id lists, which are costly on very busy days"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable date"},
     "--fill": {"default": "age", "help": "column whose nulls take its mean"},
     "--single-file": {"action": "store_true", "help": "write one file; for small tables"},

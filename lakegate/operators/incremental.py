@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.skew import fits_broadcast
+from lakegate.operators.skew import broadcast_if_small, fits_broadcast
 from lakegate.storage.workspace import materialize
 
 _KEY = "_key"
@@ -48,4 +48,4 @@ def unhandled_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame | N
     names = materialize(unseen_rows(files.select("file_name"), ledger, ["file_name"]))
     if names.isEmpty():
         return None
-    return files.join(F.broadcast(names) if fits_broadcast(names) else names, "file_name", "left_semi")
+    return files.join(broadcast_if_small(names), "file_name", "left_semi")

@@ -10,13 +10,14 @@ from lakegate.storage.workspace import materialize
 RANGE = "_range"
 
 
-def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
     """Cut the rows into even, consecutive ranges of ``order``, numbered in the column ``RANGE``.
 
     The bounds are fixed before the shuffle starts, so a retried task puts every row in the same range. They are
     drawn anew for every action, though: materialize the result before using it twice.
     """
-    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return ranged.withColumn(RANGE, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:

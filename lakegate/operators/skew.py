@@ -53,6 +53,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it measures small enough; for joins in which neither side has a hot key."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_salt: Column, how: str) -> DataFrame:
     """Join rows that may crowd on one key to a table of any size with few rows per key."""
     salted = rows.withColumn(_SALT, row_salt)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators.dedup import keep_latest, latest_orders
 from lakegate.operators.incremental import newer_rows
+from lakegate.operators.skew import broadcast_if_small
 from lakegate.storage.batches import BATCH, BatchTable
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -39,8 +40,9 @@ class CurrentOrders:
         batches = self._table.batches()
         current = self._table.read(batches[:1])
         if batches[1:]:
-            changed = keep_latest(self._table.read(batches[1:]), ["order_id"], "order_time")
-            current = current.join(changed, "order_id", "left_anti").unionByName(changed)
+            changes = self._table.read(batches[1:])
+            untouched = current.join(broadcast_if_small(changes.select("order_id")), "order_id", "left_anti")
+            current = untouched.unionByName(keep_latest(changes, ["order_id"], "order_time"))
         action = F.when(F.col(BATCH) == batches[-1], F.col("merge_action")).otherwise(UNCHANGED)
         return current.withColumn("merge_action", action).drop(BATCH)
 

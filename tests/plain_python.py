@@ -309,9 +309,8 @@ def commits(data_dir):
         return source[key] if type(source.get(key)) is kind else None
 
     for row in table_rows(data_dir, "commit_files"):
-        if not re.fullmatch(r"[0-9]{20}\.json", row["file_name"]) or (
-            version := integer(row["file_name"][:20])
-        ) is None:
+        version = integer(row["file_name"][:20])
+        if version is None or not re.fullmatch(r"[0-9]{20}\.json", row["file_name"]):
             continue
         lines = [decoded(line) for line in row["file_text"].split("\n") if line.strip(WHITE)]
         if not all(isinstance(line, dict) for line in lines):

@@ -111,9 +111,8 @@ def test_learned_prices_beat_the_product_median(spark, data_dir):
     for row in rows:
         filled, price = result[row["source_file"], row["row_seq"]], row["unit_price"]
         features = row["product"], row["discount_code"], row["quantity"]
-        assert is_known(filled.predicted_price) and by_features.setdefault(
-            features, filled.predicted_price
-        ) == filled.predicted_price
+        assert is_known(filled.predicted_price)
+        assert by_features.setdefault(features, filled.predicted_price) == filled.predicted_price
         assert repr((filled.was_filled, filled.filled_price)) == repr(
             (True, filled.predicted_price) if price is None else (False, price)
         )
@@ -260,7 +259,6 @@ def test_generated_orders_come_from_one_pool(spark, data_dir):
     assert set(draws) <= pool and len({row[1:] for row in rows}) == len(draws)
     assert all(50 <= row.revenue <= 500 and round(row.revenue, 2) == row.revenue for row in rows)
     if size >= 1000:
-        assert len(draws) >= 0.95 * len(pool) and len(set(draws.values())) > 1 and len(
-            {row.product for row in rows}
-        ) == 5
+        assert len(draws) >= 0.95 * len(pool) and len(set(draws.values())) > 1
+        assert len({row.product for row in rows}) == 5
     assert_rows(rows, generate_orders(spark, size))

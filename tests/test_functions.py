@@ -97,9 +97,8 @@ def test_json_matches_the_standard_parser_on_random_text(spark):
     texts = {f"{number}.json": random_json(chance) for number in range(5000)}
     records = F.transform("records", lambda record: F.arrays_zip(json_text.keys(record), json_text.raw_values(record)))
     for name, shape, found in read_blocks(files_of(spark, texts)).select("file_name", "shape", records).collect():
-        assert (
-            shape, shape and [dict(map(tuple, pairs)) for pairs in found]
-        ) == plain.json_records(texts[name]), texts[name]
+        parsed = [dict(map(tuple, pairs)) for pairs in found] if shape else None
+        assert (shape, parsed) == plain.json_records(texts[name]), texts[name]
 
 
 def test_json_nesting_is_read_up_to_its_limit(spark):

@@ -93,9 +93,8 @@ def test_growth_skips_months_without_orders(spark):
     days = frame(
         spark, [(date(2025, month, 9), count) for month, count in counts.items()], "order_day date, total_orders bigint"
     )
-    assert [
-        tuple(row) for row in trends.monthly_growth(days, 5).select("month_label", "growth_text", "trend").collect()
-    ] == [
+    growth = trends.monthly_growth(days, 5).select("month_label", "growth_text", "trend")
+    assert growth.collect() == [
         ("Jan 2025", "", "unknown"),
         ("Feb 2025", "+100.0%", "up"),
         ("Apr 2025", "-20.0%", "down"),

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from datetime import date
+from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators import dedup, skew
 from lakegate.operators.duplicates import rows_with_duplicate_keys
+from lakegate.operators.gold import daily_orders
 from lakegate.operators.ordering import RANGE, in_ranges
 from lakegate.operators.overlaps import connected_components
 from lakegate.operators.roles import dated_rows
@@ -92,6 +93,16 @@ def test_a_hot_key_is_sorted_by_many_tasks(large):
     assert largest_share(in_ranges(hot_rows(large), ["order_id", "row_seq"]), RANGE) < 0.15
 
 
+def test_a_day_too_busy_for_one_cell_takes_several_rows_and_loses_no_id(spark, monkeypatch):
+    monkeypatch.setattr("lakegate.operators.gold.MAX_LIST_BYTES", 5_000)
+    ids = [f"{number:04}" for number in range(2000)]
+    rows = [(name, datetime(2025, 1, 1 if name < "1400" else 2)) for name in ids]
+    *busy, quiet = sorted(daily_orders(frame(spark, rows, "order_id string, order_time timestamp_ntz")).collect())
+    assert len(busy) > 1 and sum(row.total_orders for row in busy) == 1400
+    assert ", ".join(row.order_ids for row in busy) == ", ".join(ids[:1400])
+    assert quiet.order_ids == ", ".join(ids[1400:])
+
+
 def test_deduplication_reduces_rows_before_its_only_shuffle(large):
     _, before_shuffle = plan(dedup.keep_first(hot_rows(large), ["order_id"])).split("Exchange")
     assert "partial_min" in before_shuffle
@@ -118,7 +129,7 @@ def test_many_figures_come_from_one_scan(spark, tables, query):
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
-        (gold.gold_daily_orders, "order_id:string,order_date:string"),
+        (gold.gold_daily_counts, "order_id:string,order_date:string"),
         (quality.approx_frequent_ids, "order_id:string"),
         (quality.approx_duplicate_check, "order_id:string,ingestion_timestamp:timestamp_ntz"),
     ],
