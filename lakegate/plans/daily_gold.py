@@ -17,6 +17,8 @@ from lakegate.storage.workspace import materialize
 MONTH = "order_month"
 
 _GOLD_SCHEMA = f"order_day date, total_orders bigint, last_processed string, {MONTH} date"
+_MOVES_SCHEMA = "order_id string, order_time timestamp_ntz, previous_time timestamp_ntz"
+_CHANGES_SCHEMA = "order_time timestamp_ntz, change bigint"
 
 _log = logging.getLogger(__name__)
 
@@ -39,10 +41,11 @@ def read_gold(spark: SparkSession, path: str, start: date | None = None, end: da
 
 @dataclass(frozen=True)
 class IncrementalGold:
-    """Gold beside a record of *moves*: per load, each order that got a later time, and the time it had before.
+    """Gold, and two tables with one batch per load from which it is kept up to date.
 
-    A month's counts are the moves into it less the moves out of it. They are summed afresh rather than added to
-    the stored counts, so applying a load again, wholly or after a stop, changes nothing.
+    ``order_moves`` has each order that the load gave a later time, and the time it had before. ``time_changes``
+    nets these per second, so its size does not depend on the number of orders. A month is summed afresh from
+    those changes rather than adjusted, so applying a load again, wholly or after a stop, changes nothing.
     """
 
     spark: SparkSession
@@ -54,33 +57,53 @@ class IncrementalGold:
 
     @property
     def _moves(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/order_moves")
+        return BatchTable(self.spark, f"{self.root}/order_moves", _MOVES_SCHEMA)
+
+    @property
+    def _changes(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/time_changes", _CHANGES_SCHEMA)
 
     def apply(self, rows: DataFrame, load_no: int) -> None:
-        """Apply a numbered load of order rows, rewriting only the months that its orders enter or leave."""
+        """Apply a numbered load of order rows, rewriting only the months that its orders enter or leave.
+
+        A stopped load has to be applied again before the next one.
+        """
+        if stopped := [number for number in self._moves.unfinished() if number != load_no]:
+            raise RuntimeError(f"Load {stopped[0]} of {self.root} was stopped; apply it again first")
+        self._record(rows, load_no)
+        affected = _months(self._changes.read([load_no]), "order_time")
+        self._recount(affected)
+        self._moves.finish(load_no)
+        _log.info("Load %d rewrote %d months of %s", load_no, len(affected), self.path)
+
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The stored days of a range, as ``read_gold`` serves them."""
+        return read_gold(self.spark, self.path, start, end)
+
+    def _record(self, rows: DataFrame, load_no: int) -> None:
         moves = self._moves
         if load_no in moves.batches():
             _log.warning("Load %d is in %s already; only its months are counted again", load_no, self.root)
         else:
-            moves.write(newer_rows(order_times(rows), moves.read_others(load_no), ["order_id"], "order_time"), load_no)
-        affected = _months(_signed(moves.read([load_no])), "order_time")
+            orders = order_times(rows.withColumn("order_id", F.col("order_id").cast("string")))
+            moves.write(newer_rows(orders, moves.read_others(load_no), ["order_id"], "order_time"), load_no)
+        if load_no not in self._changes.batches():
+            self._changes.write(_netted(moves.read([load_no])), load_no)
 
-        changes = _signed(moves.read()).where(month_start(F.col("order_time")).isin(list(map(day_literal, affected))))
+    def _recount(self, months: set[date]) -> None:
+        changes = self._changes.read().where(month_start(F.col("order_time")).isin(list(map(day_literal, months))))
         # Netting by exact time, not by day, also withdraws a day's latest time when that order moves away.
         times = changes.groupBy("order_time").agg(F.sum("change").alias("orders")).where(F.col("orders") > 0)
         last = time_text(F.max("order_time")).alias("last_processed")
         days = materialize(times.groupBy(order_day()).agg(F.sum("orders").alias("total_orders"), last))
-        overwrite_partitions(_by_month(days), self.path, MONTH, emptied=affected - _months(days, "order_day"))
-        _log.info("Load %d rewrote %d months of %s", load_no, len(affected), self.path)
-
-    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        return read_gold(self.spark, self.path, start, end)
+        overwrite_partitions(_by_month(days), self.path, MONTH, emptied=months - _months(days, "order_day"))
 
 
-def _signed(moves: DataFrame) -> DataFrame:
-    """Each move as a ``change`` of +1 at its new ``order_time`` and -1 at its old one."""
+def _netted(moves: DataFrame) -> DataFrame:
+    """Per ``order_time``, the ``change``: the moves to it less the moves away from it."""
     ends = moves.select(F.posexplode(F.array("order_time", "previous_time")).alias("is_old", "order_time"))
-    return ends.where(F.col("order_time").isNotNull()).select("order_time", (1 - 2 * F.col("is_old")).alias("change"))
+    change = F.sum(F.when(F.col("is_old") == 1, -1).otherwise(1)).alias("change")
+    return ends.where(F.col("order_time").isNotNull()).groupBy("order_time").agg(change)
 
 
 def _months(rows: DataFrame, column: str) -> set[date]:

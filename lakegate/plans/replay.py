@@ -13,13 +13,11 @@ from lakegate.operators.dedup import keep_first
 from lakegate.operators.incremental import unseen_rows
 from lakegate.operators.validation import INVALID_DATE, REASON, with_reason
 from lakegate.session import run_together
-from lakegate.storage import files
 from lakegate.storage.batches import BATCH, BatchTable
 from lakegate.storage.tables import Warehouse
 
 RELEASED, DUPLICATE = "released", "duplicate"
 
-_APPLIED = "_APPLIED"
 _ADDED = ("repaired_date", "outcome")
 
 _log = logging.getLogger(__name__)
@@ -50,24 +48,23 @@ def replay_quarantine(warehouse: Warehouse, as_of: datetime | None = None) -> Da
     """
     spark = warehouse.spark
     replays = BatchTable(spark, warehouse.path("silver/_replays"))
-    number = replays.next_batch() - 1
-    resumed = number > 0 and not files.exists(spark, f"{replays.folder(number)}/{_APPLIED}")
+    stopped = replays.unfinished()
+    number = stopped[0] if stopped else replays.next_batch()
     silver = warehouse.read("silver")
-    if resumed:
+    if stopped:
         _log.warning("Finishing the stopped replay %d of %s", number, warehouse.root)
     else:
-        number += 1
         replays.write(judge_again(warehouse.read("quarantine"), silver), number)
 
     judged, outcome = replays.read([number]).drop(BATCH), F.col("outcome")
     repaired = judged.withColumn("order_date", F.coalesce("repaired_date", "order_date"))
     released = stamp(repaired.where(outcome == RELEASED), "processing_timestamp", as_of).select(*silver.columns)
-    if resumed:
+    if stopped:
         released = unseen_rows(released, silver, ["order_id"])
     staying = repaired.where(outcome.isNull() | ~outcome.isin(RELEASED, DUPLICATE))
     staying = staying.withColumn(REASON, F.coalesce(outcome, REASON)).drop(*_ADDED)
     run_together(
         spark, lambda: warehouse.append("silver", released), lambda: warehouse.overwrite("quarantine", staying)
     )
-    files.write_text(spark, f"{replays.folder(number)}/{_APPLIED}", "")
+    replays.finish(number)
     return judged.where(outcome.isNotNull())

@@ -9,6 +9,8 @@ from lakegate.storage import files
 
 BATCH = "batch_no"
 
+_COMPLETE, _FINISHED = "_SUCCESS", "_FINISHED"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -20,14 +22,22 @@ class BatchTable:
 
     spark: SparkSession
     path: str
+    schema: str | None = None
 
     def folder(self, batch_no: int) -> str:
         return f"{self.path}/{BATCH}={batch_no}"
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = files.find(self.spark, self.path, f"{BATCH}=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
+        return sorted(self._marked(_COMPLETE))
+
+    def unfinished(self) -> list[int]:
+        """The complete batches that ``finish`` has not been called for, ascending."""
+        return sorted(self._marked(_COMPLETE) - self._marked(_FINISHED))
+
+    def finish(self, batch_no: int) -> None:
+        """Note that the changes to other tables which follow from a batch have been made."""
+        files.write_text(self.spark, f"{self.folder(batch_no)}/{_FINISHED}", "")
 
     def next_batch(self) -> int:
         """The number after the last complete batch, which is also that of an interrupted one."""
@@ -39,7 +49,7 @@ class BatchTable:
 
     def write_once(self, df: DataFrame, batch_no: int) -> None:
         """Write a stream's batch. A replay of a complete one is only computed, to bring the stream's state along."""
-        if files.exists(self.spark, f"{self.folder(batch_no)}/_SUCCESS"):
+        if files.exists(self.spark, f"{self.folder(batch_no)}/{_COMPLETE}"):
             df.write.format("noop").mode("append").save()
         else:
             self.write(df, batch_no)
@@ -49,7 +59,7 @@ class BatchTable:
         batches = self.batches() if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"No complete batch in {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, batches))
+        return self.spark.read.load(list(map(self.folder, batches)), "parquet", self.schema, basePath=self.path)
 
     def read_others(self, batch_no: int) -> DataFrame | None:
         """The rows of all complete batches but one, or None if there are no such batches."""
@@ -59,3 +69,7 @@ class BatchTable:
     def read_last(self) -> DataFrame:
         """The last complete batch, for tables in which each batch is a full snapshot."""
         return self.read(self.batches()[-1:]).drop(BATCH)
+
+    def _marked(self, marker: str) -> set[int]:
+        found = files.find(self.spark, self.path, f"{BATCH}=*/{marker}")
+        return {int(path.split("/")[-2].removeprefix(f"{BATCH}=")) for path in found}

@@ -154,6 +154,8 @@ def test_gold_rewrites_only_affected_months_and_empties_abandoned_ones(spark, tm
     load = orders(spark, ("1", "2024-12-31"), (None, "2025-04-01"), ("3", "2025-04-01"))
     with stopped_at(daily_gold, "overwrite_partitions"):
         table.apply(load, 2)
+    with pytest.raises(RuntimeError, match="Load 2"):
+        table.apply(load, 3)
 
     expected = [
         (day, count, f"{day} 00:00:00")
