@@ -116,19 +116,14 @@ def live_silver(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every column that the usable drops have brought, in first-seen order, with when and how often it came."""
     place, name = F.col("place"), F.col("column_name")
-
-    def field(column: Column, index: Column) -> Column:
-        filled = text_at(index + 1).isNotNull()
-        return F.struct(column.alias("column_name"), index.alias("place"), filled.alias("filled"))
-
     records = data_records(_judged_blocks(files), F.col("issue_code").isNull())
+    # A headerless file has only as many of its layout's columns as its widest record reaches.
     reach = F.size(F.when(F.col("headerless"), F.col("cells")).otherwise(F.col("columns")))
     per_file = (
-        records.select("file_name", "arrived_at", reach.alias("reach"), F.transform("columns", field).alias("fields"))
-        .select("file_name", "arrived_at", "reach", F.inline_outer("fields"))
+        records.select("*", reach.alias("reach"), F.posexplode_outer("columns").alias("place", "column_name"))
         .where(name != "")
         .groupBy("file_name", "arrived_at", name, place)
-        .agg(F.count("*").alias("records"), F.count_if("filled").alias("values"), F.max("reach").alias("reach"))
+        .agg(F.count("*").alias("records"), F.count(text_at(place + 1)).alias("values"), F.max("reach").alias("reach"))
         .where(place < F.col("reach"))
     )
     merged = per_file.groupBy(name).agg(

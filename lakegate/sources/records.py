@@ -82,11 +82,11 @@ def positions_of(names: Sequence[str]) -> Column:
 
 
 def data_records(named: DataFrame, usable: Column | None = None, *, keep_files: bool = False) -> DataFrame:
-    """One row per data record of the ``usable`` blocks: the block's columns, ``row_seq``, ``cells`` and ``keys``.
+    """One row per data record of the ``usable`` blocks: the block's columns, ``row_seq`` and ``cells``.
 
-    ``keys`` is null where the cells stand in the order of the file's header, as they always do in CSV; ``text_at``
-    reads them either way. With ``keep_files`` every file also gives one row without cells whose ``row_seq`` is 0,
-    so that files and records can be judged in the same scan.
+    A JSON record's cells are put in the order of its file's header, so both formats read alike. With
+    ``keep_files`` every file also gives one row without cells whose ``row_seq`` is 0, so that files and records can
+    be judged in the same scan.
     """
     texts = F.col("records") if usable is None else F.when(usable, F.col("records")).otherwise(F.array())
     place, record = F.col("_place"), F.col("_record")
@@ -95,8 +95,9 @@ def data_records(named: DataFrame, usable: Column | None = None, *, keep_files:
     if keep_files:
         wanted |= (place == 0) & F.col("is_first")
 
-    is_csv, keys = F.col("route") == CSV, F.col("keys")
+    is_csv, keys, cells = F.col("route") == CSV, F.col("_keys"), F.col("cells")
     json_cells = F.transform(json_text.raw_values(record), json_text.value_text)
+    in_header_order = F.transform("header", lambda key: json_text.value_of(keys, cells, key))
     with_file_slot = F.concat(F.array(F.lit(None).cast("string")), texts)
     return (
         named.select("*", F.posexplode(with_file_slot).alias("_place", "_record"))
@@ -105,18 +106,17 @@ def data_records(named: DataFrame, usable: Column | None = None, *, keep_files:
             {
                 "row_seq": F.when(place > 0, row_seq).otherwise(0),
                 "cells": F.when(is_csv, csv_text.cells(record)).otherwise(json_cells),
-                "keys": F.when(~is_csv, json_text.keys(record)),
+                "_keys": F.when(~is_csv, json_text.keys(record)),
             }
         )
-        .withColumn("keys", F.when(keys != F.col("header"), keys))
-        .drop("records", "_place", "_record")
+        .withColumn("cells", F.when(keys != F.col("header"), in_header_order).otherwise(cells))
+        .drop("records", "_place", "_record", "_keys")
     )
 
 
 def text_at(position: Column) -> Column:
-    """A data record's text in the file's column at ``position``; null if the record has none there."""
-    keys, cells, index = F.col("keys"), F.col("cells"), position - 1
-    return F.when(keys.isNull(), F.get(cells, index)).otherwise(json_text.value_of(keys, cells, F.get("header", index)))
+    """A data record's text at a position counted from 1; null if it has none there."""
+    return F.get("cells", position - 1)
 
 
 def read_columns(
@@ -124,18 +124,12 @@ def read_columns(
 ) -> DataFrame:
     """``data_records`` with the text of the named columns, null where absent, in a struct called ``row``."""
     records = data_records(named.withColumn("_positions", positions_of(names)), usable, keep_files=keep_files)
-    texts = F.col("_texts")
-    return (
-        records.withColumn("_texts", F.transform("_positions", lambda at: F.when(at > 0, text_at(at))))
-        .withColumn("row", F.struct(*(texts[index].alias(name) for index, name in enumerate(names))))
-        .drop("_positions", "_texts")
-    )
+    positions = F.col("_positions")
+    row = F.struct(*(text_at(positions[index]).alias(name) for index, name in enumerate(names)))
+    return records.withColumn("row", row).drop("_positions")
 
 
 def named_fields(excluded: Sequence[str] = ()) -> Column:
     """A data record as a map from column name to text, over the file's named columns but the ``excluded``."""
-
-    def entry(name: Column, index: Column) -> Column:
-        return F.when(~name.isin("", *excluded), F.struct(name.alias("key"), text_at(index + 1).alias("value")))
-
-    return F.map_from_entries(F.filter(F.transform("columns", entry), lambda item: item.isNotNull()))
+    fields = F.filter(F.arrays_zip("columns", "cells"), lambda field: ~field["columns"].isin("", *excluded))
+    return F.map_from_entries(fields)
