@@ -85,6 +85,28 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, l
     assert_rows(result, expected)
 
 
+def lose_some_shuffle_output(spark):
+    """Forget what the first task of every shuffle wrote, as if its executor were gone."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = environment.mapOutputTracker()
+    for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split():
+        status = tracker.shuffleStatuses().get(int(shuffle))
+        if status.isDefined():
+            status.get().removeMapOutput(0, environment.blockManager().shuffleServerId())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [gold.gold_daily_orders, gold.gold_order_id_pages, duplicates.rows_with_duplicate_keys, drops.live_silver],
+    ids=lambda query: query.__name__,
+)
+def test_recomputed_tasks_fit_those_that_survived(large, tables, query):
+    result = query(large, tables)
+    expected = result.collect()
+    lose_some_shuffle_output(large)
+    assert_rows(result, expected)
+
+
 def test_a_hot_key_is_joined_by_many_tasks(large):
     assert largest_share(rows_with_duplicate_keys(hot_rows(large)), F.spark_partition_id()) < 0.15
 
