@@ -38,6 +38,8 @@ def _moments(prices: Column, finish: Callable[[Column], Column] | None = None) -
 
 
 def _trim_in_place(histogram: DataFrame) -> DataFrame:
+    """Gather each product's histogram into one row, and trim it there until its size stays the same."""
+
     def one_pass(state: Column, _: Column) -> Column:
         left = state["left"]
 
@@ -70,6 +72,7 @@ def _trim_in_place(histogram: DataFrame) -> DataFrame:
 
 
 def _trim_by_aggregation(histogram: DataFrame) -> DataFrame:
+    """Trim all products together, pass by pass; a product drops out once no price is beyond its reach."""
     price, rows, mean = F.col("price"), F.col("rows"), F.col("mean_price")
     left, finished = histogram, None
     for passes in count():

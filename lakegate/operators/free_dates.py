@@ -13,26 +13,17 @@ YEAR_FIRST, MONTH_FIRST, DAY_FIRST = "year_first", "month_first", "day_first"
 # distinct date votes once, so that a repeated placeholder decides nothing.
 MIN_VOTES = 2
 
-_MONTHS = (
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
-)
+_MONTHS = "january february march april may june july august september october november december".split()
 _MONTH_NAME = "|".join([*_MONTHS, "sept", *(name[:3] for name in _MONTHS)])
+
+# A date is three fields a, b and c, whose roles are worked out afterwards. _GROUPS names the captures in order.
+_WEEKDAY = r"(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? +"
 _FIELD = rf"([0-9]{{4}}|[0-9]{{1,2}}|{_MONTH_NAME})(?:st|nd|rd|th)?"
-_WEEKDAY = r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? +)?"
-_CLOCK = r"(?:[ t,]+([0-9]{1,2}):([0-9]{2})(?::([0-5][0-9](?:\.[0-9]{1,6})?)(?:(?<=\.[0-9]{6})[0-9]+)?)? ?([ap]m)?"
-_ZONE = r" ?(?:z|utc|gmt|([+-])([01][0-9]):?([0-5][0-9])?)?)?"
-_FREE_FORM = rf"\A{_WEEKDAY}{_FIELD}([-/. ]) *{_FIELD}[-/., ]+([0-9]{{4}}|[0-9]{{1,2}}){_CLOCK}{_ZONE}\z"
+_DATE = rf"{_FIELD}([-/. ]) *{_FIELD}[-/., ]+{_FIELD}"
+_SECONDS = r":([0-5][0-9](?:\.[0-9]+)?)"
+_CLOCK = rf"[ t,]+([0-9]{{1,2}}):([0-9]{{2}})(?:{_SECONDS})? ?([ap]m)?"
+_ZONE = r"z|utc|gmt|([+-])([01][0-9]):?([0-5][0-9])?"
+_FREE_FORM = rf"\A(?:{_WEEKDAY})?{_DATE}(?:{_CLOCK} ?(?:{_ZONE})?)?\z"
 _GROUPS = ("a", "separator", "b", "c", "hour", "minute", "second", "half", "sign", "zone_hours", "zone_minutes")
 _COMPACT = r"\A((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])"
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lakegate.functions import csv_text, json_text
 from lakegate.operators.skew import lookup_join, salt
 from lakegate.sources import fetch
+from lakegate.sources.cuts import cut_into_parts
 from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, route
 from lakegate.storage.files import estimated_bytes
 from lakegate.storage.workspace import materialize
@@ -72,7 +73,7 @@ def _folder_blocks(listing: DataFrame, block_records: int, part_bytes: int) -> D
     small = fetch.whole_files(listing.where(size <= part_bytes))
     parts = _as_whole_files(_frame(fetch.fetch_parts(small, part_bytes, tasks)))
     if largest > part_bytes:
-        large = fetch.cut_into_parts(listing.where(size > part_bytes), part_bytes, tasks)
+        large = cut_into_parts(listing.where(size > part_bytes), part_bytes, tasks)
         parts = parts.unionByName(_as_cut_files(_frame(fetch.fetch_parts(large, part_bytes, tasks))))
     return _into_blocks(parts, block_records)
 

@@ -1,163 +1,91 @@
-"""Fetch the files of a folder listing on the executors, cutting large ones into parts that parse on their own.
-
-Spark cannot split a CSV file whose cells may hold line breaks, nor a JSON array, because a task cannot know
-whether its range starts inside quotes. So every range is first scanned under both assumptions. A window over
-these few figures settles the true state at each range, and with it one safe place to cut.
-"""
+"""Fetch the content of listed files on the executors, in *parts* that run from ``start`` to ``end``."""
 
 import codecs
-import re
 from collections.abc import Iterator
 from contextlib import suppress
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.functions.csv_text import RECORD
-from lakegate.sources.landing import CSV, UNSUPPORTED, is_listing, open_location
+from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, open_location
 from lakegate.storage.workspace import materialize
 
 PART_BYTES = 16 << 20
+PEEK_BYTES = 64 << 10
 
 # A task fetches about this much, counting each file for more than its size, as opening it takes time too.
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 128 << 10
 
-# A Spark value ends at 2 GB. A longer stretch without a record boundary makes its file inaccessible.
+# A Spark value ends at 2 GB.
 _MAX_PART_BYTES = 1 << 30
-_PEEK_BYTES = 1 << 16
 
-_DELIMITER = re.compile(rb"[,\n]")
-_CSV_FIRST_RECORD = re.compile(rb"(?:%b)?+\r?\n" % RECORD.encode())
-_CSV_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 
-_SCAN = pa.struct([("ends_quoted", pa.int32()), ("deepens", pa.int64()), ("cut", pa.int64()), ("needs", pa.int64())])
-_SCAN_DDL = "struct<ends_quoted: int, deepens: bigint, cut: bigint, needs: bigint>"
+class EndlessRecordError(OSError):
+    """A stretch without any record boundary is too long to be held in one value."""
+
 
-# Whether the range ends inside quotes, the brackets it leaves open, the offset just after its first possible
-# record boundary, and the bracket depth at the start of the range for which that is a true boundary.
-_Scan = tuple[int, int, int | None, int]
+# These make one file inaccessible. Any other error, such as a broken connection, fails the task, which Spark retries.
+FILE_FAULTS = (FileNotFoundError, PermissionError, EndlessRecordError)
 
 
-def _open(uri: str) -> pa.NativeFile:
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a listed file for reading at any offset."""
     system, path = open_location(uri)
     return system.open_input_file(path)
 
 
-def _is_json_array(file: pa.NativeFile, route: str) -> bool:
-    return route != CSV and file.read_at(_PEEK_BYTES, 0).removeprefix(codecs.BOM_UTF8).lstrip().startswith(b"[")
-
-
-def _after_delimiter(file: pa.NativeFile, offset: int) -> int:
-    """Move a range boundary to just after a comma or line feed, where no escape or doubled quote is pending."""
-    while 0 < offset < file.size():
-        if found := _DELIMITER.search(file.read_at(_PEEK_BYTES, offset)):
-            return offset + found.end()
-        offset += _PEEK_BYTES
-    return min(offset, file.size())
-
-
-def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
+def read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The bytes from ``start`` up to ``end``."""
     if end - start > _MAX_PART_BYTES:
-        raise OSError(f"No record boundary in {end - start} bytes")
+        raise EndlessRecordError(f"No record boundary in {end - start} bytes")
     return file.read_at(end - start, start)
 
 
-def _scan_csv(data: bytes, start: int, quoted: int) -> _Scan:
-    text = b'"' * quoted + data
-    first = _CSV_FIRST_RECORD.match(text)
-    return int(not _CSV_QUOTES_CLOSED.fullmatch(text)), 0, first and start + first.end() - quoted, 0
-
-
-def _scan_json(data: bytes, start: int, quoted: int, is_array: bool) -> _Scan:
-    text = np.frombuffer(data.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
-    places = np.flatnonzero(np.isin(text, list(b'"[]{},\n')))
-    marks = text[places]
-    quotes = marks == ord('"')
-    outside = (np.cumsum(quotes) + quoted) % 2 == 0
-    steps = (np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))) * outside
-    ends_quoted, deepens = int(quotes.sum() + quoted) % 2, int(steps.sum())
-    separators = np.flatnonzero(outside & (marks == ord("," if is_array else "\n")))
-    if not separators.size:
-        return ends_quoted, deepens, None, 0
-    depths = np.cumsum(steps)[separators]
-    return ends_quoted, deepens, start + int(places[separators[depths.argmin()]]) + 1, is_array - int(depths.min())
-
-
-def _scan_range(uri: str, route: str, start: int, end: int) -> list[_Scan] | None:
-    """Scan one range as if it began outside quotes, and as if it began inside them."""
-    with suppress(OSError), _open(uri) as file:
-        start, end = _after_delimiter(file, start), _after_delimiter(file, end)
-        data = _read(file, start, end)
-        if start == 0 and data.startswith(codecs.BOM_UTF8):
-            start, data = len(codecs.BOM_UTF8), data.removeprefix(codecs.BOM_UTF8)
-        if route == CSV:
-            return [_scan_csv(data, start, quoted) for quoted in (0, 1)]
-        is_array = _is_json_array(file, route)
-        return [_scan_json(data, start, quoted, is_array) for quoted in (0, 1)]
-    return None
+def starts_with_bracket(file: pa.NativeFile) -> bool:
+    """Whether a JSON file sets out to be an array."""
+    return file.read_at(PEEK_BYTES, 0).removeprefix(codecs.BOM_UTF8).lstrip().startswith(b"[")
+
+
+def ranges_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The ``path``, ``route``, ``start`` and ``end`` of each row."""
+    return zip(*(batch[name].to_pylist() for name in ("path", "route", "start", "end")), strict=True)
 
 
 def _read_part(uri: str, route: str, start: int, end: int | None) -> bytes | None:
-    """The bytes from ``start`` to ``end`` or the end of the file; a part of a JSON array gets its own brackets."""
+    """A part's bytes. A part of a JSON array gets brackets of its own, in place of the comma it was cut at."""
     if route == UNSUPPORTED:
         return b""
-    with suppress(OSError), _open(uri) as file:
-        data = _read(file, start, file.size() if end is None else end)
-        if (start or end) and _is_json_array(file, route):
+    with suppress(*FILE_FAULTS), open_file(uri) as file:
+        data = read_range(file, start, file.size() if end is None else end)
+        if route == JSON and (start or end) and starts_with_bracket(file):
             return (b"[" if start else b"") + (data if end is None else data[:-1] + b"]")
         return data
     return None
 
 
-def _ranges_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in ("path", "route", "start", "end")), strict=True)
-
-
-def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("scans", pa.array([_scan_range(*row) for row in _ranges_of(batch)], pa.list_(_SCAN)))
-
-
 def whole_files(listing: DataFrame) -> DataFrame:
-    """Every file as a single part."""
+    """Every file as a single part; a null ``end`` is the end of the file."""
     return listing.withColumns({"start": F.lit(0).cast("bigint"), "end": F.lit(None).cast("bigint")})
 
 
-def cut_into_parts(listing: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
-    """One row per part of about ``part_bytes``, from ``start`` to ``end``; the last part's ``end`` is null."""
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(part_bytes))
-    ranges = listing.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + part_bytes)
-    scanned = ranges.repartition(tasks, "file_name", "start").mapInArrow(
-        _scan_batches, f"{ranges.schema.toDDL()}, scans array<{_SCAN_DDL}>"
-    )
-
-    # A range keeps the quote state, flips it, or ends the same way however it began. So the state at a range is
-    # that after the last range of the third kind, flipped once for each flipping range since.
-    in_order = Window.partitionBy("file_name").orderBy("start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("scans")[0]["ends_quoted"], F.col("scans")[1]["ends_quoted"]
-    settled = F.last(F.when(from_outside == from_inside, from_outside + F.col("flips")), ignorenulls=True)
-    located = (
-        scanned.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
-        .withColumn("quoted", (F.coalesce(settled.over(earlier), F.lit(0)) + F.col("flips")) % 2)
-        .withColumn("scan", F.get("scans", F.col("quoted").cast("int")))
-        .withColumn("depth", F.coalesce(F.sum("scan.deepens").over(earlier), F.lit(0)))
-    )
-    cut = F.when(F.col("start") == 0, 0).when(F.col("depth") == F.col("scan.needs"), F.col("scan.cut"))
-    parts = located.select(*listing.columns, cut.alias("start")).where(F.col("start") < F.col("size_bytes"))
-    return parts.withColumn("end", F.lead("start").over(in_order))
+def workload(listing: DataFrame, size: Column) -> tuple[int, int]:
+    """How many tasks should share the fetching of files of these sizes, and the largest size."""
+    cost, largest = listing.select(F.sum(size + _OPEN_COST_BYTES), F.max(size)).first()
+    return max(listing.sparkSession.sparkContext.defaultParallelism, (cost or 0) // _TASK_BYTES), largest or 0
 
 
 def fetch_parts(parts: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
-    """Add each part's content as ``file_bytes``, null where the file cannot be accessed."""
+    """Add each part's content as ``file_bytes``, null where the file is inaccessible.
+
+    A task hands on what it has fetched whenever that reaches ``part_bytes``, which bounds its memory.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held = [], 0
-            for done, row in enumerate(_ranges_of(batch), 1):
+            for done, row in enumerate(ranges_of(batch), 1):
                 contents.append(_read_part(*row))
                 held += len(contents[-1] or b"")
                 if held >= part_bytes or done == batch.num_rows:
@@ -169,12 +97,6 @@ def fetch_parts(parts: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
     return spread.mapInArrow(fetch, f"{parts.schema.toDDL()}, file_bytes binary")
 
 
-def workload(listing: DataFrame, size: Column) -> tuple[int, int]:
-    """How many tasks should share the fetching of files of these sizes, and the largest size."""
-    cost, largest = listing.select(F.sum(size + _OPEN_COST_BYTES), F.max(size)).first()
-    return max(listing.sparkSession.sparkContext.defaultParallelism, (cost or 0) // _TASK_BYTES), largest or 0
-
-
 def content_digests(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """``file_name``, ``arrived_at``, ``size_bytes`` and a SHA-256 ``digest`` of every file, read once.
 

@@ -44,6 +44,7 @@ class BatchTable:
         return max(self.batches(), default=0) + 1
 
     def write(self, df: DataFrame, batch_no: int) -> None:
+        """Store a batch, in place of any earlier try at it."""
         writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder(batch_no))
 

@@ -6,6 +6,8 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from lakegate.monitoring.history import read_commit_files, table_history
 from lakegate.operators import ingest
@@ -83,6 +85,13 @@ def test_a_file_that_vanishes_is_inaccessible_and_stops_nothing(spark, tmp_path,
     assert_rows(ingest.file_issues(files), [("gone.csv", "IO_ERROR", "Access Error")])
 
 
+def test_a_passing_storage_error_fails_the_task_instead_of_condemning_the_file(spark, tmp_path):
+    files = list_folder(spark, land(tmp_path, {"a.csv": HEADER}))
+    # Opening a folder gives an error that is neither "not found" nor "not allowed".
+    with pytest.raises(PythonException, match="OSError"):
+        ingest.file_issues(files.withColumn("path", F.lit(f"file:{tmp_path}"))).collect()
+
+
 def test_resent_files_in_a_folder(spark, tmp_path):
     files = list_folder(
         spark, land(tmp_path, {"a.json": "[1,2,3]", "b.txt": "[1,2,3]", "c.json": "[1,2,4]", "d": "", "e": ""})
