@@ -19,6 +19,7 @@ from lakegate.plans.loads import SilverStore
 from lakegate.plans.replay import replay_quarantine
 from lakegate.plans.validation import ValidationJob
 from lakegate.quality.checks import FAIL
+from lakegate.queries import directory
 from lakegate.session import build_session
 from lakegate.sources.csv_file import read_csv
 from lakegate.sources.datasets import read_stream
@@ -31,6 +32,7 @@ from lakegate.streaming.landing import watch_folder
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
+QUERIES = directory.by_name()
 FILE_JOBS = {"validate": ValidationJob, "bronze": live.BronzeJob}
 STREAMS = {
     "split": orders.stream_split,
@@ -49,6 +51,9 @@ ARGUMENTS = {
     "table": {"help": "folder of the table to overwrite"},
     "report": {"help": "JSON file to write"},
     "stream": {"choices": STREAMS},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": f"one of: {', '.join(QUERIES)}"},
+    "data_dir": {"help": "folder of the raw input tables"},
+    "--save": {"metavar": "TABLE", "help": "overwrite this table with the result instead of printing it"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
     "--as-of": {"type": datetime.fromisoformat, "help": "UTC time to take for now"},
     "--limit": {"type": float, "default": MAX_RATIO, "help": "greatest share of repeats or nulls in a file"},
@@ -233,6 +238,17 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     STREAMS[args.stream](rows, args.output, args.every).awaitTermination()
 
 
+@command("query", "query", "data_dir", "--save", "--show")
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the ready-made queries over a folder of the raw input tables."""
+    print(QUERIES[args.query].__doc__)
+    result = QUERIES[args.query](spark, args.data_dir)
+    if args.save:
+        overwrite_table(result, args.save)
+    else:
+        result.show(args.show)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, in the active Spark session if there is one, and return its exit code.
 

@@ -97,8 +97,9 @@ def value_type(raw: Column) -> Column:
 
 
 def string_value(raw: Column) -> Column:
-    """The unescaped text of a string value; null for any other type."""
-    unescaped = F.when(raw.contains("\\"), F.get_json_object(raw, "$"))
+    """The unescaped text of a string value, with ``?`` for half a surrogate pair; null for any other type."""
+    parsed = F.get(F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>"), 0)
+    unescaped = F.when(raw.contains("\\"), parsed)
     return F.when(raw.startswith('"'), unescaped.otherwise(raw.substr(F.lit(2), F.length(raw) - 2)))
 
 

@@ -97,3 +97,10 @@ def test_loads_and_streams_from_a_parquet_table(spark, run, tmp_path, test_data,
     assert_rows(*(spark.read.parquet(str(tmp_path / name / "gold")) for name in ("updated", "streamed")))
     run("gold-range", tmp_path / "updated", "--start", "2025-11-28")
     assert "2025-11-28" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_is_printed_or_stored(spark, run, tmp_path, test_data, capsys):
+    run("query", "layer_funnel", test_data / "sf0.001")
+    assert "Rejected" in capsys.readouterr().out
+    run("query", "layer_funnel", test_data / "sf0.001", "--save", tmp_path)
+    assert spark.read.parquet(str(tmp_path)).count() == 3

@@ -1,5 +1,6 @@
 """The column expressions on boundary values, and the text parsers on random input."""
 
+import json
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -101,6 +102,13 @@ def test_json_matches_the_standard_parser_on_random_text(spark):
         assert (shape, parsed) == plain.json_records(texts[name]), texts[name]
 
 
+def test_long_escaped_strings_and_half_characters(spark):
+    long = "\N{GRINNING FACE}\0x" * 20_000
+    assert apply(spark, json_text.value_text, [json.dumps(long)]) == [long]
+    halves = ['"a\\ud83d"', '"\\ud83da"', '"\\ude00a"']
+    assert apply(spark, json_text.value_text, halves) == ["a?", "?a", "?a"]
+
+
 def test_json_nesting_is_read_up_to_its_limit(spark):
     depths = [json_text.MAX_NESTING, json_text.MAX_NESTING + 1, 100_000]
     texts = ['{"a":' + "[" * depth + "]" * depth + "}" for depth in depths]
