@@ -83,6 +83,13 @@ def value_of(names: Column, values: Column, name: Column | str) -> Column:
     return F.get(values, F.size(names) - F.array_position(F.reverse(names), name).cast("int"))
 
 
+def members(names: Column, values: Column) -> Column:
+    """Parallel arrays as a map; a repeated key keeps its last value."""
+    distinct = F.array_distinct(names)
+    last_values = F.transform(distinct, lambda name: value_of(names, values, name))
+    return F.map_from_arrays(distinct, F.when(F.size(distinct) == F.size(names), values).otherwise(last_values))
+
+
 def value_type(raw: Column) -> Column:
     """``string``, ``object``, ``array``, ``boolean``, ``null`` or ``number``."""
     first = raw.substr(1, 1)

@@ -11,7 +11,7 @@ from lakegate.operators.dedup import keep_first
 from lakegate.operators.ordering import number_rows
 from lakegate.sources.blocks import INACCESSIBLE, UNREADABLE, read_blocks
 from lakegate.sources.landing import CSV, UNSUPPORTED
-from lakegate.sources.records import data_records, has_columns, name_columns, named_fields, read_columns, text_at
+from lakegate.sources.records import all_texts, data_records, has_columns, name_columns, named_fields, read_columns
 from lakegate.sources.scans import READERS, lineage
 
 # The columns that Bronze always has, with the types they take in the typed Bronze table.
@@ -116,14 +116,16 @@ def live_silver(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every column that the usable drops have brought, in first-seen order, with when and how often it came."""
     place, name = F.col("place"), F.col("column_name")
+    text = F.get("texts", place)
     records = data_records(_judged_blocks(files), F.col("issue_code").isNull())
     # A headerless file has only as many of its layout's columns as its widest record reaches.
     reach = F.size(F.when(F.col("headerless"), F.col("cells")).otherwise(F.col("columns")))
     per_file = (
-        records.select("*", reach.alias("reach"), F.posexplode_outer("columns").alias("place", "column_name"))
+        records.withColumns({"reach": reach, "texts": all_texts()})
+        .select("*", F.posexplode_outer("columns").alias("place", "column_name"))
         .where(name != "")
         .groupBy("file_name", "arrived_at", name, place)
-        .agg(F.count("*").alias("records"), F.count(text_at(place + 1)).alias("values"), F.max("reach").alias("reach"))
+        .agg(F.count("*").alias("records"), F.count(text).alias("values"), F.max("reach").alias("reach"))
         .where(place < F.col("reach"))
     )
     merged = per_file.groupBy(name).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakegate.columns import DATE_SHAPE, ROLE_NAMES
 from lakegate.operators.skew import arrival_salt, with_group_figures
 from lakegate.sources.blocks import read_blocks
-from lakegate.sources.records import SIX_COLUMNS, data_records, name_columns, positions_of, text_at
+from lakegate.sources.records import SIX_COLUMNS, all_texts, data_records, name_columns, positions_of, text_at
 from lakegate.sources.scans import lineage
 from lakegate.storage.workspace import materialize
 
@@ -34,7 +34,7 @@ def _records_with_evidence(files: DataFrame) -> DataFrame:
             "date_at": F.when(~too_narrow, _first_present("order_date")),
         }
     )
-    texts = F.transform("columns", lambda name, index: F.when(name.isNotNull(), text_at(index + 1)))
+    texts = F.zip_with("columns", all_texts(), lambda name, text: F.when(name.isNotNull(), text))
     dated = F.transform("texts", lambda text, index: F.when(text.rlike(DATE_SHAPE), index + 1))
     reaches_date = F.col("headerless") & (F.size("cells") >= _LAYOUT_DATE)
     return (

@@ -82,9 +82,9 @@ def positions_of(names: Sequence[str]) -> Column:
 
 
 def data_records(named: DataFrame, usable: Column | None = None, *, keep_files: bool = False) -> DataFrame:
-    """One row per data record of the ``usable`` blocks: the block's columns, ``row_seq`` and ``cells``.
+    """One row per data record of the ``usable`` blocks: the block's columns, ``row_seq``, ``cells`` and ``keys``.
 
-    A JSON record's cells are put in the order of its file's header, so both formats read alike. With
+    ``keys`` names the cells of a JSON record and is null for CSV; the functions below read both alike. With
     ``keep_files`` every file also gives one row without cells whose ``row_seq`` is 0, so that files and records can
     be judged in the same scan.
     """
@@ -95,9 +95,8 @@ def data_records(named: DataFrame, usable: Column | None = None, *, keep_files:
     if keep_files:
         wanted |= (place == 0) & F.col("is_first")
 
-    is_csv, keys, cells = F.col("route") == CSV, F.col("_keys"), F.col("cells")
+    is_csv = F.col("route") == CSV
     json_cells = F.transform(json_text.raw_values(record), json_text.value_text)
-    in_header_order = F.transform("header", lambda key: json_text.value_of(keys, cells, key))
     with_file_slot = F.concat(F.array(F.lit(None).cast("string")), texts)
     return (
         named.select("*", F.posexplode(with_file_slot).alias("_place", "_record"))
@@ -106,30 +105,54 @@ def data_records(named: DataFrame, usable: Column | None = None, *, keep_files:
             {
                 "row_seq": F.when(place > 0, row_seq).otherwise(0),
                 "cells": F.when(is_csv, csv_text.cells(record)).otherwise(json_cells),
-                "_keys": F.when(~is_csv, json_text.keys(record)),
+                "keys": F.when(~is_csv, json_text.keys(record)),
             }
         )
-        .withColumn("cells", F.when(keys != F.col("header"), in_header_order).otherwise(cells))
-        .drop("records", "_place", "_record", "_keys")
+        .drop("records", "_place", "_record")
     )
 
 
+def _text_under(key: Column) -> Column:
+    return F.when(key.isNotNull(), json_text.value_of(F.col("keys"), F.col("cells"), key))
+
+
 def text_at(position: Column) -> Column:
-    """A data record's text at a position counted from 1; null if it has none there."""
-    return F.get("cells", position - 1)
+    """A data record's text in its file's column at a position counted from 1; null if it has none there."""
+    return F.when(F.isnull("keys"), F.get("cells", position - 1)).otherwise(_text_under(F.get("header", position - 1)))
+
+
+def all_texts() -> Column:
+    """A data record's cells in the order of its file's columns. Zipping maps matches the keys by hashing."""
+    keys, cells, header = F.col("keys"), F.col("cells"), F.col("header")
+    merged = F.map_zip_with(F.map_from_arrays(header, header), json_text.members(keys, cells), lambda _, __, own: own)
+    return F.when(keys != header, F.map_values(merged)).otherwise(cells)
 
 
 def read_columns(
     named: DataFrame, names: Sequence[str], usable: Column | None = None, *, keep_files: bool = False
 ) -> DataFrame:
-    """``data_records`` with the text of the named columns, null where absent, in a struct called ``row``."""
-    records = data_records(named.withColumn("_positions", positions_of(names)), usable, keep_files=keep_files)
-    positions = F.col("_positions")
-    row = F.struct(*(text_at(positions[index]).alias(name) for index, name in enumerate(names)))
-    return records.withColumn("row", row).drop("_positions")
+    """``data_records`` with the text of the named columns, null where absent, in a struct called ``row``.
+
+    A JSON record is first reduced to the wanted keys, so it does not matter how many others its file has.
+    """
+    is_csv, positions = F.col("route") == CSV, positions_of(names)
+    bound = named.withColumns(
+        {
+            "_wanted_keys": F.when(~is_csv, F.transform(positions, lambda at: F.get("header", at - 1))),
+            "_positions": F.when(is_csv, positions).otherwise(F.sequence(F.lit(1), F.lit(len(names)))),
+        }
+    )
+    texts = F.when(is_csv, F.col("cells")).otherwise(F.transform("_wanted_keys", _text_under))
+    row = F.struct(*(F.get("_texts", F.col("_positions")[index] - 1).alias(name) for index, name in enumerate(names)))
+    records = data_records(bound, usable, keep_files=keep_files)
+    return records.withColumn("_texts", texts).withColumn("row", row).drop("_wanted_keys", "_positions", "_texts")
 
 
 def named_fields(excluded: Sequence[str] = ()) -> Column:
-    """A data record as a map from column name to text, over the file's named columns but the ``excluded``."""
-    fields = F.filter(F.arrays_zip("columns", "cells"), lambda field: ~field["columns"].isin("", *excluded))
-    return F.map_from_entries(fields)
+    """A data record's non-null texts by column name, over the file's named columns but the ``excluded``."""
+
+    def is_wanted(field: Column) -> Column:
+        return ~field["name"].isin("", *excluded) & field["text"].isNotNull()
+
+    fields = F.arrays_zip(F.col("columns").alias("name"), all_texts().alias("text"))
+    return F.map_from_entries(F.filter(fields, is_wanted))

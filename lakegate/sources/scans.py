@@ -55,16 +55,14 @@ def csv_cells(files: DataFrame) -> DataFrame:
 
 def json_fields(files: DataFrame) -> DataFrame:
     """One row per JSON record and top-level key, with the value's type and, for scalars, its text."""
-    record, keys, values, raw = F.col("record"), F.col("keys"), F.col("values"), F.col("raw")
+    record, raw = F.col("record"), F.col("raw")
     records = _numbered_records(read_blocks(files, JSON)).withColumns(
         {"keys": json_text.keys(record), "values": json_text.raw_values(record)}
     )
-    names = F.array_distinct(keys)
-    last_values = F.transform(names, lambda name: json_text.value_of(keys, values, name))
-    fields = F.arrays_zip(names, F.when(F.size(names) == F.size(keys), values).otherwise(last_values))
+    fields = json_text.members(F.col("keys"), F.col("values"))
     is_scalar = F.col("field_type").isin("string", "number", "boolean")
     return (
-        records.select("file_name", "record_no", "shape", F.inline(fields).alias("field_name", "raw"))
+        records.select("file_name", "record_no", "shape", F.explode(fields).alias("field_name", "raw"))
         .withColumn("field_type", json_text.value_type(raw))
         .withColumn("field_text", F.when(is_scalar, json_text.value_text(raw)))
         .select("file_name", "record_no", "field_name", "shape", "field_type", "field_text")
