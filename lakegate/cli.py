@@ -58,6 +58,7 @@ ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "UTC time to take for now"},
     "--limit": {"type": float, "default": MAX_RATIO, "help": "greatest share of repeats or nulls in a file"},
     "--through": {"type": date.fromisoformat, "help": "last run day"},
+    "--days-per-batch": {"type": int, "help": "work off a backlog in batches of this many run days"},
     "--start": {"type": date.fromisoformat},
     "--end": {"type": date.fromisoformat},
     "--job": {"choices": FILE_JOBS, "default": "validate"},
@@ -115,11 +116,11 @@ def validate(spark: SparkSession, args: Arguments) -> None:
     job.ledger().groupBy("disposition", "reason").count().orderBy("disposition", "reason").show()
 
 
-@command("catch-up", "landing", "output", "--through", "--limit", "--as-of", "--show")
+@command("catch-up", "landing", "output", "--through", "--days-per-batch", "--limit", "--as-of", "--show")
 def catch_up(spark: SparkSession, args: Arguments) -> None:
     """Do the daily validation runs up to a day, and record their status."""
     job = ValidationJob(spark, args.output, args.limit)
-    job.catch_up(list_folder(spark, args.landing), args.through, args.as_of)
+    job.catch_up(list_folder(spark, args.landing), args.through, args.as_of, days_per_batch=args.days_per_batch)
     job.daily_runs().orderBy("run_day", ascending=False).show(args.show)
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegate.operators import ingest
 from lakegate.operators.gold import daily_counts, daily_orders, order_times
@@ -16,21 +17,23 @@ from lakegate.session import run_together
 from lakegate.sources.landing import list_folder, manifest
 from lakegate.storage.batches import BatchTable
 from lakegate.storage.tables import Warehouse
+from lakegate.storage.workspace import materialize
 
 
 def ingest_folder(spark: SparkSession, landing: str, output: str, as_of: datetime | None = None) -> Warehouse:
     """Store live ``bronze`` and ``silver``, the ``file_issues`` and the whole ``issue_log`` below ``output``."""
     files, tables = list_folder(spark, landing), Warehouse(spark, output)
-
-    def store_layers() -> None:
-        tables.overwrite("bronze", ingest.bronze(files, as_of))
-        tables.overwrite("silver", ingest.live_silver(tables.read("bronze"), as_of))
-
     run_together(
         spark,
-        store_layers,
+        lambda: tables.overwrite("bronze", ingest.bronze(files, as_of)),
         lambda: tables.overwrite("file_issues", ingest.file_issues(files)),
-        lambda: tables.overwrite("issue_log", with_messages(issue_log(files, as_of))),
+    )
+    bronze, faulty = tables.read("bronze"), tables.read("file_issues").drop("reason").withColumn("row_seq", F.lit(0))
+    issues = issue_log(bronze.unionByName(faulty, allowMissingColumns=True), as_of)
+    run_together(
+        spark,
+        lambda: tables.overwrite("silver", ingest.live_silver(bronze, as_of)),
+        lambda: tables.overwrite("issue_log", with_messages(issues)),
     )
     return tables
 
@@ -48,8 +51,8 @@ def gold_from_folder(spark: SparkSession, landing: str, *, list_ids: bool = True
 
 def audit_folder(spark: SparkSession, landing: str, report_path: str, as_of: datetime | None = None) -> dict:
     """Run the live checks on a landing folder, and write the report with a status per layer and overall."""
-    files = list_folder(spark, landing)
-    return write_report(with_duplicate_samples(live_checks(files, as_of), files), report_path, as_of=as_of)
+    rows = materialize(ingest.bronze_and_issues(list_folder(spark, landing)))
+    return write_report(with_duplicate_samples(live_checks(rows, as_of), rows), report_path, as_of=as_of)
 
 
 @dataclass(frozen=True)

@@ -49,10 +49,12 @@ class ValidationJob:
     def status_log(self) -> StatusLog:
         return StatusLog(self.spark, f"{self.output}/status")
 
+    def _pending(self, files: DataFrame) -> DataFrame | None:
+        return unhandled_files(files, self._ledger.read_others(self._ledger.next_batch()))
+
     def run(self, files: DataFrame, as_of: datetime | None = None) -> None:
         """Handle the files that the ledger does not list yet. Each is parsed once."""
-        batch_no = self._ledger.next_batch()
-        pending = unhandled_files(files, self._ledger.read_others(batch_no))
+        batch_no, pending = self._ledger.next_batch(), self._pending(files)
         if pending is None:
             _log.debug("No new files for %s", self.output)
             return
@@ -71,16 +73,27 @@ class ValidationJob:
         """Handle the new files of a real landing folder."""
         self.run(list_folder(self.spark, landing), as_of)
 
-    def catch_up(self, files: DataFrame, through: date | None = None, as_of: datetime | None = None) -> None:
+    def catch_up(
+        self,
+        files: DataFrame,
+        through: date | None = None,
+        as_of: datetime | None = None,
+        *,
+        days_per_batch: int | None = None,
+    ) -> None:
         """Do all daily runs up to and including a day, by default all that have files, and record the status.
 
-        The days are handled in one pass: an order goes to Silver from its earliest run day, as it would if the
-        runs took turns.
+        The days are handled in one batch: an order goes to Silver from its earliest run day, as it would if the
+        runs took turns. For a long backlog, ``days_per_batch`` limits how much work a failure can undo.
         """
-        if through:
-            files = files.where(run_day(F.col("arrived_at")) <= day_literal(through))
+        day = run_day(F.col("arrived_at"))
+        due = files.where(day <= day_literal(through)) if through else files
         with self.status_log.attempt(DAILY_SCHEDULE, f"catch_up__{through or 'all'}", "validate_landing"):
-            self.run(files, as_of)
+            if days_per_batch and (pending := self._pending(due)) is not None:
+                days = sorted(row[0] for row in pending.select(day).distinct().collect())
+                for next_batch_from in days[days_per_batch::days_per_batch]:
+                    self.run(due.where(day < day_literal(next_batch_from)), as_of)
+            self.run(due, as_of)
 
     def ledger(self) -> DataFrame:
         """One row per handled file, with its disposition and figures."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegate.columns import ARRIVAL, REQUIRED
 from lakegate.functions.dates import readable_time
-from lakegate.operators.ingest import bronze_and_issues, issue_reason
+from lakegate.operators.ingest import issue_reason
 from lakegate.quality.live import is_future, is_negative
 
 # The reasons that a record can be flagged for.
@@ -24,13 +24,12 @@ def _issue(applies: Column, reason: Column | str, column: str) -> Column:
     return F.when(applies, F.struct(F.lit(reason).alias("reason"), F.lit(column).alias("checked_column")))
 
 
-def issue_log(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def issue_log(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Bad files, repeated ids, missing fields, negative numbers and future dates, from one scan and one shuffle.
 
-    Every row with an id is put forward as a duplicate. Those are grouped by id and stay, on their first row, if
-    the group has several; every other issue forms a group of its own.
+    ``rows`` are those of ``bronze_and_issues``. Every row with an id is put forward as a duplicate. Those are grouped
+    by id and stay, on their first row, if the group has several; every other issue forms a group of its own.
     """
-    rows = bronze_and_issues(files)
     is_record, reason = F.col("row_seq") > 0, F.col("reason")
     suspicions = F.array(
         _issue(~is_record, issue_reason(), "file"),

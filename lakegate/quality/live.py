@@ -13,9 +13,8 @@ from lakegate.functions.dates import moment, readable_time
 from lakegate.functions.numbers import as_number
 from lakegate.functions.text import is_blank
 from lakegate.operators.duplicates import sample_duplicate_keys
-from lakegate.operators.ingest import bronze, bronze_and_issues, issue_reason, live_silver
+from lakegate.operators.ingest import issue_reason, live_silver
 from lakegate.quality.checks import Check, Policy, grade, observations, tally
-from lakegate.storage.workspace import materialize
 
 LAYERS = ("input", "bronze", "silver")
 
@@ -65,13 +64,12 @@ def row_offences(rows: DataFrame, as_of: datetime | None) -> dict[str, Column]:
     }
 
 
-def _layer_tallies(files: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The tallies of the layers that have rows, from a single scan of the drops.
+def _layer_tallies(rows: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The tallies of the layers that have rows, from a single scan.
 
     Silver keeps one row of each pair of id and date. So the rows are reduced to such pairs first, and a pair then
     stands for all its copies in Bronze and for its first copy in Silver.
     """
-    rows = bronze_and_issues(files)
     offences = row_offences(rows, as_of)
     copies, code, weight = F.col("copies"), F.col("issue_code"), F.col("weight")
     pairs = (
@@ -98,25 +96,28 @@ def _layer_tallies(files: DataFrame, as_of: datetime | None) -> DataFrame:
     return tally(layered, counters, by=["layer"])
 
 
-def live_checks(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """One graded row per layer and check. An empty layer has no columns either, and gets no further checks."""
+def live_checks(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """One graded row per layer and check, from the rows of ``bronze_and_issues``.
+
+    An empty layer has no columns either, and gets no further checks.
+    """
     layer, is_empty = F.col("layer"), F.col("row_count") == 0
-    layers = files.sparkSession.tvf.posexplode(F.lit(list(LAYERS))).toDF("layer_no", "layer")
+    layers = rows.sparkSession.tvf.posexplode(F.lit(list(LAYERS))).toDF("layer_no", "layer")
     of_rows = [ROW_COUNT, COLUMNS_PRESENT, *ROW_CHECKS, DEDUPLICATION]
     applicable = F.when(is_empty, 2).when(layer == "bronze", len(of_rows) - 1).otherwise(len(of_rows))
     of_layer = F.slice(observations(of_rows), 1, applicable)
     observed = F.when(layer == "input", observations(FILE_CHECKS)).otherwise(of_layer)
     return grade(
-        layers.join(_layer_tallies(files, as_of), "layer", "left")
+        layers.join(_layer_tallies(rows, as_of), "layer", "left")
         .fillna(0)
         .withColumn("missing_columns", F.when(is_empty, len(REQUIRED)).otherwise(0).cast("bigint"))
         .select("layer_no", layer, "row_count", F.inline(observed))
     )
 
 
-def with_duplicate_samples(checks: DataFrame, files: DataFrame) -> DataFrame:
-    """Name the first repeated ids in the messages of the duplicate checks. This reads the drops once more."""
-    ids = materialize(bronze(files).select(*ARRIVAL, *REQUIRED))
+def with_duplicate_samples(checks: DataFrame, rows: DataFrame) -> DataFrame:
+    """Name the first repeated ids in the messages of the duplicate checks. This scans ``rows`` again."""
+    ids = rows.where(F.isnull("issue_code")).select(*ARRIVAL, *REQUIRED)
     message = F.col("message")
     for layer, rows in (("bronze", ids), ("silver", live_silver(ids))):
         if sample := sorted(sample_duplicate_keys(rows).collect()):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegate.operators.ingest import bronze_and_issues
 from lakegate.plans.medallion import run_medallion
 from lakegate.quality import issues, live, sketches, stored
 from lakegate.quality.checks import scorecard
@@ -100,20 +101,24 @@ FROM days
 """
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_and_issues(load(spark, data_dir, "landing_files"))
+
+
 def live_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files, live Bronze and live Silver graded by the live checks."""
-    return live.live_checks(load(spark, data_dir, "landing_files"), AS_OF).select(*CHECK_COLUMNS)
+    return live.live_checks(_ingested(spark, data_dir), AS_OF).select(*CHECK_COLUMNS)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the live checks, per layer and overall."""
-    checks = live.live_checks(load(spark, data_dir, "landing_files"), AS_OF)
+    checks = live.live_checks(_ingested(spark, data_dir), AS_OF)
     return scorecard(checks).withColumnRenamed("row_count", "rows_checked")
 
 
 def issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All problems among the landed files, one per row."""
-    return issues.issue_log(load(spark, data_dir, "landing_files"), AS_OF)
+    return issues.issue_log(_ingested(spark, data_dir), AS_OF)
 
 
 def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from lakegate.plans.live import audit_folder
+from lakegate.operators.ingest import bronze_and_issues
+from lakegate.plans.live import audit_folder, ingest_folder
 from lakegate.plans.medallion import audit
 from lakegate.quality.checks import Policy, scorecard
-from lakegate.quality.issues import issue_log, with_messages
+from lakegate.quality.issues import issue_log
 from lakegate.quality.live import live_checks
 from lakegate.quality.stored import RowCheck, audit_layers
 from lakegate.sources.landing import list_folder
-from tests.awkward_tables import HEADER
+from tests.awkward_tables import DROPS, HEADER
 from tests.support import assert_rows, files_of, frame, land
 
 AS_OF = datetime(2026, 1, 1)
@@ -26,6 +27,10 @@ def store(folder, **layers):
     return {name: str(folder / name) for name in layers}
 
 
+def checks_of(spark, csv_text):
+    return live_checks(bronze_and_issues(files_of(spark, {"a.csv": csv_text})), AS_OF)
+
+
 def outcomes(checks):
     return {(row.layer, row.check_name): (row.status, row.observed) for row in checks.collect()}
 
@@ -43,7 +48,7 @@ def test_the_two_profiles_judge_the_same_rows_differently(spark, tmp_path):
     rows = frame(spark, values, "order_id string, order_date string, quantity bigint")
     stored = outcomes(audit_layers(spark, store(tmp_path, bronze=rows, silver=rows), AS_OF))
     text = "id,date,quantity\n" + "\n".join(",".join(map(str, row)) for row in values)
-    live = outcomes(live_checks(files_of(spark, {"a.csv": text}), AS_OF))
+    live = outcomes(checks_of(spark, text))
 
     assert stored["bronze", "duplicate_order_ids"] == ("WARNING", 2)
     assert stored["silver", "duplicate_order_ids"] == ("CRITICAL", 2)
@@ -58,7 +63,7 @@ def test_the_two_profiles_judge_the_same_rows_differently(spark, tmp_path):
 
 
 def test_clean_drops_pass_every_live_check(spark):
-    checks = live_checks(files_of(spark, {"a.csv": HEADER + "1,2025-01-01,Mug,5\n"}), AS_OF)
+    checks = checks_of(spark, HEADER + "1,2025-01-01,Mug,5\n")
     assert {row.status for row in scorecard(checks).collect()} == {"PASS"}
 
 
@@ -67,7 +72,7 @@ def test_messages_name_the_repeated_ids(spark, tmp_path):
     report = audit_folder(spark, landing, str(tmp_path / "report.json"))
     messages = [layer["checks"][2]["message"].split("; ids ")[1] for layer in report["layers"][1:]]
     assert messages == ["g, f, e, d, c and 2 more", "a"]
-    issues = with_messages(issue_log(list_folder(spark, landing))).select("message").distinct()
+    issues = ingest_folder(spark, landing, str(tmp_path / "out")).read("issue_log").select("message").distinct()
     assert_rows(
         issues,
         [
@@ -78,6 +83,12 @@ def test_messages_name_the_repeated_ids(spark, tmp_path):
     )
 
 
+def test_the_stored_issue_log_equals_the_one_straight_from_the_drops(spark, tmp_path):
+    landing = land(tmp_path / "in", DROPS)
+    stored = ingest_folder(spark, landing, str(tmp_path / "out"), AS_OF).read("issue_log")
+    assert_rows(stored.drop("message"), issue_log(bronze_and_issues(list_folder(spark, landing)), AS_OF))
+
+
 def test_missing_and_unreadable_layers_get_one_check_and_stop_nothing(spark, tmp_path):
     rows = spark.range(10).select(F.col("id").alias("order_id"), F.lit("").alias("rejection_reason"))
     paths = {"silver": str(tmp_path / "absent"), **store(tmp_path, bronze=rows, quarantine=rows)}

@@ -101,6 +101,16 @@ def test_catching_up_records_each_attempt_and_repeats_no_finished_day(spark, tmp
     assert_rows(run_summary(job.status_log.read()).select("outcome", "attempts"), [("SUCCESS", 1), ("SUCCESS", 2)])
 
 
+def test_a_backlog_in_batches_keeps_the_batches_before_a_failure(spark, tmp_path):
+    rows = [(f"{day}.csv", datetime(2025, 1, day), f"{HEADER}0,d\n{day},d\n".encode()) for day in (1, 2, 9)]
+    landed, job = frame(spark, rows, "landing_files"), ValidationJob(spark, str(tmp_path))
+    with stopped_at(BatchTable, "write", lambda _, __, batch_no: batch_no == 2):
+        job.catch_up(landed, days_per_batch=2)
+    assert job.ledger().count() == 2
+    job.catch_up(landed, days_per_batch=2)
+    assert_rows(job.silver().select("order_id", "batch_no"), [("0", 1), ("1", 1), ("2", 1), ("9", 2)])
+
+
 def test_bronze_is_not_appended_twice(spark, tmp_path):
     job, contents = BronzeJob(spark, str(tmp_path)), {"a.csv": HEADER + "1,d,Mug,2\n"}
     with stopped_at_table("ingested_files"):
