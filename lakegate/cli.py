@@ -45,7 +45,7 @@ STREAMS = {
 ARGUMENTS = {
     "landing": {"help": "folder of landed files"},
     "input": {"help": "Parquet table"},
-    "inputs": {"nargs": "+", "help": "Parquet tables or headered .csv files, stacked by column name"},
+    "inputs": {"nargs": "*", "help": "Parquet tables or .csv files, stacked by name (default: the stored Bronze)"},
     "csv": {"help": "headered CSV file"},
     "output": {"help": "folder of the job's tables"},
     "table": {"help": "folder of the table to overwrite"},
@@ -155,7 +155,8 @@ def live_audit(spark: SparkSession, args: Arguments) -> int:
 @command("medallion", "inputs", "output", "--gate", "--no-id-lists", "--table-format", "--as-of")
 def run_medallion(spark: SparkSession, args: Arguments) -> int:
     """Store and audit all five layers; exit with 1 on FAIL."""
-    rows = union_evolving([add_lineage(_read_orders(spark, path), args.as_of) for path in args.inputs])
+    tables = [add_lineage(_read_orders(spark, path), args.as_of) for path in args.inputs]
+    rows = union_evolving(tables) if tables else None
     warehouse = Warehouse(spark, args.output, args.table_format)
     result = medallion.run_medallion(rows, warehouse, args.as_of, gating=args.gate, list_ids=not args.no_id_lists)
     return _exit_code(result.report)

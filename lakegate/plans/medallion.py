@@ -45,11 +45,12 @@ def store_split(rows: DataFrame, warehouse: Warehouse) -> None:
 
 
 def store_layers(
-    rows: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, *, list_ids: bool = True
+    rows: DataFrame | None, warehouse: Warehouse, as_of: datetime | None = None, *, list_ids: bool = True
 ) -> None:
-    """Overwrite the five layers. The input is read once; the later layers are built from stored Bronze."""
+    """Overwrite Bronze with the rows, or keep it if they are None, and build the other layers from stored Bronze."""
     as_of = as_of or utc_now()
-    warehouse.overwrite("bronze", add_lineage(rows, as_of))
+    if rows is not None:
+        warehouse.overwrite("bronze", add_lineage(rows, as_of))
     bronze = warehouse.read("bronze")
 
     def store_silver_and_gold() -> None:
@@ -74,7 +75,7 @@ def audit(
 
 
 def run_medallion(
-    rows: DataFrame,
+    rows: DataFrame | None,
     warehouse: Warehouse,
     as_of: datetime | None = None,
     *,

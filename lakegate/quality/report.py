@@ -58,5 +58,5 @@ def write_report(checks: DataFrame, path: str, **options) -> dict:
     for layer in report["layers"]:
         for check in layer["checks"]:
             if check["status"] != PASS:
-                _log.warning("%s %s, %s: %s", check["status"], layer["layer"], check["name"], check["message"])
+                _log.info("%s %s is %s. %s", layer["layer"], check["name"], check["status"], check["message"])
     return report

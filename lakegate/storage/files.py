@@ -1,6 +1,7 @@
 """Small file operations through the session's Hadoop file systems, so that paths mean what they do to Spark."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def reads_from(df: DataFrame, folder: str) -> bool:
+    """Whether a DataFrame scans any file below a folder."""
+    inside = qualified(df.sparkSession, folder).rstrip("/") + "/"
+    return any(unquote(uri).replace(":///", ":/", 1).startswith(inside) for uri in df.inputFiles())
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's estimate of a DataFrame's size; for a scan, the size of its files."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

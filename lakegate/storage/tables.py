@@ -33,8 +33,11 @@ def overwrite_table(
 ) -> None:
     """Replace a table entirely. ``single_file`` sends every row through one task and is for small tables.
 
-    Spark clears the whole folder, so one that holds anything but a table raises ``FileExistsError`` instead.
+    Spark clears the whole folder first. So a folder that holds the input, or anything but a table, raises
+    ``FileExistsError`` instead.
     """
+    if files.reads_from(df, path):
+        raise FileExistsError(f"Not overwriting {path}, as the new rows are read from it")
     for found in files.find(df.sparkSession, path, _NOT_WRITTEN_BY_SPARK):
         if "=" not in found.rpartition("/")[2]:
             raise FileExistsError(f"Not overwriting {path}, as {found} is no part of a table")

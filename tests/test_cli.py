@@ -60,6 +60,15 @@ def test_a_layered_run_from_drifting_csv_files(spark, run, tmp_path):
     assert json.loads((output / "quality_report.json").read_text())["overall_status"] == "FAIL"
 
 
+def test_layers_are_rebuilt_from_bronze_without_ever_overwriting_the_input(spark, run, tmp_path):
+    land(tmp_path, {"a.csv": HEADER + "1,2025-01-01,Mug,2.5\n"})
+    output = tmp_path / "the warehouse"
+    run("medallion", tmp_path / "a.csv", output)
+    assert run("medallion", output / "bronze", output) == 2
+    assert run("medallion", output, "--no-id-lists", "--gate", "gold") == 0
+    assert_rows(spark.read.parquet(str(output / "gold")), [(date(2025, 1, 1), 1, 2.5)])
+
+
 def test_cleaning_a_csv_register(spark, run, tmp_path):
     land(tmp_path, {"people.csv": 'id,name,age\n1,"Kim ""K""",2\n1,"Kim ""K""",2\n2,Lee,3\n3,Sam,\n'})
     run("clean", tmp_path / "people.csv", tmp_path / "out", "--single-file")
