@@ -105,6 +105,7 @@ def test_json_matches_the_standard_parser_on_random_text(spark):
 def test_long_escaped_strings_and_half_characters(spark):
     long = "\N{GRINNING FACE}\0x" * 20_000
     assert apply(spark, json_text.value_text, [json.dumps(long)]) == [long]
+    # Corrupted escapes, made up for the test.
     halves = ['"a\\ud83d"', '"\\ud83da"', '"\\ude00a"']
     assert apply(spark, json_text.value_text, halves) == ["a?", "?a", "?a"]
 

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from lakegate.functions.dates import moment
 from lakegate.operators import dedup, skew
 from lakegate.operators.duplicates import rows_with_duplicate_keys
 from lakegate.operators.gold import daily_orders
@@ -16,6 +17,7 @@ from lakegate.operators.overlaps import connected_components
 from lakegate.operators.roles import dated_rows
 from lakegate.plans.daily_gold import read_gold, store_gold
 from lakegate.plans.validation import ValidationJob
+from lakegate.quality import sketches
 from lakegate.queries import drops, duplicates, gold, models, monitoring, quality, validation
 from lakegate.sources import blocks
 from lakegate.sources.landing import list_folder
@@ -125,6 +127,19 @@ def test_a_day_too_busy_for_one_cell_takes_several_rows_and_loses_no_id(spark, m
     assert quiet.order_ids == ", ".join(ids[1400:])
 
 
+def test_sketches_merged_as_a_tree_keep_their_bounds(large, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGE_FAN_IN", 3)
+    size, number = 1_000_000, F.col("id")
+    planted = {"hot": number % 4 == 0, "on the line": number % 2000 == 1, "too rare": number % 5000 == 2}
+    order_id = F.coalesce(*(F.when(chosen, name) for name, chosen in planted.items()), number.cast("string"))
+    rows = large.range(size, numPartitions=14).select(
+        order_id.alias("order_id"), moment(datetime(2025, 1, 1)).alias("ingestion_timestamp")
+    )
+    assert dict(sketches.frequent_keys(rows).collect()) == pytest.approx({"hot": 250_000, "on the line": 500}, abs=250)
+    estimates = dict(sketches.approx_duplicates(rows).select("period", "distinct_ids").collect())
+    assert estimates == pytest.approx({"2025-01": 749_303, "all": 749_303}, rel=0.03)
+
+
 def test_deduplication_reduces_rows_before_its_only_shuffle(large):
     _, before_shuffle = plan(dedup.keep_first(hot_rows(large), ["order_id"])).split("Exchange")
     assert "partial_min" in before_shuffle
