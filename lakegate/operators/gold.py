@@ -53,8 +53,13 @@ def daily_counts(orders: DataFrame) -> DataFrame:
     return orders.groupBy(order_day()).agg(F.count("*").alias("total_orders"), last)
 
 
-def _list_order() -> list[Column]:
-    return [newest_first(F.col("order_time")).alias("age"), F.col("order_id")]
+def _age() -> Column:
+    return newest_first(F.col("order_time")).alias("age")
+
+
+def _joined(text: str, order: Column | str) -> Column:
+    """Aggregate a group's non-null texts into one list, sorted by ``order`` and then by themselves."""
+    return F.concat_ws(ID_SEPARATOR, F.sort_array(F.collect_list(F.struct(order, text)))[text])
 
 
 def _measure_lists(orders: DataFrame) -> tuple[int, list[date]]:
@@ -70,10 +75,6 @@ def _listed_days(orders: DataFrame) -> DataFrame:
     The ids are sorted and joined in even ranges, so a busy day is shared by many tasks. The day's own task only
     strings those few finished pieces together, and only if they were measured to fit a cell.
     """
-
-    def joined(*fields: Column | str) -> Column:
-        return F.concat_ws(ID_SEPARATOR, F.sort_array(F.collect_list(F.struct(*fields)))["order_id"])
-
     orders = materialize(orders)
     total_bytes, overlong = _measure_lists(orders)
     if overlong:
@@ -83,7 +84,7 @@ def _listed_days(orders: DataFrame) -> DataFrame:
         in_ranges(orders, [F.desc("order_time"), "order_id"], ranges)
         .groupBy(order_day(), RANGE)
         .agg(
-            F.when(F.count("order_id") > 0, joined(*_list_order())).alias("order_id"),
+            F.when(F.count("order_id") > 0, _joined("order_id", _age())).alias("piece"),
             F.count("*").alias("orders"),
             F.sum("revenue").alias("revenue"),
             F.max("order_time").alias("last"),
@@ -91,7 +92,7 @@ def _listed_days(orders: DataFrame) -> DataFrame:
     )
     apart = F.when(F.col("order_day").isin(list(map(day_literal, overlong))), F.col(RANGE))
     days = pieces.groupBy("order_day", apart.alias("apart")).agg(
-        joined(RANGE, "order_id").alias("order_ids"),
+        _joined("piece", RANGE).alias("order_ids"),
         F.sum("orders").alias("orders"),
         sum_or_zero("revenue").alias("revenue"),
         F.max("last").alias("last"),
@@ -111,20 +112,18 @@ def daily_orders(orders: DataFrame) -> DataFrame:
 
 def id_pages(orders: DataFrame, page_size: int = 10_000) -> DataFrame:
     """Each day's id list in pages of ``page_size`` ids. Joined in page order they give ``order_ids``."""
-    listed = orders.where(F.col("order_id").isNotNull()).select(order_day(), *_list_order())
+    listed = orders.where(F.col("order_id").isNotNull()).select(order_day(), _age(), "order_id")
     numbered = number_rows(listed, "place", [F.col("age"), F.col("order_id")], within=["order_day"])
-    ids = F.sort_array(F.collect_list(F.struct("place", "order_id")))["order_id"]
     return numbered.groupBy("order_day", F.ceil(F.col("place") / page_size).alias("page_no")).agg(
-        F.count("*").alias("id_count"), F.concat_ws(ID_SEPARATOR, ids).alias("order_ids")
+        F.count("*").alias("id_count"), _joined("order_id", "place").alias("order_ids")
     )
 
 
 def daily_table(silver: DataFrame, *, list_ids: bool = True) -> DataFrame:
-    """Stored Gold from Silver, whose revenue is its ``revenue`` column if it has no price and quantity."""
+    """Stored Gold from Silver. An order is worth its price times its quantity, or else its ``revenue``."""
+    revenue = finite(F.col("revenue").try_cast("double")) if "revenue" in silver.columns else F.lit(0.0)
     if {"unit_price", "quantity"} <= set(silver.columns):
-        revenue = line_revenue()
-    else:
-        revenue = finite(F.col("revenue").try_cast("double")) if "revenue" in silver.columns else F.lit(0.0)
+        revenue = F.coalesce(line_revenue(), revenue)
     orders = silver.select(
         F.col("order_id").cast("string"),
         time_of(silver, "order_date", iso_time).alias("order_time"),

@@ -119,8 +119,8 @@ def with_duplicate_samples(checks: DataFrame, rows: DataFrame) -> DataFrame:
     """Name the first repeated ids in the messages of the duplicate checks. This scans ``rows`` again."""
     ids = rows.where(F.isnull("issue_code")).select(*ARRIVAL, *REQUIRED)
     message = F.col("message")
-    for layer, rows in (("bronze", ids), ("silver", live_silver(ids))):
-        if sample := sorted(sample_duplicate_keys(rows).collect()):
+    for layer, layer_ids in (("bronze", ids), ("silver", live_silver(ids))):
+        if sample := sorted(sample_duplicate_keys(layer_ids).collect()):
             named = ", ".join("(null)" if row.order_id is None else row.order_id for row in sample)
             more = f" and {sample[0].more_ids:,} more" if sample[0].more_ids else ""
             concerned = (F.col("layer") == layer) & (F.col("check_name") == DUPLICATES.name)

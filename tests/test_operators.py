@@ -103,6 +103,12 @@ def test_growth_skips_months_without_orders(spark):
     ]
 
 
+def test_stored_gold_sums_both_order_layouts(spark):
+    schema = "order_id string, order_date string, unit_price double, quantity bigint, revenue double"
+    silver = frame(spark, [("a", "2025-01-01", 2.5, 2, None), ("b", "2025-01-01 08:00:00", None, None, 4.0)], schema)
+    assert_rows(gold.daily_table(silver), [(date(2025, 1, 1), "b, a", 2, 9.0)])
+
+
 def test_gold_loads_under_stored_and_standard_names(spark):
     stored = frame(
         spark,
