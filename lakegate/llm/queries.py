@@ -1,11 +1,18 @@
 """Ready-made reports over a folder that holds ``documents.parquet`` and ``benchmark.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.llm.decontamination import find_leaks
 from lakegate.llm.exact_dedup import find_copies
+from lakegate.llm.jaccard_join import similar_groups
 from lakegate.llm.licences import scan_licences
 from lakegate.llm.packing import pack_documents
+from lakegate.llm.personal_data import KINDS
+from lakegate.llm.pii import sanitise
+from lakegate.llm.quality import score_quality
+from lakegate.llm.substring_dedup import remove_repeated_words
+from lakegate.llm.suffix_dedup import remove_repeated_bytes
 from lakegate.llm.token_counts import count_tokens
 
 
@@ -14,10 +21,10 @@ def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
+def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
+    """The place and the checksum of each packed piece, and any ``more`` of its columns."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +37,66 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(load(spark, data_dir))
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice in the corpus."""
+    return remove_repeated_bytes(load(spark, data_dir), length=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing 90% of their runs of three words."""
+    return similar_groups(load(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def _of_kind(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data, or terms that disclose it."""
+    return sanitise(load(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(_of_kind(*KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds one sequence."""
     return count_tokens(load(spark, data_dir))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur twice in the corpus."""
+    kept = remove_repeated_words(load(spark, data_dir), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with its text, white space aside."""
     return find_copies(load(spark, data_dir))
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the corpus itself, and whether to keep it."""
+    return score_quality(load(spark, data_dir))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, and of which."""
+    return find_leaks(load(spark, data_dir), load(spark, data_dir, "benchmark")).drop("tiles")
+
+
 EXACT_COPIES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
@@ -48,3 +105,22 @@ SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
        doc_id = min(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
 FROM texts WINDOW equal AS (PARTITION BY text)
 """
+
+REPEATED_WORDS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
+), windows AS (
+    SELECT *, md5_number(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)) AS run
+    FROM places
+), starts AS (
+    SELECT *, place + 34 <= n_words AND count(*) OVER (PARTITION BY run) > 1 AS repeated FROM windows
+), marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM starts
+)
+SELECT doc_id, count(place) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
