@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The characters with Unicode's White_Space property. Python counts four separator controls as well.
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 
+# The most that Spark can hold in one value: the largest array of the JVM.
+MAX_VALUE_BYTES = 2**31 - 16
+
 
 def strip(text: Column) -> Column:
     """Remove outer white space; Spark's ``trim`` removes spaces only."""

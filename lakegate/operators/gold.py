@@ -3,32 +3,30 @@
 *Live* Gold counts each order once, on the day of its latest readable date. *Stored* Gold counts the rows of
 Silver and sums their revenue. Either can list a day's order ids in one cell.
 
-A cell cannot grow without end. A day whose list would exceed ``MAX_LIST_BYTES``, some twenty million ids, takes
-several rows instead, each with its share of the ids and of the totals. To keep one row per day at such volumes,
-leave the lists out and use ``id_pages``.
+There is always one row per day. Spark cannot hold a cell of 2 GB, some two hundred million ids, so a day with more
+fails the job with an error that says so. At such volumes leave the lists out and use ``id_pages``.
 """
 
-import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.dates import day_literal, iso_time, newest_first, time_text
 from lakegate.functions.numbers import as_integer, as_number, finite, sum_or_zero
+from lakegate.functions.text import MAX_VALUE_BYTES
 from lakegate.operators.cleaning import time_of
 from lakegate.operators.ordering import RANGE, in_ranges, number_rows
-from lakegate.storage.workspace import materialize
 
 ID_SEPARATOR = ", "
-MAX_LIST_BYTES = 256 << 20
 
 # The stored names of Gold's columns, by their standard names.
 STORED_NAMES = {"date": "order_date", "total_orders": "total_orders_per_day", "total_revenue": "total_revenue_per_day"}
 
-_PIECE_BYTES = 16 << 20
-
-_log = logging.getLogger(__name__)
+_TOO_LONG = (
+    "The order ids of %s take %d bytes, more than Spark can hold in one cell. "
+    "Build Gold with list_ids=False, and get the ids from gold_order_id_pages."
+)
 
 
 def order_day() -> Column:
@@ -62,26 +60,14 @@ def _joined(text: str, order: Column | str) -> Column:
     return F.concat_ws(ID_SEPARATOR, F.sort_array(F.collect_list(F.struct(order, text)))[text])
 
 
-def _measure_lists(orders: DataFrame) -> tuple[int, list[date]]:
-    """The bytes of all id lists together, and the days whose list is too long for one cell."""
-    size = F.col("size")
-    days = orders.groupBy(order_day()).agg(F.sum(F.octet_length("order_id") + len(ID_SEPARATOR)).alias("size"))
-    return days.select(sum_or_zero(size), F.collect_list(F.when(size > MAX_LIST_BYTES, F.col("order_day")))).first()
-
-
 def _listed_days(orders: DataFrame) -> DataFrame:
     """Per day: ``order_ids`` newest first, ``orders``, ``revenue`` and the ``last`` time.
 
     The ids are sorted and joined in even ranges, so a busy day is shared by many tasks. The day's own task only
-    strings those few finished pieces together, and only if they were measured to fit a cell.
+    strings those few finished pieces together.
     """
-    orders = materialize(orders)
-    total_bytes, overlong = _measure_lists(orders)
-    if overlong:
-        _log.warning("The id lists of %d days are too long for one cell and take several rows", len(overlong))
-    ranges = max(orders.sparkSession.sparkContext.defaultParallelism, total_bytes // _PIECE_BYTES)
     pieces = (
-        in_ranges(orders, [F.desc("order_time"), "order_id"], ranges)
+        in_ranges(orders, [F.desc("order_time"), "order_id"])
         .groupBy(order_day(), RANGE)
         .agg(
             F.when(F.count("order_id") > 0, _joined("order_id", _age())).alias("piece"),
@@ -90,14 +76,15 @@ def _listed_days(orders: DataFrame) -> DataFrame:
             F.max("order_time").alias("last"),
         )
     )
-    apart = F.when(F.col("order_day").isin(list(map(day_literal, overlong))), F.col(RANGE))
-    days = pieces.groupBy("order_day", apart.alias("apart")).agg(
+    size = F.sum(F.octet_length("piece") + len(ID_SEPARATOR)).over(Window.partitionBy("order_day"))
+    error = F.raise_error(F.format_string(_TOO_LONG, F.col("order_day").cast("string"), size))
+    checked = pieces.withColumn("piece", F.when(size > MAX_VALUE_BYTES, error).otherwise(F.col("piece")))
+    return checked.groupBy("order_day").agg(
         _joined("piece", RANGE).alias("order_ids"),
         F.sum("orders").alias("orders"),
         sum_or_zero("revenue").alias("revenue"),
         F.max("last").alias("last"),
     )
-    return days.drop("apart")
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from lakegate.quality.report import write_report
 from lakegate.quality.stored import audit_layers
 from lakegate.session import run_together
 from lakegate.storage.tables import Warehouse
+from lakegate.storage.workspace import materialize
 
 REPORT_NAME = "quality_report.json"
 
@@ -44,6 +45,12 @@ def store_split(rows: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
+def store_gold(warehouse: Warehouse, *, list_ids: bool = True) -> None:
+    """Build Gold from stored Silver. Id lists are finished first, so that one too long leaves the old Gold in place."""
+    days = daily_table(warehouse.read("silver"), list_ids=list_ids)
+    warehouse.overwrite("gold", materialize(days) if list_ids else days)
+
+
 def store_layers(
     rows: DataFrame | None, warehouse: Warehouse, as_of: datetime | None = None, *, list_ids: bool = True
 ) -> None:
@@ -51,13 +58,9 @@ def store_layers(
     as_of = as_of or utc_now()
     if rows is not None:
         warehouse.overwrite("bronze", add_lineage(rows, as_of))
-    bronze = warehouse.read("bronze")
-
-    def store_silver_and_gold() -> None:
-        warehouse.overwrite("silver", silver_rows(split(bronze)[0], as_of))
-        warehouse.overwrite("gold", daily_table(warehouse.read("silver"), list_ids=list_ids))
-
-    run_together(warehouse.spark, store_silver_and_gold, lambda: store_split(bronze, warehouse))
+    store_split(warehouse.read("bronze"), warehouse)
+    warehouse.overwrite("silver", silver_rows(warehouse.read("validated"), as_of))
+    store_gold(warehouse, list_ids=list_ids)
 
 
 def audit(

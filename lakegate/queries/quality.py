@@ -17,7 +17,7 @@ CHECK_COLUMNS = ("layer", "check_name", "status", "observed", "message")
 
 def _stored_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    return run_medallion(load(spark, data_dir, "wide_orders"), warehouse, AS_OF).checks
+    return run_medallion(load(spark, data_dir, "wide_orders"), warehouse, AS_OF, list_ids=False).checks
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
