@@ -9,7 +9,7 @@ from lakegate.operators.skew import arrival_salt, lookup_join
 
 YEAR_FIRST, MONTH_FIRST, DAY_FIRST = "year_first", "month_first", "day_first"
 
-# A file's clear dates have to lean this far against the usual reading to decide its ambiguous ones. Each
+# A sender's clear dates have to lean this far against the usual reading to decide its ambiguous ones. Each
 # distinct date votes once, so that a repeated placeholder decides nothing.
 MIN_VOTES = 2
 
@@ -18,14 +18,22 @@ _MONTH_NAME = "|".join([*_MONTHS, "sept", *(name[:3] for name in _MONTHS)])
 
 # A date is three fields a, b and c, whose roles are worked out afterwards. _GROUPS names the captures in order.
 _WEEKDAY = r"(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? +"
-_FIELD = rf"([0-9]{{4}}|[0-9]{{1,2}}|{_MONTH_NAME})(?:st|nd|rd|th)?"
-_DATE = rf"{_FIELD}([-/. ]) *{_FIELD}[-/., ]+{_FIELD}"
+_FIELD = rf"([0-9]{{4}}|[0-9]{{1,2}}|{_MONTH_NAME})(?:(?:st|nd|rd|th)(?: of)?)?"
+# Where digits meet a month's name, no separator is needed.
+_SEAM = r"(?<=[0-9])(?=[a-z])|(?<=[a-z])(?=[0-9])"
+_DATE = rf"{_FIELD}([-/. ]|{_SEAM}) *{_FIELD}(?:[-/., ]+|{_SEAM}){_FIELD}"
 _SECONDS = r":([0-5][0-9](?:\.[0-9]+)?)"
-_CLOCK = rf"[ t,]+([0-9]{{1,2}}):([0-9]{{2}})(?:{_SECONDS})? ?([ap]m)?"
+_CLOCK = rf"[ t,]+([0-9]{{1,2}})(?::([0-9]{{2}})(?:{_SECONDS})?)? ?([ap]m)?"
 _ZONE = r"z|utc|gmt|([+-])([01][0-9]):?([0-5][0-9])?"
 _FREE_FORM = rf"\A(?:{_WEEKDAY})?{_DATE}(?:{_CLOCK} ?(?:{_ZONE})?)?\z"
 _GROUPS = ("a", "separator", "b", "c", "hour", "minute", "second", "half", "sign", "zone_hours", "zone_minutes")
-_COMPACT = r"\A((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])"
+
+# Other forms, and how each is rewritten into that one: a compact time, a compact day, and a year after the clock.
+_REWRITES = {
+    r"\A([0-9]{8})t?([0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])": "$1 $2:$3:$4",
+    r"\A([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])": "$1-$2-$3",
+    r"\A([a-z]+ +[a-z]+ +[0-9]{1,2})( [0-9]{1,2}:[0-9:]+(?: utc| gmt)?)( [0-9]{4})\z": "$1$3$2",
+}
 
 # Two-digit years from this one on belong to the 1900s.
 _CENTURY_PIVOT = 69
@@ -63,9 +71,12 @@ def _with_readings(rows: DataFrame, column: str) -> DataFrame:
     """Add every possible reading. Plain ISO dates, the great majority, skip the patterns."""
     text, loose = F.col(column), F.col("_loose")
     groups = F.regexp_replace(loose, _FREE_FORM, ";".join(f"${number}" for number in range(1, len(_GROUPS) + 1)))
+    rewritten = F.lower(strip(text))
+    for pattern, replacement in _REWRITES.items():
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
     return (
         rows.withColumn("_iso", iso_time(text))
-        .withColumn("_loose", F.when(F.isnull("_iso"), F.regexp_replace(F.lower(strip(text)), _COMPACT, "$1-$2-$3")))
+        .withColumn("_loose", F.when(F.isnull("_iso"), rewritten))
         .withColumn("_groups", F.when(loose.rlike(_FREE_FORM), F.split(groups, ";")))
         .withColumns(
             {
@@ -78,20 +89,20 @@ def _with_readings(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def parse_free_form_dates(rows: DataFrame, column: str = "order_date") -> DataFrame:
+def parse_free_form_dates(rows: DataFrame, column: str = "order_date", sender: str = "source_file") -> DataFrame:
     """Add ``order_time``, the ``date_layout`` it was read in and ``was_guessed``; drop rows without a date.
 
     Numbers in any order, month names, compact dates, 12-hour clocks and zones are understood. A date such as
     ``03/04/2025`` has two readings. It is read day first if written with dots and otherwise month first, unless
-    the clear dates of the same file and separator show that this sender does the opposite.
+    the clear dates with the same separator and ``sender``, by default the file, show the opposite habit.
     """
     read = _with_readings(rows, column)
     month_first, day_first, dotted = F.col(MONTH_FIRST), F.col(DAY_FIRST), F.col("_separator") == "."
     for_day_first = day_first.isNotNull().cast("int") - month_first.isNotNull().cast("int")
     habits = (
-        read.select("source_file", "_separator", month_first, day_first)
+        read.select(sender, "_separator", month_first, day_first)
         .distinct()
-        .groupBy("source_file", "_separator")
+        .groupBy(sender, "_separator")
         .agg((F.sum(F.when(dotted, -for_day_first).otherwise(for_day_first)) >= MIN_VOTES).alias("_contrary"))
         .where("_contrary")
     )
@@ -109,7 +120,7 @@ def parse_free_form_dates(rows: DataFrame, column: str = "order_date") -> DataFr
     )
     # Coming out of a generator, the time is not worked out a second time for the filter.
     return (
-        lookup_join(read, habits, ["source_file", "_separator"], arrival_salt())
+        lookup_join(read, habits, [sender, "_separator"], arrival_salt())
         .select(*rows.columns, F.inline(F.array(reading)))
         .where(F.col("order_time").isNotNull())
     )
