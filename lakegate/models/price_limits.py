@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions.numbers import finite
 from lakegate.operators.skew import lookup_join, salt
-from lakegate.storage.workspace import as_work_table, materialize
+from lakegate.storage.workspace import as_work_table, discard, materialize
 
 DEVIATIONS = 3
 SLACK = 0.005
@@ -94,7 +94,9 @@ def _trim_by_aggregation(histogram: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             break
         judged = lookup_join(centred, unsettled, ["product"], salt(price), "inner", stored=True)
-        left = as_work_table(judged.where(F.abs(price - mean) <= F.col("reach")).select("product", price, rows))
+        within_reach = judged.where(F.abs(price - mean) <= F.col("reach")).select("product", price, rows)
+        before, left = left, as_work_table(within_reach)
+        discard(before)
     totals = histogram.groupBy("product").agg(F.sum(rows).alias("all_rows"))
     return finished.join(totals, "product").withColumn("outlier_rows", F.col("all_rows") - F.col("kept_rows"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegate.columns import NARROW, REQUIRED
 from lakegate.operators.skew import arrival_salt, salt, with_group_figures
-from lakegate.storage.workspace import as_work_table, materialize
+from lakegate.storage.workspace import as_work_table, discard, materialize
 
 # With no more links than this, no node can overload a task, and a window is cheaper than a salted join.
 WINDOW_LINKS = 500_000
@@ -51,10 +51,12 @@ def connected_components(links: DataFrame, window_links: int = WINDOW_LINKS) ->
         count, settled = _progress(links)
         if settled:
             return links
+        before = links
         if count > window_links:
             links = as_work_table(_pull_together(links, salted=True))
         else:
             links = materialize(_pull_together(_pull_together(links, salted=False), salted=False))
+        discard(before)
 
 
 def overlapping_file_groups(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.functions.dates import day_literal, month_start, time_text
+from lakegate.operators.dedup import keep_latest
 from lakegate.operators.gold import in_range, order_day, order_times
 from lakegate.operators.incremental import newer_rows
-from lakegate.storage.batches import BatchTable
+from lakegate.storage.batches import BATCH, BatchTable
 from lakegate.storage.tables import overwrite_partitions, overwrite_table
 from lakegate.storage.workspace import materialize
 
@@ -18,13 +19,13 @@ MONTH = "order_month"
 
 _GOLD_SCHEMA = f"order_day date, total_orders bigint, last_processed string, {MONTH} date"
 _MOVES_SCHEMA = "order_id string, order_time timestamp_ntz, previous_time timestamp_ntz"
-_CHANGES_SCHEMA = "order_time timestamp_ntz, change bigint"
+_CHANGES_SCHEMA = f"order_time timestamp_ntz, change bigint, {MONTH} date"
 
 _log = logging.getLogger(__name__)
 
 
-def _by_month(days: DataFrame) -> DataFrame:
-    return days.withColumn(MONTH, month_start(F.col("order_day"))).repartition(MONTH)
+def _by_month(rows: DataFrame, time: str = "order_day") -> DataFrame:
+    return rows.withColumn(MONTH, month_start(F.col(time))).hint("rebalance", MONTH)
 
 
 def store_gold(days: DataFrame, path: str) -> None:
@@ -44,8 +45,8 @@ class IncrementalGold:
     """Gold, and two tables with one batch per load from which it is kept up to date.
 
     ``order_moves`` has each order that the load gave a later time, and the time it had before. ``time_changes``
-    nets these per second, so its size does not depend on the number of orders. A month is summed afresh from
-    those changes rather than adjusted, so applying a load again, wholly or after a stop, changes nothing.
+    nets these per second, in a folder per month, so its size does not depend on the number of orders. A month is
+    summed afresh from its own changes, so applying a load again, wholly or after a stop, changes nothing.
     """
 
     spark: SparkSession
@@ -61,7 +62,7 @@ class IncrementalGold:
 
     @property
     def _changes(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/time_changes", _CHANGES_SCHEMA)
+        return BatchTable(self.spark, f"{self.root}/time_changes", _CHANGES_SCHEMA, partition_by=(MONTH,))
 
     def apply(self, rows: DataFrame, load_no: int) -> None:
         """Apply a numbered load of order rows, rewriting only the months that its orders enter or leave.
@@ -75,6 +76,8 @@ class IncrementalGold:
         self._recount(affected)
         self._moves.finish(load_no)
         _log.info("Load %d rewrote %d months of %s", load_no, len(affected), self.path)
+        self._moves.tidy(load_no, cluster_by=["order_id"], reduction=_last_moves)
+        self._changes.tidy(load_no, reduction=_summed)
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored days of a range, as ``read_gold`` serves them."""
@@ -88,10 +91,13 @@ class IncrementalGold:
             orders = order_times(rows.withColumn("order_id", F.col("order_id").cast("string")))
             moves.write(newer_rows(orders, moves.read_others(load_no), ["order_id"], "order_time"), load_no)
         if load_no not in self._changes.batches():
-            self._changes.write(_netted(moves.read([load_no])), load_no)
+            self._changes.write(_by_month(_netted(moves.read([load_no])), "order_time"), load_no)
+
+    def _changes_of(self, months: set[date]) -> DataFrame:
+        return self._changes.read().where(F.col(MONTH).isin(list(map(day_literal, months))))
 
     def _recount(self, months: set[date]) -> None:
-        changes = self._changes.read().where(month_start(F.col("order_time")).isin(list(map(day_literal, months))))
+        changes = self._changes_of(months)
         # Netting by exact time, not by day, also withdraws a day's latest time when that order moves away.
         times = changes.groupBy("order_time").agg(F.sum("change").alias("orders")).where(F.col("orders") > 0)
         last = time_text(F.max("order_time")).alias("last_processed")
@@ -106,6 +112,17 @@ def _netted(moves: DataFrame) -> DataFrame:
     return ends.where(F.col("order_time").isNotNull()).groupBy("order_time").agg(change)
 
 
+def _last_moves(moves: DataFrame) -> DataFrame:
+    """Each order's latest move, which is all that later loads compare with."""
+    return keep_latest(moves, ["order_id"], "order_time", ties=())
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    """The changes of many loads as those of one."""
+    totals = changes.groupBy("order_time", MONTH).agg(F.sum("change").alias("change"), F.max(BATCH).alias(BATCH))
+    return totals.where(F.col("change") != 0)
+
+
 def _months(rows: DataFrame, column: str) -> set[date]:
     """The calendar months that occur in a column."""
     return {row.month for row in rows.select(month_start(F.col(column)).alias("month")).distinct().collect()}

@@ -38,14 +38,15 @@ class SilverStore:
     spark: SparkSession
     root: str
     rules: LoadRules = field(default_factory=LoadRules)
+    table_format: str = "parquet"
 
     @property
     def silver(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/silver")
+        return BatchTable(self.spark, f"{self.root}/silver", table_format=self.table_format)
 
     @property
     def quarantine(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/quarantine")
+        return BatchTable(self.spark, f"{self.root}/quarantine", table_format=self.table_format)
 
     def append(self, rows: DataFrame, load_no: int, as_of: datetime | None = None) -> None:
         """Append a numbered load, unless both tables have it already."""
@@ -53,6 +54,12 @@ class SilverStore:
             _log.warning("Load %d is in %s already; its rows are not read again", load_no, self.root)
         else:
             self.write(rows, load_no, as_of)
+            self.tidy(load_no)
+
+    def tidy(self, load_no: int) -> None:
+        """Now and then, compact the loads up to a finished one."""
+        self.silver.tidy(load_no, cluster_by=self.rules.keys)
+        self.quarantine.tidy(load_no)
 
     def write(self, rows: DataFrame, load_no: int, as_of: datetime | None = None) -> None:
         """Quarantine the incomplete rows and add one row per key that no other load has, replacing an earlier try."""

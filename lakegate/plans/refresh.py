@@ -14,6 +14,7 @@ from lakegate.operators.gold import daily_revenue
 from lakegate.sources.csv_file import read_csv
 from lakegate.storage import files
 from lakegate.storage.tables import overwrite_table, read_table
+from lakegate.storage.workspace import work_table
 
 _LINEAGE = (*ARRIVAL, "ingestion_timestamp")
 
@@ -51,11 +52,8 @@ def clean_dataset(
     rows: DataFrame, output: str, fill: str = "age", as_of: datetime | None = None, *, single_file: bool = False
 ) -> None:
     """Overwrite ``output`` with the distinct rows, the nulls of one column filled with its mean."""
-    distinct = distinct_rows(rows).persist()
-    try:
+    with work_table(distinct_rows(rows)) as distinct:
         overwrite_table(stamp(impute_mean(distinct, fill), "processed_time", as_of), output, single_file=single_file)
-    finally:
-        distinct.unpersist()
 
 
 def clean_csv(spark: SparkSession, csv_path: str, output: str, **options) -> None:

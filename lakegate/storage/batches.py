@@ -1,66 +1,113 @@
-"""Parquet tables that grow by numbered batches, so that an interrupted append can simply be done again."""
+"""Tables that grow by numbered batches, so that an interrupted append can simply be done again."""
 
-from collections.abc import Sequence
+import json
+import logging
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegate.storage import files
 
 BATCH = "batch_no"
 
+# The jobs compact their own tables after this many batches.
+TIDY_EVERY = 64
+
+Reduction = Callable[[DataFrame], DataFrame]
+
 _COMPLETE, _FINISHED = "_SUCCESS", "_FINISHED"
+_BASE, _CONTENTS = "compacted", "_BATCHES"
+
+_log = logging.getLogger(__name__)
+
+
+def _as_ranges(numbers: Iterable[int]) -> list[tuple[int, int]]:
+    runs = (list(run) for _, run in groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0]))
+    return [(run[0][1], run[-1][1] + 1) for run in runs]
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table partitioned by ``batch_no``.
+    """A table with a folder for each ``batch_no``, in any of Spark's file formats that keeps a schema.
 
     Writing a batch replaces that batch's folder, so a retry never adds a row twice. A batch counts only once
-    Spark has left its ``_SUCCESS`` marker, so readers never see half of one.
+    Spark has left its ``_SUCCESS`` marker, so readers never see half of one. Old batches can be compacted into a
+    few *bases*, whose rows keep their ``batch_no``. The newest finished base names all bases and their batches.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
+    table_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
-    def folder(self, batch_no: int) -> str:
-        return f"{self.path}/{BATCH}={batch_no}"
+    def folder(self, number: int, kind: str = BATCH) -> str:
+        return f"{self.path}/{kind}={number}"
 
     def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return sorted(self._marked(_COMPLETE))
+        """The numbers of the complete batches, compacted or not, ascending."""
+        return sorted(self._marked(_COMPLETE).union(*self._bases().values()))
 
     def unfinished(self) -> list[int]:
         """The complete batches that ``finish`` has not been called for, ascending."""
-        return sorted(self._marked(_COMPLETE) - self._marked(_FINISHED))
+        return sorted(self._marked(_COMPLETE).difference(self._marked(_FINISHED), *self._bases().values()))
 
     def finish(self, batch_no: int) -> None:
         """Note that the changes to other tables which follow from a batch have been made."""
-        files.write_text(self.spark, f"{self.folder(batch_no)}/{_FINISHED}", "")
+        if not self._is_compacted(batch_no):
+            files.write_text(self.spark, f"{self.folder(batch_no)}/{_FINISHED}", "")
 
     def next_batch(self) -> int:
         """The number after the last complete batch, which is also that of an interrupted one."""
         return max(self.batches(), default=0) + 1
 
     def write(self, df: DataFrame, batch_no: int) -> None:
-        """Store a batch, in place of any earlier try at it."""
-        writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder(batch_no))
+        """Store a batch, in place of any earlier try at it. A batch that has been compacted stays as it is."""
+        if not self._is_compacted(batch_no):
+            self._save(df, self.folder(batch_no))
 
-    def write_once(self, df: DataFrame, batch_no: int) -> None:
-        """Write a stream's batch. A replay of a complete one is only computed, to bring the stream's state along."""
-        if files.exists(self.spark, f"{self.folder(batch_no)}/{_COMPLETE}"):
+    def write_once(self, df: DataFrame, batch_no: int, reduction: Reduction | None = None) -> None:
+        """Write a stream's batch and ``tidy``. A replay of a complete one is only computed, for the stream's state."""
+        if batch_no in self.batches():
             df.write.format("noop").mode("append").save()
         else:
-            self.write(df, batch_no)
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+            self._save(df, self.folder(batch_no))
+        self.tidy(batch_no, reduction=reduction)
+
+    def backfill(self, df: DataFrame) -> None:
+        """Start a table with many batches at once, from rows that have a ``batch_no``, in one job."""
+        if files.find(self.spark, self.path, "*"):
+            raise FileExistsError(f"{self.path} is not empty")
+        df.hint("rebalance", BATCH).write.save(self.path, self.table_format, "append", [BATCH, *self.partition_by])
+        for found in files.find(self.spark, self.path, f"{BATCH}=*"):
+            folder = self.folder(int(found.rpartition("=")[2]))
+            files.claim_made(folder)
+            files.write_text(self.spark, f"{folder}/{_COMPLETE}", "")
+
+    def remove_own(self, batch_no: int) -> None:
+        """Remove a batch that is no longer needed, if this process wrote it."""
+        files.remove_own(self.spark, self.folder(batch_no))
+
+    def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones, with their ``batch_no``."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
+        loose = set(self.batches() if batches is None else batches)
+        if not loose:
             raise FileNotFoundError(f"No complete batch in {self.path}")
-        return self.spark.read.load(list(map(self.folder, batches)), "parquet", self.schema, basePath=self.path)
+        schema, parts = self.schema and f"{self.schema}, {BATCH} int", []
+        for number, held in self._bases().items():
+            if wanted := held & loose:
+                base = self.spark.read.load(self.folder(number, _BASE), self.table_format, schema)
+                chosen = (F.col(BATCH).between(start, end - 1) for start, end in _as_ranges(wanted))
+                parts.append(base if wanted == held else base.where(F.greatest(F.lit(False), *chosen)))
+                loose -= wanted
+        if loose:
+            folders = list(map(self.folder, sorted(loose)))
+            parts.append(self.spark.read.load(folders, self.table_format, schema, basePath=self.path))
+        return reduce(DataFrame.unionByName, parts)
 
     def read_others(self, batch_no: int) -> DataFrame | None:
         """The rows of all complete batches but one, or None if there are no such batches."""
@@ -71,6 +118,74 @@ class BatchTable:
         """The last complete batch, for tables in which each batch is a full snapshot."""
         return self.read(self.batches()[-1:]).drop(BATCH)
 
-    def _marked(self, marker: str) -> set[int]:
-        found = files.find(self.spark, self.path, f"{BATCH}=*/{marker}")
-        return {int(path.split("/")[-2].removeprefix(f"{BATCH}=")) for path in found}
+    def compact(self, through: int, cluster_by: Sequence[str] = ()) -> list[str]:
+        """Rewrite all batches up to and including one as few files, sorted by ``cluster_by``.
+
+        The new files count only once they are all there, so a stop leaves every row once. Replaced folders are
+        removed if this process wrote them. Any others are no longer read, and are returned for their owner to delete.
+        """
+        bases = self._bases()
+        return self._merge(bases, [number for number in bases if max(bases[number]) <= through], through, cluster_by)
+
+    def tidy(self, batch_no: int, cluster_by: Sequence[str] = (), reduction: Reduction | None = None) -> None:
+        """After every ``TIDY_EVERY`` batches, compact them together with any bases that are no larger.
+
+        So the number of folders, and the times that a row is rewritten, grow with the logarithm of the history.
+        A ``reduction`` may drop or combine rows that later ones have made needless.
+        """
+        if batch_no < TIDY_EVERY or batch_no % TIDY_EVERY:
+            return
+        bases, merged = self._bases(), []
+        size = len(self._marked(_COMPLETE).difference(*bases.values()))
+        for number in sorted(bases, reverse=True):
+            if len(bases[number]) < 2 * size:
+                merged.append(number)
+                size += len(bases[number])
+        self._merge(bases, merged, batch_no, cluster_by, reduction)
+
+    def _merge(
+        self,
+        bases: dict[int, set[int]],
+        merged: Sequence[int],
+        through: int,
+        cluster_by: Sequence[str],
+        reduction: Reduction | None = None,
+    ) -> list[str]:
+        stored = {number for number in self._marked(_COMPLETE) if number <= through}
+        loose = stored.difference(*bases.values())
+        if loose or len(merged) > 1:
+            number, held = max(bases, default=0) + 1, loose.union(*(bases[base] for base in merged))
+            rows = reduction(self.read(held)) if reduction else self.read(held)
+            if cluster_by:
+                rows = rows.repartitionByRange(*self.partition_by, *cluster_by).sortWithinPartitions(*cluster_by)
+            else:
+                rows = rows.hint("rebalance", *self.partition_by)
+            self._save(rows, self.folder(number, _BASE))
+            bases = {base: bases[base] for base in bases if base not in merged} | {number: held}
+            contents = json.dumps({base: _as_ranges(batches) for base, batches in bases.items()})
+            files.write_text(self.spark, f"{self.folder(number, _BASE)}/{_CONTENTS}", contents)
+            files.write_text(self.spark, f"{self.folder(number, _BASE)}/{_FINISHED}", "")
+        replaced = [self.folder(base, _BASE) for base in self._marked(_FINISHED, _BASE).difference(bases)]
+        replaced += map(self.folder, sorted(stored))
+        if left := [folder for folder in replaced if not files.remove_own(self.spark, folder)]:
+            _log.info("%d folders of earlier runs in %s are no longer read and may be deleted", len(left), self.path)
+        return left
+
+    def _save(self, df: DataFrame, folder: str) -> None:
+        files.claim(self.spark, folder)
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.table_format, "overwrite", list(self.partition_by), partitionOverwriteMode="static")
+
+    def _bases(self) -> dict[int, set[int]]:
+        """The batches in each base that is in use."""
+        if not (finished := self._marked(_FINISHED, _BASE)):
+            return {}
+        contents = json.loads(files.read_text(self.spark, f"{self.folder(max(finished), _BASE)}/{_CONTENTS}"))
+        return {int(base): {n for run in runs for n in range(*run)} for base, runs in contents.items()}
+
+    def _is_compacted(self, batch_no: int) -> bool:
+        return any(batch_no in held for held in self._bases().values())
+
+    def _marked(self, marker: str, kind: str = BATCH) -> set[int]:
+        found = files.find(self.spark, self.path, f"{kind}=*/{marker}")
+        return {int(path.split("/")[-2].removeprefix(f"{kind}=")) for path in found}

@@ -4,6 +4,14 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_STATUSES_PER_TASK = 10_000
+# How Hadoop prints a file status.
+_STATUS = r"(?s)\{path=(.*?); isDirectory=(true|false)(?:; length=([0-9]+))?.*?; modification_time=(-?[0-9]+)"
+
+# The folders that this process has made. Nothing else is ever removed.
+_own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +38,59 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified``, in epoch milliseconds, of the files in a folder.
+
+    As with Spark's own file index, the statuses stay in the driver's JVM, and tasks turn them into rows. The planner
+    knows no size for these, so it does not take what is read from the files to be as small as their listing.
+    """
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"Nothing at {folder}")
+    system, location = _locate(spark, folder)
+    system, location = _locate(spark, system.resolvePath(location).toString())
+    statuses = spark._jvm.scala.collection.mutable.ArraySeq.make(system.listStatus(location))
+    groups, slices = statuses.grouped(_STATUSES_PER_TASK), spark._jvm.java.util.ArrayList()
+    while groups.hasNext():
+        if not re.search(_STATUS, printed := groups.next().mkString(" ")):
+            raise RuntimeError(f"Cannot read the file statuses of {folder}")
+        slices.add(printed)
+    texts = spark._jsc.parallelize(slices, max(len(slices), 1)).rdd()
+    dataset = spark._jsparkSession.createDataset(texts, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    fields = F.arrays_zip(*(F.regexp_extract_all("value", F.lit(_STATUS), group) for group in range(1, 5)))
+    entries = DataFrame(dataset.toDF(), spark).select(F.inline(fields)).toDF("path", "folder", "size_bytes", "modified")
+    numbers = (F.col(name).cast("bigint") for name in ("size_bytes", "modified"))
+    return entries.where(F.col("folder") == "false").select("path", *numbers)
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note that this process is about to make a folder, unless it is there already."""
+    if not exists(spark, folder):
+        claim_made(folder)
+
+
+def claim_made(folder: str) -> None:
+    """Note that this process has just made a folder."""
+    _own_folders.add(folder)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this process made removed when it ends."""
+    if folder in _own_folders:
+        system, location = _locate(spark, folder)
+        system.deleteOnExit(location)
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this process made it, and tell whether it did."""
+    if folder not in _own_folders:
+        return False
+    system, location = _locate(spark, folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+    _own_folders.discard(folder)
+    return True
+
+
 def reads_from(df: DataFrame, folder: str) -> bool:
     """Whether a DataFrame scans any file below a folder."""
     inside = qualified(df.sparkSession, folder).rstrip("/") + "/"
@@ -49,3 +110,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

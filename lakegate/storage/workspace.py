@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegate.storage import files
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may fall back on a temporary one."""
@@ -32,10 +39,33 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def as_work_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, for loops that join: write the rows to the shared folder and read them back.
+    """Like ``materialize``, but write the rows to the shared folder as Parquet and read them back.
 
-    A checkpoint keeps the planner's size estimate, which every join multiplies, until planning itself stalls.
+    Later steps then read only the columns that they need, and the planner knows the true size; a checkpoint keeps
+    an estimate, which every join of a loop multiplies. The table is removed by ``discard``, or when the process ends.
     """
-    folder = work_folder(df.sparkSession, "step")
+    spark = df.sparkSession
+    folder = work_folder(spark, "step")
+    files.claim(spark, folder)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    files.remove_at_exit(spark, folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove work tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            files.remove_own(table.sparkSession, folder)
+
+
+@contextmanager
+def work_table(df: DataFrame) -> Iterator[DataFrame]:
+    """A work table for the length of a block."""
+    table = as_work_table(df)
+    try:
+        yield table
+    finally:
+        discard(table)

@@ -56,7 +56,8 @@ def stream_run_status(events: DataFrame, output: str, every: str | None = None)
     """After every batch, store the current record of the runs that it touched. An older record replaces nothing."""
 
     def handle(touched: DataFrame, batch_no: int) -> None:
-        _status_table(touched.sparkSession, output).write_once(touched, batch_no)
+        table = _status_table(touched.sparkSession, output)
+        table.write_once(touched, batch_no, reduction=lambda records: latest_records(records, RUN))
 
     current = latest_records(events.drop("exception_text"), RUN)
     return start(current, handle, f"{output}/checkpoints/run_status", every, "update")
