@@ -3,6 +3,9 @@
 # Identifies an ingested row and gives the order in which rows arrived.
 ARRIVAL = ("source_file", "row_seq")
 
+# Identifies one delivery of a file. Senders use names again, so a name alone does not.
+DELIVERY = ("file_name", "arrived_at", "size_bytes")
+
 # An order is unusable without these.
 REQUIRED = ("order_id", "order_date")
 

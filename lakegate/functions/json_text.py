@@ -1,36 +1,23 @@
 """Split JSON text of unknown schema into objects and fields, keeping values as they were written.
 
 ``from_json`` rewrites numbers (an id ``1.50`` becomes ``1.5``), loses the type of a value read as text and
-ignores whatever follows the first document. So patterns find where objects and values begin and end, and
-Spark's JSON functions check each object's syntax and undo escapes.
+ignores whatever follows the first document. So the running depth of the brackets outside strings finds where objects
+and values begin and end, and Spark's JSON functions check each object's syntax and undo escapes. Nesting, numbers,
+keys and strings may be of any size.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakegate.functions.text import matches
-
-# Text that nests arrays and objects deeper than this inside one record counts as unreadable.
-MAX_NESTING = 100
+from lakegate.functions.text import MAX_VALUE_BYTES, matches
 
 # Spark's parser forgives control characters and single quotes, so the patterns refuse those themselves.
-_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrtu])*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _GAP = r"[ \t\r\n]*+"
-
-
-def _contents(nesting: int) -> str:
-    """The pattern of what stands between two brackets, with further brackets up to ``nesting`` deep."""
-    flat = rf"""[^"'\[\]{{}}]+|{_STRING}"""
-    pattern = f"(?:{flat})*+"
-    for _ in range(nesting):
-        pattern = rf"(?:{flat}|[\[{{]{pattern}[\]}}])*+"
-    return pattern
-
-
-_CONTENTS = _contents(MAX_NESTING)
-_OBJECT = rf"\{{{_CONTENTS}\}}"
-_NEXT_OBJECT = rf"\G([^{{]*+)({_OBJECT})"
-_NEXT_VALUE = rf'\G[^"]*+{_STRING}{_GAP}:{_GAP}({_STRING}|[\[{{]{_CONTENTS}[\]}}]|[^,}} \t\r\n]++)'
+# A key and its value; of an array or object, just the opening bracket where the text ends there.
+_MEMBER = rf'\G[^"]*+({_STRING}){_GAP}:{_GAP}({_STRING}|[^,}} \t\r\n]*+)'
 
 # The three file shapes, over the text with every object emptied to "{}".
 _ONE = rf"{_GAP}\{{\}}{_GAP}"
@@ -38,10 +25,66 @@ _ARRAY = rf"{_GAP}\[(?:{_ONE}(?:,{_ONE})*+|{_GAP})\]{_GAP}"
 _LINE = r"(?>[ \t\r]*+\{\}[ \t\r]*+|[\p{IsWhite_Space}&&[^\n]]*+)"
 _LINES = rf"{_LINE}(?:\n{_LINE})*+"
 
+_WITHOUT_LIMITS = {
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(MAX_VALUE_BYTES)),
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _outermost(text: Column, opening: str, closing: str) -> Column:
+    """Cut text into its outermost bracketed groups: each ``group`` with the text ``before`` it, and last the text
+    after them all, with a null ``group``.
+
+    The text is split after every bracket outside strings. If the bracket at some place is the n-th that opens, the
+    depth before it is ``2 n - place``. So the depth is known everywhere without a loop or any recursion.
+    """
+    brackets = "".join(f"\\{bracket}" for bracket in opening + closing)
+    pattern = rf"""(?:[^"'{brackets}]+|{_STRING})*+[{brackets}]|(?s:.++)"""
+
+    def cut(pieces: Column) -> Column:
+        def places(of: str, depth: int) -> Column:
+            ends_with = F.transform(pieces, lambda piece, at: F.when(F.substring(piece, -1, 1).isin(*of), at))
+            return F.filter(F.array_compact(ends_with), lambda at, n: at == 2 * n + depth)
+
+        def between(first: Column, last: Column) -> Column:
+            return F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+
+        def group(ends: Column) -> Column:
+            first, close = F.coalesce(ends["0"] + 1, F.lit(0)), ends["2"]
+            last = F.when(close.isNull(), F.size(pieces) - 1).otherwise(ends["1"])
+            inside = F.concat(F.substring(F.get(pieces, last), -1, 1), between(last + 1, close))
+            return F.struct(between(first, last).alias("before"), inside.alias("group"))
+
+        def groups(closes: Column) -> Column:
+            ends = F.arrays_zip(F.array_prepend(closes, F.lit(None)), places(opening, 0), F.concat(closes))
+            return F.transform(ends, group)
+
+        return let(places(closing, 1), groups)
 
-def objects(text: Column) -> Column:
+    # With the space, a rest that is no valid piece never ends in a bracket. Each ``before`` ends in one character
+    # too many: that space, or the opening bracket.
+    return let(F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(pattern), 0), cut)
+
+
+def frames(text: Column) -> Column:
+    """Where a text's outermost objects begin and end, for ``objects`` and ``outline``."""
+    return _outermost(text, "{", "}")
+
+
+def objects(framed: Column) -> Column:
     """The raw text of each outermost object."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_OBJECT), 2)
+    return F.slice(framed["group"], 1, F.array_size(framed) - 1)
+
+
+def outline(framed: Column) -> Column:
+    """The text with every outermost object emptied to ``{}``, and a space after it."""
+    return F.array_join(framed["before"], "}")
 
 
 def spans_lines(found: Column) -> Column:
@@ -49,11 +92,6 @@ def spans_lines(found: Column) -> Column:
     return F.exists(found, lambda text: text.contains("\n"))
 
 
-def outline(text: Column) -> Column:
-    """The text with every outermost object emptied to ``{}``."""
-    return F.regexp_replace(text, _NEXT_OBJECT, "$1{}")
-
-
 def shape(outlined: Column, found: Column) -> Column:
     """``array``, ``object`` or ``lines`` from a text's outline and objects; blank text is ``lines``, junk null."""
     return (
@@ -63,19 +101,41 @@ def shape(outlined: Column, found: Column) -> Column:
     )
 
 
+def _nested_values(obj: Column) -> Column:
+    """An object's arrays and objects, each with the flat stretch of members before it."""
+    return _outermost(F.substr(obj, F.lit(2)), "[{", "]}")
+
+
+def _members(flat: Column, group: int) -> Column:
+    return F.regexp_extract_all(flat, F.lit(_MEMBER), group)
+
+
 def keys(obj: Column) -> Column:
-    """An object's unescaped keys in order, repeats included; null if its syntax is wrong."""
-    return F.json_object_keys(obj)
+    """A framed object's unescaped keys in order, repeats included; null if its syntax is wrong.
+
+    ``json_object_keys`` also gives up on very deep or long values. So what it refuses is parsed again without limits.
+    """
+    emptied = F.concat(F.lit('{"":'), F.regexp_replace(obj, _STRING, '""'), F.lit("}"))
+    is_sound = F.from_json(emptied, "corrupt string, unused int", _WITHOUT_LIMITS)["corrupt"].isNull()
+    raw_keys = _members(F.array_join(_nested_values(obj)["before"], ""), 1)
+    return F.coalesce(F.json_object_keys(obj), F.when(is_sound, F.transform(raw_keys, string_value)))
 
 
 def raw_values(obj: Column) -> Column:
     """An object's values as written, in the order of its keys."""
-    return F.regexp_extract_all(obj, F.lit(_NEXT_VALUE), 1)
+
+    def values(part: Column) -> Column:
+        return F.transform(
+            _members(part["before"], 2), lambda raw: F.when(raw.isin("[", "{"), part["group"]).otherwise(raw)
+        )
+
+    may_nest = obj.contains("[") | (F.locate("{", obj, 2) > 0)
+    return F.when(may_nest, F.flatten(F.transform(_nested_values(obj), values))).otherwise(_members(obj, 2))
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is one well-formed object and nothing more."""
-    return matches(text, _GAP + _OBJECT + _GAP) & keys(text).isNotNull()
+    return matches(outline(frames(text)), _ONE) & keys(F.btrim(text, F.lit(" \t\r\n"))).isNotNull()
 
 
 def value_of(names: Column, values: Column, name: Column | str) -> Column:
@@ -105,7 +165,7 @@ def value_type(raw: Column) -> Column:
 
 def string_value(raw: Column) -> Column:
     """The unescaped text of a string value, with ``?`` for half a surrogate pair; null for any other type."""
-    parsed = F.get(F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>"), 0)
+    parsed = F.get(F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>", _WITHOUT_LIMITS), 0)
     unescaped = F.when(raw.contains("\\"), parsed)
     return F.when(raw.startswith('"'), unescaped.otherwise(raw.substr(F.lit(2), F.length(raw) - 2)))
 

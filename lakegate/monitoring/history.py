@@ -50,7 +50,8 @@ def _member(opened: str, name: Column | str) -> Column:
 def _commits(commit_files: DataFrame) -> DataFrame:
     """One row per commit, with ``damaged`` set if it is inaccessible or one of its lines is no JSON object."""
     version = F.regexp_extract("file_name", r"\A([0-9]{20})\.json\z", 1).try_cast("bigint")
-    lines = F.filter(F.split("file_text", "\n"), lambda line: ~is_blank(line))
+    filled = F.filter(F.split("file_text", "\n"), lambda line: ~is_blank(line))
+    lines = F.transform(filled, lambda line: F.btrim(line, F.lit(" \t\r")))
     described = F.filter("lines", lambda line: F.array_contains(json_text.keys(line), "commitInfo"))
     parameters = F.transform(
         F.sort_array(F.array_distinct("parameters.keys")),
@@ -60,7 +61,7 @@ def _commits(commit_files: DataFrame) -> DataFrame:
     return (
         commit_files.where(version.isNotNull())
         .withColumn("lines", lines)
-        .withColumn("line", F.btrim(F.get(described, 0), F.lit(" \t\r")))
+        .withColumn("line", F.get(described, 0))
         .withColumn("action", _opened(F.col("line")))
         .withColumn("info", _opened(_member("action", "commitInfo")))
         .withColumn("parameters", _opened(_member("info", "operationParameters")))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.columns import ALIASES, NARROW, REQUIRED
+from lakegate.operators.conform import select_present
 from lakegate.operators.skew import arrival_salt, lookup_join
-from lakegate.sources.blocks import READABLE, read_blocks
+from lakegate.sources.blocks import INACCESSIBLE, READABLE, read_blocks
 from lakegate.sources.landing import UNSUPPORTED
 from lakegate.sources.records import has_columns, name_columns, read_columns
 from lakegate.sources.scans import NARROW_SCHEMA, lineage, typed_columns
@@ -17,11 +18,18 @@ MAX_RATIO = 0.5
 
 PROCESSED, REJECTED = "processed", "rejected"
 
+# The columns by which a row names its delivery.
+SOURCE = ("source_file", "arrived_at", "size_bytes")
+
 
 def gate_files(
-    rows: DataFrame, payload: Sequence[str] = NARROW, required: Sequence[str] = REQUIRED, limit: float = MAX_RATIO
+    rows: DataFrame,
+    payload: Sequence[str] = NARROW,
+    required: Sequence[str] = REQUIRED,
+    limit: float = MAX_RATIO,
+    file: Sequence[str] = ("source_file",),
 ) -> DataFrame:
-    """Per ``source_file``: ``row_count``, ``null_rows``, ``dup_ratio``, ``null_ratio`` and ``accepted``.
+    """Per ``file``: ``row_count``, ``null_rows``, ``dup_ratio``, ``null_ratio`` and ``accepted``.
 
     The first shuffle is by file and row together, so a huge file is spread over all tasks.
     """
@@ -29,9 +37,9 @@ def gate_files(
     incomplete = F.greatest(F.lit(False), *map(F.isnull, required))
     null_rows = F.sum(F.when(incomplete, copies).otherwise(0))
     metrics = (
-        rows.groupBy("source_file", *dict.fromkeys([*payload, *required]))
+        rows.groupBy(*file, *dict.fromkeys([*payload, *required]))
         .count()
-        .groupBy("source_file")
+        .groupBy(*file)
         .agg(
             total.alias("row_count"),
             null_rows.alias("null_rows"),
@@ -44,8 +52,8 @@ def gate_files(
 
 def accepted_rows(rows: DataFrame, verdicts: DataFrame, *, stored: bool = False) -> DataFrame:
     """The rows of accepted files. Only the names of the few other files are looked up."""
-    held_back = verdicts.where(~F.col("accepted")).select("source_file")
-    return lookup_join(rows, held_back, ["source_file"], arrival_salt(), "left_anti", stored=stored)
+    held_back = select_present(verdicts.where(~F.col("accepted")), SOURCE)
+    return lookup_join(rows, held_back, held_back.columns, arrival_salt(), "left_anti", stored=stored)
 
 
 def read_orders(files: DataFrame) -> DataFrame:
@@ -56,13 +64,14 @@ def read_orders(files: DataFrame) -> DataFrame:
     state = F.col("state")
     fault = (
         F.when(state == UNSUPPORTED, "unsupported_format")
+        .when(state == INACCESSIBLE, INACCESSIBLE)
         .when(state != READABLE, "unreadable")
         .when((F.size("columns") > 0) & ~has_columns(REQUIRED), "missing_columns")
         .when(F.col("data_records") == 0, "empty_file")
     )
     named = name_columns(read_blocks(files), aliases=ALIASES).withColumn("fault", fault)
-    records = read_columns(named, NARROW, F.col("fault").isNull(), keep_files=True)
-    return records.select(*lineage(), *typed_columns(F.col("row"), NARROW_SCHEMA), "arrived_at", "fault")
+    records = read_columns(named, NARROW, F.col("fault").isNull(), about_file=F.col("fault"))
+    return records.select(*lineage(), *typed_columns(F.col("row"), NARROW_SCHEMA), *SOURCE[1:], "fault")
 
 
 def dispositions(orders: DataFrame, limit: float = MAX_RATIO) -> DataFrame:
@@ -71,8 +80,8 @@ def dispositions(orders: DataFrame, limit: float = MAX_RATIO) -> DataFrame:
     disposition = F.when(reason.isNull(), PROCESSED).when(reason == "unsupported_format", UNSUPPORTED)
     return (
         orders.where(~is_data)
-        .select("source_file", "arrived_at", "fault")
-        .join(gate_files(orders.where(is_data), limit=limit), "source_file", "left")
+        .select(*SOURCE, "fault")
+        .join(gate_files(orders.where(is_data), limit=limit, file=SOURCE), list(SOURCE), "left")
         .withColumn("reason", F.coalesce("fault", F.when(~F.col("accepted"), "threshold_exceeded")))
         .withColumns(
             {

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegate.columns import DELIVERY
+from lakegate.functions.dates import moment
 from lakegate.operators.skew import broadcast_if_small, fits_broadcast
+from lakegate.sources.landing import with_sizes
 from lakegate.storage.workspace import materialize
 
 _KEY = "_key"
@@ -39,13 +42,17 @@ def newer_rows(load: DataFrame, stored: DataFrame | None, keys: Sequence[str], t
 
 
 def unhandled_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame | None:
-    """The files whose ``file_name`` a ledger does not list, or None if it lists them all.
+    """The files whose ``DELIVERY`` a ledger does not list, or None if it lists them all.
 
-    The names are compared first, so that picking out a few new files shuffles no content.
+    So a new file under a used name is unhandled. The deliveries are compared first, so that picking out a few new
+    files shuffles no content, and the ledger is read only from the earliest arrival among them.
     """
     if ledger is None:
         return files
-    names = materialize(unseen_rows(files.select("file_name"), ledger, ["file_name"]))
-    if names.isEmpty():
+    files = with_sizes(files)
+    offered = materialize(files.select(*DELIVERY))
+    recent = ledger.where(F.col("arrived_at") >= moment(offered.select(F.min("arrived_at")).first()[0]))
+    new = materialize(unseen_rows(offered, recent, DELIVERY))
+    if new.isEmpty():
         return None
-    return files.join(broadcast_if_small(names), "file_name", "left_semi")
+    return files.join(broadcast_if_small(new), list(DELIVERY), "left_semi")

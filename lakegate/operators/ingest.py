@@ -1,18 +1,21 @@
 """Tolerant ingestion: every usable drop goes into one Bronze table, and every other gets one coded issue."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.columns import ALIASES, ARRIVAL, NARROW, REQUIRED
+from lakegate.columns import ALIASES, ARRIVAL, DELIVERY, NARROW, REQUIRED
 from lakegate.functions.dates import moment
 from lakegate.operators.dedup import keep_first
 from lakegate.operators.ordering import number_rows
-from lakegate.sources.blocks import INACCESSIBLE, UNREADABLE, read_blocks
-from lakegate.sources.landing import CSV, UNSUPPORTED
-from lakegate.sources.records import all_texts, data_records, has_columns, name_columns, named_fields, read_columns
+from lakegate.sources.blocks import INACCESSIBLE, READABLE, UNREADABLE, as_fault, read_blocks
+from lakegate.sources.landing import CSV, UNSUPPORTED, extension
+from lakegate.sources.records import data_records, has_columns, name_columns, own_fields, read_columns
 from lakegate.sources.scans import READERS, lineage
+from lakegate.storage.workspace import work_table
 
 # The columns that Bronze always has, with the types they take in the typed Bronze table.
 BRONZE_TYPES = {
@@ -28,6 +31,8 @@ BRONZE_TYPES = {
 }
 BRONZE_COLUMNS = tuple(BRONZE_TYPES)
 
+ACCESS_ERROR = "IO_ERROR"
+
 # File issue codes and the reasons reported for them.
 ISSUE_REASONS = {
     "N/A": "Unsupported File Format",
@@ -35,23 +40,26 @@ ISSUE_REASONS = {
     "EMPTY": "Corrupted Data",
     "PARSE_ERROR": "Corrupted CSV",
     "SCHEMA_ERROR": "Validation Failed",
-    "IO_ERROR": "Access Error",
+    ACCESS_ERROR: "Access Error",
 }
+EXPLANATION = ("issue_code", "cause", "extension", "bad_byte_offset", "missing_columns", "detail")
+
+# A column of one file, as its header names it or as a record fills it.
+_SIGHTING = "struct<place: int, key: string, column_place: int, column_name: string, filled: boolean>"
 
 
-def _judged_blocks(files: DataFrame, *, spread: bool = True) -> DataFrame:
-    """Named blocks with their file's ``issue_code``, null if it has no issue."""
+def judge(blocks: DataFrame) -> DataFrame:
+    """Name the blocks' columns as Bronze does, and add their file's ``issue_code``, null if it has no issue."""
     state, is_csv = F.col("state"), F.col("route") == CSV
     code = (
         F.when(state == UNSUPPORTED, "N/A")
-        .when(state == INACCESSIBLE, "IO_ERROR")
+        .when(state == INACCESSIBLE, ACCESS_ERROR)
         .when(state == UNREADABLE, F.when(is_csv, "PARSE_ERROR").otherwise("CRITICAL"))
         .when(is_csv & (F.col("record_count") == 0), "EMPTY")
         .when(F.col("headerless") & (F.size("header") == 1), "PARSE_ERROR")
         .when((F.col("data_records") > 0) & ~has_columns(REQUIRED), "SCHEMA_ERROR")
     )
-    named = name_columns(read_blocks(files, spread=spread), F.lit(list(NARROW)), ALIASES)
-    return named.withColumn("issue_code", code)
+    return name_columns(blocks, F.lit(list(NARROW)), ALIASES).withColumn("issue_code", code)
 
 
 def issue_reason() -> Column:
@@ -59,16 +67,50 @@ def issue_reason() -> Column:
     return F.create_map(*(F.lit(text) for pair in ISSUE_REASONS.items() for text in pair))[F.col("issue_code")]
 
 
+def _explanation() -> Column:
+    """``EXPLANATION`` of a judged block that was read with ``explain``; null if its file has no issue."""
+    code, ending = F.col("issue_code"), extension()
+    missing = F.array_join(F.array_except(F.lit(list(REQUIRED)), "columns"), ", ")
+    has = F.when(ending == "", "no extension").otherwise(F.format_string("the extension %s", ending))
+    why = (
+        F.when(code == "N/A", as_fault("unsupported_extension", F.format_string("it has %s, not .csv or .json", has)))
+        .when(F.col("state") != READABLE, F.col("fault"))
+        .when(code == "EMPTY", as_fault("no_content", "the file is empty: it has no record at all"))
+        .when(code == "PARSE_ERROR", as_fault("one_column", f"expected {len(NARROW)} cells between commas, found 1"))
+        .otherwise(as_fault("missing_columns", F.format_string("required columns are missing: %s", missing)))
+    )
+    fields = (code, why["cause"], ending, why["offset"], F.when(code == "SCHEMA_ERROR", missing), why["detail"])
+    return F.when(code.isNotNull(), F.struct(*(field.alias(name) for field, name in zip(fields, EXPLANATION))))
+
+
+def _faulty(files: DataFrame, *, explain: bool) -> DataFrame:
+    judged = judge(read_blocks(files, spread=False, explain=explain))
+    return judged.where(F.col("is_first") & F.col("issue_code").isNotNull())
+
+
 def file_issues(files: DataFrame) -> DataFrame:
     """One row per file that cannot be used: ``source_file``, ``issue_code`` and ``reason``."""
-    faulty = _judged_blocks(files, spread=False).where(F.col("is_first") & F.col("issue_code").isNotNull())
-    return faulty.select(F.col("file_name").alias("source_file"), "issue_code", issue_reason().alias("reason"))
+    name = F.col("file_name").alias("source_file")
+    return _faulty(files, explain=False).select(name, "issue_code", issue_reason().alias("reason"))
+
+
+def explain_failures(files: DataFrame) -> DataFrame:
+    """For each file of ``file_issues``, what its sender has to mend: ``source_file`` and ``EXPLANATION``.
+
+    ``bad_byte_offset`` counts the bytes before the first that is not valid UTF-8.
+    """
+    explained = _faulty(files, explain=True).select("file_name", _explanation().alias("explanation"))
+    return explained.select(F.col("file_name").alias("source_file"), "explanation.*")
 
 
 def has_usable_rows(files: DataFrame) -> bool:
     """Whether ``bronze`` would have any row. The search stops at the first such file."""
     usable = F.col("issue_code").isNull() & (F.col("data_records") > 0)
-    return not _judged_blocks(files, spread=False).where(usable).isEmpty()
+    return not judge(read_blocks(files, spread=False)).where(usable).isEmpty()
+
+
+def _bronze_columns(as_of: datetime | None) -> list[Column | str]:
+    return [*lineage(), "row.*", F.col("others").alias("extra_columns"), moment(as_of).alias("ingestion_timestamp")]
 
 
 def bronze(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -77,19 +119,24 @@ def bronze(files: DataFrame, as_of: datetime | None = None) -> DataFrame:
     Columns beyond ``BRONZE_COLUMNS`` are merged by name in the map ``extra_columns``, so the table keeps one
     schema however the drops drift. ``widen`` turns them into real columns.
     """
-    records = read_columns(_judged_blocks(files), BRONZE_COLUMNS, F.col("issue_code").isNull())
-    return records.select(
-        *lineage(),
-        "row.*",
-        named_fields(BRONZE_COLUMNS).alias("extra_columns"),
-        moment(as_of).alias("ingestion_timestamp"),
-    )
+    records = read_columns(judge(read_blocks(files)), BRONZE_COLUMNS, F.isnull("issue_code"), others=True)
+    return records.select(_bronze_columns(as_of))
+
+
+@contextmanager
+def parsed_once(files: DataFrame, as_of: datetime | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of a block, ``bronze``, and every file's ``DELIVERY`` and ``EXPLANATION``, from one parse."""
+    judged = judge(read_blocks(files, explain=True))
+    records = read_columns(judged, BRONZE_COLUMNS, F.isnull("issue_code"), about_file=_explanation(), others=True)
+    with work_table(records.select(*_bronze_columns(as_of), *DELIVERY, "file")) as staged:
+        is_record = F.col("row_seq") > 0
+        yield staged.where(is_record).drop("file_name", "file"), staged.where(~is_record).select(*DELIVERY, "file.*")
 
 
 def bronze_and_issues(files: DataFrame) -> DataFrame:
     """Bronze's rows and, in the same scan, one row with an ``issue_code`` and ``row_seq`` 0 per faulty file."""
     code = F.col("issue_code")
-    records = read_columns(_judged_blocks(files), BRONZE_COLUMNS, code.isNull(), keep_files=True)
+    records = read_columns(judge(read_blocks(files)), BRONZE_COLUMNS, code.isNull(), about_file=code)
     return records.where((F.col("row_seq") > 0) | code.isNotNull()).select(*lineage(), "row.*", code)
 
 
@@ -98,12 +145,9 @@ def typed_bronze(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: READERS[kind](F.col(name)) for name, kind in BRONZE_TYPES.items()})
 
 
-def widen(rows: DataFrame, max_columns: int = 500) -> DataFrame:
-    """Turn the most frequent ``extra_columns`` into real columns; any others stay in the map."""
-    names = rows.select(F.explode(F.map_keys("extra_columns")).alias("name")).where(~F.col("name").isin(rows.columns))
-    frequent = names.groupBy("name").count().orderBy(F.desc("count"), "name").limit(max_columns)
-    promoted = [row.name for row in frequent.collect()]
-    extras = F.col("extra_columns")
+def widen(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the named ``extra_columns`` into real columns; ``schema_drift`` tells which there are."""
+    extras, promoted = F.col("extra_columns"), [name for name in names if name not in rows.columns]
     wide = rows.select("*", *(extras[name].alias(name) for name in promoted))
     return wide.withColumn("extra_columns", F.map_filter(extras, lambda name, _: ~name.isin(promoted)))
 
@@ -115,25 +159,38 @@ def live_silver(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every column that the usable drops have brought, in first-seen order, with when and how often it came."""
-    place, name = F.col("place"), F.col("column_name")
-    text = F.get("texts", place)
-    records = data_records(_judged_blocks(files), F.col("issue_code").isNull())
-    # A headerless file has only as many of its layout's columns as its widest record reaches.
-    reach = F.size(F.when(F.col("headerless"), F.col("cells")).otherwise(F.col("columns")))
+    place, name, is_csv = F.col("column_place"), F.col("column_name"), F.col("route") == CSV
+
+    def sighting(place: Column, key: Column, *rest: Column | None) -> Column:
+        return F.struct(place, key, *map(F.lit, rest)).cast(_SIGHTING)
+
+    def in_header(name: Column, at: Column) -> Column:
+        return sighting(F.when(is_csv, at), F.when(~is_csv, F.get("header", at)), at, name, None)
+
+    def in_record(field: Column) -> Column:
+        return sighting(field["place"], field["key"], None, None, field["text"].isNotNull())
+
+    # A file names its columns once, and each record tells of its own cells only.
+    usable = F.isnull("issue_code") & (F.col("data_records") > 0)
+    header = F.when(usable, F.transform("columns", in_header))
+    records = data_records(judge(read_blocks(files)), usable, about_file=header)
+    sightings = F.when(F.col("row_seq") > 0, F.transform(own_fields(), in_record)).otherwise(F.col("file"))
+    file = ("file_name", "arrived_at", "headerless", "data_records")
     per_file = (
-        records.withColumns({"reach": reach, "texts": all_texts()})
-        .select("*", F.posexplode_outer("columns").alias("place", "column_name"))
-        .where(name != "")
-        .groupBy("file_name", "arrived_at", name, place)
-        .agg(F.count("*").alias("records"), F.count(text).alias("values"), F.max("reach").alias("reach"))
-        .where(place < F.col("reach"))
+        records.select(*file, F.inline_outer(sightings))
+        .groupBy(*file, "place", "key", place, name)
+        .agg(F.count("filled").alias("cells"), F.count_if("filled").alias("values"))
+        .groupBy(*file, "place", "key")
+        .agg(*(F.max(column).alias(column) for column in ("column_place", "column_name", "cells", "values")))
+        # A headerless file has only as many of its layout's columns as its widest record reaches.
+        .where((name != "") & ((F.col("cells") > 0) | ~F.col("headerless")))
     )
     merged = per_file.groupBy(name).agg(
         F.min(F.struct("file_name", place)).alias("first"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
         F.count("*").alias("file_count"),
-        F.sum("records").alias("record_count"),
+        F.sum("data_records").alias("record_count"),
         F.sum("values").alias("value_count"),
     )
     # Data records mistaken for headers bring new names without end, so the names are numbered in parallel.

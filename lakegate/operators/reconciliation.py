@@ -8,28 +8,29 @@ from lakegate.functions.dates import readable_time
 from lakegate.functions.numbers import percent, sum_or_zero
 from lakegate.operators.conform import union_evolving
 from lakegate.operators.dedup import keep_first
-from lakegate.operators.gold import line_revenue, order_times
-from lakegate.operators.ingest import bronze
+from lakegate.operators.gold import line_revenue
+from lakegate.operators.ingest import judge
 from lakegate.operators.ordering import preview
-from lakegate.operators.roles import dated_rows
+from lakegate.operators.roles import first_look, latest_times
 from lakegate.operators.validation import REASON, split, with_reason
+from lakegate.sources.blocks import read_blocks
 from lakegate.sources.landing import CSV, route
+from lakegate.sources.records import address, positions_of, text_at
 from lakegate.storage.workspace import materialize
 
 # How many rows of each layer a preview shows.
 PREVIEW_ROWS = {"bronze": 1000, "silver": 1000, "quarantine": 50}
 
 
-def _live_counts(rows: DataFrame) -> DataFrame:
-    """One row with the sizes of ``Bronze`` and live ``Silver``, and the ``Rejected`` rows between them."""
-    pairs = rows.groupBy(*REQUIRED).count()
+def _live_counts(pairs: DataFrame) -> DataFrame:
+    """From the ``count`` of each id and date: the sizes of ``Bronze`` and live ``Silver``, and the rows between."""
     sizes = pairs.select(sum_or_zero("count").alias("Bronze"), F.count("*").alias("Silver"))
     return sizes.withColumn("Rejected", F.col("Bronze") - F.col("Silver"))
 
 
 def layer_funnel(rows: DataFrame) -> DataFrame:
     """How many ingested rows reach live Silver, and how many are filtered as duplicates."""
-    sizes = _live_counts(rows)
+    sizes = _live_counts(rows.groupBy(*REQUIRED).count())
     stages = sizes.withColumn("total", F.col("Bronze")).unpivot("total", sizes.columns, "stage", "row_count")
     return stages.select("stage", "row_count", percent(F.col("row_count"), F.col("total")).alias("pct_of_bronze"))
 
@@ -53,13 +54,21 @@ def layer_preview(rows: DataFrame, head_rows: int = 3000) -> DataFrame:
 
 
 def landing_summary(files: DataFrame) -> DataFrame:
-    """The figures of the summary report: CSV files landed, raw and unique records, and orders counted."""
-    return _live_counts(bronze(files)).select(
+    """The figures of the summary report: CSV files landed, raw and unique records, and orders counted.
+
+    Bronze and Gold name a drop's columns by different rules. Both readings are taken from one parse.
+    """
+    blocks = read_blocks(files)
+    in_bronze = F.when(F.isnull("issue_code"), F.transform(positions_of(REQUIRED), address))
+    bound = judge(blocks).select(*blocks.columns, in_bronze.alias("in_bronze"))
+    looked_at = first_look(bound, F.transform("in_bronze", text_at).alias("pair"))
+    pairs = looked_at.where(F.col("pair").isNotNull()).groupBy("pair").agg(F.sum("records").alias("count"))
+    return _live_counts(pairs).select(
         files.select(F.count_if(route() == CSV)).scalar().alias("csv_files"),
         F.col("Bronze").alias("raw_records"),
         F.col("Silver").alias("silver_records"),
         F.col("Rejected").alias("duplicates_filtered"),
-        order_times(dated_rows(files)).select(F.count("*")).scalar().alias("total_orders"),
+        latest_times(looked_at).select(F.count("*")).scalar().alias("total_orders"),
     )
 
 

@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.columns import DATE_SHAPE, ROLE_NAMES
+from lakegate.functions import json_text
+from lakegate.functions.dates import readable_time
+from lakegate.operators.gold import order_times
 from lakegate.operators.skew import arrival_salt, with_group_figures
 from lakegate.sources.blocks import read_blocks
-from lakegate.sources.records import SIX_COLUMNS, all_texts, data_records, name_columns, positions_of, text_at
+from lakegate.sources.landing import CSV
+from lakegate.sources.records import SIX_COLUMNS, address, cells_of, data_records, name_columns, positions_of, text_at
 from lakegate.sources.scans import lineage
 from lakegate.storage.workspace import materialize
 
@@ -20,77 +24,95 @@ def _first_present(role: str) -> Column:
     return F.get(F.array_remove(positions_of(ROLE_NAMES[role]), 0), 0)
 
 
-def _records_with_evidence(files: DataFrame) -> DataFrame:
-    """Data records with the positions ``id_at``, ``revenue_at`` and, if a name settles it, ``date_at``.
+def _evidence() -> Column:
+    """The leftmost named column in which a data record of the block has something like a date."""
 
-    Where no name does, ``texts`` holds the record's value in every column and ``evidence`` the leftmost that
-    looks like a date. The least evidence among a file's records then decides.
-    """
-    too_narrow = F.col("headerless") & (F.size("header") < _LAYOUT_DATE)
-    named = name_columns(read_blocks(files), F.lit(list(SIX_COLUMNS))).withColumns(
-        {
-            "id_at": F.coalesce(_first_present("order_id"), F.lit(1)),
-            "revenue_at": _first_present("revenue"),
-            "date_at": F.when(~too_narrow, _first_present("order_date")),
-        }
-    )
-    texts = F.zip_with("columns", all_texts(), lambda name, text: F.when(name.isNotNull(), text))
-    dated = F.transform("texts", lambda text, index: F.when(text.rlike(DATE_SHAPE), index + 1))
-    reaches_date = F.col("headerless") & (F.size("cells") >= _LAYOUT_DATE)
-    return (
-        data_records(named)
-        .withColumn("texts", F.when(F.col("date_at").isNull(), texts))
-        .withColumn("evidence", F.when(reaches_date, _BY_LAYOUT).otherwise(F.array_min(dated)))
-    )
+    def csv_evidence(cells: Column) -> Column:
+        dated = F.transform(cells, lambda text, at: F.when(text.rlike(DATE_SHAPE) & is_named(at), at + 1))
+        return F.when(F.col("headerless") & (F.size(cells) >= _LAYOUT_DATE), _BY_LAYOUT).otherwise(F.array_min(dated))
 
+    def dated_keys(record: Column, cells: Column) -> Column:
+        fields = json_text.let(json_text.keys(record), lambda keys: json_text.members(keys, cells))
+        return F.map_keys(F.map_filter(fields, lambda _, text: text.rlike(DATE_SHAPE)))
 
-def _date_position(best_evidence: Column) -> Column:
-    return F.when(best_evidence == _BY_LAYOUT, _LAYOUT_DATE).otherwise(best_evidence)
+    def is_named(at: Column) -> Column:
+        return F.get("columns", at).isNotNull()
 
+    records = F.filter("records", lambda _, at: F.col("records_before") + at >= F.col("header_records"))
+    dated = F.flatten(F.zip_with("records", F.transform("records", cells_of), dated_keys))
+    first_key = F.get(F.array_intersect(F.filter("header", lambda _, at: is_named(at)), dated), 0)
+    of_csv = F.array_min(F.transform(F.transform(records, cells_of), csv_evidence))
+    return F.when(F.col("route") == CSV, of_csv).otherwise(F.array_position("header", first_key).cast("int"))
 
-def _unless_taken(date_at: Column, as_id: Column) -> Column:
-    """The id is null where the date has taken its column."""
-    return F.when(~date_at.eqNullSafe(F.col("id_at")), as_id)
 
+def _with_roles(blocks: DataFrame) -> DataFrame:
+    """Named blocks with the positions ``id_at``, ``revenue_at`` and ``date_at``.
 
-def column_roles(files: DataFrame) -> DataFrame:
-    """Per readable drop with a data record, the names of its id, date and revenue columns."""
-    judged = (
-        _records_with_evidence(files)
-        .groupBy("file_name", "columns", "id_at", "revenue_at", "date_at")
-        .agg(F.min("evidence").alias("best"))
+    Where no name settles the date, ``evidence`` is the block's own, and the least of a file's blocks decides.
+    """
+    too_narrow = F.col("headerless") & (F.size("header") < _LAYOUT_DATE)
+    evidence, date_at = F.col("evidence"), F.col("date_at")
+    by_name = {
+        "id_at": F.coalesce(_first_present("order_id"), F.lit(1)),
+        "revenue_at": _first_present("revenue"),
+        "date_at": F.when(~too_narrow, _first_present("order_date")),
+    }
+    return (
+        name_columns(blocks, F.lit(list(SIX_COLUMNS)))
+        .withColumns(by_name)
+        .withColumn("evidence", F.when(date_at.isNull(), _evidence()))
+        .withColumns(
+            {
+                "date_named": date_at.isNotNull(),
+                "date_at": F.coalesce(date_at, F.when(evidence == _BY_LAYOUT, _LAYOUT_DATE).otherwise(evidence)),
+            }
+        )
     )
-    named_date, best = F.col("date_at"), F.col("best")
-    date_at = F.coalesce(named_date, _date_position(best))
-    return judged.select(
-        "file_name",
-        _unless_taken(date_at, F.get("columns", F.col("id_at") - 1)).alias("id_column"),
+
+
+def column_roles(files: DataFrame) -> DataFrame:
+    """Per readable drop with a data record, the names of its id, date and revenue columns.
+
+    The id is null where the date has taken its column. Only drops without a named date have their records parsed.
+    """
+    evidence, id_at, date_at = F.col("evidence"), F.col("id_at"), F.col("date_at")
+    roles = F.struct(
+        F.when(~date_at.eqNullSafe(id_at), F.get("columns", id_at - 1)).alias("id_column"),
         F.get("columns", date_at - 1).alias("date_column"),
         F.get("columns", F.col("revenue_at") - 1).alias("revenue_column"),
-        (named_date.isNull() & best.isNotNull() & (best != _BY_LAYOUT)).alias("date_detected"),
+        (evidence.isNotNull() & (evidence != _BY_LAYOUT)).alias("date_detected"),
     )
+    best = F.min(F.struct(evidence.isNull(), evidence, roles.alias("roles"))).alias("best")
+    judged = _with_roles(read_blocks(files)).where(F.col("data_records") > 0).groupBy("file_name").agg(best)
+    return judged.select("file_name", "best.roles.*")
 
 
-def dated_rows(files: DataFrame) -> DataFrame:
-    """``order_id`` and ``order_date`` of every data record, taken from the columns that ``column_roles`` picks.
+def _id_and_time() -> list[Column]:
+    id_at, date_at = F.col("id_at"), F.col("date_at")
+    order_id = F.when(~date_at["place"].eqNullSafe(id_at["place"]), text_at(id_at))
+    return [order_id.alias("order_id"), readable_time(text_at(date_at)).alias("order_date")]
 
-    The drops are parsed once. Only the records of files whose date column has to be detected are joined.
+
+def first_look(blocks: DataFrame, *also_by: Column) -> DataFrame:
+    """Parse the blocks, now, into the number of ``records`` and the latest ``order_date`` of each ``order_id``.
+
+    Only a record of a file that has several blocks and no named date cannot be read yet. It is kept as ``unsettled``
+    for ``latest_times``.
     """
-    rows = materialize(
-        _records_with_evidence(files).select(
-            *lineage(),
-            _unless_taken(F.col("date_at"), text_at(F.col("id_at"))).alias("order_id"),
-            text_at(F.col("date_at")).alias("order_date"),
-            "id_at",
-            "texts",
-            "evidence",
-        )
-    )
-    undecided = F.col("texts").isNotNull()
-    date_at = _date_position(F.col("best"))
-    best = F.min("evidence").alias("best")
-    detected = with_group_figures(rows.where(undecided), ["source_file"], [best], arrival_salt()).select(
-        _unless_taken(date_at, F.col("order_id")).alias("order_id"),
-        F.get("texts", date_at - 1).alias("order_date"),
-    )
-    return rows.where(~undecided).select("order_id", "order_date").unionByName(detected)
+    is_whole_file = F.size("records") == F.col("record_count")
+    bindings = {name: address(F.col(name)) for name in ("id_at", "date_at")}
+    bound = _with_roles(blocks).withColumns(bindings | {"settled": F.col("date_named") | is_whole_file})
+    unsettled = F.when(~F.col("settled"), F.struct(*lineage(), "id_at", "date_at", "evidence", "keys", "cells"))
+    rows = data_records(bound).select(*_id_and_time(), unsettled.alias("unsettled"), *also_by)
+    groups = rows.groupBy(*(name for name in rows.columns if name != "order_date"))
+    return materialize(groups.agg(F.max("order_date").alias("order_date"), F.count("*").alias("records")))
+
+
+def latest_times(looked_at: DataFrame) -> DataFrame:
+    """``order_times`` of the drops in a ``first_look``, by the columns that ``column_roles`` picks."""
+    is_settled, evidence = F.isnull("unsettled"), F.col("evidence")
+    best = F.min(F.struct(evidence.isNull(), evidence, "date_at"))["date_at"].alias("best")
+    open_rows = looked_at.where(~is_settled).select("unsettled.*")
+    judged = with_group_figures(open_rows, ["source_file"], [best], arrival_salt()).withColumn("date_at", F.col("best"))
+    settled = looked_at.where(is_settled).select("order_id", "order_date")
+    return order_times(settled.union(judged.select(_id_and_time())))

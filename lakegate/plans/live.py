@@ -1,5 +1,6 @@
 """Jobs that work straight from a real landing folder of mixed files, without rejecting any usable one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,28 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.operators import ingest
-from lakegate.operators.gold import daily_counts, daily_orders, order_times
+from lakegate.operators.gold import daily_counts, daily_orders
 from lakegate.operators.incremental import unhandled_files
-from lakegate.operators.roles import dated_rows
+from lakegate.operators.roles import first_look, latest_times
 from lakegate.quality.issues import issue_log, with_messages
 from lakegate.quality.live import live_checks, with_duplicate_samples
 from lakegate.quality.report import write_report
 from lakegate.session import run_together
-from lakegate.sources.landing import list_folder, manifest
+from lakegate.sources.blocks import read_blocks
+from lakegate.sources.landing import list_folder
 from lakegate.storage.batches import BatchTable
 from lakegate.storage.tables import Warehouse
 from lakegate.storage.workspace import materialize
 
 
-def ingest_folder(spark: SparkSession, landing: str, output: str, as_of: datetime | None = None) -> Warehouse:
-    """Store live ``bronze`` and ``silver``, the ``file_issues`` and the whole ``issue_log`` below ``output``."""
-    files, tables = list_folder(spark, landing), Warehouse(spark, output)
-    run_together(
-        spark,
-        lambda: tables.overwrite("bronze", ingest.bronze(files, as_of)),
-        lambda: tables.overwrite("file_issues", ingest.file_issues(files)),
-    )
-    bronze, faulty = tables.read("bronze"), tables.read("file_issues").drop("reason").withColumn("row_seq", F.lit(0))
+def _failures(files: DataFrame) -> DataFrame:
+    faulty = files.where(F.col("issue_code").isNotNull()).withColumnRenamed("file_name", "source_file")
+    return faulty.withColumn("reason", ingest.issue_reason())
+
+
+def ingest_folder(
+    spark: SparkSession, landing: str, output: str, as_of: datetime | None = None, columns: Sequence[str] = ()
+) -> Warehouse:
+    """Store live ``bronze`` and ``silver``, the explained ``file_issues`` and the ``issue_log`` below ``output``.
+
+    Of the senders' further columns, those named in ``columns`` become real ones.
+    """
+    tables = Warehouse(spark, output)
+    with ingest.parsed_once(list_folder(spark, landing), as_of) as (rows, files):
+        run_together(
+            spark,
+            lambda: tables.overwrite("bronze", ingest.widen(rows, columns)),
+            lambda: tables.overwrite("file_issues", _failures(files)),
+        )
+    bronze = tables.read("bronze")
+    faulty = tables.read("file_issues").select("source_file", "issue_code", F.lit(0).alias("row_seq"))
     issues = issue_log(bronze.unionByName(faulty, allowMissingColumns=True), as_of)
     run_together(
         spark,
@@ -40,7 +54,7 @@ def ingest_folder(spark: SparkSession, landing: str, output: str, as_of: datetim
 
 def gold_from_files(files: DataFrame, *, list_ids: bool = True) -> DataFrame:
     """Live Gold straight from the drops, bypassing Silver. Bad files are skipped."""
-    orders = order_times(dated_rows(files))
+    orders = latest_times(first_look(read_blocks(files)))
     return daily_orders(orders) if list_ids else daily_counts(orders)
 
 
@@ -57,7 +71,7 @@ def audit_folder(spark: SparkSession, landing: str, report_path: str, as_of: dat
 
 @dataclass(frozen=True)
 class BronzeJob:
-    """Append each landed file once to a typed Bronze table. The list of handled files is written last."""
+    """Append each delivery once to a typed Bronze table. The ledger of files and their issues is written last."""
 
     spark: SparkSession
     output: str
@@ -71,13 +85,22 @@ class BronzeJob:
         return BatchTable(self.spark, f"{self.output}/ingested_files")
 
     def run(self, files: DataFrame, as_of: datetime | None = None) -> None:
-        """Ingest the files that have not been ingested yet."""
+        """Ingest the deliveries that are new, or could not be accessed before."""
         batch_no = self._handled.next_batch()
-        pending = unhandled_files(files, self._handled.read_others(batch_no))
-        if pending is not None:
-            self._rows.write(ingest.typed_bronze(ingest.bronze(pending, as_of)), batch_no)
-            self._handled.write(manifest(pending), batch_no)
+        ledger = self._handled.read_others(batch_no)
+        handled = None if ledger is None else ledger.where(~F.col("issue_code").eqNullSafe(ingest.ACCESS_ERROR))
+        if (pending := unhandled_files(files, handled)) is None:
+            return
+        with ingest.parsed_once(pending, as_of) as (rows, entries):
+            self._rows.write(ingest.typed_bronze(rows), batch_no)
+            self._handled.write(entries, batch_no)
+        self._rows.tidy(batch_no)
+        self._handled.tidy(batch_no, cluster_by=["arrived_at"])
 
     def bronze(self) -> DataFrame:
         """The rows of all finished runs."""
         return self._rows.read(self._handled.batches())
+
+    def file_issues(self) -> DataFrame:
+        """Every delivery that a run could not use, with the run's ``batch_no`` and the explanation."""
+        return _failures(self._handled.read())

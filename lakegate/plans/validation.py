@@ -1,7 +1,9 @@
 """The scheduled validation job: gate every landed file, fill Silver and Quarantine, and keep a ledger.
 
-Landed files are never moved. The ledger says which have been handled, and is written last: a run that stopped
-before that is done again under the same batch number, which replaces whatever it had written.
+Landed files are never moved. The ledger says which deliveries have been handled, each known by its name, arrival
+time and size, so a new file under a used name is handled too. A file that could not be accessed is entered with that
+reason and tried again. A run first stages its parsed rows, and writes the ledger last. If it stops in between, the
+next run finishes it from the staged rows under the same batch number, which replaces whatever it had written.
 """
 
 import logging
@@ -11,15 +13,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.columns import ARRIVAL, NARROW
+from lakegate.columns import DELIVERY, NARROW
 from lakegate.functions.dates import day_literal, run_day
 from lakegate.functions.numbers import sum_or_zero
 from lakegate.monitoring.status_log import StatusLog
-from lakegate.operators.gates import MAX_RATIO, PROCESSED, REJECTED, accepted_rows, dispositions, read_orders
+from lakegate.operators.gates import MAX_RATIO, PROCESSED, REJECTED, SOURCE, accepted_rows, dispositions, read_orders
 from lakegate.operators.incremental import unhandled_files
 from lakegate.plans.loads import LoadRules, SilverStore
+from lakegate.sources.blocks import INACCESSIBLE
 from lakegate.sources.landing import UNSUPPORTED, list_folder
-from lakegate.storage.batches import BatchTable
+from lakegate.storage.batches import BATCH, BatchTable
 from lakegate.storage.workspace import materialize
 
 DAILY_SCHEDULE = "daily_validation"
@@ -36,10 +39,12 @@ class ValidationJob:
     spark: SparkSession
     output: str
     limit: float = MAX_RATIO
+    table_format: str = "parquet"
 
     @property
     def _store(self) -> SilverStore:
-        return SilverStore(self.spark, self.output, LoadRules(order=("run_day", *ARRIVAL)))
+        rules = LoadRules(order=("arrived_at", "source_file", "size_bytes", "row_seq"))
+        return SilverStore(self.spark, self.output, rules, self.table_format)
 
     @property
     def _ledger(self) -> BatchTable:
@@ -49,25 +54,39 @@ class ValidationJob:
     def status_log(self) -> StatusLog:
         return StatusLog(self.spark, f"{self.output}/status")
 
+    @property
+    def _staged(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.output}/staged")
+
     def _pending(self, files: DataFrame) -> DataFrame | None:
-        return unhandled_files(files, self._ledger.read_others(self._ledger.next_batch()))
+        ledger = self._ledger.read_others(self._ledger.next_batch())
+        handled = None if ledger is None else ledger.where(~F.col("reason").eqNullSafe(INACCESSIBLE))
+        return unhandled_files(files, handled)
 
     def run(self, files: DataFrame, as_of: datetime | None = None) -> None:
-        """Handle the files that the ledger does not list yet. Each is parsed once."""
-        batch_no, pending = self._ledger.next_batch(), self._pending(files)
-        if pending is None:
+        """Finish a stopped run, then handle the deliveries that the ledger does not list yet. Each is parsed once."""
+        if (batch_no := self._ledger.next_batch()) in self._staged.batches():
+            self._store_batch(batch_no, as_of)
+            batch_no += 1
+        if (pending := self._pending(files)) is None:
             _log.debug("No new files for %s", self.output)
             return
+        self._staged.write(read_orders(pending), batch_no)
+        self._store_batch(batch_no, as_of)
+
+    def _store_batch(self, batch_no: int, as_of: datetime | None) -> None:
+        """Judge the staged files, append their rows and then enter them in the ledger."""
+        orders, store = self._staged.read([batch_no]), self._store
         day = run_day(F.col("arrived_at")).alias("run_day")
-        orders = read_orders(pending).persist()
-        try:
-            verdicts = materialize(dispositions(orders, self.limit))
-            rows = orders.where(F.col("row_seq") > 0).select(*NARROW, *ARRIVAL, day)
-            self._store.write(accepted_rows(rows, verdicts, stored=True), batch_no, as_of)
-        finally:
-            orders.unpersist()
-        self._ledger.write(verdicts.select(F.col("source_file").alias("file_name"), *_VERDICT, day), batch_no)
+        verdicts = materialize(dispositions(orders, self.limit))
+        rows = orders.where(F.col("row_seq") > 0).select(*NARROW, *SOURCE, "row_seq", day)
+        store.write(accepted_rows(rows, verdicts, stored=True), batch_no, as_of)
+        entries = verdicts.withColumnRenamed("source_file", "file_name").select(*DELIVERY, *_VERDICT, day)
+        self._ledger.write(entries, batch_no)
+        self._staged.remove_own(batch_no)
         _log.info("Finished validation batch %d in %s", batch_no, self.output)
+        store.tidy(batch_no)
+        self._ledger.tidy(batch_no, cluster_by=["arrived_at"])
 
     def run_folder(self, landing: str, as_of: datetime | None = None) -> None:
         """Handle the new files of a real landing folder."""
@@ -96,7 +115,7 @@ class ValidationJob:
             self.run(due, as_of)
 
     def ledger(self) -> DataFrame:
-        """One row per handled file, with its disposition and figures."""
+        """One row per handled delivery, with its disposition and figures."""
         return self._ledger.read()
 
     def silver(self) -> DataFrame:
@@ -107,6 +126,11 @@ class ValidationJob:
         """The rows of accepted files that lack a required field, from the finished runs."""
         return self._store.quarantine.read(self._ledger.batches())
 
+    def deliveries(self) -> DataFrame:
+        """The ledger, with the ``new_orders`` that each delivery has added to Silver."""
+        added = self.silver().groupBy(*SOURCE, BATCH).count().toDF(*DELIVERY, BATCH, "new_orders")
+        return self.ledger().join(added, [*DELIVERY, BATCH], "left").fillna(0, ["new_orders"])
+
     def daily_runs(self) -> DataFrame:
         """Per run day, the files by disposition and what became of the rows of the processed ones."""
         disposition = F.col("disposition")

@@ -3,10 +3,12 @@
 A block has everything needed to parse it, so no reader joins rows back to their file, and the blocks of a large
 file are parsed by many tasks. Every file has a first block, even if it has no records. The columns are:
 
-``file_name``, ``arrived_at``, ``route``
+``file_name``, ``arrived_at``, ``size_bytes``, ``route``
     as in the manifest.
 ``state``
     ``readable``, ``unreadable`` (invalid UTF-8 or JSON), ``inaccessible`` or ``unsupported``.
+``fault``
+    if asked for, why the file is unreadable or inaccessible: ``cause``, the ``offset`` of a bad byte, and ``detail``.
 ``shape``
     ``array``, ``object`` or ``lines`` for JSON.
 ``header``
@@ -20,11 +22,13 @@ file are parsed by many tasks. Every file has a first block, even if it has no r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakegate.columns import DELIVERY
 from lakegate.functions import csv_text, json_text
+from lakegate.functions.text import strip
 from lakegate.operators.skew import lookup_join, salt
 from lakegate.sources import fetch
 from lakegate.sources.cuts import cut_into_parts
-from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, route
+from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, route, with_sizes
 from lakegate.storage.files import estimated_bytes
 from lakegate.storage.workspace import materialize
 
@@ -35,7 +39,16 @@ BLOCK_RECORDS = 10_000
 _BOM = "\N{BYTE ORDER MARK}"
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _EVEN_ANYWAY_BYTES = 1 << 30
-_FILE = ("file_name", "arrived_at", "route")
+_FILE = (*DELIVERY, "route")
+
+_FAULT = "struct<cause: string, offset: bigint, detail: string>"
+_EXCERPT_CHARACTERS = 120
+_NO_SHAPE = "the JSON is neither one complete array of objects, nor one object, nor one object on each line"
+# The well-formed UTF-8 sequences of the Unicode standard, over bytes read as Latin-1.
+_VALID_UTF8 = (
+    r"\A(?:[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|(?:\xE0[\xA0-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+    r"|(?:[\xE1-\xEC\xEE\xEF]|\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2})*+"
+)
 
 
 def read_blocks(
@@ -43,54 +56,90 @@ def read_blocks(
     only: str | None = None,
     *,
     spread: bool = True,
+    explain: bool = False,
     block_records: int = BLOCK_RECORDS,
     part_bytes: int = fetch.PART_BYTES,
 ) -> DataFrame:
-    """The blocks of all files, or ``only`` of those of one route. Turn ``spread`` off if no record will be read."""
-    routed = files.withColumn("route", route())
+    """The blocks of all files, or ``only`` of those of one route.
+
+    Turn ``spread`` off if no record will be read, and ``explain`` on to have ``fault`` filled in.
+    """
+    routed = with_sizes(files).withColumn("route", route())
     if only:
         routed = routed.where(F.col("route") == only)
     if is_listing(files):
-        return _folder_blocks(routed, block_records, part_bytes)
+        return _into_blocks(_folder_parts(routed, part_bytes, explain), block_records)
 
     # A table cell holds at most 2 GB. Where every core has about that much to read, no stored file can hold up
-    # the rest, and nothing is shuffled. Smaller tables have their blocks spread, and tiny ones their files too.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    bytes_per_core = estimated_bytes(files) // cores
+    # the rest, and nothing is shuffled. Smaller tables have their blocks rebalanced, and tiny ones their files too.
+    bytes_per_core = estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
     if bytes_per_core < _SMALLEST_SPLIT_BYTES:
-        routed = routed.repartition(cores, "file_name")
-    blocks = _into_blocks(_as_whole_files(_frame(fetch.whole_files(routed))), block_records)
+        routed = routed.hint("rebalance", "file_name", "arrived_at")
+    parts = fetch.whole_files(routed).withColumns({"offset": F.lit(0), "error": F.lit(None).cast("string")})
+    blocks = _into_blocks(_as_whole_files(_frame(parts, explain)), block_records)
     if spread and bytes_per_core < _EVEN_ANYWAY_BYTES:
-        return blocks.repartition(cores, "file_name", "records_before")
+        return blocks.hint("rebalance", "file_name", "arrived_at", "records_before")
     return blocks
 
 
-def _folder_blocks(listing: DataFrame, block_records: int, part_bytes: int) -> DataFrame:
-    """Blocks of the files of a real folder: small files are fetched whole, large ones in parts."""
+def _folder_parts(listing: DataFrame, part_bytes: int, explain: bool) -> DataFrame:
+    """The framed parts of the files of a real folder: small files are fetched whole, large ones are cut."""
     size = F.when(F.col("route") != UNSUPPORTED, F.col("size_bytes")).otherwise(0)
     tasks, largest = fetch.workload(listing, size)
 
     small = fetch.whole_files(listing.where(size <= part_bytes))
-    parts = _as_whole_files(_frame(fetch.fetch_parts(small, part_bytes, tasks)))
+    parts = _as_whole_files(_frame(fetch.fetch_parts(small, part_bytes, tasks), explain))
     if largest > part_bytes:
         large = cut_into_parts(listing.where(size > part_bytes), part_bytes, tasks)
-        parts = parts.unionByName(_as_cut_files(_frame(fetch.fetch_parts(large, part_bytes, tasks))))
-    return _into_blocks(parts, block_records)
+        parts = parts.unionByName(_as_cut_files(_frame(fetch.fetch_parts(large, part_bytes, tasks), explain)))
+    return parts
+
+
+def as_fault(cause: str, detail: Column | str, offset: Column | None = None) -> Column:
+    """Why a file or a part cannot be used. The least fault of a file's parts, by cause and offset, is the file's."""
+    return F.struct(F.lit(cause), F.lit(offset), F.lit(detail)).cast(_FAULT)
+
+
+def _part_fault() -> Column:
+    """The fault of a framed part that is not well-formed."""
+    sound_bytes = F.length(F.regexp_extract(F.decode("file_bytes", "ISO-8859-1"), _VALID_UTF8, 0))
+    offset = F.col("offset") + sound_bytes
+    bad_byte = F.hex(F.substring("file_bytes", sound_bytes + 1, F.lit(1)))
+    bad_record = F.get(F.filter("records", lambda _, place: F.get("keys", place).isNull()), 0)
+    stray = F.regexp_replace("outline", r"\A\s*+\[?(?:\s*+\{\}\s*+,?)*+", "")
+    syntax = (
+        F.when(bad_record.isNotNull(), F.format_string("this record is not valid JSON: %s", _excerpt(bad_record)))
+        .when(stray.rlike(r"\A\s*+\{"), F.format_string("this record never closes: %s", _excerpt(stray)))
+        .when(stray.rlike(r"[^\s\]]"), F.format_string("a JSON object was expected at: %s", _excerpt(stray)))
+        .otherwise(_NO_SHAPE)
+    )
+    encoding = F.format_string("the byte 0x%s at offset %d is not valid UTF-8", bad_byte, offset)
+    return (
+        F.when(F.isnull("file_bytes"), as_fault(INACCESSIBLE, F.coalesce("error", F.lit("the content is missing"))))
+        .when(F.isnull("text"), as_fault("invalid_encoding", encoding, offset))
+        .otherwise(as_fault("invalid_json", syntax))
+    )
+
+
+def _excerpt(text: Column) -> Column:
+    return strip(F.substring(text, 1, _EXCERPT_CHARACTERS))
 
 
-def _frame(parts: DataFrame) -> DataFrame:
+def _frame(parts: DataFrame, explain: bool) -> DataFrame:
     """Decode each part and find its records, its header and whether it is well-formed by itself."""
     is_csv, is_json = F.col("route") == CSV, F.col("route") == JSON
     content, text, found = F.col("file_bytes").cast("string"), F.col("text"), F.col("records")
     unmarked = F.when((F.col("start") == 0) & content.startswith(_BOM), F.substr(content, F.lit(2)))
     sound_json = F.col("shape").isNotNull() & F.forall("keys", lambda keys: keys.isNotNull())
+    well_formed = F.when(is_csv, found.isNotNull()).otherwise(sound_json)
     header = F.when(is_csv, csv_text.cells(F.get(found, 0))).otherwise(F.array_distinct(F.flatten("keys")))
     return (
         parts.withColumn("text", F.when(is_csv | is_json, F.try_validate_utf8(unmarked.otherwise(content))))
+        .withColumn("frames", F.when(is_json, json_text.frames(text)))
         .withColumns(
             {
-                "records": F.when(is_csv, csv_text.records(text)).otherwise(json_text.objects(text)),
-                "outline": F.when(is_json, json_text.outline(text)),
+                "records": F.when(is_csv, csv_text.records(text)).otherwise(json_text.objects(F.col("frames"))),
+                "outline": json_text.outline(F.col("frames")),
             }
         )
         .withColumns(
@@ -105,7 +154,8 @@ def _frame(parts: DataFrame) -> DataFrame:
             "shape",
             "records",
             F.col("file_bytes").isNotNull().alias("accessible"),
-            F.when(is_csv, found.isNotNull()).otherwise(sound_json).alias("well_formed"),
+            well_formed.alias("well_formed"),
+            (F.when(~well_formed, _part_fault()) if explain else F.lit(None).cast(_FAULT)).alias("fault"),
             header.alias("header"),
         )
     )
@@ -138,6 +188,7 @@ def _as_cut_files(parts: DataFrame) -> DataFrame:
             file_shape.alias("shape"),
             F.every("accessible").over(whole).alias("accessible"),
             F.every("well_formed").over(whole).alias("well_formed"),
+            F.min("fault").over(whole).alias("fault"),
             F.sum(count).over(whole).alias("record_count"),
             (F.sum(count).over(whole.orderBy("start")) - count).alias("records_before"),
         )
@@ -189,4 +240,8 @@ def _into_blocks(parts: DataFrame, block_records: int) -> DataFrame:
 
     last = F.greatest(F.when(readable, F.size("records") - 1), F.lit(0))
     offsets = F.sequence(F.lit(0), last, F.lit(block_records))
-    return parts.withColumn("state", state).select(*_FILE, F.inline(F.transform(offsets, block)))
+    blank = as_fault("no_content", F.lit("the file is empty or only white space"))
+    misshapen = F.when(F.col("record_count") == 0, blank).otherwise(as_fault("invalid_json", F.lit(_NO_SHAPE)))
+    fault = F.when(F.col("well_formed") & ~complete, misshapen).otherwise(F.col("fault"))
+    judged = parts.withColumns({"state": state, "fault": fault})
+    return judged.select(*_FILE, "fault", F.inline(F.transform(offsets, block)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakegate.sources.blocks import READABLE, read_blocks
 from lakegate.sources.catalog import infer_csv_types
-from lakegate.sources.landing import CSV, list_file
+from lakegate.sources.landing import CSV, list_folder
 from lakegate.sources.records import data_records, name_columns
 from lakegate.sources.scans import READERS, lineage
 
@@ -19,7 +19,7 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, with_
 
     A column without a name is called ``column_N``. An unreadable or empty file raises ``ValueError``.
     """
-    file = list_file(spark, path)
+    file = list_folder(spark, path)
     blocks = read_blocks(file, CSV)
     first = blocks.select("state", "header").first()
     if first is None or first.state != READABLE or not first.header:

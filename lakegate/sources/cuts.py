@@ -74,9 +74,9 @@ def _scan_json(data: bytes, start: int, quoted: int, is_array: bool) -> _Scan:
 def _after_delimiter(file: pa.NativeFile, offset: int) -> int:
     """Move a range boundary to just after a comma or line feed, where no escape or doubled quote is pending."""
     while 0 < offset < file.size():
-        if found := _DELIMITER.search(file.read_at(fetch.PEEK_BYTES, offset)):
+        if found := _DELIMITER.search(file.read_at(fetch.STEP_BYTES, offset)):
             return offset + found.end()
-        offset += fetch.PEEK_BYTES
+        offset += fetch.STEP_BYTES
     return min(offset, file.size())
 
 

@@ -12,6 +12,8 @@ SCHEMAS = {
         f"order_date string, discount_code string, {_LINEAGE}"
     ),
     "narrow_orders": f"order_id string, order_date string, product string, revenue double, {_LINEAGE}",
+    "branch_orders": f"order_id string, order_date string, product string, revenue double, {_LINEAGE}",
+    "partner_orders": f"order_id string, order_date string, sender string, {_LINEAGE}",
     "people": "person_id bigint, person_name string, age int",
     "run_events": (
         "event_id bigint, status string, dag_id string, task_id string, run_id string, message string, "

@@ -2,50 +2,59 @@
 
 import codecs
 from collections.abc import Iterator
-from contextlib import suppress
+from functools import cache
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, open_location
+from lakegate.functions.text import MAX_VALUE_BYTES
+from lakegate.sources.landing import CSV, JSON, UNSUPPORTED, is_listing, with_sizes
 from lakegate.storage.workspace import materialize
 
 PART_BYTES = 16 << 20
-PEEK_BYTES = 64 << 10
+STEP_BYTES = 64 << 10
 
 # A task fetches about this much, counting each file for more than its size, as opening it takes time too.
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 128 << 10
 
-# A Spark value ends at 2 GB.
-_MAX_PART_BYTES = 1 << 30
 
+class OversizedRecordError(OSError):
+    """A stretch without any record boundary is more than Spark can hold in one value."""
 
-class EndlessRecordError(OSError):
-    """A stretch without any record boundary is too long to be held in one value."""
 
+# These concern one file, and are reported with it. Any other error, such as a broken connection, fails the task,
+# which Spark retries.
+FILE_FAULTS = (FileNotFoundError, PermissionError, OversizedRecordError)
 
-# These make one file inaccessible. Any other error, such as a broken connection, fails the task, which Spark retries.
-FILE_FAULTS = (FileNotFoundError, PermissionError, EndlessRecordError)
+
+@cache
+def _file_system(scheme: str, authority: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    """Open a listed file for reading at any offset."""
-    system, path = open_location(uri)
-    return system.open_input_file(path)
+    """Open a listed file, given by its qualified Hadoop path, for reading at any offset."""
+    scheme, _, rest = uri.partition(":")
+    authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
+    system, root = _file_system(scheme, authority)
+    return system.open_input_file(f"{root.rstrip('/')}/{path}")
 
 
 def read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
     """The bytes from ``start`` up to ``end``."""
-    if end - start > _MAX_PART_BYTES:
-        raise EndlessRecordError(f"No record boundary in {end - start} bytes")
+    if end - start > MAX_VALUE_BYTES:
+        raise OversizedRecordError(f"no record ends in {end - start} bytes, more than Spark can hold; is a quote open?")
     return file.read_at(end - start, start)
 
 
 def starts_with_bracket(file: pa.NativeFile) -> bool:
-    """Whether a JSON file sets out to be an array."""
-    return file.read_at(PEEK_BYTES, 0).removeprefix(codecs.BOM_UTF8).lstrip().startswith(b"[")
+    """Whether a JSON file sets out to be an array, after however much white space."""
+    start = len(codecs.BOM_UTF8) if file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8 else 0
+    stretches = (file.read_at(STEP_BYTES, offset).lstrip() for offset in range(start, file.size(), STEP_BYTES))
+    return next(filter(None, stretches), b"").startswith(b"[")
 
 
 def ranges_of(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -53,16 +62,21 @@ def ranges_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in ("path", "route", "start", "end")), strict=True)
 
 
-def _read_part(uri: str, route: str, start: int, end: int | None) -> bytes | None:
-    """A part's bytes. A part of a JSON array gets brackets of its own, in place of the comma it was cut at."""
+def _read_part(uri: str, route: str, start: int, end: int | None) -> tuple[bytes | None, int, str | None]:
+    """A part's bytes and the offset that they stand at in the file, or the error that reading them met.
+
+    A part of a JSON array gets brackets of its own, in place of the commas that it was cut at.
+    """
     if route == UNSUPPORTED:
-        return b""
-    with suppress(*FILE_FAULTS), open_file(uri) as file:
-        data = read_range(file, start, file.size() if end is None else end)
-        if route == JSON and (start or end) and starts_with_bracket(file):
-            return (b"[" if start else b"") + (data if end is None else data[:-1] + b"]")
-        return data
-    return None
+        return b"", start, None
+    try:
+        with open_file(uri) as file:
+            data = read_range(file, start, file.size() if end is None else end)
+            if route == JSON and (start or end) and starts_with_bracket(file):
+                return (b"[" if start else b"") + (data if end is None else data[:-1] + b"]"), max(start - 1, 0), None
+            return data, start, None
+    except FILE_FAULTS as error:
+        return None, start, f"{type(error).__name__}: {error}"
 
 
 def whole_files(listing: DataFrame) -> DataFrame:
@@ -77,24 +91,25 @@ def workload(listing: DataFrame, size: Column) -> tuple[int, int]:
 
 
 def fetch_parts(parts: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
-    """Add each part's content as ``file_bytes``, null where the file is inaccessible.
+    """Add each part's content as ``file_bytes`` and its ``offset``, or the ``error`` if the file cannot be read.
 
     A task hands on what it has fetched whenever that reaches ``part_bytes``, which bounds its memory.
     """
+    kinds = pa.struct({"file_bytes": pa.binary(), "offset": pa.int64(), "error": pa.string()})
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held = [], 0
             for done, row in enumerate(ranges_of(batch), 1):
                 contents.append(_read_part(*row))
-                held += len(contents[-1] or b"")
+                held += len(contents[-1][0] or b"")
                 if held >= part_bytes or done == batch.num_rows:
-                    fetched = batch.slice(done - len(contents), len(contents))
-                    yield fetched.append_column("file_bytes", pa.array(contents, pa.binary()))
+                    columns = batch[done - len(contents) : done].columns + pa.array(contents, kinds).flatten()
+                    yield pa.record_batch(columns, batch.schema.names + kinds.names)
                     contents, held = [], 0
 
     spread = parts.repartition(tasks, "file_name", "start")
-    return spread.mapInArrow(fetch, f"{parts.schema.toDDL()}, file_bytes binary")
+    return spread.mapInArrow(fetch, f"{parts.schema.toDDL()}, file_bytes binary, offset bigint, error string")
 
 
 def content_digests(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -104,8 +119,7 @@ def content_digests(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
     """
     digest = F.sha2("file_bytes", 256).alias("digest")
     if not is_listing(files):
-        size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-        return materialize(files.select("file_name", "arrived_at", size, digest))
+        return materialize(with_sizes(files).select("file_name", "arrived_at", "size_bytes", digest))
 
     start, size = F.col("start"), F.col("size_bytes")
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), size, F.lit(part_bytes))))

@@ -5,61 +5,27 @@ content in ``file_bytes`` or, when it lists a real folder, ``path`` and ``size_b
 like any DataFrame: content is fetched only for the files that remain.
 """
 
-from functools import cache
-
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.storage import files as storage
+from lakegate.functions.dates import from_epoch_millis
+from lakegate.storage.files import listing
 
 CSV, JSON, UNSUPPORTED = "csv", "json", "unsupported"
 
 
-@cache
-def _file_system(scheme: str, authority: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-
-
-def open_location(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a qualified Hadoop path, and the path within it."""
-    scheme, _, rest = uri.partition(":")
-    authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
-    system, root = _file_system(scheme, authority)
-    return system, f"{root.rstrip('/')}/{path}"
-
-
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List the files of a real folder, without its subfolders; a file arrived when it was last modified.
+    """List the files of a real folder without its subfolders, or one file. A file arrived when it was last modified.
 
     Spark's own file sources would leave out empty files and names that start with ``_`` or ``.``, and every
     landed file has to be accounted for.
     """
-    uri = storage.qualified(spark, folder).rstrip("/")
-    system, path = open_location(uri)
-    return _listing(spark, uri, [entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file])
-
-
-def list_file(spark: SparkSession, file: str) -> DataFrame:
-    """A listing of one real file."""
-    uri = storage.qualified(spark, file)
-    system, path = open_location(uri)
-    entry = system.get_file_info(path)
-    if not entry.is_file:
-        raise FileNotFoundError(f"No file at {file}")
-    return _listing(spark, uri.rpartition("/")[0], [entry])
-
-
-def _listing(spark: SparkSession, uri: str, entries: list[FileInfo]) -> DataFrame:
-    """Built from plain rows, whose size Spark takes as unknown.
-
-    From an Arrow table, it would take everything read from the files to be as small as their listing, and
-    broadcast it.
-    """
-    rows = [
-        (entry.base_name, entry.mtime.replace(tzinfo=None), entry.size, f"{uri}/{entry.base_name}") for entry in entries
-    ]
-    return spark.createDataFrame(rows, "file_name string, arrived_at timestamp_ntz, size_bytes bigint, path string")
+    return listing(spark, folder).select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        from_epoch_millis(F.col("modified")).alias("arrived_at"),
+        "size_bytes",
+        "path",
+    )
 
 
 def is_listing(files: DataFrame) -> bool:
@@ -78,9 +44,13 @@ def route() -> Column:
     return F.when(ending == ".csv", CSV).when(ending == ".json", JSON).otherwise(UNSUPPORTED)
 
 
+def with_sizes(files: DataFrame) -> DataFrame:
+    """The files with their ``size_bytes``, which a listing has already."""
+    return files if is_listing(files) else files.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
+
+
 def manifest(files: DataFrame) -> DataFrame:
     """Name, extension, size, arrival time and route of every file."""
-    size = F.col("size_bytes") if is_listing(files) else F.length("file_bytes").cast("bigint")
-    return files.select(
-        "file_name", extension().alias("extension"), size.alias("size_bytes"), "arrived_at", route().alias("route")
+    return with_sizes(files).select(
+        "file_name", extension().alias("extension"), "size_bytes", "arrived_at", route().alias("route")
     )

@@ -45,30 +45,35 @@ def name_columns(
     is_csv, header, headerless = F.col("route") == CSV, F.col("header"), F.col("headerless")
     lacks_header = F.lit(False) if layout is None else is_csv & ~is_header(header)
     own_names = F.transform(header, normal_name)
-    names = targets = F.col("_names")
-
-    named = blocks.withColumn("headerless", lacks_header).withColumns(
-        {
-            "_names": own_names if layout is None else F.when(headerless, layout).otherwise(own_names),
-            "header_records": (is_csv & ~headerless & (F.col("record_count") > 0)).cast("int"),
-        }
-    )
-    if aliases:
-        renames = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair))
-        named = named.withColumn("_targets", F.transform(names, lambda name: F.coalesce(renames[name], name)))
-        targets = F.col("_targets")
+    names, targets, ordered, repeated = map(F.col, ("_names", "_targets", "_ordered", "_repeated"))
 
     def winner(target: Column, index: Column) -> Column:
         rivals = F.when(F.array_contains(names, target), names).otherwise(targets)
-        return F.when(F.array_position(rivals, target) == index + 1, target)
+        return F.when(~F.array_contains(repeated, target) | (F.array_position(rivals, target) == index + 1), target)
 
-    all_differ = F.size(F.array_distinct(targets)) == F.size(targets)
-    return named.withColumns(
-        {
-            "columns": F.when(all_differ, targets).otherwise(F.transform(targets, winner)),
-            "data_records": F.col("record_count") - F.col("header_records"),
-        }
-    ).drop("_names", "_targets")
+    return (
+        blocks.withColumn("headerless", lacks_header)
+        .withColumns(
+            {
+                "_names": own_names if layout is None else F.when(headerless, layout).otherwise(own_names),
+                "header_records": (is_csv & ~headerless & (F.col("record_count") > 0)).cast("int"),
+            }
+        )
+        .withColumn("_targets", F.transform(names, lambda name: _aliased(name, aliases)) if aliases else names)
+        .withColumn("_ordered", F.sort_array(targets))
+        .withColumn("_repeated", F.array_distinct(F.filter(ordered, lambda name, at: name == F.get(ordered, at + 1))))
+        .withColumns(
+            {
+                "columns": F.when(F.size(repeated) == 0, targets).otherwise(F.transform(targets, winner)),
+                "data_records": F.col("record_count") - F.col("header_records"),
+            }
+        )
+        .drop("_names", "_targets", "_ordered", "_repeated")
+    )
+
+
+def _aliased(name: Column, aliases: Mapping[str, str]) -> Column:
+    return F.coalesce(F.create_map(*(F.lit(text) for pair in aliases.items() for text in pair))[name], name)
 
 
 def has_columns(names: Sequence[str]) -> Column:
@@ -81,78 +86,97 @@ def positions_of(names: Sequence[str]) -> Column:
     return F.transform(F.lit(list(names)), lambda name: F.array_position("columns", name).cast("int"))
 
 
-def data_records(named: DataFrame, usable: Column | None = None, *, keep_files: bool = False) -> DataFrame:
+def data_records(named: DataFrame, usable: Column | None = None, *, about_file: Column | None = None) -> DataFrame:
     """One row per data record of the ``usable`` blocks: the block's columns, ``row_seq``, ``cells`` and ``keys``.
 
     ``keys`` names the cells of a JSON record and is null for CSV; the functions below read both alike. With
-    ``keep_files`` every file also gives one row without cells whose ``row_seq`` is 0, so that files and records can
-    be judged in the same scan.
+    ``about_file`` every file also gives one row without cells whose ``row_seq`` is 0 and that alone has this value
+    as ``file``, so that files and records can be judged in the same scan.
+
+    Do not read ``header`` or ``columns`` from the result: a JSON file may have as many keys as records, and each
+    record would carry them all.
     """
     texts = F.col("records") if usable is None else F.when(usable, F.col("records")).otherwise(F.array())
-    place, record = F.col("_place"), F.col("_record")
+    place, record = F.col("_place"), F.col("_entry")
     row_seq = F.col("records_before") + place - F.col("header_records")
     wanted = (place > 0) & (row_seq > 0)
-    if keep_files:
+    entries, added = F.concat(F.array(F.lit(None).cast("string")), texts), {}
+    if about_file is not None:
         wanted |= (place == 0) & F.col("is_first")
+        entries = F.arrays_zip(entries.alias("record"), F.array(F.when(F.col("is_first"), about_file)).alias("file"))
+        record, added = record["record"], {"file": record["file"]}
 
     is_csv = F.col("route") == CSV
+    added["row_seq"] = F.when(place > 0, row_seq).otherwise(0)
+    added["cells"], added["keys"] = cells_of(record), F.when(~is_csv, json_text.keys(record))
+    exploded = named.select("*", F.posexplode(entries).alias("_place", "_entry"))
+    return exploded.where(wanted).withColumns(added).drop("records", "_place", "_entry")
+
+
+def cells_of(record: Column) -> Column:
+    """The texts of a raw record of a block: a CSV's cells, or a JSON object's values in the order of its keys."""
     json_cells = F.transform(json_text.raw_values(record), json_text.value_text)
-    with_file_slot = F.concat(F.array(F.lit(None).cast("string")), texts)
-    return (
-        named.select("*", F.posexplode(with_file_slot).alias("_place", "_record"))
-        .where(wanted)
-        .withColumns(
-            {
-                "row_seq": F.when(place > 0, row_seq).otherwise(0),
-                "cells": F.when(is_csv, csv_text.cells(record)).otherwise(json_cells),
-                "keys": F.when(~is_csv, json_text.keys(record)),
-            }
-        )
-        .drop("records", "_place", "_record")
-    )
+    return F.when(F.col("route") == CSV, csv_text.cells(record)).otherwise(json_cells)
+
+
+def address(position: Column) -> Column:
+    """Where a block's records have the column at a position counted from 1: a CSV's ``place``, or a JSON ``key``."""
+    key = F.when(F.col("route") != CSV, F.get("header", position - 1))
+    return F.struct((position - 1).cast("int").alias("place"), key.alias("key"))
 
 
 def _text_under(key: Column) -> Column:
     return F.when(key.isNotNull(), json_text.value_of(F.col("keys"), F.col("cells"), key))
 
 
-def text_at(position: Column) -> Column:
-    """A data record's text in its file's column at a position counted from 1; null if it has none there."""
-    return F.when(F.isnull("keys"), F.get("cells", position - 1)).otherwise(_text_under(F.get("header", position - 1)))
+def text_at(found: Column) -> Column:
+    """A data record's text at an ``address``; null if it has none there."""
+    return F.when(F.isnull("keys"), F.get("cells", found["place"])).otherwise(_text_under(found["key"]))
+
+
+def own_fields() -> Column:
+    """A data record's cells, each with its ``text`` and its ``place`` in a CSV or its ``key`` in JSON."""
 
+    def field(place: Column | None, key: Column | None, text: Column) -> Column:
+        return F.struct(F.lit(place), F.lit(key), text).cast("struct<place: int, key: string, text: string>")
 
-def all_texts() -> Column:
-    """A data record's cells in the order of its file's columns. Zipping maps matches the keys by hashing."""
-    keys, cells, header = F.col("keys"), F.col("cells"), F.col("header")
-    merged = F.map_zip_with(F.map_from_arrays(header, header), json_text.members(keys, cells), lambda _, __, own: own)
-    return F.when(keys != header, F.map_values(merged)).otherwise(cells)
+    members = F.map_entries(json_text.members(F.col("keys"), F.col("cells")))
+    of_json = F.transform(members, lambda member: field(None, member["key"], member["value"]))
+    return F.when(F.isnull("keys"), F.transform("cells", lambda text, at: field(at, None, text))).otherwise(of_json)
 
 
 def read_columns(
-    named: DataFrame, names: Sequence[str], usable: Column | None = None, *, keep_files: bool = False
+    named: DataFrame,
+    names: Sequence[str],
+    usable: Column | None = None,
+    *,
+    about_file: Column | None = None,
+    others: bool = False,
 ) -> DataFrame:
     """``data_records`` with the text of the named columns, null where absent, in a struct called ``row``.
 
-    A JSON record is first reduced to the wanted keys, so it does not matter how many others its file has.
+    With ``others``, a map of that name has the record's non-null texts in its file's further named columns, none of
+    which may go by an alias. A JSON record costs as much as its own keys, however many its file has.
     """
     is_csv, positions = F.col("route") == CSV, positions_of(names)
-    bound = named.withColumns(
-        {
-            "_wanted_keys": F.when(~is_csv, F.transform(positions, lambda at: F.get("header", at - 1))),
-            "_positions": F.when(is_csv, positions).otherwise(F.sequence(F.lit(1), F.lit(len(names)))),
-        }
-    )
-    texts = F.when(is_csv, F.col("cells")).otherwise(F.transform("_wanted_keys", _text_under))
+    bindings = {
+        "_wanted_keys": F.when(~is_csv, F.transform(positions, lambda at: F.get("header", at - 1))),
+        "_positions": F.when(is_csv, positions).otherwise(F.sequence(F.lit(1), F.lit(len(names)))),
+    }
+    added = {"_texts": F.when(is_csv, F.col("cells")).otherwise(F.transform("_wanted_keys", _text_under))}
+    if others:
+        further = F.transform("columns", lambda name: F.when(~name.isin("", *names), name))
+        spoken_for = F.zip_with("header", further, lambda key, name: F.when(name.isNull(), key))
+        bindings |= {"_further": F.when(is_csv, further), "_spoken_for": F.when(~is_csv, F.array_compact(spoken_for))}
+        added["others"] = _further_fields()
     row = F.struct(*(F.get("_texts", F.col("_positions")[index] - 1).alias(name) for index, name in enumerate(names)))
-    records = data_records(bound, usable, keep_files=keep_files)
-    return records.withColumn("_texts", texts).withColumn("row", row).drop("_wanted_keys", "_positions", "_texts")
-
-
-def named_fields(excluded: Sequence[str] = ()) -> Column:
-    """A data record's non-null texts by column name, over the file's named columns but the ``excluded``."""
+    records = data_records(named.withColumns(bindings), usable, about_file=about_file)
+    return records.withColumns(added).withColumn("row", row).drop(*bindings, "_texts")
 
-    def is_wanted(field: Column) -> Column:
-        return ~field["name"].isin("", *excluded) & field["text"].isNotNull()
 
-    fields = F.arrays_zip(F.col("columns").alias("name"), all_texts().alias("text"))
-    return F.map_from_entries(F.filter(fields, is_wanted))
+def _further_fields() -> Column:
+    pairs = F.arrays_zip(F.col("_further").alias("name"), F.col("cells").alias("text"))
+    of_csv = F.map_from_entries(F.filter(pairs, lambda pair: pair["name"].isNotNull() & pair["text"].isNotNull()))
+    members = json_text.members(F.col("keys"), F.col("cells"))
+    free = F.map_filter(members, lambda key, text: text.isNotNull() & ~F.array_contains("_spoken_for", key))
+    return F.when(F.isnull("keys"), of_csv).otherwise(F.transform_keys(free, lambda key, _: normal_name(key)))
