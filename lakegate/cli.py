@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegate.monitoring.history import read_commit_files, table_history
 from lakegate.operators.cleaning import add_lineage
-from lakegate.operators.conform import apply_aliases, normalize_headers, union_evolving
+from lakegate.operators.conform import apply_aliases, normalize_headers, resolve_roles, union_evolving
 from lakegate.operators.gates import MAX_RATIO
 from lakegate.plans import live, medallion, refresh
 from lakegate.plans.current_orders import CurrentOrders
@@ -18,6 +19,7 @@ from lakegate.plans.daily_gold import IncrementalGold
 from lakegate.plans.loads import SilverStore
 from lakegate.plans.replay import replay_quarantine
 from lakegate.plans.validation import ValidationJob
+from lakegate.plans.withdrawal import withdraw_files
 from lakegate.quality.checks import FAIL
 from lakegate.queries import directory
 from lakegate.session import build_session
@@ -25,7 +27,9 @@ from lakegate.sources.csv_file import read_csv
 from lakegate.sources.datasets import read_stream
 from lakegate.sources.generator import generate_orders, write_drops
 from lakegate.sources.landing import list_folder
+from lakegate.storage.batches import BatchTable
 from lakegate.storage.tables import LAYERS, Warehouse, overwrite_table, read_table
+from lakegate.storage.workspace import materialize
 from lakegate.streaming import monitors, orders
 from lakegate.streaming.landing import watch_folder
 
@@ -49,6 +53,8 @@ ARGUMENTS = {
     "csv": {"help": "headered CSV file"},
     "output": {"help": "folder of the job's tables"},
     "table": {"help": "folder of the table to overwrite"},
+    "layer": {"help": "folder of a table that grows by batches"},
+    "files": {"nargs": "+", "help": "source files, by name"},
     "report": {"help": "JSON file to write"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": f"one of: {', '.join(QUERIES)}"},
@@ -59,6 +65,10 @@ ARGUMENTS = {
     "--limit": {"type": float, "default": MAX_RATIO, "help": "greatest share of repeats or nulls in a file"},
     "--through": {"type": date.fromisoformat, "help": "last run day"},
     "--days-per-batch": {"type": int, "help": "work off a backlog in batches of this many run days"},
+    "--last-batch": {"type": int, "required": True, "help": "number of the last batch to compact"},
+    "--cluster-by": {"nargs": "*", "default": [], "help": "columns to sort the compacted rows by"},
+    "--compact-to": {"metavar": "TABLE", "help": "also start a new table there from the current rows"},
+    "--columns": {"nargs": "*", "default": [], "help": "further columns of the drops to store as real columns"},
     "--start": {"type": date.fromisoformat},
     "--end": {"type": date.fromisoformat},
     "--job": {"choices": FILE_JOBS, "default": "validate"},
@@ -108,18 +118,20 @@ def _read_orders(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-@command("validate", "landing", "output", "--limit", "--as-of")
+@command("validate", "landing", "output", "--limit", "--table-format", "--as-of")
 def validate(spark: SparkSession, args: Arguments) -> None:
     """Gate the new files of a landing folder, and append to Silver, Quarantine and the ledger."""
-    job = ValidationJob(spark, args.output, args.limit)
+    job = ValidationJob(spark, args.output, args.limit, args.table_format)
     job.run_folder(args.landing, args.as_of)
     job.ledger().groupBy("disposition", "reason").count().orderBy("disposition", "reason").show()
 
 
-@command("catch-up", "landing", "output", "--through", "--days-per-batch", "--limit", "--as-of", "--show")
+@command(
+    "catch-up", "landing", "output", "--through", "--days-per-batch", "--limit", "--table-format", "--as-of", "--show"
+)
 def catch_up(spark: SparkSession, args: Arguments) -> None:
     """Do the daily validation runs up to a day, and record their status."""
-    job = ValidationJob(spark, args.output, args.limit)
+    job = ValidationJob(spark, args.output, args.limit, args.table_format)
     job.catch_up(list_folder(spark, args.landing), args.through, args.as_of, days_per_batch=args.days_per_batch)
     job.daily_runs().orderBy("run_day", ascending=False).show(args.show)
 
@@ -133,17 +145,18 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         FILE_JOBS[args.job](spark, args.output).run(list_folder(spark, args.landing))
 
 
-@command("ingest", "landing", "output", "--as-of")
+@command("ingest", "landing", "output", "--columns", "--as-of")
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Store live Bronze, live Silver, the file issues and the issue log of a landing folder."""
-    tables = live.ingest_folder(spark, args.landing, args.output, args.as_of)
+    tables = live.ingest_folder(spark, args.landing, args.output, args.as_of, args.columns)
     tables.read("issue_log").groupBy("reason").count().orderBy("reason").show(truncate=False)
 
 
 @command("gold-from-raw", "landing", "table", "--no-id-lists")
 def gold_from_raw(spark: SparkSession, args: Arguments) -> None:
     """Store daily order counts straight from a landing folder."""
-    overwrite_table(live.gold_from_folder(spark, args.landing, list_ids=not args.no_id_lists), args.table)
+    days = live.gold_from_folder(spark, args.landing, list_ids=not args.no_id_lists)
+    overwrite_table(materialize(days), args.table)
 
 
 @command("live-audit", "landing", "report", "--as-of")
@@ -177,22 +190,42 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     retried.groupBy("outcome").count().orderBy("outcome").show()
 
 
+@command("withdraw", "output", "files", "--no-id-lists", "--table-format", "--as-of")
+def withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take the rows of some source files out of all stored layers, and restore the orders that they displaced."""
+    names = spark.range(1).select(F.explode(F.lit(args.files)).alias("source_file"))
+    warehouse = Warehouse(spark, args.output, args.table_format)
+    withdraw_files(warehouse, names, args.as_of, list_ids=not args.no_id_lists).groupBy("change").count().show()
+
+
+@command("compact", "layer", "--last-batch", "--cluster-by", "--table-format")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of an appended layer, and print the folders that are no longer read."""
+    table = BatchTable(spark, args.layer, table_format=args.table_format)
+    for folder in table.compact(args.last_batch, args.cluster_by):
+        print(folder)
+
+
 @command("append", "input", "output", "--load-no", "--as-of")
 def append(spark: SparkSession, args: Arguments) -> None:
     """Append a load's new orders to Silver, and its incomplete rows to Quarantine."""
     SilverStore(spark, args.output).append(read_table(spark, args.input), args.load_no, args.as_of)
 
 
-@command("merge", "input", "output")
+@command("merge", "input", "output", "--compact-to")
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a load into the table of current orders."""
-    CurrentOrders(spark, args.output).merge(read_table(spark, args.input))
+    table = CurrentOrders(spark, args.output)
+    table.merge(read_table(spark, args.input))
+    if args.compact_to:
+        table.compact(args.compact_to)
 
 
 @command("gold-update", "input", "output", "--load-no")
 def gold_update(spark: SparkSession, args: Arguments) -> None:
-    """Apply a load to daily Gold, rewriting only the months that it affects."""
-    IncrementalGold(spark, args.output).apply(read_table(spark, args.input), args.load_no)
+    """Apply a load, whatever it calls its id and date, to daily Gold, rewriting only the months that it affects."""
+    rows = resolve_roles(normalize_headers(read_table(spark, args.input)))
+    IncrementalGold(spark, args.output).apply(rows, args.load_no)
 
 
 @command("gold-range", "output", "--start", "--end", "--show")

@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegate.queries import drops, duplicates, gold, layers, models, monitoring, quality, streams, validation
+from lakegate.queries import drops, duplicates, gold, layers, models, monitoring, quality, streams, upkeep, validation
 
 
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (drops, validation, duplicates, gold, layers, quality, monitoring, models, streams)
+        for module in (drops, validation, duplicates, gold, layers, quality, monitoring, models, streams, upkeep)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

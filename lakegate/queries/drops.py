@@ -10,6 +10,7 @@ from lakegate.queries.period import AS_OF
 from lakegate.sources import catalog, generator, landing, scans
 from lakegate.sources.datasets import load
 from lakegate.sources.records import SIX_COLUMNS
+from lakegate.storage.tables import overwrite_table, read_table
 from lakegate.storage.workspace import work_folder
 
 
@@ -113,6 +114,13 @@ def live_file_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.file_issues(load(spark, data_dir, "landing_files"))
 
 
+def explain_file_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, for the senders, what is wrong with each file that cannot be used, and return it."""
+    folder = work_folder(spark, "file-issues")
+    overwrite_table(ingest.explain_failures(load(spark, data_dir, "landing_files")), folder)
+    return read_table(spark, folder)
+
+
 def gold_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order counts and id lists straight from the drops."""
     return gold_from_files(load(spark, data_dir, "landing_files"))

@@ -17,6 +17,12 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_dates.parse_free_form_dates(rows)
 
 
+def parse_partner_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partners' order dates, with day and month told apart by each sender's habit over all its files."""
+    rows = load(spark, data_dir, "partner_orders").select(*ARRIVAL, "sender", "order_id", "order_date")
+    return free_dates.parse_free_form_dates(rows, sender="sender")
+
+
 def price_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's plausible price range."""
     return price_limits.price_limits(load(spark, data_dir, "wide_orders"))
@@ -43,3 +49,8 @@ def classify_failure_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every ingested file is from a normal one."""
     return unusual_files.score_files(load(spark, data_dir, "narrow_orders"))
+
+
+def score_branch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every file of the branches, whose files are steady, is from a normal one."""
+    return unusual_files.score_files(load(spark, data_dir, "branch_orders"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakegate.functions.dates import moment
 
 AS_OF = datetime(2026, 1, 1)
+BAD_LOAD = (datetime(2025, 11, 1), datetime(2025, 12, 1))
 NEW_LOAD_FROM = datetime(2025, 12, 1)
 TRAINED_BEFORE = datetime(2025, 10, 1)
 FORECAST_FROM = date(2025, 12, 4)

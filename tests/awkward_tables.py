@@ -233,6 +233,8 @@ def write_tables(folder: Path, with_rows: bool = True) -> str:
         "run_events": _run_events(chance),
         "task_log_lines": _task_log_lines(chance),
         "commit_files": _commit_files(),
+        "branch_orders": _narrow_orders(chance),
+        "partner_orders": [(*row[:2], f"partner {row[-1] % 3}", *row[4:]) for row in _narrow_orders(chance)],
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows if with_rows else [], SCHEMAS[name]), folder / f"{name}.parquet")

@@ -130,3 +130,13 @@ def test_only_gating_layers_fail_the_report(spark, tmp_path, gating, overall):
     }
     statuses = scorecard(result.checks, gating).select("layer", "status")
     assert_rows(statuses, [("quarantine", "FAIL"), ("gold", "PASS"), ("overall", overall)])
+
+
+def test_a_reason_in_validated_and_a_missing_one_in_quarantine_are_critical(spark, tmp_path):
+    reasons = frame(spark, [(None,), ("",), ("missing_order_id",)], "rejection_reason string")
+    paths = store(tmp_path, validated=reasons, quarantine=reasons) | {"silver": str(tmp_path / "gone")}
+    paths["gold"] = land(tmp_path / "gold", {"_started": ""})
+    found = outcomes(audit_layers(spark, paths, structure_only=True))
+    assert found["validated", "clean_validation"] == ("CRITICAL", 1)
+    assert found["quarantine", "rejection_reason_completeness"] == ("CRITICAL", 2)
+    assert found["silver", "path_exists"] == found["gold", "table_read"] == ("CRITICAL", 1)

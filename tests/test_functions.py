@@ -110,7 +110,8 @@ def test_long_escaped_strings_and_half_characters(spark):
     assert apply(spark, json_text.value_text, halves) == ["a?", "?a", "?a"]
 
 
-def test_json_nesting_is_read_up_to_its_limit(spark):
-    depths = [json_text.MAX_NESTING, json_text.MAX_NESTING + 1, 100_000]
-    texts = ['{"a":' + "[" * depth + "]" * depth + "}" for depth in depths]
-    assert apply(spark, json_text.is_object, texts) == [True, False, False]
+def test_json_of_any_depth_is_read_and_checked(spark):
+    texts = ['{"a":' + "[" * depth + "]" * depth + "}" for depth in (100, 101, 100_000)]
+    # Corrupted, made up for the test.
+    broken = [texts[-1][:-2] + "}", texts[-1].replace("[]", "[,]"), texts[-1].replace("[]", "[NaN]")]
+    assert apply(spark, json_text.is_object, texts + broken) == [True] * 3 + [False] * 3

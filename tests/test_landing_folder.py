@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegate.monitoring.history import read_commit_files, table_history
 from lakegate.operators import ingest
+from lakegate.sources import fetch
 from lakegate.sources.blocks import read_blocks
 from lakegate.sources.catalog import resent_files
 from lakegate.sources.fetch import content_digests
@@ -41,6 +42,25 @@ def test_listing_has_empty_and_underscore_files_but_no_subfolders(spark, tmp_pat
     )
 
 
+def test_a_folder_is_found_through_the_sessions_file_systems(spark, tmp_path):
+    folder = land(tmp_path, {"_a.csv": HEADER + "1,d\n"})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drops.link./landing", f"file://{folder}")
+    rows = ingest.bronze(list_folder(spark, "viewfs://drops/landing"))
+    assert_rows(rows.select("source_file", "order_id"), [("_a.csv", "1")])
+
+
+def test_an_array_behind_much_white_space_is_cut_as_an_array(spark, tmp_path):
+    text = "\n" * 200_000 + json.dumps([{"id": number, "date": "d"} for number in range(9000)], indent=1)
+    blocks = read_blocks(list_folder(spark, land(tmp_path, {"a.json": text})), part_bytes=100_000)
+    sizes = [size for (size,) in blocks.select(F.size("records")).collect()]
+    assert sum(sizes) == 9000 and len(sizes) > 2
+
+
+def test_a_stretch_that_spark_cannot_hold_is_reported_as_that(tmp_path):
+    content, _, error = fetch._read_part(f"file:{land(tmp_path, {'a.csv': ''})}/a.csv", "csv", 0, 1 << 31)
+    assert content is None and "2147483648 bytes, more than Spark can hold" in error
+
+
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
     files = list_folder(spark, str(tmp_path))
     assert ingest.bronze(files).isEmpty() and ingest.file_issues(files).isEmpty()
@@ -55,6 +75,7 @@ def test_files_read_in_parts_equal_files_read_whole(spark, tmp_path, part_bytes)
         **{f"{number}.json": random_json(chance) for number in range(300)},
         "trailing_comma.json": '[{"a": 1}, {"a": 2}, ]',
         "two_arrays.json": '[{"a": 1}, {"a": 2}], [{"a": 3}, {"a": 4}]',
+        "late_array.json": " " * 70 + '[{"a": 1},\n{"a": 2}]',
         "late_mark.csv": "a,b,c\n\ufeffd,e,f\n\ufeffg,h,i\n",
     }
     in_parts = whole_files(read_blocks(list_folder(spark, land(tmp_path, contents)), part_bytes=part_bytes))
@@ -106,7 +127,7 @@ def test_further_columns_are_merged_by_name(spark):
         "a.csv": "id,date,Channel,a.b,source_file\n1,x,web,z,own\n",
         "b.json": '{"channel ": "app", "id": 2, "date": "y"}',
     }
-    wide = ingest.widen(ingest.bronze(files_of(spark, contents)), max_columns=1)
+    wide = ingest.widen(ingest.bronze(files_of(spark, contents)), ["channel", "source_file"])
     expected = [("1", "web", {"a.b": "z", "source_file": "own"}), ("2", "app", {})]
     assert sorted(map(tuple, wide.select("order_id", "channel", "extra_columns").collect())) == expected
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakegate.queries import drops, duplicates, gold, layers, monitoring, quality, streams, validation
+from lakegate.queries import drops, duplicates, gold, layers, monitoring, quality, streams, upkeep, validation
 from tests.support import assert_matches_sql
 
 SQL = {
@@ -50,6 +50,7 @@ SQL = {
     monitoring.log_digest: monitoring.LOG_DIGEST_SQL,
     monitoring.failure_report: monitoring.FAILURE_REPORT_SQL,
     monitoring.log_error_patterns: monitoring.LOG_ERROR_PATTERNS_SQL,
+    upkeep.withdraw_load: upkeep.WITHDRAWAL_BY_DAY_SQL,
     streams.stream_quarantine: streams.OUTCOMES_PER_FILE_SQL,
     streams.stream_gold_daily: gold.DAILY_COUNTS_SQL,
     streams.stream_quality_checks: streams.RUNNING_CHECKS_SQL,

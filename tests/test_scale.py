@@ -1,28 +1,35 @@
 """Properties of the plans that matter on a large cluster, and the paths that only large inputs would take."""
 
+import json
 import re
+import time
 import uuid
 from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lakegate.functions.dates import moment
-from lakegate.operators import dedup, skew
+from lakegate.operators import dedup, ingest, skew
 from lakegate.operators.duplicates import rows_with_duplicate_keys
 from lakegate.operators.gold import daily_orders
 from lakegate.operators.ordering import RANGE, in_ranges
 from lakegate.operators.overlaps import connected_components
-from lakegate.operators.roles import dated_rows
-from lakegate.plans.daily_gold import read_gold, store_gold
+from lakegate.operators.reconciliation import landing_summary
+from lakegate.operators.roles import column_roles, first_look, latest_times
+from lakegate.plans.daily_gold import IncrementalGold, read_gold, store_gold
+from lakegate.plans.medallion import store_layers
 from lakegate.plans.validation import ValidationJob
 from lakegate.quality import sketches
 from lakegate.queries import drops, duplicates, gold, models, monitoring, quality, validation
 from lakegate.sources import blocks
+from lakegate.sources.datasets import load
 from lakegate.sources.landing import list_folder
 from lakegate.storage import workspace
-from lakegate.storage.files import estimated_bytes
+from lakegate.storage.files import estimated_bytes, find
+from lakegate.storage.tables import Warehouse
 from tests.awkward_tables import HEADER, write_tables
 from tests.support import assert_rows, files_of, frame, land
 
@@ -117,14 +124,63 @@ def test_a_hot_key_is_sorted_by_many_tasks(large):
     assert largest_share(in_ranges(hot_rows(large), ["order_id", "row_seq"]), RANGE) < 0.15
 
 
-def test_a_day_too_busy_for_one_cell_takes_several_rows_and_loses_no_id(spark, monkeypatch):
-    monkeypatch.setattr("lakegate.operators.gold.MAX_LIST_BYTES", 5_000)
+def test_a_day_spread_over_many_ranges_gives_one_ordered_row(large):
     ids = [f"{number:04}" for number in range(2000)]
-    rows = [(name, datetime(2025, 1, 1 if name < "1400" else 2)) for name in ids]
-    *busy, quiet = sorted(daily_orders(frame(spark, rows, "order_id string, order_time timestamp_ntz")).collect())
-    assert len(busy) > 1 and sum(row.total_orders for row in busy) == 1400
-    assert ", ".join(row.order_ids for row in busy) == ", ".join(ids[:1400])
-    assert quiet.order_ids == ", ".join(ids[1400:])
+    rows = [(name, datetime(2025, 1, 1 if name < "1400" else 2, int(name >= "0700"))) for name in ids]
+    days = daily_orders(frame(large, rows, "order_id string, order_time timestamp_ntz"))
+    assert_rows(
+        days,
+        [
+            (date(2025, 1, 1), ", ".join(ids[700:1400] + ids[:700]), 1400, "2025-01-01 01:00:00"),
+            (date(2025, 1, 2), ", ".join(ids[1400:]), 600, "2025-01-02 01:00:00"),
+        ],
+    )
+
+
+def test_a_list_that_no_cell_can_hold_fails_before_gold_is_overwritten(spark, tables, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    store_layers(load(spark, tables, "wide_orders"), warehouse, list_ids=False)
+    before = warehouse.read("gold").collect()
+    monkeypatch.setattr("lakegate.operators.gold.MAX_VALUE_BYTES", 5)
+    with pytest.raises(SparkRuntimeException, match="list_ids=False.*gold_order_id_pages"):
+        store_layers(None, warehouse)
+    assert_rows(warehouse.read("gold"), before)
+
+
+def test_json_whose_records_each_have_their_own_key_takes_linear_time(spark):
+    size = 50_000
+    named = [{"id": number, "date": "2025-01-01", f"K{number}": "x"} for number in range(size)]
+    undated = [{"ref": number, f"k{number}": "x"} for number in range(size)] + [{"ref": 1, "when": "2025-01-02"}]
+    files = files_of(spark, {"a.json": json.dumps([*named, {"k7": "loses"}]), "b.json": json.dumps(undated)})
+    started = time.monotonic()
+    drift = ingest.schema_drift(files).groupBy("record_count", "value_count").count()
+    assert_rows(drift, [(size + 1, size, 2), (size + 1, 1, size)])
+    assert_rows(ingest.bronze(files).select(F.explode("extra_columns")).groupBy("value").count(), [("x", size)])
+    assert_rows(column_roles(files), [("a.json", "id", "date", None, False), ("b.json", "ref", "when", None, True)])
+    assert_rows(landing_summary(files), [(0, size + 1, size + 1, 0, size)])
+    assert time.monotonic() - started < 90
+
+
+def test_the_summary_parses_the_landing_table_once(spark, tables, monkeypatch):
+    parses, materialize = [], workspace.materialize
+    monkeypatch.setattr("lakegate.operators.roles.materialize", lambda df: parses.append(plan(df)) or materialize(df))
+    plans = plan(drops.landing_summary(spark, tables)) + "".join(parses)
+    assert len(re.findall(r"FileScan parquet \S*file_bytes", plans)) == 1
+
+
+def test_a_recount_reads_only_the_changes_of_its_months(spark, tables, tmp_path):
+    table = IncrementalGold(spark, str(tmp_path))
+    table.apply(load(spark, tables, "wide_orders"), 1)
+    assert re.search(r"PartitionFilters: \[[^\]]*order_month", plan(table._changes_of({date(2025, 3, 1)})))
+
+
+def test_a_loop_leaves_only_its_last_work_table(spark):
+    def steps():
+        return set(find(spark, workspace.shared_root(spark), "step-*"))
+
+    before, chain = steps(), spark.range(1, 40).select(F.col("id").alias("node"), (F.col("id") - 1).alias("parent"))
+    assert connected_components(chain, window_links=0).count() == 39
+    assert len(steps() - before) == 1
 
 
 def test_sketches_merged_as_a_tree_keep_their_bounds(large, monkeypatch):
@@ -179,7 +235,8 @@ def test_the_content_of_a_folder_is_not_taken_to_be_as_small_as_its_listing(spar
     # With measured broadcasts off, any that remains was chosen by the planner on its estimate.
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     files = list_folder(spark, land(tmp_path, {"a.csv": HEADER * 9}))
-    assert "Broadcast" not in plan(blocks.read_blocks(files, part_bytes=50)) + plan(dated_rows(files))
+    read = blocks.read_blocks(files, part_bytes=50)
+    assert "Broadcast" not in plan(read) + plan(latest_times(first_look(read)))
 
 
 def test_size_estimates_do_not_multiply_from_step_to_step(spark):
