@@ -32,44 +32,40 @@ _WITHOUT_LIMITS = {
 }
 
 
+# Cuts text that is split after each of its brackets into ``pieces``. If the bracket at some place is the n-th that
+# opens, the depth before it is 2 n - place; so the depth is known everywhere without a loop or any recursion.
+_GROUPS = """
+pieces -> transform(
+    array(filter(array_compact(transform(pieces, (piece, place) -> if({closing}, place, NULL))),
+        (place, n) -> place = 2 * n + 1)),
+    closes -> zip_with(
+        filter(array_compact(transform(pieces, (piece, place) -> if({opening}, place, NULL))),
+            (place, n) -> place = 2 * n),
+        zip_with(concat(array(-1), closes), closes, (previous, own) -> named_struct('previous', previous, 'own', own)),
+        (opens, ends) -> named_struct(
+            'before', array_join(
+                slice(pieces, ends.previous + 2, if(ends.own IS NULL, size(pieces), opens) - ends.previous), ''),
+            'group', right(get(pieces, opens), 1) || array_join(slice(pieces, opens + 2, ends.own - opens), ''))))[0]
+"""
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), 0)
 
 
 def _outermost(text: Column, opening: str, closing: str) -> Column:
-    """Cut text into its outermost bracketed groups: each ``group`` with the text ``before`` it, and last the text
-    after them all, with a null ``group``.
+    """Each outermost bracketed ``group`` with the text ``before`` it, and last the rest, with a null ``group``.
 
-    The text is split after every bracket outside strings. If the bracket at some place is the n-th that opens, the
-    depth before it is ``2 n - place``. So the depth is known everywhere without a loop or any recursion.
+    Every ``before`` has one more character at its end: the opening bracket, or after the rest a space. That space
+    also keeps a rest with a broken string from ending in a bracket.
     """
     brackets = "".join(f"\\{bracket}" for bracket in opening + closing)
     pattern = rf"""(?:[^"'{brackets}]+|{_STRING})*+[{brackets}]|(?s:.++)"""
-
-    def cut(pieces: Column) -> Column:
-        def places(of: str, depth: int) -> Column:
-            ends_with = F.transform(pieces, lambda piece, at: F.when(F.substring(piece, -1, 1).isin(*of), at))
-            return F.filter(F.array_compact(ends_with), lambda at, n: at == 2 * n + depth)
-
-        def between(first: Column, last: Column) -> Column:
-            return F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
-
-        def group(ends: Column) -> Column:
-            first, close = F.coalesce(ends["0"] + 1, F.lit(0)), ends["2"]
-            last = F.when(close.isNull(), F.size(pieces) - 1).otherwise(ends["1"])
-            inside = F.concat(F.substring(F.get(pieces, last), -1, 1), between(last + 1, close))
-            return F.struct(between(first, last).alias("before"), inside.alias("group"))
-
-        def groups(closes: Column) -> Column:
-            ends = F.arrays_zip(F.array_prepend(closes, F.lit(None)), places(opening, 0), F.concat(closes))
-            return F.transform(ends, group)
-
-        return let(places(closing, 1), groups)
-
-    # With the space, a rest that is no valid piece never ends in a bracket. Each ``before`` ends in one character
-    # too many: that space, or the opening bracket.
-    return let(F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(pattern), 0), cut)
+    pieces = F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(pattern), 0)
+    opens, closes = (" OR ".join(f"endswith(piece, '{bracket}')" for bracket in kind) for kind in (opening, closing))
+    groups = _GROUPS.format(opening=opens, closing=closes)
+    return F.get(F.call_function("transform", F.array(pieces), F.expr(groups)), 0)
 
 
 def frames(text: Column) -> Column:
