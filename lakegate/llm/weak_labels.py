@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ de la le et les un une du en est que qui dans pour pas au sur par
 el y los del se las por con no su para al lo una es
 """.split()
 
+_PAIR_ACCURACY = 0.95
 _PUNCTUATION = ".,;:!?'\"()[]-«»“”‘’¿¡…"
 
 
@@ -41,7 +43,7 @@ LABELLERS = (
     Labeller("stutters", clean=0.1, junk=0.3, min_words=5),
     Labeller("repeats", clean=0.35, junk=0.5, min_words=10),
     Labeller("top_word", clean=0.18, junk=0.3, min_words=20),
-    Labeller("lengths", clean=20, junk=2),
+    Labeller("lengths", clean=20, junk=0),
 )
 
 
@@ -104,40 +106,47 @@ class Signals(Words):
 class LabelModel:
     """Dawid and Skene's model (1979): given a text's true class, labellers err independently.
 
-    ``on_clean`` and ``on_junk`` are each labeller's accuracy on the texts of that class on which it votes.
+    Junk comes in kinds that trip different labellers, and a single junk class would settle on the commonest. So
+    beside the clean class, which comes first, there is one for each pair of labellers, on which that pair agrees.
+    ``shares`` are the sizes of the classes, and ``alarms`` how often each labeller, if it votes, calls each junk.
     """
 
-    clean_share: float
-    on_clean: np.ndarray
-    on_junk: np.ndarray
+    shares: np.ndarray
+    alarms: np.ndarray
+
+    @property
+    def accuracies(self) -> np.ndarray:
+        """Each labeller's accuracy where it votes: a row for clean texts and a row for all junk."""
+        return np.array([1 - self.alarms[0], np.average(self.alarms[1:], axis=0, weights=self.shares[1:])])
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that the text with each row of votes is clean."""
-        log_odds = (
-            np.log(self.clean_share / (1 - self.clean_share))
-            + (votes == CLEAN) @ np.log(self.on_clean / (1 - self.on_junk))
-            + (votes == JUNK) @ np.log((1 - self.on_clean) / self.on_junk)
-        )
-        return 1 / (1 + np.exp(-log_odds))
+        return self._memberships(votes)[:, 0]
+
+    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+        evidence = (votes == JUNK) @ np.log(self.alarms.T) + (votes == CLEAN) @ np.log(1 - self.alarms.T)
+        joint = self.shares * np.exp(evidence)
+        return joint / joint.sum(axis=1, keepdims=True)
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, max_iterations: int = 200) -> "LabelModel":
         """Expectation-maximisation over the distinct rows of votes, each seen ``counts`` times.
 
-        A weak prior, worth a hundredth of the rows, holds that labellers beat chance. That fixes which class is
-        which, and keeps a corpus without junk from being split in two all the same.
+        Since every kind of junk needs two labellers to agree, what only one of them objects to lowers that one's
+        accuracy instead, and a corpus without junk is not split in two all the same.
         """
-        belief, weight = 0.75, 2 + counts.sum() / 100
-        voted = votes != ABSTAIN
-
-        def accuracy(mass: np.ndarray, right: int) -> np.ndarray:
-            return (mass @ (votes == right) + belief * weight) / (mass @ voted + weight)
-
-        model = cls(0.5, *np.full((2, votes.shape[1]), belief))
+        labellers = range(votes.shape[1])
+        paired = np.array([np.isin(labellers, pair) for pair in [(), *combinations(labellers, 2)]])
+        # One made-up text of each class with these rates keeps every estimate away from 0 and 1.
+        prior = np.where(paired, _PAIR_ACCURACY, 0.25)
+        prior[0] = 1 - _PAIR_ACCURACY
+        model = cls(np.array([1.0] + [1 / (len(paired) - 1)] * (len(paired) - 1)) / 2, prior)
+        first_shares = model.shares
         for _ in range(max_iterations):
-            clean = counts * model.posterior(votes)
-            share = (clean.sum() + weight / 2) / (counts.sum() + weight)
-            model, before = cls(share, accuracy(clean, CLEAN), accuracy(counts - clean, JUNK)), model
-            if np.allclose([model.on_clean, model.on_junk], [before.on_clean, before.on_junk], rtol=0, atol=1e-7):
+            mass = counts * model._memberships(votes).T
+            alarms = (mass @ (votes == JUNK) + prior) / (mass @ (votes != ABSTAIN) + 1)
+            shares = (mass.sum(axis=1) + first_shares) / (counts.sum() + 1)
+            model, before = cls(shares, np.maximum(alarms, paired * _PAIR_ACCURACY)), model
+            if np.allclose(model.accuracies, before.accuracies, rtol=0, atol=1e-6):
                 break
         return model

@@ -22,12 +22,19 @@ def test_accuracies_are_recovered_from_votes_alone():
     votes = np.where(rng.random(right.shape) < 0.2, ABSTAIN, np.where(right == clean, CLEAN, JUNK))
 
     fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.clean_share == pytest.approx(0.7, abs=0.02)
-    assert np.allclose([fitted.on_clean, fitted.on_junk], [on_clean, on_junk], atol=0.03)
+    assert fitted.shares[0] == pytest.approx(0.7, abs=0.02)
+    assert np.allclose(fitted.accuracies, [on_clean, on_junk], atol=0.03)
     by_model, by_majority = fitted.posterior(votes) > 0.5, votes.sum(axis=1) >= 0
     assert (by_model == clean[:, 0]).mean() > (by_majority == clean[:, 0]).mean() + 0.02
 
 
+def test_a_rare_kind_of_junk_is_found_and_a_lone_objection_is_overruled():
+    patterns = {"+++++": 9000, "--+++": 900, "++--+": 40, "++++-": 300}
+    votes = np.array([[CLEAN if vote == "+" else JUNK for vote in pattern] for pattern in patterns])
+    clean = LabelModel.fit(votes, np.array(list(patterns.values()))).posterior(votes) > 0.5
+    assert clean.tolist() == [True, False, False, True]
+
+
 def test_accuracy_on_documents_and_labels_that_the_model_has_not_seen(spark, test_data, model):
     held_out = str(test_data / "sf0.1")
     scored = score_quality(queries.load(spark, held_out), model=model)
@@ -37,12 +44,13 @@ def test_accuracy_on_documents_and_labels_that_the_model_has_not_seen(spark, tes
 
 
 def test_a_corpus_without_junk_is_kept(spark, sample_dir):
-    clean = queries.load(spark, sample_dir).join(queries.load(spark, sample_dir, "labels"), "doc_id").where("quality = 1")
+    labels = queries.load(spark, sample_dir, "labels")
+    clean = queries.load(spark, sample_dir).join(labels, "doc_id").where("quality = 1")
     assert drop_low_quality(clean).count() == clean.count()
 
 
 def test_odd_rows_are_scored_one_by_one(spark, model, sample_rows):
-    rows = ODD_ROWS + sample_rows[:20] + [(20, "BUY!! " * 200_000)]
+    rows = ODD_ROWS + [(100 + doc_id, text) for doc_id, text in sample_rows[:20]] + [(20, "BUY!! " * 200_000)]
     docs = docs_of(spark, rows)
     scored = score_quality(docs, model=model).collect()
     assert len(scored) == len(rows) and all(0 <= row.quality_score <= 1 for row in scored)
