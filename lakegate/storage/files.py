@@ -104,10 +104,15 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
