@@ -81,8 +81,7 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
 
 
 def repeated_starts(shards: Sequence[Sequence[bytes]], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``length`` bytes start that occur twice among the strings: the string, counted through all shards, and
-    the offset in it."""
+    """The string, counted through all shards, and the offset of every ``length`` bytes that occur twice."""
     texts = [as_symbols(strings) for strings in shards]
     suffixes = [suffix_array(text) for text in texts]
     interleave, common = merge_transforms([text[rows - 1] for text, rows in zip(texts, suffixes)], length)

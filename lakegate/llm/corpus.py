@@ -1,8 +1,36 @@
 """What all corpus operators share on the Spark side: their view of a document, row keys and task counts."""
 
+import io
+import uuid
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.storage import files
+from lakegate.storage.workspace import work_folder
+
+_supplied: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, unless it came as an archive already."""
+    package = Path(__file__).parent.parent
+    if spark.sparkContext in _supplied or not package.is_dir():
+        return
+    content, folder = io.BytesIO(), work_folder(spark, "code")
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    files.claim(spark, folder)
+    files.write_bytes(spark, path := f"{folder}/{package.name}-{uuid.uuid4().hex}.zip", content.getvalue())
+    files.remove_at_exit(spark, folder)
+    spark.sparkContext.addPyFile(path)
+    _supplied.add(spark.sparkContext)
+
 
 def text_of(docs: DataFrame) -> Column:
     """The text of each row, with null as empty."""
@@ -14,6 +42,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text"))
 
 
+def for_workers(docs: DataFrame) -> DataFrame:
+    """``id_and_text`` for an operator that runs Python in its tasks."""
+    ship_package(docs.sparkSession)
+    return id_and_text(docs)
+
+
 def row_key(identifier: Column, text: Column) -> Column:
     """A 128-bit key that tells rows apart even where ids are null or used twice. Repeated rows share it."""
     both = F.concat(F.coalesce(identifier.cast("string"), F.lit("")), F.lit(":"), text)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.llm.arrays import by_text_bytes, covered, list_array
-from lakegate.llm.corpus import id_and_text, row_key, spread, text_of
+from lakegate.llm.corpus import for_workers, row_key, spread, text_of
 from lakegate.llm.tiling import greedy_tiles
 from lakegate.llm.words import Words, fold, sequence_hashes
 from lakegate.operators.skew import lookup_join, with_group_figures
@@ -118,11 +118,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     text = F.col("text")
+    keyed = for_workers(docs).withColumn("key", row_key(F.col("doc_id"), text))
     items = benchmark.select("item_id", text_of(benchmark).alias("text")).distinct()
     items = as_work_table(_tokenised(items.withColumn("item_key", row_key(F.col("item_id"), text)), min_match))
-    seed_filter = docs.sparkSession.sparkContext.broadcast(_SeedFilter.of(items.select(F.explode("seeds").alias("seed"))))
-    keyed = id_and_text(docs).withColumn("key", row_key(F.col("doc_id"), text))
-    rows = as_work_table(_tokenised(keyed, min_match, seed_filter))
+    seed_filter = _SeedFilter.of(items.select(F.explode("seeds").alias("seed")))
+    rows = as_work_table(_tokenised(keyed, min_match, docs.sparkSession.sparkContext.broadcast(seed_filter)))
 
     seeded = rows.where(F.size("seeds") > 0)
     seeds = seeded.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.llm.arrays import by_text_bytes, flat_lists, offsets_of
-from lakegate.llm.corpus import id_and_text
+from lakegate.llm.corpus import for_workers
 from lakegate.llm.encoders import ENCODE_BYTES, default_tokenizer, load_encoder
 
 ID_BYTES = 4
@@ -147,7 +147,7 @@ def pack_documents(
         yield _as_batch(packer.close(max_gap), sequence_ids)
 
     schema = ", ".join(f"{name} long" for name in _NUMBERS) + ", token_ids binary"
-    return id_and_text(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, schema)
+    return for_workers(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.llm.arrays import by_text_bytes, run_starts
-from lakegate.llm.corpus import id_and_text, row_key, spread
+from lakegate.llm.corpus import for_workers, row_key, spread
 from lakegate.llm.personal_data import Span, entity_name, find_entities
 from lakegate.llm.words import Words, fold
 from lakegate.operators.skew import salted_join
@@ -101,7 +101,9 @@ def _disclosures(mentions: DataFrame, texts: DataFrame, n_rows: int, min_support
 
 
 def _generalised(term: str) -> str:
-    return "[NUMBER]" if term.isdigit() else "[CODE]" if not term.isalpha() else "[NAME]" if term.istitle() else "[WORD]"
+    if term.isalpha():
+        return "[NAME]" if term.istitle() else "[WORD]"
+    return "[NUMBER]" if term.isdigit() else "[CODE]"
 
 
 def _rewritten(text: str, replacements: list[tuple[Span, str]]) -> str:
@@ -147,7 +149,7 @@ def sanitise(
     A text without entities, null and empty ones too, is left alone. Every row counts as a document, also one that
     is repeated or has a null id, and is judged by its own text. Only texts with entities are stored and shuffled.
     """
-    texts = id_and_text(docs)
+    texts = for_workers(docs)
     rows = as_work_table(_detected(texts, reach).withColumn("key", row_key(F.col("doc_id"), F.col("text"))))
     touched = rows.where(F.col("key").isNotNull())
     mentions = touched.select("key", F.inline("contexts"))
@@ -155,8 +157,9 @@ def sanitise(
     risky = as_work_table(disclosures.where(F.col("disclosure") >= generalise_at))
 
     near = mentions.select("key", "entity", F.explode("terms").alias("term"))
-    worst = salted_join(near, risky, ["entity", "term"], spread("key"), "inner").groupBy("key", "term").max("disclosure")
-    risks = worst.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct(*worst.columns[1:]))).alias("risks"))
+    disclosing = salted_join(near, risky, ["entity", "term"], spread("key"), "inner")
+    worst = disclosing.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    risks = worst.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("risks"))
     changed = _sanitised(touched.join(risks, "key", "left").select("doc_id", "text", "spans", "risks"), remove_at)
     unchanged = rows.where(F.col("key").isNull()).select("doc_id", "spans")
     return changed.unionByName(unchanged, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.llm.arrays import BATCH_BYTES, balanced_cuts, by_text_bytes, flat_lists, list_array, scramble
-from lakegate.llm.corpus import id_and_text, text_of
+from lakegate.llm.corpus import for_workers, ship_package, text_of
 from lakegate.llm.weak_labels import LABELLERS, LabelModel, Signals
 
 FEATURE_BITS = 16
@@ -129,7 +129,7 @@ def fit_quality_model(docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROW
 
     Each of ``TRAINERS`` tasks fits a part of the sample, and their weights are averaged (Mann et al., 2009).
     """
-    texts = id_and_text(docs).select("text")
+    texts = for_workers(docs).select("text")
     votes, counts = _vote_patterns(texts)
     labels = LabelModel.fit(votes, counts)
     examples = _examples(texts, labels, int(counts.sum()), max_training_rows)
@@ -145,10 +145,11 @@ def score_quality(docs: DataFrame, threshold: float = 0.5, model: QualityModel |
     scored one by one on their whole text, so null ids and repeated rows come out as they went in.
     """
     model = model or fit_quality_model(docs)
-    scored = id_and_text(docs).select("doc_id", model.score(F.col("text")).alias("quality_score"))
+    scored = for_workers(docs).select("doc_id", model.score(F.col("text")).alias("quality_score"))
     return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
 
 def drop_low_quality(docs: DataFrame, threshold: float = 0.5, model: QualityModel | None = None) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns unchanged. Nothing is shuffled to filter them."""
+    ship_package(docs.sparkSession)
     return docs.where((model or fit_quality_model(docs)).score(text_of(docs)) >= threshold)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm.arrays import offsets_of
-from lakegate.llm.corpus import shuffle_partitions
+from lakegate.llm.corpus import ship_package, shuffle_partitions
+from lakegate.storage import files
 from lakegate.storage.workspace import work_folder
 
 _ROW_BYTES = 128
@@ -54,15 +55,20 @@ class Shards:
 
     @classmethod
     def store(cls, rows: DataFrame, shard_bytes: int | None = None) -> "Shards":
-        """Store rows that have a ``text``. A shard passes ``shard_bytes``, by default a quarter of the session's
-        input split, by its last row at most."""
+        """Store rows that have a ``text``, until the process ends.
+
+        A shard passes ``shard_bytes``, by default a quarter of the session's input split, by its last row at most.
+        """
         spark = rows.sparkSession
+        ship_package(spark)
         n_bytes = F.octet_length("text").cast("long")
         shard = _shard_of(n_bytes, shard_bytes or _split_bytes(spark) // _SHARDS_PER_SPLIT)
         numbered = rows.withColumns({"n_bytes": n_bytes, "shard": shard, "row_no": F.monotonically_increasing_id()})
-        name = f"shards_{uuid.uuid4().hex}"
+        name, folder = f"shards_{uuid.uuid4().hex}", work_folder(spark, "shards")
+        files.claim(spark, folder)
         writer = numbered.write.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), "shard")
-        writer.saveAsTable(name, "parquet", path=work_folder(spark, "shards"), compression="zstd")
+        writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
+        files.remove_at_exit(spark, folder)
         try:
             table = spark.table(name)
         finally:

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.corpus import id_and_text
+from lakegate.llm.corpus import for_workers
 from lakegate.llm.encoders import SEGMENT_BYTES, default_tokenizer, load_encoder
 
 
@@ -31,7 +31,7 @@ def count_tokens(
     Rows are counted one by one, so null ids and repeated rows come out as they went in. A null or empty text has
     no bytes and no tokens. A long text without any safe boundary is encoded in one piece.
     """
-    counted = id_and_text(docs).select(
+    counted = for_workers(docs).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         token_count(F.col("text"), tokenizer_path, segment_bytes).alias("n_tokens"),

@@ -35,7 +35,8 @@ def test_entities_become_their_kind_and_other_rows_are_left_alone(spark):
         (21, "word " * 100_000 + "+1 (202) 555-0100"): "word " * 100_000 + "[PHONE]",
     }
     rows = ODD_ROWS + list(changed)
-    found = [(row.doc_id, list(map(tuple, row.spans)), row.sanitised) for row in sanitise(docs_of(spark, rows)).collect()]
+    result = sanitise(docs_of(spark, rows)).collect()
+    found = [(row.doc_id, list(map(tuple, row.spans)), row.sanitised) for row in result]
     assert_rows(found, [(doc_id, brute_force.entities(text), changed.get((doc_id, text))) for doc_id, text in rows])
 
 

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from lakegate.llm import queries
+from lakegate.llm.__main__ import main
 from lakegate.storage.workspace import as_work_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, docs_of
@@ -80,3 +81,13 @@ def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(spark, sam
 
 def test_the_pipeline_takes_an_empty_corpus(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
+def test_the_command_line_leads_from_documents_to_padded_sequences(spark, small_dir, tmp_path):
+    clean, pieces, sequences = (str(tmp_path / name) for name in ("clean", "pieces", "sequences"))
+    main(["drop-leaks", f"{small_dir}/documents.parquet", clean, "--benchmark", f"{small_dir}/benchmark.parquet"])
+    main(["pack-documents", clean, pieces])
+    main(["assemble-sequences", pieces, sequences])
+    built = {row.sequence_id: row.token_ids for row in spark.read.parquet(sequences).collect()}
+    for piece in spark.read.parquet(pieces).collect():
+        assert built[piece.sequence_id][4 * piece.offset :].startswith(piece.token_ids)
