@@ -1,148 +1,28 @@
 """Group near copies by an exact metric-space join under the Jaccard distance of their word shingles.
 
-Equal sets are first combined into one node, and nodes are put into neighbourhoods (``shingles``). Then, as in Silva
-et al., "Exploiting MapReduce-based Similarity Joins" (2012), regions are joined recursively:
-
-- A region that fits one task is joined there, by pivots and windows (``metric_space``).
-- A larger one gets pivots. Its nodes go to the Voronoi cell of the nearest, and those in a triangle-inequality
-  window are copied to the neighbouring cell. The cells are the regions of the next level.
-- Nodes that link with a pivot are connected at once and never compared with each other, so a huge family of near
-  copies costs one pass. What no pivot can separate is dealt out in bounded tiles, which is exact too.
+Equal sets are first combined into one node, and nodes are put into neighbourhoods (``shingles``). These are the
+first regions, which pivots and triangle-inequality windows then divide and join recursively, across tasks
+(``regions``) and inside them (``metric_space``). The links that they find are closed into components.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.columns import quoted
-from lakegate.llm import metric_space
-from lakegate.llm.arrays import list_array, run_starts, whole_groups
 from lakegate.llm.corpus import id_and_text, spread, text_of
-from lakegate.llm.metric_space import PIVOTS, PROGRESS, Points
+from lakegate.llm.regions import RegionJoin
 from lakegate.llm.shards import Shards
-from lakegate.llm.shingles import neighbourhoods, sets_with_prefixes
+from lakegate.llm.shingles import first_regions, sets_with_prefixes
 from lakegate.operators.overlaps import connected_components
-from lakegate.operators.skew import lookup_join, with_group_figures
+from lakegate.operators.skew import salted_join, with_group_figures
 from lakegate.storage.workspace import as_work_table
 
 REGION_SHINGLES = 1 << 21
 
 # A node weighs at least this many shingles, which bounds the pairs of a region as well as its bytes.
 _NODE_WEIGHT = 1 << 11
-_ROUTED = "region long, node long, n_unique long, weight long, shingles binary, label long, cells array<long>"
-
-
-def _part(parts: Column, *seed: Column | str) -> Column:
-    return F.pmod(F.xxhash64("node", *seed), parts)
-
-
-@dataclass(frozen=True)
-class _RegionJoin:
-    """Members are rows of ``region``, ``node``, ``n_unique``, ``weight`` and ``shingles``."""
-
-    threshold: Fraction
-    capacity: int
-
-    def links(self, members: DataFrame) -> DataFrame:
-        """Rows of ``node`` and a lesser ``parent`` that connect exactly what the links inside the regions connect."""
-        leaves, found = [], []
-        while True:
-            members = as_work_table(members)
-            totals = members.groupBy("region").agg(F.sum("weight").alias("total"), F.count("*").alias("size"))
-            large = as_work_table(totals.where((F.col("total") > self.capacity) & (F.col("size") > 2)))
-            if large.isEmpty():
-                leaves.append(members)
-                break
-            sized = lookup_join(members, large, ["region"], spread("node"), stored=True)
-            leaves.append(sized.where(F.col("total").isNull()).select(members.columns))
-            routed = as_work_table(self._route(sized.where(F.col("total").isNotNull()), large))
-            found.append(routed.select("node", F.col("label").alias("parent")).dropna())
-            cells, tiles = self._next_level(routed, large)
-            leaves.append(tiles.select(members.columns))
-            members = cells.select(members.columns)
-        together = reduce(DataFrame.unionByName, leaves).repartition("region")
-        ordered = together.sortWithinPartitions("region", "n_unique", F.xxhash64("node"))
-        found.append(ordered.select("region", "node", "shingles").mapInArrow(self._join, "node long, parent long"))
-        links = reduce(DataFrame.unionByName, found).where(F.col("node") != F.col("parent"))
-        return links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-
-    def _join(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in whole_groups(batches, "region"):
-            nodes, shingles = np.asarray(members["node"]), members["shingles"].to_pylist()
-            bounds = [*np.flatnonzero(run_starts(np.asarray(members["region"]))), len(nodes)]
-            labels = np.concatenate(
-                [at + metric_space.components(Points(shingles[at:end], self.threshold)) for at, end in pairwise(bounds)]
-            )
-            least = nodes.copy()
-            np.minimum.at(least, labels, nodes)
-            yield pa.record_batch({"node": nodes, "parent": least[labels]})
-
-    def _route(self, members: DataFrame, large: DataFrame) -> DataFrame:
-        """Measure large regions against their pivots, slice by slice. Pivots are typical members, one of each lot."""
-        slices = F.ceil(F.col("total") * PIVOTS / self.capacity)
-        lots = members.withColumn("lot", _part(F.lit(PIVOTS), "region"))
-        best = F.min_by(F.struct("node", "shingles"), F.struct("n_unique", F.xxhash64("node", "region"), "node"))
-        pivots = lots.groupBy("region", "lot").agg(best.alias("pivot")).join(large, "region")
-        dealt = pivots.select("region", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "lot", "pivot.*")
-        sliced = members.withColumn("slice", _part(slices)).groupBy("region", "slice")
-        both = sliced.cogroup(as_work_table(dealt).groupBy("region", "slice"))
-        return both.applyInArrow(lambda part, own: self._measure(part, own.sort_by("lot")), _ROUTED)
-
-    def _measure(self, members: pa.Table, pivots: pa.Table) -> pa.Table:
-        """Add each member's ``cells``, and as ``label`` a pivot that it is connected with, if any."""
-        shingles = pivots["shingles"].to_pylist()
-        points = Points(shingles + members["shingles"].to_pylist(), self.threshold)
-        distances, links = points.compare_all(range(len(pivots)), len(pivots) + np.arange(len(members)))
-        names = np.asarray(pivots["node"])[metric_space.components(Points(shingles, self.threshold))]
-        cells = metric_space.cells_with_windows(distances, self.threshold)
-        return (
-            members.select(["region", "node", "n_unique", "weight", "shingles"])
-            .append_column("label", pa.array(names[links.argmax(axis=0)], mask=~links.any(axis=0)))
-            .append_column("cells", list_array(np.nonzero(cells.T)[1], cells.sum(axis=0)))
-        )
-
-    def _next_level(self, routed: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members of the cells of regions that pivots have split, and of the tiles of all other large regions.
-
-        The *core* of a region is its heaviest group with one label. Tiles pair each block of the other members with
-        every block of the region, and never two blocks of the core. Whichever leaves fewer pairs is taken.
-        """
-        size, weight, label, block = F.col("size"), F.col("weight"), F.col("label"), F.col("block")
-        in_cells = routed.withColumn("cell", F.explode("cells"))
-        cell_pairs = in_cells.groupBy("region", "cell").count().groupBy("region").agg(F.sum(F.pow("count", 2)))
-        labels = routed.dropna(subset="label").groupBy("region", "label").agg(F.sum(weight), F.count("*"))
-        cores = labels.toDF("region", "label", "weight", "size").groupBy("region").agg(
-            F.max(F.struct(weight, size, label)).alias("core")
-        )
-        figures = large.join(cell_pairs.toDF("region", "pairs"), "region").join(cores, "region", "left")
-        core_size, core_weight = (F.coalesce(F.col("core")[name], F.lit(0)) for name in ("size", "weight"))
-        plans = figures.select(
-            "region",
-            (F.col("pairs") <= PROGRESS * (F.pow(size, 2) - F.pow(core_size, 2))).alias("splits"),
-            F.col("core.label").alias("core"),
-            F.ceil((F.col("total") - core_weight) * 2 / self.capacity).alias("loose_blocks"),
-            F.ceil(core_weight * 2 / self.capacity).alias("core_blocks"),
-        )
-        planned = lookup_join(routed, plans, ["region"], spread("node"), "inner")
-        cells = planned.where("splits").withColumn("cell", F.explode("cells"))
-
-        loose, other = F.col("loose_blocks"), F.col("other")
-        blocks = planned.where(~F.col("splits") & (loose > 0)).withColumn(
-            "block", F.when(label == F.col("core"), loose + _part(F.col("core_blocks"))).otherwise(_part(loose))
-        )
-        partners = F.when(block < loose, loose + F.col("core_blocks")).otherwise(loose)
-        tiles = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        return (
-            cells.withColumn("region", F.xxhash64("region", "cell")),
-            tiles.withColumn("region", F.xxhash64("region", F.least(block, other), F.greatest(block, other))),
-        )
 
 
 def _grouped_rows(shards: Shards, shingle_words: int, threshold: float, capacity: int) -> tuple[DataFrame, DataFrame]:
@@ -157,9 +37,9 @@ def _grouped_rows(shards: Shards, shingle_words: int, threshold: float, capacity
     distinct = nodes.join(rows.where(F.col("row_no") == F.col("node")), "node", "left_semi")
 
     weight = F.greatest("n_shingles", F.lit(_NODE_WEIGHT)).alias("weight")
-    members = neighbourhoods(distinct, exact).join(nodes.select("node", "n_unique", weight, "shingles"), "node")
-    roots = connected_components(_RegionJoin(exact, capacity).links(members).distinct(), window_links=0)
-    rooted = lookup_join(rows, roots, ["node"], spread("row_no"), stored=True)
+    members = first_regions(distinct, exact).join(nodes.select("node", "n_unique", weight, "shingles"), "node")
+    roots = connected_components(RegionJoin(exact, capacity).links(members).distinct(), window_links=0)
+    rooted = salted_join(rows, roots, ["node"], spread("row_no"), "left")
     rooted = rooted.select("shard", "row_no", "doc_id", F.coalesce("parent", "node").alias("root"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")).alias("first")
     return sets, with_group_figures(rooted, ["root"], [first], spread("row_no"))

@@ -58,6 +58,23 @@ def cells_with_windows(distances: np.ndarray, threshold: Fraction) -> np.ndarray
     return in_window & (np.arange(len(distances))[:, None] <= distances.argmin(axis=0))
 
 
+def differences_from_consensus(
+    pivots: Sequence[bytes], members: Sequence[bytes], threshold: Fraction
+) -> tuple[list[np.ndarray], list[int]]:
+    """What each member adds to, and then lacks of, the shingles that most pivots have; and the member's *need*.
+
+    Two sets differ from each other in their differences from any third, less twice those that they share. So they
+    link exactly if their needs add up to no more than ``2 (numerator + denominator)`` times their shared differences.
+    """
+    top, bottom = threshold.as_integer_ratio()
+    shingles, holders = np.unique(np.frombuffer(b"".join(pivots), SHINGLE), return_counts=True)
+    consensus, differences, needs = shingles[2 * holders > len(pivots)], [], []
+    for member in (np.frombuffer(packed, SHINGLE) for packed in members):
+        differences.append(np.append(np.setdiff1d(member, consensus, True), np.setdiff1d(consensus, member, True)))
+        needs.append(len(differences[-1]) * (bottom + top) - len(member) * (bottom - top))
+    return differences, needs
+
+
 class _Join:
     def __init__(self, points: Points):
         self.points = points

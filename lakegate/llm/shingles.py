@@ -81,20 +81,33 @@ def sets_with_prefixes(shards: Shards, size: int, threshold: Fraction) -> DataFr
     return shards.map_with(tally.answer(shards.map(prefixes.ask, QUESTIONS)), prefixes.take, _SETS)
 
 
-def neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of ``region`` and ``node``, such that any two similar nodes share a region.
+def neighbourhoods(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Deal the members of each ``region`` to overlapping parts, such that any pair that may link shares a ``part``.
 
-    The nodes that have a shingle in their prefixes join the region of the most typical of them, so a family of near
-    copies forms few regions, however many shingles it shares. The smaller set of a similar pair has a shared shingle
-    even earlier than its prefix ends, so a shingle that is that early in no set forms no region.
+    A pair links if ``2 (numerator + denominator)`` of the threshold, times its overlap, reaches the sum of its two
+    members' ``need``. It overlaps at most in what follows its first shared shingle, and ``rest`` shingles follow from
+    the start of a member's ``prefix``. Pairs without a ``loose`` member are of no interest.
+
+    The holders of a shingle join the part of the one with the least ``rank``, so a family of near copies forms few
+    parts, however many shingles it shares. A shingle forms no part if it comes too late in every holder for a partner
+    with that holder's own need, and a member stays out if it comes too late for even the least need among them.
     """
-    size, top, bottom = F.col("n_shingles"), threshold.numerator, threshold.denominator
-    postings = nodes.select("node", "n_unique", size, F.posexplode("prefix").alias("place", "shingle"))
-    early = (size - F.col("n_unique") - F.col("place")) * (top + bottom) >= size * (2 * top)
+    need, room = F.col("need"), (F.col("rest") - F.col("place")).cast("long") * 2 * sum(threshold.as_integer_ratio())
+    held = F.posexplode("prefix").alias("place", "shingle")
+    postings = members.select("region", "node", "loose", "rank", "need", "rest", held)
     figures = [
-        F.count("*").alias("holders"),
-        F.max(early).alias("early"),
-        F.min(F.struct("n_unique", "node"))["node"].alias("region"),
+        ((F.count("*") > 1) & F.max("loose") & F.max(room >= 2 * need)).alias("forms_part"),
+        F.min(need).alias("least_need"),
+        F.min(F.struct("rank", "node"))["node"].alias("part"),
     ]
-    shared = (F.col("holders") > 1) & F.col("early")
-    return with_group_figures(postings, ["shingle"], figures, spread("node"), shared).select("region", "node").distinct()
+    shared = with_group_figures(postings, ["region", "shingle"], figures, spread("node"), F.col("forms_part"))
+    return shared.where(room >= need + F.col("least_need")).select("region", "part", "node", "loose").distinct()
+
+
+def first_regions(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``region`` and ``node``, such that any two similar nodes of ``sets_with_prefixes`` share a region."""
+    size, n_unique = F.col("n_shingles"), F.col("n_unique")
+    whole_corpus = {"region": F.lit(0), "loose": F.lit(True)}
+    described = {"rank": n_unique, "need": size * (2 * threshold.numerator), "rest": size - n_unique}
+    parts = neighbourhoods(nodes.withColumns(whole_corpus | described), threshold)
+    return parts.select(F.col("part").alias("region"), "node")

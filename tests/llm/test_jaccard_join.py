@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakegate.llm import jaccard_join, metric_space, queries
+from lakegate.llm import metric_space, queries
 from lakegate.llm.jaccard_join import drop_near_copies, similar_groups
+from lakegate.llm.regions import RegionJoin
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, docs_of, edited, random_words
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def points_of(sets: list[set], threshold: Fraction) -> metric_space.Points:
@@ -73,19 +74,32 @@ def test_regions_too_large_for_a_task_are_joined_across_tasks(spark):
     assert_rows(found, brute_force.similar_groups(rows, 3, 0.9))
 
 
-def test_a_spread_out_region_is_split_into_cells_level_by_level(spark, monkeypatch):
+def spread_out(rng: random.Random) -> set:
+    start = rng.randrange(500)
+    return set(range(start, start + 150))
+
+
+def near_the_threshold(rng: random.Random) -> set:
+    starts = rng.sample(range(0, 120, 3), rng.randint(1, 4))
+    added = {1000 + rng.randrange(2000) for _ in range(rng.randint(1, 4) * len(starts))}
+    return set(range(120)) - {start + step for start in starts for step in range(3)} | added
+
+
+@pytest.mark.parametrize("draw, size", [(spread_out, 160), (near_the_threshold, 500)])
+def test_a_large_region_is_divided_level_by_level(spark, monkeypatch, draw, size):
     rng, threshold = random.Random(10), Fraction(9, 10)
-    starts = sorted(rng.sample(range(500), 160))
-    sets = [set(range(start, start + 150)) for start in starts]
+    sets = [draw(rng) for _ in range(size)]
     rows = [(0, node, 0, 1, np.array(sorted(found), "<u8").tobytes()) for node, found in enumerate(sets)]
-    members = spark.createDataFrame(rows, "region long, node long, n_unique long, weight long, shingles binary")
-    levels, route = [], jaccard_join._RegionJoin._route
-    monkeypatch.setattr(jaccard_join._RegionJoin, "_route", lambda *args: levels.append(1) or route(*args))
+    members = frame(spark, rows, "region bigint, node bigint, n_unique bigint, weight bigint, shingles binary")
+    levels, divide = [], RegionJoin._divide
+    monkeypatch.setattr(RegionJoin, "_divide", lambda *args: levels.append(divide(*args)) or levels[-1])
 
-    links = list(map(tuple, jaccard_join._RegionJoin(threshold, capacity=40).links(members).collect()))
-    ends = [{node} | {min(link) for link in links if node in link} for node in range(len(sets))]
+    links = list(map(tuple, RegionJoin(threshold, capacity=16).links(members).collect()))
+    ends = [{node} | {min(link) for link in links if node in link} for node in range(size)]
     assert brute_force.set_components(ends, Fraction(0)) == brute_force.set_components(sets, threshold)
-    assert len(levels) > 1
+    next_level, tiles, _ = levels[0]
+    # Tiles would copy every member once for each block of eight.
+    assert len(levels) > 1 and tiles.isEmpty() and next_level.count() < size * (size / 8) / 4
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
