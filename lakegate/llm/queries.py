@@ -14,11 +14,16 @@ from lakegate.llm.quality import score_quality
 from lakegate.llm.substring_dedup import remove_repeated_words
 from lakegate.llm.suffix_dedup import remove_repeated_bytes
 from lakegate.llm.token_counts import count_tokens
+from lakegate.storage.files import estimated_bytes
+
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read one table of the folder. Documents too few for Spark to split their files are dealt out to the cores."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    is_tiny = estimated_bytes(table) < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+    return table.hint("rebalance", "doc_id") if name == "documents" and is_tiny else table
 
 
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
