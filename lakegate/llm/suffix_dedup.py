@@ -39,6 +39,7 @@ _SHARDS_PER_MERGE = 2
 _BASE = 0x2545F4914F6CDD1D
 
 _PLACES = "shard long, row_no long, start long, size long, anchor long, periodic boolean, digest binary"
+_INSIDE = "digest binary, first long, end long"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -113,7 +114,8 @@ class _Search:
             slices = zip(numbers.tolist(), starts.tolist(), (starts + sizes).tolist())
             digests = pa.array([xxhash.xxh3_128_digest(texts[n][start:end]) for n, start, end in slices], pa.binary())
             rows = {name: shard[name].take(numbers) for name in ("shard", "row_no")}
-            return pa.table(rows | dict(start=starts, size=sizes, anchor=anchors, periodic=periodic == 1, digest=digests))
+            found = {"start": starts, "size": sizes, "anchor": anchors, "periodic": periodic == 1, "digest": digests}
+            return pa.table(rows | found)
 
         return shards.map_with(tally.answer(shards.map(ask, QUESTIONS)), keep_shared, _PLACES)
 
@@ -153,15 +155,14 @@ class _Search:
         )
 
         together = excerpts.where(~F.col("crowded")).repartition("anchor").sortWithinPartitions("anchor")
-        inside = together.mapInArrow(self._merge_all, "digest binary, first long, end long").unionByName(
+        inside = together.mapInArrow(self._merge_all, _INSIDE).unionByName(
             distinct.where(copies > 1).select("digest", F.lit(0).alias("first"), F.col("size").alias("end"))
         )
-        rest = excerpts.where("crowded").select("digest", "text")
+        rest = excerpts.where("crowded").select(F.col("digest").alias("doc_id"), "text")
         if not rest.isEmpty():
             corpus = Shards.store(rest, self.shard_bytes)
             finer = replace(self, anchor_length=self.length - (self.width - 1) // 4).repeated_spans(corpus)
-            named = finer.join(corpus.table.select("row_no", "digest"), "row_no")
-            inside = inside.unionByName(named.select("digest", start.alias("first"), "end"))
+            inside = inside.unionByName(corpus.map_with(finer, _spans_by_digest, _INSIDE))
         spans = salted_join(places, inside, ["digest"], spread("row_no", "start"), "inner")
         return spans.select(
             "shard", "row_no", (start + F.col("first")).alias("start"), (start + F.col("end")).alias("end")
@@ -177,11 +178,22 @@ def _fetch(shard: pa.Table, wanted: pa.Table) -> pa.Table:
     return wanted.select(["anchor", "digest", "crowded"]).append_column("text", excerpts)
 
 
-def _cut(shard: pa.Table, spans: pa.Table) -> pa.Table:
+def _maximal(shard: pa.Table, spans: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs of the spans in a shard, in order: the place of their text, their start and their end."""
     row = np.searchsorted(np.asarray(shard["row_no"]), np.asarray(spans["row_no"])) << 32
     starts, ends = merge_spans(row | np.asarray(spans["start"]), row | np.asarray(spans["end"]))
-    bounds = np.searchsorted(starts >> 32, np.arange(len(shard) + 1)).tolist()
-    starts, ends = (starts & 0xFFFFFFFF).tolist(), (ends & 0xFFFFFFFF).tolist()
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+
+def _spans_by_digest(excerpts: pa.Table, spans: pa.Table) -> pa.Table:
+    """Join up the spans of a finer search, which would otherwise multiply from level to level."""
+    rows, starts, ends = _maximal(excerpts, spans)
+    return pa.table({"digest": excerpts["doc_id"].take(rows), "first": starts, "end": ends})
+
+
+def _cut(shard: pa.Table, spans: pa.Table) -> pa.Table:
+    rows, starts, ends = (column.tolist() for column in _maximal(shard, spans))
+    bounds = np.searchsorted(rows, np.arange(len(shard) + 1)).tolist()
     kept = pa.array(
         [
             b"".join(text[start:end] for start, end in zip([0, *ends[first:last]], [*starts[first:last], None]))
