@@ -17,8 +17,9 @@ from lakegate.llm.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEGMENT_BYTES = 16 << 10
-ENCODE_BYTES = 8 << 20
-REMEMBERED_WORDS = 1 << 20
+ENCODE_BYTES = 6 << 20
+# With a batch's new words this stays below 2 ** 20, where Arrow's hash table would grow to four times its size.
+REMEMBERED_WORDS = 900_000
 
 # The libraries need some hundred bytes for each token of a call.
 _CALL_BYTES = 128 << 10
@@ -88,7 +89,7 @@ class Encoder:
 class WordEncoder(Encoder):
     """For tokenizers that drop white space: every word is a safe segment, so each distinct one is encoded once.
 
-    Up to ``capacity`` words are remembered between batches. Beyond that the later half is forgotten, since a
+    Up to ``capacity`` words are remembered between batches. Beyond that the latest quarter is forgotten, since a
     corpus shows its common words first.
     """
 
@@ -99,11 +100,12 @@ class WordEncoder(Encoder):
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place among the remembered ones, and the number of words of each text."""
-        known = len(self._words) if len(self._words) <= self.capacity else self.capacity // 2
+        known = len(self._words) if len(self._words) <= self.capacity else self.capacity * 3 // 4
         words, per_text = split_words(texts)
         encoded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
         new_ids = super()._batch_ids(encoded.dictionary[known:])
         self._words, self._word_ids = encoded.dictionary, pa.concat_arrays([self._word_ids[:known], new_ids])
+        pa.default_memory_pool().release_unused()
         return np.asarray(encoded.indices[known:]), per_text
 
     def _batch_lengths(self, texts: pa.Array) -> np.ndarray:
