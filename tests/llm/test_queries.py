@@ -13,6 +13,7 @@ from lakegate.storage.workspace import as_work_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, docs_of
 from tests.support import arrow_table, assert_rows
+from tests.test_scale import lose_some_shuffle_output
 
 COLUMNS = {
     queries.packing: "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
@@ -61,6 +62,14 @@ def test_stored_texts_are_not_shuffled(spark, small_dir):
     assert shuffled and not any("text#" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize("query", [queries.packing, queries.suffix_dedup, queries.substring_dedup, queries.pii])
+def test_recomputed_tasks_fit_those_that_survived(spark, small_dir, query):
+    result = query(spark, small_dir)
+    expected = result.collect()
+    lose_some_shuffle_output(spark)
+    assert_rows(result, expected)
+
+
 def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(spark, sample_dir, sample_rows):
     docs, kept = docs_of(spark, ODD_ROWS + [(100 + doc_id, text) for doc_id, text in sample_rows]), {}
     columns = docs.dtypes
