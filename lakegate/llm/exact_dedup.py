@@ -1,9 +1,9 @@
 """Find equal texts through an extendible-hash index in the shared folder, with Spark functions only.
 
 The index follows Fagin et al., "Extendible Hashing" (1979). A directory maps the leading bits of a text's key to a
-bucket, and doubles whenever a bucket that uses all those bits is overfull. One owner task takes each bucket, which
-is a range of keys, compares the bytes of the texts under each key and chains those that differ. A key that is too
-heavy by itself cannot be split by any directory, so its rows are dealt to overflow pages with owners of their own.
+bucket, and doubles whenever a bucket that uses all those bits is overfull. Each owner task takes a few buckets,
+a range of keys, compares the bytes of the texts under each key and chains those that differ. A key that is too
+heavy by itself cannot be split by any directory, so its rows are dealt to overflow pages, which the next owners take.
 """
 
 import math
@@ -13,16 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.llm.corpus import id_and_text, shuffle_partitions, spread, text_of
-from lakegate.operators.skew import broadcast_if_small, lookup_join, salted_join
+from lakegate.operators.skew import lookup_join, salted_join
 from lakegate.storage.workspace import as_work_table
 
-BUCKET_BYTES = 64 << 20
+OWNER_BYTES = 128 << 20
 KEY_BITS = 63
 
-_MIN_BUCKET_BYTES = 64 << 10
+_MIN_OWNER_BYTES = 4 << 10
 _ROW_BYTES = 64
-# Several buckets to a task even out what hashing buckets to tasks leaves uneven.
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_OWNER = 4
 
 
 def normalised(text: Column) -> Column:
@@ -80,8 +79,8 @@ def grow_directory(loads: DataFrame, capacity: int, depth: int, key_bits: int) -
 class HashIndex:
     """The stored index of a corpus.
 
-    ``rows`` has every row's ``doc_id``, ``key`` and ``digest``. ``chains`` has, per ``bucket``, overflow ``page``
-    (0 for the bucket itself) and ``key``, the ``chain`` of different texts with that key.
+    ``rows`` has every row's ``doc_id``, ``key`` and ``digest``. ``chains`` has a file for each ``owner``, and in
+    it per ``bucket``, overflow ``page`` (0 for the bucket itself) and ``key`` the ``chain`` of different texts.
     """
 
     directory: Directory
@@ -99,44 +98,47 @@ class HashIndex:
         return entries.where(F.col("page") == 0).drop("page").unionByName(merged).drop("text")
 
 
-def build_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS) -> HashIndex:
-    """Index a corpus with two scans and one shuffle of its texts. Fewer ``key_bits`` only make chains longer."""
+def build_index(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int = KEY_BITS) -> HashIndex:
+    """Index a corpus with two scans and one shuffle of its texts, about ``owner_bytes`` of them to a task at most.
+
+    Fewer ``key_bits`` only make chains longer.
+    """
     keyed, text, load = _keyed(docs, key_bits), F.col("text"), F.col("load")
     size = (F.octet_length(text).cast("long") + _ROW_BYTES).alias("load")
     rows = as_work_table(keyed.select("doc_id", "key", _digest(text).alias("digest"), size))
     loads = as_work_table(rows.groupBy("key").agg(F.sum(load).alias("load")))
 
     total = loads.select(F.sum(load)).first()[0] or 1
-    share = total // (shuffle_partitions(docs.sparkSession) * _BUCKETS_PER_TASK)
-    capacity = min(bucket_bytes, max(share, _MIN_BUCKET_BYTES))
-    page_bytes = max(capacity // 4, 1)
-    least_depth = min(max(math.ceil(math.log2(total / capacity)), 0), key_bits)
-    directory = grow_directory(loads.where(load <= page_bytes), capacity, least_depth, key_bits)
-    heavy = loads.where(load > page_bytes).select("key", F.ceil(load / page_bytes).alias("pages"))
+    owners = min(max(shuffle_partitions(docs.sparkSession), total // owner_bytes), total // _MIN_OWNER_BYTES) + 1
+    capacity = total // (owners * _BUCKETS_PER_OWNER) + 1
+    least_depth = min(math.ceil(math.log2(owners * _BUCKETS_PER_OWNER)), key_bits)
+    # Two keys that nearly fill a bucket each would double the directory until their first differing bit.
+    is_heavy = load * 4 > capacity
+    directory = grow_directory(loads.where(~is_heavy), capacity, least_depth, key_bits)
+    heavy = loads.where(is_heavy).select("key", F.ceil(load / capacity).alias("pages"))
 
     routed = lookup_join(keyed, heavy, ["key"], spread("doc_id"), stored=True).withColumn("slot", directory.slot())
-    page = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pages")) + 1, F.lit(0)).alias("page")
-    routed = routed.join(broadcast_if_small(directory.buckets()), "slot", "left")
-    owned = routed.select("bucket", page, "key", text, "doc_id").repartition("bucket", "page")
+    routed = lookup_join(routed, directory.buckets(), ["slot"], spread("doc_id"), stored=True)
+    page = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pages")) + 1, F.lit(0))
+    owner = (F.shiftright(F.col("bucket") * owners, directory.depth) + page) % owners
+    owned = routed.withColumns({"page": page, "owner": owner.cast("int")}).repartitionById(owners, "owner")
     # Both groupings stay inside the owner task. Only overflow pages keep their texts, to be compared with each other.
-    distinct = owned.groupBy("bucket", "page", "key", text).agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
+    place = ("owner", "bucket", "page", "key")
+    distinct = owned.groupBy(*place, text).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     kept_text = F.when(F.col("page") > 0, text).alias("text")
     entry = F.struct(_digest(text).alias("digest"), "keep_id", "group_size", kept_text).alias("entry")
-    entries = distinct.select("bucket", "page", "key", entry)
-    chains = entries.groupBy("bucket", "page", "key").agg(F.collect_list("entry").alias("chain"))
-    return HashIndex(directory, rows.drop("load"), as_work_table(chains.sortWithinPartitions("bucket", "page", "key")))
+    chains = distinct.select(*place, entry).groupBy(*place).agg(F.collect_list("entry").alias("chain"))
+    return HashIndex(directory, rows.drop("load"), as_work_table(chains.sortWithinPartitions(*place)))
 
 
-def find_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS) -> DataFrame:
+def find_copies(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int = KEY_BITS) -> DataFrame:
     """Per row: ``doc_id``, the ``keep_id`` and ``group_size`` of its text, ``kept``, and ``text_sha256``.
 
     Texts are equal if they differ only in the kind and length of their runs of ASCII white space; null equals
     empty. Exactly one row of each group is kept: the one with the least id, or one of them if that row is repeated.
     A null id loses to any other, and is the ``keep_id`` only of a group without ids.
     """
-    index = build_index(docs, bucket_bytes, key_bits)
+    index = build_index(docs, owner_bytes, key_bits)
     repeated = index.groups().where(F.col("group_size") > 1)
     rows = salted_join(index.rows, repeated, ["key", "digest"], spread("doc_id"), "left")
     keep_id = F.coalesce("keep_id", "doc_id")
@@ -150,12 +152,12 @@ def find_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int
     )
 
 
-def drop_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def drop_copies(docs: DataFrame, owner_bytes: int = OWNER_BYTES) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged.
 
     Among rows with the same id and equal texts, the content of the other columns decides, the same way every time.
     """
-    kept = build_index(docs, bucket_bytes).groups().select(F.struct("keep_id", "digest").alias("identity"))
+    kept = build_index(docs, owner_bytes).groups().select(F.struct("keep_id", "digest").alias("identity"))
     digest = _digest(normalised(text_of(docs))).alias("digest")
     identity = F.struct(docs["doc_id"].cast("long").alias("keep_id"), digest).alias("identity")
     rows = docs.select(F.struct("*").alias("row"), identity).join(kept, "identity", "left_semi")

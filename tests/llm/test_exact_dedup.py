@@ -25,12 +25,13 @@ def test_only_overfull_buckets_split_when_the_directory_doubles(spark):
 
 
 def test_colliding_texts_are_chained(spark):
-    index = build_index(docs_of(spark, [(n, f"text {n % 20}") for n in range(40)]), key_bits=1)
-    assert index.chains.select(F.count("*"), F.sum(F.size("chain"))).first() == (2, 20)
+    index = build_index(docs_of(spark, [(n, f"text {n % 200}") for n in range(400)]), key_bits=4)
+    assert index.chains.select(F.max(F.size("chain"))).first()[0] > 1
+    assert index.groups().select(F.count_distinct("key"), F.count("*"), F.min("group_size")).first() == (16, 200, 2)
 
 
 def test_a_hot_text_is_dealt_to_overflow_pages(spark):
-    index = build_index(docs_of(spark, HOT_ROWS), bucket_bytes=4096)
+    index = build_index(docs_of(spark, HOT_ROWS), owner_bytes=4096)
     assert index.chains.select(F.inline("chain")).select(F.max("group_size")).first()[0] < 40
     assert index.groups().select(F.max("group_size"), F.sum("group_size")).first() == (300, 900)
 
