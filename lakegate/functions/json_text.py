@@ -31,7 +31,6 @@ _WITHOUT_LIMITS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-
 # Cuts text that is split after each of its brackets into ``pieces``. If the bracket at some place is the n-th that
 # opens, the depth before it is 2 n - place; so the depth is known everywhere without a loop or any recursion.
 _GROUPS = """

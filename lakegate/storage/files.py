@@ -41,7 +41,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def listing(spark: SparkSession, folder: str) -> DataFrame:
     """``path``, ``size_bytes`` and ``modified``, in epoch milliseconds, of the files in a folder.
 
-    As with Spark's own file index, the statuses stay in the driver's JVM, and tasks turn them into rows. The planner
+    As with Spark's own file index, the statuses are held in the JVM, and tasks turn them into rows. The planner
     knows no size for these, so it does not take what is read from the files to be as small as their listing.
     """
     if not exists(spark, folder):
