@@ -35,11 +35,9 @@ _WITHOUT_LIMITS = {
 # opens, the depth before it is 2 n - place; so the depth is known everywhere without a loop or any recursion.
 _GROUPS = """
 pieces -> transform(
-    array(filter(array_compact(transform(pieces, (piece, place) -> if({closing}, place, NULL))),
-        (place, n) -> place = 2 * n + 1)),
+    array(filter(filter(sequence(0, size(pieces) - 1), place -> {closing}), (place, n) -> place = 2 * n + 1)),
     closes -> zip_with(
-        filter(array_compact(transform(pieces, (piece, place) -> if({opening}, place, NULL))),
-            (place, n) -> place = 2 * n),
+        filter(filter(sequence(0, size(pieces) - 1), place -> {opening}), (place, n) -> place = 2 * n),
         zip_with(concat(array(-1), closes), closes, (previous, own) -> named_struct('previous', previous, 'own', own)),
         (opens, ends) -> named_struct(
             'before', array_join(
@@ -62,7 +60,7 @@ def _outermost(text: Column, opening: str, closing: str) -> Column:
     brackets = "".join(f"\\{bracket}" for bracket in opening + closing)
     pattern = rf"""(?:[^"'{brackets}]+|{_STRING})*+[{brackets}]|(?s:.++)"""
     pieces = F.regexp_extract_all(F.concat(text, F.lit(" ")), F.lit(pattern), 0)
-    opens, closes = (" OR ".join(f"endswith(piece, '{bracket}')" for bracket in kind) for kind in (opening, closing))
+    opens, closes = (" OR ".join(f"endswith(pieces[place], '{mark}')" for mark in kind) for kind in (opening, closing))
     groups = _GROUPS.format(opening=opens, closing=closes)
     return F.get(F.call_function("transform", F.array(pieces), F.expr(groups)), 0)
 
@@ -129,8 +127,15 @@ def raw_values(obj: Column) -> Column:
 
 
 def is_object(text: Column) -> Column:
-    """Whether the text is one well-formed object and nothing more."""
-    return matches(outline(frames(text)), _ONE) & keys(F.btrim(text, F.lit(" \t\r\n"))).isNotNull()
+    """Whether the text is one well-formed object and nothing more.
+
+    The parser ignores whatever follows its document. But text that closed an enclosing array early could not give it
+    both one element, and two when another is appended. Only what fails this quick test has to be framed.
+    """
+    one, two = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    is_plainly_so = matches(text, rf"""{_GAP}\{{(?:[^"']+|{_STRING})*+""") & one.eqNullSafe(1) & two.eqNullSafe(2)
+    when_framed = matches(outline(frames(text)), _ONE) & keys(F.btrim(text, F.lit(" \t\r\n"))).isNotNull()
+    return is_plainly_so | when_framed
 
 
 def value_of(names: Column, values: Column, name: Column | str) -> Column:

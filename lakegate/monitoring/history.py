@@ -52,7 +52,9 @@ def _commits(commit_files: DataFrame) -> DataFrame:
     version = F.regexp_extract("file_name", r"\A([0-9]{20})\.json\z", 1).try_cast("bigint")
     filled = F.filter(F.split("file_text", "\n"), lambda line: ~is_blank(line))
     lines = F.transform(filled, lambda line: F.btrim(line, F.lit(" \t\r")))
-    described = F.filter("lines", lambda line: F.array_contains(json_text.keys(line), "commitInfo"))
+    # A key is either written out or has escapes, which spares most lines the parser.
+    candidates = F.filter("lines", lambda line: line.contains("commitInfo") | line.contains("\\u"))
+    described = F.filter(candidates, lambda line: F.array_contains(json_text.keys(line), "commitInfo"))
     parameters = F.transform(
         F.sort_array(F.array_distinct("parameters.keys")),
         lambda key: F.concat(key, F.lit("="), json_text.string_value(_member("parameters", key))),

@@ -115,3 +115,9 @@ def test_json_of_any_depth_is_read_and_checked(spark):
     # Corrupted, made up for the test.
     broken = [texts[-1][:-2] + "}", texts[-1].replace("[]", "[,]"), texts[-1].replace("[]", "[NaN]")]
     assert apply(spark, json_text.is_object, texts + broken) == [True] * 3 + [False] * 3
+
+
+def test_an_object_may_be_followed_by_nothing(spark):
+    # Corrupted, made up for the test.
+    others = ["{}]", "{},0]", "{},{}", "{} {}", "{}}", "[{}]", "{'a': 1}", '{"a": "\t"}', "1", ""]
+    assert apply(spark, json_text.is_object, [' {"a": [1, {}]}\r', *others]) == [True] + [False] * len(others)
