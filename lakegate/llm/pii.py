@@ -7,7 +7,6 @@ entity ``c`` carries the information ``IC(c) = -log p(c)``, and a term ``t`` nea
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,24 +35,24 @@ def _hash(name: str) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(name.encode()), signed=True)
 
 
-def _terms_outside(folded: str, entities: list[Span]) -> list[re.Match]:
-    """The terms of a folded text that are no part of an entity."""
+def _blanked(folded: str, entities: list[Span]) -> str:
+    """A folded text with spaces in place of its entities, whose parts are no terms."""
     parts, done = [], 0
     for _, start, end in sorted(entities, key=lambda span: span.start):
         parts += [folded[done:start], " " * (end - max(start, done))]
         done = max(done, end)
-    return list(_TERM.finditer("".join(parts) + folded[done:]))
+    return "".join(parts) + folded[done:]
 
 
 def _contexts(text: str, folded: str, entities: list[Span], reach: int) -> list[tuple[int, list[int]]]:
     """Each distinct entity of a text, with the distinct terms within ``reach`` of any mention of it."""
-    terms = _terms_outside(folded, entities)
+    terms = _blanked(folded, entities)
+    filled = np.frombuffer(terms.encode("utf-32-le"), "<u4") != ord(" ")
+    bounds = np.flatnonzero(np.diff(filled, prepend=False, append=False))
     near: dict[str, set[str]] = {}
-    for span in entities:
-        first = bisect_right(terms, span.start, key=re.Match.end)
-        last = bisect_left(terms, span.end, key=re.Match.start)
-        around = terms[max(first - reach, 0) : last + reach]
-        near.setdefault(entity_name(text, span), set()).update(term[0] for term in around)
+    for span, passed in zip(entities, np.searchsorted(bounds[::2], [span.start for span in entities]).tolist()):
+        around = bounds.reshape(-1, 2)[max(passed - reach, 0) : passed + reach].tolist()
+        near.setdefault(entity_name(text, span), set()).update(terms[start:end] for start, end in around)
     return [(_hash(entity), sorted(map(_hash, found))) for entity, found in near.items()]
 
 
@@ -120,7 +119,7 @@ def _sanitised(rows: DataFrame, remove_at: float) -> DataFrame:
     def rewrite(text: str, folded: str, spans: list[dict], risks: list[tuple] | None) -> tuple[list[Span], str]:
         entities, disclosure = [Span(**span) for span in spans], dict(risks or ())
         replacements = [(span, f"[{span.kind.upper()}]") for span in entities]
-        for term in _terms_outside(folded, entities) if disclosure else ():
+        for term in _TERM.finditer(_blanked(folded, entities)) if disclosure else ():
             if (share := disclosure.get(_hash(term[0]))) is not None:
                 general = "" if share >= remove_at else _generalised(text[term.start() : term.end()])
                 replacements.append((Span(TERM, *term.span()), general))
