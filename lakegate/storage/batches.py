@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -83,11 +84,15 @@ class BatchTable:
         if files.find(self.spark, self.path, "*"):
             raise FileExistsError(f"{self.path} is not empty")
         df.hint("rebalance", BATCH).write.save(self.path, self.table_format, "append", [BATCH, *self.partition_by])
-        for found in files.find(self.spark, self.path, f"{BATCH}=*"):
+
+        def mark(found: str) -> None:
             folder = self.folder(int(found.rpartition("=")[2]))
             files.claim_made(folder)
             files.write_text(self.spark, f"{folder}/{_COMPLETE}", "")
 
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(mark, files.find(self.spark, self.path, f"{BATCH}=*")))
+
     def remove_own(self, batch_no: int) -> None:
         """Remove a batch that is no longer needed, if this process wrote it."""
         files.remove_own(self.spark, self.folder(batch_no))
