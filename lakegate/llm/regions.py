@@ -123,7 +123,7 @@ class RegionJoin:
             .append_column("label", pa.array(names[links.argmax(axis=0)], mask=~links.any(axis=0)))
             .append_column("cells", list_array(np.nonzero(cells.T)[1], cells.sum(axis=0)))
             .append_column("differences", pa.array([own.view(np.int64) for own in differences], pa.list_(pa.int64())))
-            .append_column("need", pa.array(needs))
+            .append_column("need", pa.array(needs, pa.int64()))
         )
 
     def _plans(self, measured: DataFrame, large: DataFrame) -> DataFrame:

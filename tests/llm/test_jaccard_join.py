@@ -74,6 +74,13 @@ def test_regions_too_large_for_a_task_are_joined_across_tasks(spark):
     assert_rows(found, brute_force.similar_groups(rows, 3, 0.9))
 
 
+def test_texts_that_each_outweigh_a_task_are_still_joined(spark):
+    road = [f"w{number}" for number in range(12_000)]
+    rows = [(start, " ".join(road[start : start + 8000])) for start in (0, 300, 600, 900, 1200, 2000)]
+    found = similar_groups(docs_of(spark, rows), 3, 0.9, region_shingles=3000)
+    assert_rows(found, brute_force.similar_groups(rows, 3, 0.9))
+
+
 def spread_out(rng: random.Random) -> set:
     start = rng.randrange(500)
     return set(range(start, start + 150))
