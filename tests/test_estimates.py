@@ -262,3 +262,20 @@ def test_generated_orders_come_from_one_pool(spark, data_dir):
         assert len(draws) >= 0.95 * len(pool) and len(set(draws.values())) > 1
         assert len({row.product for row in rows}) == 5
     assert_rows(rows, generate_orders(spark, size))
+
+
+def test_branch_files_that_went_wrong_as_a_whole_are_flagged(spark, test_data):
+    folder, files = str(test_data / "sf0.1"), defaultdict(list)
+    for row in table_rows(folder, "branch_orders"):
+        files[row["source_file"]].append(tuple(row.values())[:4])
+    usual = statistics.median(row[3] for rows in files.values() for row in rows if row[3])
+
+    def went_wrong(rows):
+        repeats, gaps = len(rows) - len(set(rows)), sum(None in row[:2] for row in rows)
+        revenue = statistics.median(row[3] for row in rows if row[3])
+        dotted = sum("." in (row[1] or "") for row in rows)
+        return max(repeats, gaps, dotted) > len(rows) / 3 or not usual / 20 < revenue < usual * 20
+
+    spoilt = {name for name, rows in files.items() if went_wrong(rows)}
+    flagged = {row.source_file for row in models.score_branch_files(spark, folder).where("is_unusual").collect()}
+    assert len(spoilt & flagged) >= 0.9 * len(spoilt) > 0 and len(flagged) < 0.07 * len(files)
