@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.columns import ATTEMPT
@@ -20,6 +20,10 @@ BODY_WEIGHT = 0.2
 # Words are hashed to this many features, which bounds the rows per log and per cause.
 FEATURES = 1 << 18
 
+# The model is sparse: a feature has a weight for this many causes, those that saw it most. Causes are free text, so
+# a dense model would pair every common word of every log with all of them.
+CAUSES_PER_FEATURE = 32
+
 
 def recorded_cause(exception_text: Column) -> Column:
     """The text before the first colon of the last non-empty line; null if there is no such colon."""
@@ -40,7 +44,17 @@ def _log_features(lines: DataFrame) -> DataFrame:
     return body.unionByName(tail.groupBy(*ATTEMPT, "feature").agg(F.count("*").alias("weight")))
 
 
-def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame) -> DataFrame:
+def sparse_weights(seen: DataFrame, causes_per_feature: int) -> DataFrame:
+    """The ``lift`` that each ``feature`` gives its strongest causes; all others count as the next strongest."""
+    place, lift = F.col("place"), F.col("lift")
+    by_feature = Window.partitionBy("feature")
+    ranked = seen.withColumn("place", F.row_number().over(by_feature.orderBy(F.desc(F.round("seen", 6)), CAUSE)))
+    leading = ranked.where(place <= causes_per_feature + 1).withColumn("lift", F.log1p("seen"))
+    floor = F.max(F.when(place > causes_per_feature, lift).otherwise(0)).over(by_feature)
+    return leading.withColumn("lift", lift - floor).where(place <= causes_per_feature).select("feature", CAUSE, lift)
+
+
+def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame, causes_per_feature: int) -> DataFrame:
     """Each log's best-scoring cause. With add-one smoothing, only features that a cause has seen need joining."""
     cause, weight, log_salt = F.col(CAUSE), F.col("weight"), salt(*ATTEMPT)
     taught = features.join(labels, list(ATTEMPT)).groupBy(cause, "feature")
@@ -49,9 +63,9 @@ def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame)
     causes = seen.groupBy(cause).agg((F.sum("seen") + vocabulary.count()).alias("mass")).join(priors, CAUSE)
 
     evidence = (
-        lookup_join(features, seen, ["feature"], log_salt, "inner", stored=True)
+        lookup_join(features, sparse_weights(seen, causes_per_feature), ["feature"], log_salt, "inner")
         .groupBy(*ATTEMPT, cause)
-        .agg(F.sum(weight * F.log1p("seen")).alias("evidence"))
+        .agg(F.sum(weight * F.col("lift")).alias("evidence"))
     )
     lengths = (
         lookup_join(features, vocabulary, ["feature"], log_salt, "left_semi", stored=True)
@@ -68,10 +82,13 @@ def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame)
     )
 
 
-def classify_failures(events: DataFrame, lines: DataFrame, trained_before: datetime) -> DataFrame:
+def classify_failures(
+    events: DataFrame, lines: DataFrame, trained_before: datetime, causes_per_feature: int = CAUSES_PER_FEATURE
+) -> DataFrame:
     """Every ERROR record's ``recorded_cause`` and ``predicted_cause``, learned from those before a time.
 
-    A log that shares no word with any training log, or a missing one, gets the commonest training cause.
+    A log that shares no word with any training log, or a missing one, gets the commonest training cause. However
+    many causes there are, each can be predicted by the words that are typical of it.
     """
     cause = F.col(CAUSE)
     labelled = failures(events).withColumn(CAUSE, recorded_cause(F.col("exception_text")))
@@ -80,7 +97,8 @@ def classify_failures(events: DataFrame, lines: DataFrame, trained_before: datet
     labels = training.groupBy(*ATTEMPT, cause).agg(F.count("*").alias("events"))
     priors = training.groupBy(cause).agg(F.count("*").alias("events"))
 
-    likeliest = _likeliest_causes(materialize(_log_features(lines_of(lines, failed))), labels, priors)
+    features = materialize(_log_features(lines_of(lines, failed)))
+    likeliest = _likeliest_causes(features, labels, priors, causes_per_feature)
     commonest = priors.select(F.max_by(cause, F.struct("events", cause))).scalar()
     return salted_join(failed, likeliest, ATTEMPT, salt("event_id"), "left").select(
         "event_id", cause, F.coalesce("likeliest", commonest).alias("predicted_cause")

@@ -6,9 +6,11 @@ import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 
+from lakegate.models import failure_causes
 from lakegate.models.forecast import forecast_daily_orders
 from lakegate.models.price_limits import price_limits
 from lakegate.models.prices import PriceModel
@@ -198,6 +200,26 @@ def test_failure_causes_are_recognised_in_later_logs(spark, test_data):
     assert statistics.fmean(row.predicted_cause == row.recorded_cause for row in result) >= 0.75
 
 
+def test_hundreds_of_causes_are_told_apart(spark):
+    # Made-up failures, whose logs differ only in one word.
+    events, lines, expected = [], [], []
+    for word in map("".join, product("abcdefg", repeat=3)):
+        for time in (TRAINED_BEFORE - timedelta(1), TRAINED_BEFORE):
+            number = len(events)
+            events.append((number, "ERROR", "dag", "task", f"run {number}", "", f"{word}Error: x", 1, time))
+            lines.append(("dag", f"run {number}", "task", 1, 1, f"the task has failed in {word}"))
+            expected.append((number, f"{word}Error", f"{word}Error"))
+    tables = frame(spark, events, "run_events"), frame(spark, lines, "task_log_lines")
+    assert_rows(failure_causes.classify_failures(*tables, TRAINED_BEFORE), expected)
+
+
+def test_a_feature_weighs_only_for_its_strongest_causes_and_by_their_lead(spark):
+    counts = [(1, "a", 7.0), (1, "b", 3.0), (1, "c", 1.0), (1, "d", 0.5), (2, "d", 7.0)]
+    weights = failure_causes.sparse_weights(frame(spark, counts, "feature int, recorded_cause string, seen double"), 2)
+    found = {(feature, cause): math.exp(lift) for feature, cause, lift in weights.collect()}
+    assert found == pytest.approx({(1, "a"): 4, (1, "b"): 2, (2, "d"): 8})
+
+
 def test_planted_files_are_unusual_for_the_right_reason(spark):
     chance, loaded = random.Random(6), datetime(2025, 6, 2)
 
