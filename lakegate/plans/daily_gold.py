@@ -71,14 +71,25 @@ class IncrementalGold:
         """
         if stopped := [number for number in self._moves.unfinished() if number != load_no]:
             raise RuntimeError(f"Load {stopped[0]} of {self.root} was stopped; apply it again first")
+        if set(self._changes.batches()).difference(self._moves.batches()):
+            raise RuntimeError(f"{self.root} is kept by a stream; deliver the load to that stream")
         self._record(rows, load_no)
-        affected = _months(self._changes.read([load_no]), "order_time")
-        self._recount(affected)
+        self._publish(load_no)
         self._moves.finish(load_no)
-        _log.info("Load %d rewrote %d months of %s", load_no, len(affected), self.path)
         self._moves.tidy(load_no, cluster_by=["order_id"], reduction=_last_moves)
         self._changes.tidy(load_no, reduction=_summed)
 
+    def apply_moves(self, moves: DataFrame, batch_no: int) -> None:
+        """Apply a batch of a stream that knows each moved order's ``order_time`` and ``previous_time`` by itself.
+
+        No order is stored or looked up, so one ``root`` is kept either this way or by ``apply``, never by both.
+        """
+        if self._moves.batches():
+            raise RuntimeError(f"{self.root} is kept load by load; give the stream a folder of its own")
+        self._changes.write_streamed(_by_month(_netted(moves), "order_time"), batch_no)
+        self._publish(batch_no)
+        self._changes.tidy(batch_no, reduction=_summed)
+
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The stored days of a range, as ``read_gold`` serves them."""
         return read_gold(self.spark, self.path, start, end)
@@ -93,6 +104,11 @@ class IncrementalGold:
         if load_no not in self._changes.batches():
             self._changes.write(_by_month(_netted(moves.read([load_no])), "order_time"), load_no)
 
+    def _publish(self, load_no: int) -> None:
+        affected = _months(self._changes.read([load_no]), "order_time")
+        self._recount(affected)
+        _log.info("Load %d rewrote %d months of %s", load_no, len(affected), self.path)
+
     def _changes_of(self, months: set[date]) -> DataFrame:
         return self._changes.read().where(F.col(MONTH).isin(list(map(day_literal, months))))
 

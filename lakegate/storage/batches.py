@@ -71,12 +71,16 @@ class BatchTable:
         if not self._is_compacted(batch_no):
             self._save(df, self.folder(batch_no))
 
-    def write_once(self, df: DataFrame, batch_no: int, reduction: Reduction | None = None) -> None:
-        """Write a stream's batch and ``tidy``. A replay of a complete one is only computed, for the stream's state."""
+    def write_streamed(self, df: DataFrame, batch_no: int) -> None:
+        """Write a stream's batch. A replay of a complete one is only computed, for the stream's state."""
         if batch_no in self.batches():
             df.write.format("noop").mode("append").save()
         else:
             self._save(df, self.folder(batch_no))
+
+    def write_once(self, df: DataFrame, batch_no: int, reduction: Reduction | None = None) -> None:
+        """``write_streamed``, and then ``tidy``."""
+        self.write_streamed(df, batch_no)
         self.tidy(batch_no, reduction=reduction)
 
     def backfill(self, df: DataFrame) -> None:

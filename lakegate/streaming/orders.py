@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.columns import ARRIVAL, REQUIRED
-from lakegate.operators.cleaning import stamp
+from lakegate.operators.cleaning import stamp, time_of
 from lakegate.operators.validation import split
 from lakegate.plans.daily_gold import IncrementalGold
 from lakegate.session import run_together
 from lakegate.storage.batches import BatchTable
-from lakegate.streaming.runner import KEY_TOTAL, start, with_running_totals
+from lakegate.streaming.runner import KEY_TOTAL, rising_maxima, start, with_running_totals
 
 
 def layer(spark: SparkSession, output: str, name: str) -> BatchTable:
@@ -56,9 +56,14 @@ def stream_silver(rows: DataFrame, output: str, every: str | None = None) -> Str
 
 
 def stream_gold(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Apply each batch to ``IncrementalGold``, which moves an amended order from its old day to its new one."""
+    """Keep ``IncrementalGold`` current, moving an amended order from its old day to its new one.
+
+    Each order's latest time is in the state store, so a batch reads none of the orders of earlier ones.
+    """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        IncrementalGold(batch.sparkSession, output).apply(batch, batch_no)
+        IncrementalGold(batch.sparkSession, output).apply_moves(batch, batch_no)
 
-    return start(rows.select("order_id", "order_date"), handle, f"{output}/checkpoints/gold", every)
+    timed = rows.select("order_id", time_of(rows, "order_date").alias("order_time"))
+    moves = rising_maxima(timed, ["order_id"], "order_time", "previous_time")
+    return start(moves, handle, f"{output}/checkpoints/gold", every, "update")

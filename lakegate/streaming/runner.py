@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 KEY_TOTAL = "key_total"
 
+_BATCH_BITS = range(31)
+
 
 def with_running_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, and in each batch one more per key in it, whose ``KEY_TOTAL`` counts the key's rows so far.
@@ -19,6 +23,33 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.unionByName(rows.groupBy(*keys).agg(F.count("*").alias(KEY_TOTAL)), allowMissingColumns=True)
 
 
+def _batch_number() -> Column:
+    """The number of the batch that delivers a row."""
+
+    @F.arrow_udf("int")
+    def number(rows: pa.Array) -> pa.Array:
+        batch_no = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pa.repeat(pa.scalar(batch_no, pa.int32()), len(rows))
+
+    return number.asNondeterministic()(F.lit(True))
+
+
+def rising_maxima(rows: DataFrame, keys: Sequence[str], value: str, previous: str) -> DataFrame:
+    """In each batch, the keys whose greatest ``value`` it raised: with the new one, and as ``previous`` the old one.
+
+    The state store shows a key only after the update. So it keeps a maximum for each bit of the batch number, over
+    the batches in which that bit is clear. Every earlier batch has a bit clear that the current one has set, so the
+    maxima of the set bits cover exactly the past. As with ``with_running_totals``, a batch touches only its own keys,
+    rows are combined before the shuffle, and the stream runs in ``update`` mode. Null values are ignored.
+    """
+    is_set = [F.bit_get("_batch", F.lit(bit)) == 1 for bit in _BATCH_BITS]
+    maxima = [F.max(F.when(~is_set[bit], F.col(value))).alias(f"_bit_{bit}") for bit in _BATCH_BITS]
+    numbered = rows.select(*keys, value, _batch_number().alias("_batch"))
+    state = numbered.groupBy(*keys).agg(F.max(value).alias(value), F.max("_batch").alias("_batch"), *maxima)
+    past = F.greatest(*(F.when(is_set[bit], F.col(f"_bit_{bit}")) for bit in _BATCH_BITS))
+    return state.select(*keys, value, past.alias(previous)).where(~F.col(value).eqNullSafe(F.col(previous)))
+
+
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

@@ -6,6 +6,7 @@ import time
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from lakegate.plans.validation import ValidationJob
 from lakegate.queries import gold, streams
 from lakegate.queries.period import AS_OF
 from lakegate.sources.datasets import load, load_stream
-from lakegate.streaming import monitors, orders
+from lakegate.storage import batches
+from lakegate.streaming import monitors, orders, runner
 from lakegate.streaming.landing import stream_files, watch_folder
 from tests import plain_python as plain
 from tests.awkward_tables import HEADER, write_tables
@@ -97,10 +99,37 @@ def test_silver_query(spark, data_dir):
     assert_one_real_row_per_pair(streams.stream_silver_dedup(spark, data_dir), load(spark, data_dir, "wide_orders"))
 
 
-def test_gold(spark, tables, deliver):
-    assert_matches_sql(
-        IncrementalGold(spark, deliver("wide_orders", orders.stream_gold)).read(), tables, gold.DAILY_COUNTS_SQL
+@pytest.mark.parametrize("tidy_every", [1, batches.TIDY_EVERY])
+def test_gold(spark, tables, deliver, monkeypatch, tidy_every):
+    monkeypatch.setattr(batches, "TIDY_EVERY", tidy_every)
+    kept = IncrementalGold(spark, deliver("wide_orders", orders.stream_gold))
+    assert_matches_sql(kept.read(), tables, gold.DAILY_COUNTS_SQL)
+    assert sorted(os.listdir(kept.root)) == ["checkpoints", "gold", "time_changes"]
+    with pytest.raises(RuntimeError, match="kept by a stream"):
+        kept.apply(load(spark, tables, "wide_orders"), 3)
+
+
+def test_a_batch_gives_the_old_and_new_maximum_of_the_keys_it_raised_and_touches_no_others(spark, tmp_path):
+    chance, greatest, expected, touched, found = random.Random(3), {}, [], [], []
+    (tmp_path / "in").mkdir()
+    for number in range(9):
+        keys = chance.choices([None, *range(12)], k=10)
+        values = [None, *(chance.randint(0, 5 + number) for _ in keys[1:])]
+        pq.write_table(pa.table({"key": keys, "value": values}), path := tmp_path / "in" / f"{number}.parquet")
+        os.utime(path, (number + 1, number + 1))
+        before = dict(greatest)
+        for key, value in zip(keys[1:], values[1:]):
+            greatest[key] = max(value, greatest.get(key, value))
+        expected.append({(key, value, before.get(key)) for key, value in greatest.items() if value != before.get(key)})
+        touched.append(len(set(keys)))
+    rows = spark.readStream.schema("key long, value long").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    risen = runner.rising_maxima(rows, ["key"], "value", "previous")
+    query = runner.start(
+        risen, lambda batch, _: found.append(set(map(tuple, batch.collect()))), f"{tmp_path}/state", None, "update"
     )
+    query.awaitTermination()
+    assert found == expected
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == touched
 
 
 def test_checks(spark, tables, deliver):
