@@ -75,10 +75,6 @@ def drop_near_copies(
     own = [docs["doc_id"].cast("long"), text_of(docs).alias("text"), docs["text"].isNotNull().alias("has_text")]
     shards = Shards.store(docs.select(*own, *(docs[quoted(name)].alias(stored) for name, stored in others.items())))
     _, grouped = _grouped_rows(shards, shingle_words, threshold, region_shingles)
-    surplus = grouped.where(F.col("row_no") != F.col("first.row_no"))
-    # One list per shard lets the join use the stored buckets, so the texts stay where they are.
-    by_shard = surplus.groupBy("shard").agg(F.collect_list("row_no").alias("surplus"))
-    rows = shards.table.join(by_shard, "shard", "left")
-    kept = rows.where(~F.coalesce(F.array_contains("surplus", F.col("row_no")), F.lit(False)))
+    kept = shards.without(grouped.where(F.col("row_no") != F.col("first.row_no")))
     text = F.when(F.col("has_text"), F.col("text"))
     return kept.select(*(others.get(name, text) for name in docs.columns)).toDF(*docs.columns)

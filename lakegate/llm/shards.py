@@ -23,6 +23,8 @@ _ROW_BYTES = 128
 _SHARDS_PER_SPLIT = 4
 # Spark's own limit on the buckets of a table.
 _MAX_BUCKETS = 100_000
+# One of Spark's bitmaps has 2 ** 15 bits.
+_PAGE_BITS = 15
 
 
 def _split_bytes(spark: SparkSession) -> int:
@@ -76,6 +78,15 @@ class Shards:
             spark.sql(f"DROP TABLE {name}")
         return cls(table, table.select(F.sum("n_bytes")).first()[0] or 0)
 
+    def without(self, unwanted: DataFrame) -> DataFrame:
+        """``table`` less some rows, given by ``shard`` and ``row_no``. They go to their shard as a bitmap."""
+        page, bit = F.shiftright("row_no", _PAGE_BITS), (F.col("row_no") % (1 << _PAGE_BITS)).cast("int")
+        pages = unwanted.groupBy("shard", page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+        marks = pages.groupBy("shard").agg(F.map_from_entries(F.collect_list(F.struct("page", "bits"))).alias("marks"))
+        byte = F.substring(F.try_element_at("marks", page), F.shiftright(bit, 3) + 1, F.lit(1))
+        is_marked = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8).eqNullSafe(1)
+        return self.table.join(marks, "shard", "left").where(~is_marked).drop("marks")
+
     def _grouped(self):
         wanted = [name for name in ("shard", "row_no", "doc_id", "text") if name in self.table.columns]
         return self.table.select(*wanted).groupBy("shard")
