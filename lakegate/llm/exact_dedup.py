@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.llm.corpus import id_and_text, shuffle_partitions, spread, text_of
+from lakegate.llm.corpus import id_and_text, shuffle_partitions, spread
 from lakegate.operators.skew import lookup_join, salted_join
 from lakegate.storage.workspace import as_work_table
 
@@ -22,6 +22,7 @@ KEY_BITS = 63
 _MIN_OWNER_BYTES = 4 << 10
 _ROW_BYTES = 64
 _BUCKETS_PER_OWNER = 4
+_PLACE = ("owner", "bucket", "page", "key")
 
 
 def normalised(text: Column) -> Column:
@@ -33,9 +34,12 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
-    texts = id_and_text(docs).withColumn("text", normalised(F.col("text")))
-    return texts.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
+def _key(text: Column, key_bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(text), 64 - key_bits)
+
+
+def _load(text: Column) -> Column:
+    return (F.octet_length(text).cast("long") + _ROW_BYTES).alias("load")
 
 
 @dataclass(frozen=True)
@@ -98,18 +102,12 @@ class HashIndex:
         return entries.where(F.col("page") == 0).drop("page").unionByName(merged).drop("text")
 
 
-def build_index(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int = KEY_BITS) -> HashIndex:
-    """Index a corpus with two scans and one shuffle of its texts, about ``owner_bytes`` of them to a task at most.
-
-    Fewer ``key_bits`` only make chains longer.
-    """
-    keyed, text, load = _keyed(docs, key_bits), F.col("text"), F.col("load")
-    size = (F.octet_length(text).cast("long") + _ROW_BYTES).alias("load")
-    rows = as_work_table(keyed.select("doc_id", "key", _digest(text).alias("digest"), size))
-    loads = as_work_table(rows.groupBy("key").agg(F.sum(load).alias("load")))
-
+def _to_owners(keyed: DataFrame, sizes: DataFrame, owner_bytes: int, key_bits: int) -> tuple[Directory, DataFrame]:
+    """Grow the directory for the ``key`` and ``load`` of all ``sizes``, and send the ``keyed`` rows to their owners."""
+    load = F.col("load")
+    loads = as_work_table(sizes.groupBy("key").agg(F.sum(load).alias("load")))
     total = loads.select(F.sum(load)).first()[0] or 1
-    owners = min(max(shuffle_partitions(docs.sparkSession), total // owner_bytes), total // _MIN_OWNER_BYTES) + 1
+    owners = min(max(shuffle_partitions(keyed.sparkSession), total // owner_bytes), total // _MIN_OWNER_BYTES) + 1
     capacity = total // (owners * _BUCKETS_PER_OWNER) + 1
     least_depth = min(math.ceil(math.log2(owners * _BUCKETS_PER_OWNER)), key_bits)
     # Two keys that nearly fill a bucket each would double the directory until their first differing bit.
@@ -121,14 +119,24 @@ def build_index(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int =
     routed = lookup_join(routed, directory.buckets(), ["slot"], spread("doc_id"), stored=True)
     page = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pages")) + 1, F.lit(0))
     owner = (F.shiftright(F.col("bucket") * owners, directory.depth) + page) % owners
-    owned = routed.withColumns({"page": page, "owner": owner.cast("int")}).repartitionById(owners, "owner")
+    return directory, routed.withColumns({"page": page, "owner": owner.cast("int")}).repartitionById(owners, "owner")
+
+
+def build_index(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int = KEY_BITS) -> HashIndex:
+    """Index a corpus with two scans and one shuffle of its texts, about ``owner_bytes`` of them to a task at most.
+
+    Fewer ``key_bits`` only make chains longer.
+    """
+    text = F.col("text")
+    keyed = id_and_text(docs).withColumn("text", normalised(text)).withColumn("key", _key(text, key_bits))
+    rows = as_work_table(keyed.select("doc_id", "key", _digest(text).alias("digest"), _load(text)))
+    directory, owned = _to_owners(keyed, rows, owner_bytes, key_bits)
     # Both groupings stay inside the owner task. Only overflow pages keep their texts, to be compared with each other.
-    place = ("owner", "bucket", "page", "key")
-    distinct = owned.groupBy(*place, text).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    distinct = owned.groupBy(*_PLACE, text).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     kept_text = F.when(F.col("page") > 0, text).alias("text")
     entry = F.struct(_digest(text).alias("digest"), "keep_id", "group_size", kept_text).alias("entry")
-    chains = distinct.select(*place, entry).groupBy(*place).agg(F.collect_list("entry").alias("chain"))
-    return HashIndex(directory, rows.drop("load"), as_work_table(chains.sortWithinPartitions(*place)))
+    chains = distinct.select(*_PLACE, entry).groupBy(*_PLACE).agg(F.collect_list("entry").alias("chain"))
+    return HashIndex(directory, rows.drop("load"), as_work_table(chains.sortWithinPartitions(*_PLACE)))
 
 
 def find_copies(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int = KEY_BITS) -> DataFrame:
@@ -152,14 +160,24 @@ def find_copies(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int =
     )
 
 
-def drop_copies(docs: DataFrame, owner_bytes: int = OWNER_BYTES) -> DataFrame:
+def drop_copies(docs: DataFrame, owner_bytes: int = OWNER_BYTES, key_bits: int = KEY_BITS) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns unchanged.
 
-    Among rows with the same id and equal texts, the content of the other columns decides, the same way every time.
+    Whole rows go through the directory, and each owner hands on the first of every text in its chains, so the corpus
+    is shuffled once and no verdict is joined back. Among rows with the same id and equal texts, the content of the
+    other columns decides, the same way every time.
     """
-    kept = build_index(docs, owner_bytes).groups().select(F.struct("keep_id", "digest").alias("identity"))
-    digest = _digest(normalised(text_of(docs))).alias("digest")
-    identity = F.struct(docs["doc_id"].cast("long").alias("keep_id"), digest).alias("identity")
-    rows = docs.select(F.struct("*").alias("row"), identity).join(kept, "identity", "left_semi")
-    place = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    written = F.coalesce("row.text", F.lit(""))
+    text, page = normalised(written), F.col("page")
+    rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].cast("long").alias("doc_id"))
+    keyed = rows.withColumn("key", _key(text, key_bits))
+    _, owned = _to_owners(keyed, keyed.select("key", _load(written)), owner_bytes, key_bits)
+
+    def first_of_each_text(chained: DataFrame, *place: str) -> DataFrame:
+        order = F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string"))
+        rank = F.row_number().over(Window.partitionBy(*place, text).orderBy(*order))
+        return chained.withColumn("rank", rank).where(F.col("rank") == 1)
+
+    in_buckets = first_of_each_text(owned.where(page == 0), "key", "owner")
+    in_pages = first_of_each_text(owned.where(page > 0), "key", "owner")
+    return in_buckets.unionByName(first_of_each_text(in_pages, "key")).select("row.*")

@@ -36,9 +36,10 @@ def test_a_hot_text_is_dealt_to_overflow_pages(spark):
     assert index.groups().select(F.max("group_size"), F.sum("group_size")).first() == (300, 900)
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("key_bits", [63, 7, 3])
+def test_one_row_of_each_group_stays_with_its_columns(spark, key_bits):
     docs = docs_of(spark, ODD_ROWS + HOT_ROWS)
-    kept = drop_copies(docs)
+    kept = drop_copies(docs, key_bits=key_bits)
     assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
     assert_rows(kept.select("doc_id"), [row[:1] for row in brute_force.copies(ODD_ROWS + HOT_ROWS) if row[3]])
 
