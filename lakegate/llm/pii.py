@@ -86,13 +86,14 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("rows").alias("term_rows"))
 
 
-def _disclosures(mentions: DataFrame, texts: DataFrame, n_rows: int, min_support: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that is near it in ``min_support`` rows or more."""
+def _disclosures(mentions: DataFrame, texts: DataFrame, n_rows: int) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` that is near it in any row."""
     together = mentions.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").count()
-    together = as_work_table(together.where(F.col("count") >= min_support))
+    together = as_work_table(together)
     entities = mentions.groupBy("entity").agg(F.count("*").alias("entity_rows"))
     figures = as_work_table(salted_join(together, entities, ["entity"], spread("term"), "inner"))
-    figures = salted_join(figures, _document_frequencies(texts), ["term"], spread("entity"), "inner")
+    # A term that is only ever written up against an entity is no word of the corpus, and has no ``term_rows``.
+    figures = salted_join(figures, _document_frequencies(texts), ["term"], spread("entity"), "left")
     # One more row than there is keeps the information of an entity in every row above zero.
     information = F.log((n_rows + 1) / F.col("entity_rows"))
     mutual = information + F.log(F.col("count") / F.greatest("term_rows", "count"))
@@ -134,13 +135,11 @@ def _sanitised(rows: DataFrame, remove_at: float) -> DataFrame:
     return rows.mapInArrow(sanitise, f"doc_id long, {_SPANS_DDL}, sanitised string")
 
 
-def sanitise(
-    docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.99, reach: int = 16, min_support: int = 2
-) -> DataFrame:
+def sanitise(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.99, reach: int = 16) -> DataFrame:
     """Per row: ``doc_id``, the ``spans`` to hide, and the ``sanitised`` text, which is null if there are none.
 
     Entities (``personal_data``) are replaced by their kind. A term, a run of letters and digits in any case, counts
-    as near an entity within ``reach`` terms of it, and as evidence if that is so in ``min_support`` rows. A row that
+    as near an entity within ``reach`` terms of it, and is scored even if that is so in a single row. A row that
     has it near the entity loses it everywhere: from a disclosure of ``generalise_at`` it becomes its class, such as
     ``[NAME]``, and from ``remove_at`` it is removed. Spans count code points and are listed by kind, terms last, and
     then by start.
@@ -152,7 +151,7 @@ def sanitise(
     rows = as_work_table(_detected(texts, reach).withColumn("key", row_key(F.col("doc_id"), F.col("text"))))
     touched = rows.where(F.col("key").isNotNull())
     mentions = touched.select("key", F.inline("contexts"))
-    disclosures = _disclosures(mentions, texts, rows.count(), min_support)
+    disclosures = _disclosures(mentions, texts, rows.count())
     risky = as_work_table(disclosures.where(F.col("disclosure") >= generalise_at))
 
     near = mentions.select("key", "entity", F.explode("terms").alias("term"))

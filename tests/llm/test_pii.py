@@ -34,7 +34,9 @@ def test_entities_become_their_kind_and_other_rows_are_left_alone(spark):
         (None, "call +1 192.0.2.17 now"): "call [PHONE] now",
         (21, "word " * 100_000 + "+1 (202) 555-0100"): "word " * 100_000 + "[PHONE]",
     }
-    rows = ODD_ROWS + list(changed)
+    # The words around the entities are common in this corpus, so they disclose nothing.
+    ordinary = [(30 + number, "Write to or call 10.0.0.256 now, from a word card") for number in range(5)]
+    rows = ODD_ROWS + ordinary + list(changed)
     result = sanitise(docs_of(spark, rows)).collect()
     found = [(row.doc_id, list(map(tuple, row.spans)), row.sanitised) for row in result]
     assert_rows(found, [(doc_id, brute_force.entities(text), changed.get((doc_id, text))) for doc_id, text in rows])
@@ -53,10 +55,17 @@ def test_terms_are_generalised_or_removed_by_how_much_they_disclose(spark):
         return sanitise(docs_of(spark, rows), generalise_at).dropna().select("doc_id", "sanitised").collect()
 
     for generalise_at, name in ((ilsby - 1e-6, "[NAME]"), (ilsby + 1e-6, "Ilsby")):
-        expected = [(1, f"the  of {name} wrote from [EMAIL] today"), (2, f"the , {name}: [EMAIL] " + "the " * 30)]
+        expected = [(1, f"the   {name}   [EMAIL] today"), (2, f"the , {name}: [EMAIL] " + "the " * 30)]
         assert_rows(texts(generalise_at), expected)
 
 
+def test_an_entity_that_is_mentioned_once_loses_the_terms_that_disclose_it(spark):
+    rows = [(1, "Quorvane wrote from jo@example.org"), (2, "Ilsby192.0.2.1 wrote")]
+    rows += [(10 + number, "they wrote from home") for number in range(20)]
+    found = sanitise(docs_of(spark, rows)).dropna().select("doc_id", "sanitised")
+    assert_rows(found, [(1, " wrote from [EMAIL]"), (2, "[IP] wrote")])
+
+
 def test_the_sample_keeps_every_base_span_and_adds_none_to_clean_documents(spark, sample_dir, sample_rows):
     found = {row.doc_id: row for row in queries.pii(spark, sample_dir).collect()}
     assert len(found) == len(sample_rows)
