@@ -1,7 +1,7 @@
 """Sanitise personal data, and the terms that would give it away once it is masked.
 
 This follows Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016). An
-entity ``c`` carries the information ``IC(c) = -log p(c)``, and a term ``t`` near it discloses
+entity ``c`` carries the information ``IC(c) = -log p(c)``, and a term ``t`` in the same document discloses
 ``PMI(c; t) = log p(c | t) / p(c)`` of that. All probabilities are shares of the documents of the corpus itself. The
 *disclosure* ``PMI / IC`` is 1 for a term that occurs nowhere else, and about 0 for one that occurs everywhere.
 """
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.llm.arrays import by_text_bytes, run_starts
@@ -26,7 +26,7 @@ TERM = "term"
 
 _TERM = re.compile(r"[^ ]+")
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-_CONTEXTS = pa.list_(pa.struct([("entity", pa.int64()), ("terms", pa.list_(pa.int64()))]))
+_HASHES = pa.list_(pa.int64())
 _SPANS_DDL = "spans array<struct<kind: string, start: long, end: long>>"
 
 
@@ -44,32 +44,26 @@ def _blanked(folded: str, entities: list[Span]) -> str:
     return "".join(parts) + folded[done:]
 
 
-def _contexts(text: str, folded: str, entities: list[Span], reach: int) -> list[tuple[int, list[int]]]:
-    """Each distinct entity of a text, with the distinct terms within ``reach`` of any mention of it."""
-    terms = _blanked(folded, entities)
-    filled = np.frombuffer(terms.encode("utf-32-le"), "<u4") != ord(" ")
-    bounds = np.flatnonzero(np.diff(filled, prepend=False, append=False))
-    near: dict[str, set[str]] = {}
-    for span, passed in zip(entities, np.searchsorted(bounds[::2], [span.start for span in entities]).tolist()):
-        around = bounds.reshape(-1, 2)[max(passed - reach, 0) : passed + reach].tolist()
-        near.setdefault(entity_name(text, span), set()).update(terms[start:end] for start, end in around)
-    return [(_hash(entity), sorted(map(_hash, found))) for entity, found in near.items()]
+def _contents(text: str, folded: str, entities: list[Span]) -> tuple[list[int], list[int]]:
+    """The hashes of the distinct entities of a text, and those of all its distinct terms."""
+    names, terms = {entity_name(text, span) for span in entities}, set(_TERM.findall(_blanked(folded, entities)))
+    return sorted(map(_hash, names)), sorted(map(_hash, terms))
 
 
-def _detected(texts: DataFrame, reach: int) -> DataFrame:
-    """Every row's entities and their contexts. Only a row that has any keeps its ``text``."""
+def _detected(texts: DataFrame) -> DataFrame:
+    """Every row's ``entities`` and their ``spans``. Only a row that has any keeps its ``text`` and ``terms``."""
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_bytes(batches):
             spans = [find_entities(text) for text in batch["text"].to_pylist()]
             kept = pa.array([text.as_py() if found else None for text, found in zip(batch["text"], spans)], pa.string())
             rows = zip(kept.to_pylist(), fold(kept).to_pylist(), spans)
-            contexts = [_contexts(text, folded, found, reach) if found else [] for text, folded, found in rows]
-            columns = [batch["doc_id"], kept, pa.array(spans, _SPANS), pa.array(contexts, _CONTEXTS)]
-            yield pa.record_batch(columns, ["doc_id", "text", "spans", "contexts"])
+            contents = [_contents(text, folded, found) if found else ([], []) for text, folded, found in rows]
+            entities, terms = (pa.array(hashes, _HASHES) for hashes in zip(*contents))
+            columns = [batch["doc_id"], kept, pa.array(spans, _SPANS), entities, terms]
+            yield pa.record_batch(columns, ["doc_id", "text", "spans", "entities", "terms"])
 
-    contexts = "contexts array<struct<entity: long, terms: array<long>>>"
-    return texts.mapInArrow(detect, f"doc_id long, text string, {_SPANS_DDL}, {contexts}")
+    return texts.mapInArrow(detect, f"doc_id long, text string, {_SPANS_DDL}, entities array<long>, terms array<long>")
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
@@ -86,18 +80,49 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("rows").alias("term_rows"))
 
 
-def _disclosures(mentions: DataFrame, texts: DataFrame, n_rows: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that is near it in any row."""
-    together = mentions.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").count()
-    together = as_work_table(together)
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("entity_rows"))
-    figures = as_work_table(salted_join(together, entities, ["entity"], spread("term"), "inner"))
-    # A term that is only ever written up against an entity is no word of the corpus, and has no ``term_rows``.
-    figures = salted_join(figures, _document_frequencies(texts), ["term"], spread("entity"), "left")
-    # One more row than there is keeps the information of an entity in every row above zero.
-    information = F.log((n_rows + 1) / F.col("entity_rows"))
+def _information(n_rows: int) -> Column:
+    """The information of an entity. One more row than there is keeps that of one in every row above zero."""
+    return F.log((n_rows + 1) / F.col("entity_rows"))
+
+
+def _mentions(touched: DataFrame) -> DataFrame:
+    """Each ``entity`` of each row ``key``, with the row's number of ``copies`` and the corpus's ``entity_rows``.
+
+    Entities that occur in just the same rows are disclosed alike by every term, so one of them stands for all. A
+    list of addresses then costs one pair for each term, and not one for each term and address.
+    """
+    mentions = touched.select("key", F.explode("entities").alias("entity"))
+    mentions = mentions.groupBy("key", "entity").agg(F.count("*").alias("copies"))
+    where = F.sum("copies").alias("entity_rows"), F.bit_xor(F.xxhash64("key")).alias("rows_hash")
+    alike = mentions.groupBy("entity").agg(*where).groupBy("entity_rows", "rows_hash")
+    entities = alike.agg(F.min("entity").alias("entity")).drop("rows_hash")
+    return salted_join(mentions, entities, ["entity"], spread("key"), "inner")
+
+
+def _pairs(touched: DataFrame, texts: DataFrame, n_rows: int, threshold: float) -> DataFrame:
+    """Each mention with every ``term`` of its row that is rare enough to reach a disclosure of ``threshold``.
+
+    A pair shares ``entity_rows`` rows at most, so no term in more than ``entity_rows * exp((1 - threshold) * IC)``
+    rows can. That does not depend on the row, so a pair is kept in all its rows or in none.
+    """
+    # The one row more is a margin for rounding.
+    ceiling = F.col("entity_rows") * F.exp((1 - threshold) * _information(n_rows)) + 1
+    mentions = as_work_table(_mentions(touched))
+    ceilings = mentions.groupBy("key").agg(F.max(ceiling).alias("ceiling"))
+    terms = touched.select("key", "terms").dropDuplicates(["key"]).join(ceilings, "key")
+    terms = terms.select("key", "ceiling", F.explode("terms").alias("term"))
+    # A term that is only ever written up against an entity is no word of the corpus.
+    terms = salted_join(terms, _document_frequencies(texts), ["term"], spread("key"), "left").fillna({"term_rows": 0})
+    rare = terms.where(F.col("term_rows") <= F.col("ceiling")).drop("ceiling")
+    return rare.join(mentions, "key").where(F.col("term_rows") <= ceiling)
+
+
+def _disclosures(pairs: DataFrame, n_rows: int) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term`` that it is paired with."""
+    together = pairs.groupBy("entity", "term", "entity_rows", "term_rows").agg(F.sum("copies").alias("count"))
+    information = _information(n_rows)
     mutual = information + F.log(F.col("count") / F.greatest("term_rows", "count"))
-    return figures.select("entity", "term", (mutual / information).alias("disclosure"))
+    return together.select("entity", "term", (mutual / information).alias("disclosure"))
 
 
 def _generalised(term: str) -> str:
@@ -135,27 +160,26 @@ def _sanitised(rows: DataFrame, remove_at: float) -> DataFrame:
     return rows.mapInArrow(sanitise, f"doc_id long, {_SPANS_DDL}, sanitised string")
 
 
-def sanitise(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.99, reach: int = 16) -> DataFrame:
+def sanitise(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.99) -> DataFrame:
     """Per row: ``doc_id``, the ``spans`` to hide, and the ``sanitised`` text, which is null if there are none.
 
-    Entities (``personal_data``) are replaced by their kind. A term, a run of letters and digits in any case, counts
-    as near an entity within ``reach`` terms of it, and is scored even if that is so in a single row. A row that
-    has it near the entity loses it everywhere: from a disclosure of ``generalise_at`` it becomes its class, such as
-    ``[NAME]``, and from ``remove_at`` it is removed. Spans count code points and are listed by kind, terms last, and
-    then by start.
+    Entities (``personal_data``) are replaced by their kind. A term, a run of letters and digits in any case, is
+    scored against every entity that it shares a row with, at any distance and even if only once. A row that has
+    both loses the term everywhere: from a disclosure of ``generalise_at`` it becomes its class, such as ``[NAME]``,
+    and from ``remove_at`` it is removed. Spans count code points and are listed by kind, terms last, and then by
+    start.
 
     A text without entities, null and empty ones too, is left alone. Every row counts as a document, also one that
     is repeated or has a null id, and is judged by its own text. Only texts with entities are stored and shuffled.
     """
     texts = for_workers(docs)
-    rows = as_work_table(_detected(texts, reach).withColumn("key", row_key(F.col("doc_id"), F.col("text"))))
+    rows = as_work_table(_detected(texts).withColumn("key", row_key(F.col("doc_id"), F.col("text"))))
     touched = rows.where(F.col("key").isNotNull())
-    mentions = touched.select("key", F.inline("contexts"))
-    disclosures = _disclosures(mentions, texts, rows.count())
-    risky = as_work_table(disclosures.where(F.col("disclosure") >= generalise_at))
+    n_rows = rows.count()
+    pairs = as_work_table(_pairs(touched, texts, n_rows, generalise_at))
+    risky = as_work_table(_disclosures(pairs, n_rows).where(F.col("disclosure") >= generalise_at))
 
-    near = mentions.select("key", "entity", F.explode("terms").alias("term"))
-    disclosing = salted_join(near, risky, ["entity", "term"], spread("key"), "inner")
+    disclosing = salted_join(pairs, risky, ["entity", "term"], spread("key"), "inner")
     worst = disclosing.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
     risks = worst.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("risks"))
     changed = _sanitised(touched.join(risks, "key", "left").select("doc_id", "text", "spans", "risks"), remove_at)

@@ -1,6 +1,10 @@
 """Personal data. Every name, address and number here is made up for the tests."""
 
 import math
+import random
+import re
+from collections import Counter
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,6 +70,41 @@ def test_an_entity_that_is_mentioned_once_loses_the_terms_that_disclose_it(spark
     assert_rows(found, [(1, " wrote from [EMAIL]"), (2, "[IP] wrote")])
 
 
+def test_a_name_far_from_the_address_is_removed_from_every_letter(spark):
+    bodies = ["the " * (3 if number < 2 else 200) for number in range(10)]
+    rows = [(number, f"Quorvane {body}jo@example.org") for number, body in enumerate(bodies)]
+    rows += [(10 + number, "the weather") for number in range(90)]
+    found = sanitise(docs_of(spark, rows)).dropna().select("doc_id", "sanitised")
+    assert_rows(found, [(number, f" {body}[EMAIL]") for number, body in enumerate(bodies)])
+
+
+def test_pruning_finds_the_terms_that_scoring_all_pairs_does(spark):
+    rng, texts = random.Random(3), []
+    for _ in range(300):
+        owners = [int(rng.expovariate(0.05)) for _ in range(rng.randrange(3))]
+        words = [f"w{int(rng.expovariate(0.005))}" for _ in range(40)] + [f"n{rng.randrange(60)}"]
+        addresses = [f"{box}{owner}@example.org" for owner in owners for box in "ab"[: rng.randint(1, 2)]]
+        texts.append(([f"n{owner}" for owner in owners if rng.random() < 0.8] + words, addresses))
+    docs = [*enumerate(texts), *enumerate(texts[:30])]
+    term_rows = Counter(term for _, (terms, _) in docs for term in set(terms))
+    entity_rows = Counter(entity for _, (_, entities) in docs for entity in set(entities))
+    together = Counter(pair for _, (terms, entities) in docs for pair in product(set(terms), set(entities)))
+
+    def discloses(term: str, entity: str) -> bool:
+        information = math.log((len(docs) + 1) / entity_rows[entity])
+        return 1 + math.log(together[term, entity] / term_rows[term]) / information >= 0.85
+
+    expected = [
+        (doc_id, "term", *term.span())
+        for doc_id, (terms, entities) in docs
+        for term in re.finditer(r"\w+", " ".join(terms))
+        if any(discloses(term[0], entity) for entity in entities)
+    ]
+    found = sanitise(docs_of(spark, [(doc_id, " ".join(terms + entities)) for doc_id, (terms, entities) in docs]))
+    assert expected
+    assert_rows(found.selectExpr("doc_id", "inline(spans)").where("kind = 'term'"), expected)
+
+
 def test_the_sample_keeps_every_base_span_and_adds_none_to_clean_documents(spark, sample_dir, sample_rows):
     found = {row.doc_id: row for row in queries.pii(spark, sample_dir).collect()}
     assert len(found) == len(sample_rows)
