@@ -1,6 +1,7 @@
-"""The built-in catalogue of licences: short licence texts, standard file headers and one-line notices."""
+"""The built-in catalogue of licences: entire licence texts, standard file headers and one-line notices."""
 
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -93,6 +94,15 @@ _NOTICE_PARTS = (
     ("", "a", "the", "the terms of the"),
 )
 
+# What follows this line only tells how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """The entire texts in ``licence_texts``, by identifier. A GNU text alone grants no later version."""
+    files = resources.files(__package__).joinpath("licence_texts").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files if file.name.endswith(".txt")}
+
 
 def wordings() -> Iterator[tuple[str, str]]:
     """Every known wording, after the identifier of its licence."""
@@ -101,6 +111,12 @@ def wordings() -> Iterator[tuple[str, str]]:
         yield licence, text
         for article, title in product(("", "The "), NAMES[licence]):
             yield licence, f"{article}{title}\n{text}"
+    for licence, text in long_texts().items():
+        yield licence, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield licence, terms
+            yield licence, terms + end
     for licence, names in NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
         for parts in product(*_NOTICE_PARTS, (licence, *names)):

@@ -5,7 +5,7 @@ import textwrap
 from pyspark.sql import functions as F
 
 from lakegate.llm import queries
-from lakegate.llm.known_licences import ALL_RIGHTS_RESERVED, TEXTS
+from lakegate.llm.known_licences import ALL_RIGHTS_RESERVED, TEXTS, long_texts
 from lakegate.llm.licences import built_in_wordings, licence_digests, scan_licences
 from tests.llm.corpora import ODD_ROWS, docs_of
 from tests.support import assert_rows, frame
@@ -30,6 +30,21 @@ def test_form_makes_no_difference_but_wording_does(spark):
     assert_rows(found.select("doc_id", "licence"), enumerate(licence for _, licence in cases))
 
 
+def test_long_licences_are_known_by_their_entire_text(spark):
+    texts = long_texts()
+    names = ("Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0")
+    cases = [(texts[name], name) for name in names] + [
+        (texts["Apache-2.0"].partition("APPENDIX")[0], "Apache-2.0"),
+        (texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2031 Jo Example"), "Apache-2.0"),
+        (texts["GPL-3.0-only"].partition("END OF TERMS")[0], "GPL-3.0-only"),
+        # These altered and cut-off wordings are made up for the test.
+        (texts["Apache-2.0"].replace("irrevocable", "revocable"), None),
+        (texts["MPL-2.0"][:8000], None),
+    ]
+    found = scan_licences(docs_of(spark, enumerate(text for text, _ in cases)))
+    assert_rows(found.select("doc_id", "licence"), enumerate(licence for _, licence in cases))
+
+
 def test_entire_paragraphs_and_lines_match_and_mentions_do_not(spark):
     rows = [
         (20, f"Some code.\n\n{MIT}\n\nMore code.\n// SPDX-License-Identifier: Apache-2.0"),
