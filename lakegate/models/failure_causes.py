@@ -1,8 +1,11 @@
 """Tell from a task log which kind of exception broke the attempt, by multinomial naive Bayes over its words."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.columns import ATTEMPT
@@ -20,10 +23,6 @@ BODY_WEIGHT = 0.2
 # Words are hashed to this many features, which bounds the rows per log and per cause.
 FEATURES = 1 << 18
 
-# The model is sparse: a feature has a weight for this many causes, those that saw it most. Causes are free text, so
-# a dense model would pair every common word of every log with all of them.
-CAUSES_PER_FEATURE = 32
-
 
 def recorded_cause(exception_text: Column) -> Column:
     """The text before the first colon of the last non-empty line; null if there is no such colon."""
@@ -44,51 +43,52 @@ def _log_features(lines: DataFrame) -> DataFrame:
     return body.unionByName(tail.groupBy(*ATTEMPT, "feature").agg(F.count("*").alias("weight")))
 
 
-def sparse_weights(seen: DataFrame, causes_per_feature: int) -> DataFrame:
-    """The ``lift`` that each ``feature`` gives its strongest causes; all others count as the next strongest."""
-    place, lift = F.col("place"), F.col("lift")
-    by_feature = Window.partitionBy("feature")
-    ranked = seen.withColumn("place", F.row_number().over(by_feature.orderBy(F.desc(F.round("seen", 6)), CAUSE)))
-    leading = ranked.where(place <= causes_per_feature + 1).withColumn("lift", F.log1p("seen"))
-    floor = F.max(F.when(place > causes_per_feature, lift).otherwise(0)).over(by_feature)
-    return leading.withColumn("lift", lift - floor).where(place <= causes_per_feature).select("feature", CAUSE, lift)
-
-
-def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame, causes_per_feature: int) -> DataFrame:
-    """Each log's best-scoring cause. With add-one smoothing, only features that a cause has seen need joining."""
-    cause, weight, log_salt = F.col(CAUSE), F.col("weight"), salt(*ATTEMPT)
-    taught = features.join(labels, list(ATTEMPT)).groupBy(cause, "feature")
-    seen = materialize(taught.agg(F.sum(weight * F.col("events")).alias("seen")))
-    vocabulary = seen.select("feature").distinct()
-    causes = seen.groupBy(cause).agg((F.sum("seen") + vocabulary.count()).alias("mass")).join(priors, CAUSE)
-
-    evidence = (
-        lookup_join(features, sparse_weights(seen, causes_per_feature), ["feature"], log_salt, "inner")
-        .groupBy(*ATTEMPT, cause)
-        .agg(F.sum(weight * F.col("lift")).alias("evidence"))
-    )
-    lengths = (
-        lookup_join(features, vocabulary, ["feature"], log_salt, "left_semi", stored=True)
-        .groupBy(*ATTEMPT)
-        .agg(F.sum(weight).alias("length"))
-    )
-    # Rounding keeps the order of floating-point sums from deciding a tie.
-    score = F.round(F.log("events") + F.col("evidence") - F.col("length") * F.log("mass"), 6)
-    return (
-        lookup_join(evidence, causes, [CAUSE], log_salt, "inner")
-        .join(lengths, list(ATTEMPT))
-        .groupBy(*ATTEMPT)
-        .agg(F.max_by(cause, F.struct(score, cause)).alias("likeliest"))
-    )
+def sparse_weights(seen: DataFrame) -> DataFrame:
+    """One row for each ``feature``, with the ``lifts`` that it gives all the causes that have seen it."""
+    lift = F.struct("cause_no", F.log1p("seen").alias("lift"))
+    return seen.groupBy("feature").agg(F.collect_list(lift).alias("lifts"))
+
+
+def _best_scoring(evidence: DataFrame, causes: pa.Table) -> DataFrame:
+    """Score all causes for each log inside its task, so that no row is made for a word and a cause."""
+    names = causes[CAUSE].to_pylist()
+    log_events, log_mass = (np.log(causes[name].to_numpy()) for name in ("events", "mass"))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = log_events.copy()
+        for batch in batches:
+            weights, lifts = np.asarray(batch["weight"]), batch["lifts"].flatten()
+            gains = np.repeat(weights, batch["lifts"].value_lengths()) * np.asarray(lifts.field("lift"))
+            scores += np.bincount(lifts.field("cause_no"), gains, len(names)) - weights.sum() * log_mass
+        # Rounding keeps the order of floating-point sums from deciding a tie, which goes to the last name.
+        scores = scores.round(6)
+        likeliest = names[np.flatnonzero(scores == scores.max())[-1]]
+        yield batch.select(list(ATTEMPT))[:1].append_column("likeliest", pa.array([likeliest]))
+
+    schema = f"{evidence.select(*ATTEMPT).schema.toDDL()}, likeliest string"
+    return evidence.groupBy(*ATTEMPT).applyInArrow(best, schema)
+
+
+def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each log's best-scoring cause. With add-one smoothing, only features that a cause has seen need a weight."""
+    taught = features.join(labels, list(ATTEMPT)).groupBy(CAUSE, "feature")
+    seen = materialize(taught.agg(F.sum(F.col("weight") * F.col("events")).alias("seen")))
+    totals = seen.groupBy(CAUSE).agg(F.sum("seen").alias("seen"))
+    mass = F.coalesce("seen", F.lit(0.0)) + max(seen.select("feature").distinct().count(), 1)
+    causes = priors.join(totals, CAUSE, "left").select(CAUSE, "events", mass.alias("mass")).toArrow().sort_by(CAUSE)
+
+    numbers = seen.sparkSession.createDataFrame(pa.table({CAUSE: causes[CAUSE], "cause_no": np.arange(len(causes))}))
+    weights = sparse_weights(seen.join(F.broadcast(numbers), CAUSE))
+    # Logs are gathered first, so that lifts which come by broadcast are not shuffled.
+    evidence = lookup_join(features.repartition(*ATTEMPT), weights, ["feature"], salt(*ATTEMPT), "inner")
+    return _best_scoring(evidence, causes)
 
 
-def classify_failures(
-    events: DataFrame, lines: DataFrame, trained_before: datetime, causes_per_feature: int = CAUSES_PER_FEATURE
-) -> DataFrame:
+def classify_failures(events: DataFrame, lines: DataFrame, trained_before: datetime) -> DataFrame:
     """Every ERROR record's ``recorded_cause`` and ``predicted_cause``, learned from those before a time.
 
     A log that shares no word with any training log, or a missing one, gets the commonest training cause. However
-    many causes there are, each can be predicted by the words that are typical of it.
+    many causes there are, every other log is scored against all of them.
     """
     cause = F.col(CAUSE)
     labelled = failures(events).withColumn(CAUSE, recorded_cause(F.col("exception_text")))
@@ -98,7 +98,7 @@ def classify_failures(
     priors = training.groupBy(cause).agg(F.count("*").alias("events"))
 
     features = materialize(_log_features(lines_of(lines, failed)))
-    likeliest = _likeliest_causes(features, labels, priors, causes_per_feature)
+    likeliest = _likeliest_causes(features, labels, priors)
     commonest = priors.select(F.max_by(cause, F.struct("events", cause))).scalar()
     return salted_join(failed, likeliest, ATTEMPT, salt("event_id"), "left").select(
         "event_id", cause, F.coalesce("likeliest", commonest).alias("predicted_cause")

@@ -213,11 +213,26 @@ def test_hundreds_of_causes_are_told_apart(spark):
     assert_rows(failure_causes.classify_failures(*tables, TRAINED_BEFORE), expected)
 
 
-def test_a_feature_weighs_only_for_its_strongest_causes_and_by_their_lead(spark):
-    counts = [(1, "a", 7.0), (1, "b", 3.0), (1, "c", 1.0), (1, "d", 0.5), (2, "d", 7.0)]
-    weights = failure_causes.sparse_weights(frame(spark, counts, "feature int, recorded_cause string, seen double"), 2)
-    found = {(feature, cause): math.exp(lift) for feature, cause, lift in weights.collect()}
-    assert found == pytest.approx({(1, "a"): 4, (1, "b"): 2, (2, "d"): 8})
+def test_a_rare_cause_that_leads_in_no_word_is_still_predicted(spark):
+    # Made-up failures. Each of forty causes has seen the rare one's words more often, but among many others.
+    shared, others = "disk quota hit on node", " ".join(map("".join, product("abcdefg", repeat=2)))
+    logs = [(f"Common{number}", f"{shared} {others}", 1) for number in range(40) for _ in range(3)]
+    logs += [("Rare", shared, 1), ("Rare", shared, 1), ("Rare", shared, 0)]
+    events, lines = [], []
+    for number, (cause, text, age) in enumerate(logs):
+        time = TRAINED_BEFORE - timedelta(age)
+        events.append((number, "ERROR", "dag", "task", f"run {number}", "", f"{cause}: x", 1, time))
+        lines.append(("dag", f"run {number}", "task", 1, 1, text))
+    tables = frame(spark, events, "run_events"), frame(spark, lines, "task_log_lines")
+    expected = [(number, cause, "Rare" if cause == "Rare" else "Common9") for number, (cause, *_) in enumerate(logs)]
+    assert_rows(failure_causes.classify_failures(*tables, TRAINED_BEFORE), expected)
+
+
+def test_a_feature_weighs_for_every_cause_that_has_seen_it(spark):
+    counts = [(1, cause, cause + 0.5) for cause in range(50)] + [(2, 3, 7.0)]
+    weights = failure_causes.sparse_weights(frame(spark, counts, "feature int, cause_no int, seen double"))
+    found = {(feature, cause): math.exp(lift) for feature, lifts in weights.collect() for cause, lift in lifts}
+    assert found == pytest.approx({(feature, cause): 1 + seen for feature, cause, seen in counts})
 
 
 def test_planted_files_are_unusual_for_the_right_reason(spark):
