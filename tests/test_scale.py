@@ -100,7 +100,8 @@ def lose_some_shuffle_output(spark):
     tracker = environment.mapOutputTracker()
     for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split():
         status = tracker.shuffleStatuses().get(int(shuffle))
-        if status.isDefined():
+        # The shuffle of an empty table has no first task.
+        if status.isDefined() and len(status.get().mapStatuses()) > 0:
             status.get().removeMapOutput(0, environment.blockManager().shuffleServerId())
 
 
