@@ -1,10 +1,7 @@
 """Tell from a task log which kind of exception broke the attempt, by multinomial naive Bayes over its words."""
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,24 +46,32 @@ def sparse_weights(seen: DataFrame) -> DataFrame:
     return seen.groupBy("feature").agg(F.collect_list(lift).alias("lifts"))
 
 
-def _best_scoring(evidence: DataFrame, causes: pa.Table) -> DataFrame:
-    """Score all causes for each log inside its task, so that no row is made for a word and a cause."""
-    names = causes[CAUSE].to_pylist()
-    log_events, log_mass = (np.log(causes[name].to_numpy()) for name in ("events", "mass"))
+def _best_scoring(evidence: DataFrame, all_causes: Column) -> DataFrame:
+    """Score all causes for each log inside its task, so that no row is shuffled for a word and a cause."""
+    weight, causes = F.col("weight"), F.col("causes")
+    # A feature adds to the length of its log once, however many causes have seen it.
+    length = F.sum(F.when(F.col("pos") == 0, weight)).alias("length")
+    logs = (
+        evidence.repartition(*ATTEMPT)
+        .select(*ATTEMPT, weight, F.posexplode("lifts").alias("pos", "entry"))
+        .groupBy(*ATTEMPT, "entry.cause_no")
+        .agg(F.sum(weight * F.col("entry.lift")).alias("gain"), length)
+        .groupBy(*ATTEMPT)
+        .agg(F.collect_list(F.struct("cause_no", "gain")).alias("gains"), F.sum("length").alias("length"))
+        .withColumn("causes", all_causes)
+    )
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = log_events.copy()
-        for batch in batches:
-            weights, lifts = np.asarray(batch["weight"]), batch["lifts"].flatten()
-            gains = np.repeat(weights, batch["lifts"].value_lengths()) * np.asarray(lifts.field("lift"))
-            scores += np.bincount(lifts.field("cause_no"), gains, len(names)) - weights.sum() * log_mass
+    def scored(cause: Column, gain: Column) -> Column:
         # Rounding keeps the order of floating-point sums from deciding a tie, which goes to the last name.
-        scores = scores.round(6)
-        likeliest = names[np.flatnonzero(scores == scores.max())[-1]]
-        yield batch.select(list(ATTEMPT))[:1].append_column("likeliest", pa.array([likeliest]))
+        score = F.round(cause["log_events"] + gain - F.col("length") * cause["log_mass"], 6)
+        return F.struct(score.alias("score"), cause[CAUSE].alias(CAUSE))
 
-    schema = f"{evidence.select(*ATTEMPT).schema.toDDL()}, likeliest string"
-    return evidence.groupBy(*ATTEMPT).applyInArrow(best, schema)
+    # A cause may win without any of the log's words. Gains are positive, so scoring the others twice does no harm.
+    scores = F.concat(
+        F.transform("gains", lambda found: scored(causes[found["cause_no"]], found["gain"])),
+        F.transform(causes, lambda cause: scored(cause, F.lit(0.0))),
+    )
+    return logs.select(*ATTEMPT, F.array_max(scores)[CAUSE].alias("likeliest"))
 
 
 def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame) -> DataFrame:
@@ -75,13 +80,14 @@ def _likeliest_causes(features: DataFrame, labels: DataFrame, priors: DataFrame)
     seen = materialize(taught.agg(F.sum(F.col("weight") * F.col("events")).alias("seen")))
     totals = seen.groupBy(CAUSE).agg(F.sum("seen").alias("seen"))
     mass = F.coalesce("seen", F.lit(0.0)) + max(seen.select("feature").distinct().count(), 1)
-    causes = priors.join(totals, CAUSE, "left").select(CAUSE, "events", mass.alias("mass")).toArrow().sort_by(CAUSE)
+    figures = F.struct(CAUSE, F.log("events").alias("log_events"), F.log(mass).alias("log_mass"))
+    causes = materialize(priors.join(totals, CAUSE, "left").agg(F.sort_array(F.collect_list(figures)).alias("causes")))
 
-    numbers = seen.sparkSession.createDataFrame(pa.table({CAUSE: causes[CAUSE], "cause_no": np.arange(len(causes))}))
+    numbers = causes.select(F.posexplode(F.col("causes")[CAUSE]).alias("cause_no", CAUSE))
     weights = sparse_weights(seen.join(F.broadcast(numbers), CAUSE))
     # Logs are gathered first, so that lifts which come by broadcast are not shuffled.
     evidence = lookup_join(features.repartition(*ATTEMPT), weights, ["feature"], salt(*ATTEMPT), "inner")
-    return _best_scoring(evidence, causes)
+    return _best_scoring(evidence, causes.scalar())
 
 
 def classify_failures(events: DataFrame, lines: DataFrame, trained_before: datetime) -> DataFrame:

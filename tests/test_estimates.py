@@ -228,6 +228,23 @@ def test_a_rare_cause_that_leads_in_no_word_is_still_predicted(spark):
     assert_rows(failure_causes.classify_failures(*tables, TRAINED_BEFORE), expected)
 
 
+def test_a_cause_without_any_of_the_words_is_scored_too_and_by_spark_functions_alone(spark):
+    # Made-up failures. The cause with empty logs is not the commonest, and has seen no word of the last two logs.
+    wordy = " ".join(map("".join, product("abcdefg", repeat=2)))
+    logs = [("Common", wordy, 1)] * 6 + [("Silent", "", 1)] * 5 + [("Disk", "disk full", 1), ("Silent", "disk", 0)]
+    events, lines = [], []
+    for number, (cause, text, age) in enumerate(logs):
+        time = TRAINED_BEFORE - timedelta(age)
+        events.append((number, "ERROR", "dag", "task", f"run {number}", "", f"{cause}: x", 1, time))
+        lines.append(("dag", f"run {number}", "task", 1, 1, text))
+    tables = frame(spark, events, "run_events"), frame(spark, lines, "task_log_lines")
+    result = failure_causes.classify_failures(*tables, TRAINED_BEFORE)
+    predicted = ["Common"] * 11 + ["Silent"] * 2
+    assert_rows(result, [(number, cause, predicted[number]) for number, (cause, *_) in enumerate(logs)])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 def test_a_feature_weighs_for_every_cause_that_has_seen_it(spark):
     counts = [(1, cause, cause + 0.5) for cause in range(50)] + [(2, 3, 7.0)]
     weights = failure_causes.sparse_weights(frame(spark, counts, "feature int, cause_no int, seen double"))
