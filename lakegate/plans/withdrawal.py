withdraw_load: stage only rejected rows, not all of Bronze

Symptom: Storing the layers and withdrawing one load read 37.7 million rows for an input of 3 million.
Evidence: The withdrawal made five Bronze-sized passes: to find displaced rows, to stage a full copy, and to write Bronze, Quarantine and Validated from that copy. Three of them ran the row rules.
Fix: Write Validated straight from Bronze, find rejected and displaced rows in one more pass, and put Bronze together from Validated and the staged rejects. Withdrawn ids too many to broadcast are first narrowed to those with another valid row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1191 s, shuffle 4.04 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 6.00 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5604 -> 4634 s, shuffle 24.20 -> 10.42 GB, spill 0.25 -> 0.25 GB, read 48.07 -> 39.94 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 906 -> 1124 MB; with hot keys, at 1 GB of input CPU 1198 -> 1154 s, shuffle 4.09 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 5.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,8 +1,9 @@
 """Back a bad load out of the stored layers, and restore the order versions that it had displaced.
 
-Plain tables cannot be changed in place. So the new Bronze and Silver are first staged, and every layer is then
-overwritten from them. They lie hidden in the folder of Validated, which is overwritten last: that ends the
-withdrawal, as does the next full run. A withdrawal that stopped after staging is finished by the next one.
+Plain tables cannot be changed in place. Validated is built anew from Bronze first, and then holds most of the new
+Bronze. So only the rejected rows and the new Silver are staged, and the other layers are overwritten from these three.
+The stage lies hidden in the folder of Validated, so that it ends with the next full run. A withdrawal that stopped
+after staging is finished by the next one; one that stopped earlier has changed only Validated, and is started again.
 """
 
 import logging
@@ -11,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.skew import arrival_salt, lookup_join
-from lakegate.operators.validation import split
+from lakegate.operators.skew import arrival_salt, fits_broadcast, lookup_join
+from lakegate.operators.validation import REASON, split, with_reason
 from lakegate.plans.medallion import silver_rows, store_gold
 from lakegate.session import run_together
 from lakegate.storage import files
@@ -22,6 +23,7 @@ from lakegate.storage.workspace import materialize
 WITHDRAWN, RESTORED = "withdrawn", "restored"
 
 _STAGED, _PUBLISHED = "staged", "published"
+_LOST = "_lost"
 
 _log = logging.getLogger(__name__)
 
@@ -30,8 +32,24 @@ def _stage(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.path("validated/_withdrawal"))
 
 
-def _publish(warehouse: Warehouse, list_ids: bool) -> None:
+def _rejected_or_displaced(remaining: DataFrame, withdrawn: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows for Quarantine with their reason, and with none the valid rows of orders that lose their Silver row."""
+    judged, lost = with_reason(remaining), withdrawn.select("order_id")
+    if fits_broadcast(lost):
+        return judged.where(F.isnotnull(REASON) | F.col("order_id").isin(F.broadcast(lost)))
+    # Only orders with another valid row matter. Finding them by id alone can spare the shuffle of whole rows.
+    restorable = warehouse.read("validated").select("order_id").distinct().join(lost, "order_id", "left_semi")
+    marked = lookup_join(judged, restorable.withColumn(_LOST, F.lit(True)), ["order_id"], arrival_salt())
+    return marked.where(F.isnotnull(REASON) | F.col(_LOST)).select(judged.columns)
+
+
+def _publish(warehouse: Warehouse, set_aside: DataFrame, list_ids: bool) -> None:
     spark, stage = warehouse.spark, _stage(warehouse)
+    quarantine = set_aside.where(F.isnotnull(REASON))
+    if files.exists(spark, stage.path("bronze")):
+        bronze = stage.read("bronze")
+    else:
+        bronze = warehouse.read("validated").unionByName(quarantine.drop(REASON))
 
     def silver_and_gold() -> None:
         warehouse.overwrite("silver", stage.read("silver"))
@@ -39,12 +57,12 @@ def _publish(warehouse: Warehouse, list_ids: bool) -> None:
 
     run_together(
         spark,
-        lambda: warehouse.overwrite("bronze", stage.read("bronze")),
-        lambda: warehouse.overwrite("quarantine", split(stage.read("bronze"))[1]),
+        lambda: warehouse.overwrite("bronze", bronze),
+        lambda: warehouse.overwrite("quarantine", quarantine),
         silver_and_gold,
     )
     files.write_text(spark, stage.path("state"), _PUBLISHED)
-    warehouse.overwrite("validated", split(warehouse.read("bronze"))[0])
+    files.remove_own(spark, stage.root)
 
 
 def withdraw_files(
@@ -59,22 +77,23 @@ def withdraw_files(
     names = materialize(names.select("source_file").distinct())
     if files.exists(spark, stage.path("state")) and files.read_text(spark, stage.path("state")) == _STAGED:
         _log.warning("Finishing a stopped withdrawal from %s", warehouse.root)
-        _publish(warehouse, list_ids)
+        _publish(warehouse, stage.read("set_aside"), list_ids)
 
-    def rows_of(layer: str, how: str) -> DataFrame:
-        rows = warehouse.read(layer)
+    def by_file(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, names, ["source_file"], arrival_salt(), how, stored=True).select(rows.columns)
 
-    remaining, withdrawn = rows_of("bronze", "left_anti"), materialize(rows_of("silver", "left_semi"))
-    displaced = lookup_join(
-        split(remaining)[0], withdrawn.select("order_id"), ["order_id"], arrival_salt(), "left_semi", stored=True
-    )
-    restored = materialize(silver_rows(displaced, as_of))
-    run_together(
-        spark,
-        lambda: stage.overwrite("bronze", remaining),
-        lambda: stage.overwrite("silver", rows_of("silver", "left_anti").unionByName(restored)),
-    )
+    remaining, silver = by_file(warehouse.read("bronze"), "left_anti"), warehouse.read("silver")
+    withdrawn = materialize(by_file(silver, "left_semi"))
+    warehouse.overwrite("validated", split(remaining)[0])
+
+    files.claim(spark, stage.root)
+    if REASON in map(str.lower, remaining.columns):
+        # Splitting replaces a column of this name, so such a Bronze cannot be put together from its two parts.
+        stage.overwrite("bronze", remaining)
+    stage.overwrite("set_aside", _rejected_or_displaced(remaining, withdrawn, warehouse))
+    set_aside = stage.read("set_aside")
+    restored = materialize(silver_rows(set_aside.where(F.isnull(REASON)).drop(REASON), as_of))
+    stage.overwrite("silver", by_file(silver, "left_anti").unionByName(restored))
     files.write_text(spark, stage.path("state"), _STAGED)
-    _publish(warehouse, list_ids)
+    _publish(warehouse, set_aside, list_ids)
     return withdrawn.withColumn("change", F.lit(WITHDRAWN)).unionByName(restored.withColumn("change", F.lit(RESTORED)))

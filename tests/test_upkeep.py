@@ -1,14 +1,17 @@
 """Compaction and withdrawal keep every row once, also when they are stopped or repeated."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakegate.cli import main
+from lakegate.operators import skew
 from lakegate.plans.daily_gold import IncrementalGold
 from lakegate.plans.loads import SilverStore
 from lakegate.plans.medallion import store_layers
+from lakegate.plans.replay import replay_quarantine
 from lakegate.plans.validation import ValidationJob
 from lakegate.plans.withdrawal import withdraw_files
 from lakegate.queries import upkeep
@@ -17,7 +20,7 @@ from lakegate.storage import batches, files
 from lakegate.storage.batches import BatchTable
 from lakegate.storage.tables import LAYERS, Warehouse
 from tests.awkward_tables import HEADER
-from tests.support import assert_rows, files_of, frame
+from tests.support import assert_rows, files_of, frame, rows_read
 from tests.test_restarts import AS_OF, orders, stopped_at
 
 
@@ -114,3 +117,74 @@ def test_a_stopped_withdrawal_ends_as_a_run_without_the_files(spark, tmp_path, l
     assert main(["withdraw", warehouse.root, "a.csv", "--as-of", AS_OF.isoformat()]) == 0
     for name in LAYERS:
         assert_rows(warehouse.read(name), expected.read(name))
+
+
+def test_a_withdrawal_reads_bronze_twice_and_validated_once(spark, tmp_path):
+    size, warehouse = 2000, Warehouse(spark, str(tmp_path))
+    bad = orders(spark, ("1", "2025-01-01"), source="a.csv")
+    good = orders(spark, ("1", "2025-01-02"), *[("2", "2025-01-02")] * size, source="b.csv")
+    store_layers(bad.union(good), warehouse, list_ids=False)
+    assert rows_read(spark, lambda: withdraw_files(warehouse, bad, list_ids=False)) // size == 3
+    assert folders(tmp_path / "validated") == []
+
+
+def odd_loads(spark):
+    """A bad and a good load with null, blank and repeated ids, and with every row twice."""
+    odd = [(None, "2025-01-01"), (" ", "2025-01-01"), ("1", None), ("1", "2025-01-01"), ("2", "01/02/2025")]
+    bad = orders(spark, *odd, *((str(number), "2025-01-02") for number in range(2, 30)), source="a.csv")
+    good = orders(spark, *odd, ("1", "2025-01-03"), ("kept", "2025-01-02"), source="b.csv")
+    good = good.union(orders(spark, ("no file", "2025-01-04"), (None, None), source=None))
+    return bad.union(bad), good.union(good)
+
+
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "shuffles_rows"),
+    [(skew.BROADCAST_BYTES, False), (100, False), (-1, True)],
+    ids=["few withdrawn", "few restored", "many of both"],
+)
+def test_a_withdrawal_of_any_size_keeps_odd_rows(spark, tmp_path, monkeypatch, broadcast_bytes, shuffles_rows):
+    bad, good = odd_loads(spark)
+    warehouse, expected = (Warehouse(spark, str(tmp_path / name)) for name in ("mended", "expected"))
+    store_layers(bad.union(good), warehouse, AS_OF, list_ids=False)
+    store_layers(good, expected, AS_OF, list_ids=False)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "salted_join", Mock(wraps=skew.salted_join))
+
+    for changes in ([("withdrawn", 29), ("restored", 1)], []):
+        assert_rows(withdraw_files(warehouse, bad, AS_OF, list_ids=False).groupBy("change").count(), changes)
+        for name in LAYERS:
+            assert_rows(warehouse.read(name), expected.read(name))
+    assert skew.salted_join.called == shuffles_rows
+
+
+def test_a_withdrawal_keeps_reasons_that_came_with_the_input(spark, tmp_path):
+    bad, good = (rows.withColumn("rejection_reason", F.lit("the sender's own")) for rows in odd_loads(spark))
+    warehouse = Warehouse(spark, str(tmp_path))
+    store_layers(bad.union(good), warehouse, list_ids=False)
+    withdraw_files(warehouse, bad, list_ids=False)
+    assert_rows(warehouse.read("bronze"), good)
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_replays_around_a_stopped_withdrawal_take_no_row_out_of_bronze(spark, tmp_path, table_format):
+    bad, good = odd_loads(spark)
+    warehouse = Warehouse(spark, str(tmp_path), table_format)
+    store_layers(bad.union(good), warehouse, list_ids=False)
+    replay_quarantine(warehouse)
+    with stopped_at(Warehouse, "overwrite", lambda _, name, __: name == "bronze"):
+        withdraw_files(warehouse, bad, list_ids=False)
+    replay_quarantine(warehouse)
+    withdraw_files(warehouse, bad, list_ids=False)
+    assert_rows(warehouse.read("bronze"), good)
+
+
+def test_a_withdrawal_stopped_while_staging_does_not_count_for_the_next(spark, tmp_path):
+    bad, good = odd_loads(spark)
+    warehouse, expected = (Warehouse(spark, str(tmp_path / name)) for name in ("mended", "expected"))
+    store_layers(bad.union(good), warehouse, AS_OF, list_ids=False)
+    store_layers(good, expected, AS_OF, list_ids=False)
+    with stopped_at(files, "write_text"):
+        withdraw_files(warehouse, good, AS_OF, list_ids=False)
+    withdraw_files(warehouse, bad, AS_OF, list_ids=False)
+    for name in LAYERS:
+        assert_rows(warehouse.read(name), expected.read(name))
