@@ -1,6 +1,8 @@
 """What the streams share: how they are started, and how they remember keys from earlier batches."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -42,12 +44,16 @@ def rising_maxima(rows: DataFrame, keys: Sequence[str], value: str, previous: st
     maxima of the set bits cover exactly the past. As with ``with_running_totals``, a batch touches only its own keys,
     rows are combined before the shuffle, and the stream runs in ``update`` mode. Null values are ignored.
     """
-    is_set = [F.bit_get("_batch", F.lit(bit)) == 1 for bit in _BATCH_BITS]
-    maxima = [F.max(F.when(~is_set[bit], F.col(value))).alias(f"_bit_{bit}") for bit in _BATCH_BITS]
+    is_set = {f"_bit_{bit}": F.col("_batch").bitwiseAND(1 << bit) > 0 for bit in _BATCH_BITS}
+    maxima = [F.max(F.when(~is_set[name], F.col(value))).alias(name) for name in is_set]
     numbered = rows.select(*keys, value, _batch_number().alias("_batch"))
-    state = numbered.groupBy(*keys).agg(F.max(value).alias(value), F.max("_batch").alias("_batch"), *maxima)
-    past = F.greatest(*(F.when(is_set[bit], F.col(f"_bit_{bit}")) for bit in _BATCH_BITS))
-    return state.select(*keys, value, past.alias(previous)).where(~F.col(value).eqNullSafe(F.col(previous)))
+    # Spark puts all that follows the aggregation into one method, which the JVM only interprets if it exceeds 8,000
+    # bytes. So the batch number is spared its null checks, and the filter does not work out ``past`` a second time.
+    batch = F.coalesce(F.max("_batch"), F.lit(0))
+    state = numbered.groupBy(*keys).agg(F.max(value).alias(value), batch.alias("_batch"), *maxima)
+    reached_before = reduce(or_, (is_set[name] & F.col(name).eqNullSafe(F.col(value)) for name in is_set))
+    past = F.greatest(*(F.when(is_set[name], F.col(name)) for name in is_set))
+    return state.where(F.isnotnull(value) & ~reached_before).select(*keys, value, past.alias(previous))
 
 
 def start(

@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 import time
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -17,13 +19,13 @@ from lakegate.plans.live import BronzeJob
 from lakegate.plans.validation import ValidationJob
 from lakegate.queries import gold, streams
 from lakegate.queries.period import AS_OF
-from lakegate.sources.datasets import load, load_stream
+from lakegate.sources.datasets import load, load_stream, read_stream
 from lakegate.storage import batches
 from lakegate.streaming import monitors, orders, runner
 from lakegate.streaming.landing import stream_files, watch_folder
 from tests import plain_python as plain
 from tests.awkward_tables import HEADER, write_tables
-from tests.support import assert_matches_sql, assert_rows, land
+from tests.support import arrow_table, assert_matches_sql, assert_rows, land
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +134,30 @@ def test_a_batch_gives_the_old_and_new_maximum_of_the_keys_it_raised_and_touches
     assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == touched
 
 
+def test_the_gold_stream_generates_no_method_too_large_for_the_jvm_to_compile(spark, tables, tmp_path):
+    query = orders.stream_gold(load_stream(spark, tables, "wide_orders"), str(tmp_path))
+    query.awaitTermination()
+    code = spark._jvm.PythonSQLUtils.explainString(query._jsq.streamingQuery().lastExecution(), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:([0-9]+)", code))) <= 8000
+
+
+def test_gold_counts_null_resent_and_undated_orders_once(spark, tmp_path):
+    schema, source = "order_id string, order_date string", tmp_path / "in"
+    loads = [
+        [(None, "2025-01-01"), ("resent", "2025-01-02"), ("dated later", None), ("never dated", "soon")],
+        [(None, None), ("resent", "01/02/2025"), ("resent", "2025-01-02"), ("never dated", None)],
+        [],
+        [(None, "2025-02-01T10:00:00"), (None, "2025-01-05"), ("resent", "2024-12-31"), ("dated later", "2025-01-02")],
+    ]
+    source.mkdir()
+    for number, rows in enumerate(loads, 1):
+        pq.write_table(arrow_table(rows, schema), path := source / f"{number}.parquet")
+        os.utime(path, (number, number))
+    orders.stream_gold(read_stream(spark, str(source), schema, 1), str(tmp_path / "out")).awaitTermination()
+    expected = [(date(2025, 1, 2), 2, "2025-01-02 00:00:00"), (date(2025, 2, 1), 1, "2025-02-01 10:00:00")]
+    assert_rows(IncrementalGold(spark, str(tmp_path / "out")).read(), expected)
+
+
 def test_checks(spark, tables, deliver):
     checks = monitors.current_checks(spark, deliver("narrow_orders", partial(monitors.stream_checks, as_of=AS_OF)))
     assert_matches_sql(checks.select("check_name", "status", "observed"), tables, streams.RUNNING_CHECKS_SQL)
