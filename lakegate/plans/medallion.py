@@ -5,9 +5,10 @@ Every layer is a function of the input and is overwritten, so a run that was sto
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakegate.functions.dates import utc_now
 from lakegate.operators.cleaning import add_lineage, stamp
@@ -15,7 +16,7 @@ from lakegate.operators.dedup import keep_first
 from lakegate.operators.gold import daily_table
 from lakegate.operators.validation import split
 from lakegate.quality.report import write_report
-from lakegate.quality.stored import audit_layers
+from lakegate.quality.stored import SharedScan, audit_layers
 from lakegate.session import run_together
 from lakegate.storage.tables import Warehouse
 from lakegate.storage.workspace import materialize
@@ -35,12 +36,12 @@ def silver_rows(validated: DataFrame, as_of: datetime | None = None) -> DataFram
     return stamp(keep_first(validated, ["order_id"]), "processing_timestamp", as_of)
 
 
-def store_split(rows: DataFrame, warehouse: Warehouse) -> None:
+def store_split(rows: DataFrame, warehouse: Warehouse, scan: SharedScan | None = None) -> None:
     """Overwrite Validated with the rows that pass the order rules, and Quarantine with the others."""
     validated, quarantine = split(rows)
     run_together(
         warehouse.spark,
-        lambda: warehouse.overwrite("validated", validated),
+        lambda: warehouse.overwrite("validated", scan.written(validated) if scan else validated),
         lambda: warehouse.overwrite("quarantine", quarantine),
     )
 
@@ -52,14 +53,23 @@ def store_gold(warehouse: Warehouse, *, list_ids: bool = True) -> None:
 
 
 def store_layers(
-    rows: DataFrame | None, warehouse: Warehouse, as_of: datetime | None = None, *, list_ids: bool = True
+    rows: DataFrame | None,
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    *,
+    list_ids: bool = True,
+    scan: SharedScan | None = None,
 ) -> None:
-    """Overwrite Bronze with the rows, or keep it if they are None, and build the other layers from stored Bronze."""
+    """Overwrite Bronze with the rows, or keep it if they are None, and build the other layers from stored Bronze.
+
+    With a ``scan``, stored Validated is checked for the audit while Silver is made from it.
+    """
     as_of = as_of or utc_now()
     if rows is not None:
         warehouse.overwrite("bronze", add_lineage(rows, as_of))
-    store_split(warehouse.read("bronze"), warehouse)
-    warehouse.overwrite("silver", silver_rows(warehouse.read("validated"), as_of))
+    store_split(warehouse.read("bronze"), warehouse, scan)
+    validated, to_silver = warehouse.read("validated"), partial(silver_rows, as_of=as_of)
+    warehouse.overwrite("silver", scan.deduplicated(validated, to_silver) if scan else to_silver(validated))
     store_gold(warehouse, list_ids=list_ids)
 
 
@@ -71,9 +81,10 @@ def audit(
     *,
     gating: Sequence[str] | None = None,
     table_format: str = "parquet",
+    counted: Mapping[str, Row | None] | None = None,
 ) -> Audit:
     """Audit the layers at ``paths`` and write the report. Only ``gating`` layers, by default all, can fail it."""
-    checks = audit_layers(spark, paths, as_of, table_format=table_format)
+    checks = audit_layers(spark, paths, as_of, table_format=table_format, counted=counted)
     return Audit(checks, write_report(checks, report_path, as_of=as_of, gating=gating, paths=paths))
 
 
@@ -86,6 +97,9 @@ def run_medallion(
     list_ids: bool = True,
 ) -> Audit:
     """Store the five layers, audit them and leave the report beside them."""
-    store_layers(rows, warehouse, as_of, list_ids=list_ids)
+    as_of = as_of or utc_now()
+    scan = SharedScan("validated", as_of)
+    store_layers(rows, warehouse, as_of, list_ids=list_ids, scan=scan)
     paths, report_path = warehouse.layer_paths(), warehouse.path(REPORT_NAME)
-    return audit(warehouse.spark, paths, report_path, as_of, gating=gating, table_format=warehouse.table_format)
+    options = {"gating": gating, "table_format": warehouse.table_format, "counted": {"validated": scan.counts()}}
+    return audit(warehouse.spark, paths, report_path, as_of, **options)

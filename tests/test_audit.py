@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from lakegate.operators.ingest import bronze_and_issues
 from lakegate.plans.live import audit_folder, ingest_folder
-from lakegate.plans.medallion import audit
+from lakegate.plans.medallion import audit, run_medallion, silver_rows
 from lakegate.quality.checks import Policy, scorecard
 from lakegate.quality.issues import issue_log
 from lakegate.quality.live import live_checks
-from lakegate.quality.stored import RowCheck, audit_layers
+from lakegate.quality.stored import RowCheck, SharedScan, audit_layers
+from lakegate.sources.datasets import load
 from lakegate.sources.landing import list_folder
+from lakegate.storage.tables import Warehouse
 from tests.awkward_tables import DROPS, HEADER
-from tests.support import assert_rows, files_of, frame, land
+from tests.support import assert_rows, files_of, frame, land, rows_read
+from tests.test_restarts import orders
 
 AS_OF = datetime(2026, 1, 1)
 
@@ -140,3 +143,33 @@ def test_a_reason_in_validated_and_a_missing_one_in_quarantine_are_critical(spar
     assert found["validated", "clean_validation"] == ("CRITICAL", 1)
     assert found["quarantine", "rejection_reason_completeness"] == ("CRITICAL", 2)
     assert found["silver", "path_exists"] == found["gold", "table_read"] == ("CRITICAL", 1)
+
+
+def test_a_full_run_reports_what_a_separate_audit_finds(spark, data_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    report = run_medallion(load(spark, data_dir, "wide_orders"), warehouse, AS_OF, list_ids=False).report
+    assert report == audit(spark, warehouse.layer_paths(), str(tmp_path / "separate.json"), AS_OF).report
+
+
+def test_a_full_run_reads_bronze_three_times_and_validated_once(spark, tmp_path):
+    size, warehouse = 2000, Warehouse(spark, str(tmp_path))
+    rows = orders(spark, *[("1", "2025-01-02")] * size)
+    assert rows_read(spark, lambda: run_medallion(rows, warehouse)) // size == 4
+
+
+@pytest.mark.parametrize("read_twice", [False, True])
+def test_a_shared_scan_finds_every_offence_once(spark, tmp_path, read_twice):
+    odd = [(None, None), (None, "soon"), (" ", " "), ("1", "2025-01-01"), ("1", "2030-01-01")]
+    rows = orders(spark, *odd).withColumns({"quantity": F.col("row_seq"), "rejection_reason": F.col("order_id")})
+    warehouse, scan = Warehouse(spark, str(tmp_path)), SharedScan("validated", AS_OF)
+
+    def one_per_id(stored):
+        # Drawing the bounds of ranges runs the reading tasks twice, as the loss of an executor would.
+        return silver_rows(stored.repartitionByRange(2, "row_seq") if read_twice else stored)
+
+    warehouse.overwrite("validated", scan.written(rows))
+    warehouse.overwrite("silver", scan.deduplicated(warehouse.read("validated"), one_per_id))
+    assert (scan.counts() is None) == read_twice
+    paths = {"validated": warehouse.path("validated")}
+    shared = audit_layers(spark, paths, AS_OF, counted={"validated": scan.counts()})
+    assert_rows(shared, audit_layers(spark, paths, AS_OF))
